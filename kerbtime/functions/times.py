@@ -60,3 +60,8 @@ def month_name(date: Column | str) -> Column:
 def weekday_name(day_of_week: Column) -> Column:
     """'Sun' for 1 to 'Sat' for 7; null for any other number."""
     return F.get(F.lit(list(WEEKDAY_NAMES)), day_of_week - 1)
+
+
+def is_weekend(time: Column | str) -> Column:
+    """Whether a time falls on a Saturday or Sunday."""
+    return F.weekday(time) >= 5

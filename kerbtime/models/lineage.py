@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.models import intermediate, marts, staging
+from kerbtime.models import intermediate, marts, movement, staging
 from kerbtime.operators.planning import broadcast_if_small
 from kerbtime.sources.dataset import Dataset
 
@@ -21,8 +21,9 @@ class Lineage:
 
     @cached_property
     def staged(self) -> DataFrame:
-        """Staged bus records, with their `vehicle_ref` and `load_no`."""
-        return staging.stage_bus_records(self.sources.bus_records(), ["vehicle_ref", "load_no"])
+        """Staged bus records, with the source columns that some reports and audits also need."""
+        keep = ["vehicle_ref", "distance_from_stop", "load_no"]
+        return staging.stage_bus_records(self.sources.bus_records(), keep)
 
     @cached_property
     def arrivals(self) -> DataFrame:
@@ -40,13 +41,17 @@ class Lineage:
         return intermediate.stop_locations(self.staged)
 
     @cached_property
-    def weather(self) -> DataFrame:
-        """The city's hourly weather, reading only its column of the wide tables."""
-        staged = {
+    def staged_weather(self) -> dict[str, DataFrame]:
+        """The staged weather by variable, reading only the city's column of the wide tables."""
+        return {
             variable: staging.stage_weather(wide, variable, [self.city])
             for variable, wide in self.sources.wide_weather().items()
         }
-        return intermediate.city_weather_hourly(staged, self.city)
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        """The city's hourly weather."""
+        return intermediate.city_weather_hourly(self.staged_weather, self.city)
 
     @cached_property
     def weather_lookup(self) -> DataFrame:
@@ -57,3 +62,18 @@ class Lineage:
     def facts(self) -> DataFrame:
         """The production table's rows."""
         return marts.delay_facts(self.delays, self.weather_lookup, self.stops)
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """One row per halt of a vehicle at a stop."""
+        return movement.stop_visits(self.arrivals)
+
+    @cached_property
+    def hops(self) -> DataFrame:
+        """One row per ride from one visit to the next."""
+        return movement.hops(self.visits)
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        """One row per trip of a vehicle."""
+        return movement.vehicle_trips(self.staged)

@@ -76,6 +76,16 @@ def mart_line_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("mart_line_weather", marts.mart_line_weather(Lineage(spark, data_dir).facts))
 
 
+def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of a bus standing at a stop, folded into one visit."""
+    return Lineage(spark, data_dir).visits
+
+
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's reports cut into trips at route changes and breaks of over an hour."""
+    return Lineage(spark, data_dir).trips
+
+
 def _view(name: str, rows: DataFrame) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)

@@ -233,3 +233,39 @@ CITY_WEATHER_HOURLY = city_weather_of(
 DELAY_FACTS = facts_of(ARRIVALS, CITY_WEATHER_HOURLY, STOP_LOCATIONS)
 MART_LINE_STOP_WEEKDAY = stop_weekday_mart_of(DELAY_FACTS, STOP_LOCATIONS)
 MART_LINE_WEATHER = weather_mart_of(DELAY_FACTS)
+
+TRACKED = f"FROM ({STAGED}) WHERE vehicle_ref IS NOT NULL AND record_date_time IS NOT NULL"
+
+STOP_VISITS = f"""
+SELECT vehicle_ref, bus_line_id, bus_stop_id, bus_stop_name,
+    scheduled_arrival_date_time AS scheduled_at, min(record_date_time) AS arrived_at,
+    date_diff('second', min(record_date_time), max(record_date_time)) AS dwell_seconds,
+    count(DISTINCT record_date_time) AS reports,
+    first(delay_seconds ORDER BY record_date_time, delay_seconds) AS delay_seconds
+FROM ({arrivals_of(TRACKED)}) GROUP BY ALL"""
+
+HOPS = f"""
+SELECT earlier, later, date_diff('second', earlier.arrived_at, later.arrived_at) AS travel_seconds
+FROM (
+    SELECT visit AS later, lag(visit) OVER (
+        PARTITION BY vehicle_ref ORDER BY arrived_at, scheduled_at, bus_stop_id, bus_line_id
+    ) AS earlier
+    FROM ({STOP_VISITS}) visit)
+WHERE earlier.bus_line_id = later.bus_line_id AND earlier.bus_stop_id <> later.bus_stop_id
+    AND travel_seconds BETWEEN 1 AND 3600"""
+
+TRIP_REPORTS = f"""
+SELECT *, count(*) FILTER (goes_on IS NOT true) OVER (
+    PARTITION BY vehicle_ref ORDER BY record_date_time, bus_line_id, bus_stop_id) AS trip_no
+FROM (
+    SELECT *, lag(bus_line_id) OVER vehicle = bus_line_id
+        AND date_diff('second', lag(record_date_time) OVER vehicle, record_date_time) <= 3600
+        AS goes_on
+    FROM (SELECT DISTINCT vehicle_ref, record_date_time, bus_line_id, bus_stop_id FROM ({TRACKED}))
+    WINDOW vehicle AS (
+        PARTITION BY vehicle_ref ORDER BY record_date_time, bus_line_id, bus_stop_id))"""
+
+VEHICLE_TRIPS = f"""
+SELECT vehicle_ref, trip_no, bus_line_id, min(record_date_time) AS started_at,
+    max(record_date_time) AS ended_at, count(*) AS reports, count(DISTINCT bus_stop_id) AS stops
+FROM ({TRIP_REPORTS}) GROUP BY ALL"""
