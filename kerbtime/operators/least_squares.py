@@ -7,7 +7,7 @@ normal equations in the shared terms alone (the Frisch-Waugh-Lovell theorem). Sp
 so only a matrix of terms by terms is ever collected, and the group effects stay a DataFrame.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Hashable, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,15 +24,15 @@ _SINGULAR_BELOW = 1e-10
 class GroupedFit:
     """The `coefficients` by term name, and `groups` with their `row_count`, `total` and `effect`."""
 
-    coefficients: dict[str, float]
+    coefficients: dict[Hashable, float]
     groups: DataFrame
 
 
 def fit_with_group_effects(
     cells: DataFrame,
     group: str,
-    terms: Mapping[str, Column],
-    term_penalties: Mapping[str, float] | None = None,
+    terms: Mapping[Hashable, Column],
+    term_penalties: Mapping[Hashable, float] | None = None,
     group_penalty: Column | float = 0.0,
 ) -> GroupedFit:
     """Minimise the squared errors plus each penalty times its squared coefficient or effect.
