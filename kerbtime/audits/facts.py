@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.models.marts import with_hourly_weather
 from kerbtime.operators.planning import broadcast_if_small
+from kerbtime.session import side_by_side
 
 
 def facts_reconciliation(delays: DataFrame, weather: DataFrame, stops: DataFrame) -> DataFrame:
@@ -12,20 +13,23 @@ def facts_reconciliation(delays: DataFrame, weather: DataFrame, stops: DataFrame
 
     Matches are counted on each side and multiplied, so no fact is ever built.
     """
-    weather_rows = weather.groupBy("record_date_time").agg(F.count("*").alias("weather_rows"))
-    stop_rows = stops.groupBy("bus_stop_id").agg(F.count("*").alias("stop_rows"))
-    each_gives = F.coalesce(F.col("weather_rows") * F.col("stop_rows"), F.lit(0))
-    arrivals = F.col("count")
+    weather_rows, stop_rows = side_by_side(
+        delays.sparkSession,
+        broadcast_if_small,
+        [
+            weather.groupBy("record_date_time").agg(F.count("*").alias("weather_rows")),
+            stops.groupBy("bus_stop_id").agg(F.count("*").alias("stop_rows")),
+        ],
+    )
+    facts = F.coalesce(F.col("weather_rows") * F.col("stop_rows"), F.lit(0))
     return (
-        with_hourly_weather(delays, broadcast_if_small(weather_rows), "left")
-        .groupBy(F.to_date("record_date_time").alias("record_date"), "bus_stop_id", "weather_rows")
-        .count()
+        with_hourly_weather(delays, weather_rows, "left")
         .join(stop_rows, "bus_stop_id", "left")
-        .groupBy("record_date")
+        .groupBy(F.to_date("record_date_time").alias("record_date"))
         .agg(
-            F.sum(arrivals).alias("arrivals"),
-            F.sum(F.when(each_gives == 0, arrivals).otherwise(0)).alias("dropped"),
-            F.sum(F.when(each_gives > 1, arrivals).otherwise(0)).alias("multiplied"),
-            F.sum(arrivals * each_gives).alias("facts"),
+            F.count("*").alias("arrivals"),
+            F.count_if(facts == 0).alias("dropped"),
+            F.count_if(facts > 1).alias("multiplied"),
+            F.sum(facts).alias("facts"),
         )
     )

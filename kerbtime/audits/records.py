@@ -73,7 +73,7 @@ def source_column_profile(records: DataFrame) -> DataFrame:
 def _meets_rule() -> Column:
     column = F.col("column_name")
     return (
-        F.when(column.isin(*TIME_FIELDS), parse_time(F.col("text")).isNotNull())
+        F.when(column.isin(*TIME_FIELDS), parse_time("text").isNotNull())
         .when(column == "direction_ref", F.col("whole").isin(0, 1))
         .when(column.isin(*_LATITUDES), is_latitude(F.col("number")))
         .when(column.isin(*_LONGITUDES), is_longitude(F.col("number")))

@@ -15,26 +15,25 @@ DEFAULT_TOLERANCE_HOURS = 12
 _CLOCK_SHAPE = r"\A\d{1,3}:[0-5]\d:[0-5]\d(?:\.\d+)?\z"
 
 
-def is_clock(text: Column) -> Column:
+def is_clock(column: str) -> Column:
     """Whether text is H:MM:SS, with one to three hour digits and an optional fraction."""
-    return text.rlike(_CLOCK_SHAPE)
+    return F.col(column).rlike(_CLOCK_SHAPE)
 
 
-def parse_clock(text: Column) -> Column:
+def parse_clock(column: str) -> Column:
     """A clock as a struct of whole `seconds` since midnight and their `fraction`; else null."""
-    rest = F.substring_index(text, ":", -2)
-    hours = F.substring_index(text, ":", 1).try_cast("int")
-    minutes = F.substring(rest, 1, 2).try_cast("int")
-    seconds = F.substring(rest, 4, 2).try_cast("int")
-    fraction = F.concat(F.lit("0"), F.substr(rest, F.lit(6))).try_cast("double")
-    whole = hours * HOUR_SECONDS + minutes * 60 + seconds
-    return F.when(is_clock(text), F.struct(whole.alias("seconds"), fraction.alias("fraction")))
+    rest = f"substring_index({column}, ':', -2)"
+    hours = f"try_cast(substring_index({column}, ':', 1) AS INT)"
+    minutes, seconds = (f"try_cast(substr({rest}, {place}, 2) AS INT)" for place in (1, 4))
+    whole = f"({hours} * 60 + {minutes}) * 60 + {seconds}"
+    fraction = f"if(contains({column}, '.'), try_cast(substr({rest}, 6) AS DOUBLE), 0)"
+    return F.when(is_clock(column), F.expr(f"struct({whole} AS seconds, {fraction} AS fraction)"))
 
 
 def day_shift(recorded_at: Column, clock: Column, tolerance_hours: float) -> Column:
     """The day a parsed clock belongs to, counted from the day of recording: -1, 0 or 1."""
     tolerance = tolerance_hours * HOUR_SECONDS
-    behind = F.pmod(F.unix_seconds(recorded_at), F.lit(DAY_SECONDS)) - clock["seconds"]
+    behind = _second_of_day(recorded_at) - clock["seconds"]
     # The fraction stays on its own side of each comparison, where no rounding can swallow it.
     too_early = clock["fraction"] < behind - tolerance
     too_late = clock["fraction"] > behind + tolerance
@@ -45,5 +44,10 @@ def date_clock(
     recorded_at: Column, clock: Column, tolerance_hours: float = DEFAULT_TOLERANCE_HOURS
 ) -> Column:
     """A parsed clock as a whole-second time near `recorded_at`; null if either is null."""
-    day = F.unix_date(F.to_date(recorded_at)) + day_shift(recorded_at, clock, tolerance_hours)
-    return F.timestamp_seconds(day.cast("bigint") * DAY_SECONDS + clock["seconds"])
+    midnight = F.unix_seconds(recorded_at) - _second_of_day(recorded_at)
+    shift = day_shift(recorded_at, clock, tolerance_hours) * DAY_SECONDS
+    return F.timestamp_seconds(midnight + shift + clock["seconds"])
+
+
+def _second_of_day(time: Column) -> Column:
+    return F.pmod(F.unix_seconds(time), F.lit(DAY_SECONDS))

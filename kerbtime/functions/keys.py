@@ -14,9 +14,14 @@ def surrogate_key(*columns: str) -> Column:
     The separator can occur inside values, so ('A-B', 'C') and ('A', 'B-C') share an id.
     `audits.keys` finds such cases.
     """
-    null = F.lit(KEY_NULL)
-    parts = [F.coalesce(F.col(column).cast("string"), null) for column in columns]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+    parts = ", ".join(f"coalesce(string({column}), '{KEY_NULL}')" for column in columns)
+    return F.expr(f"md5(concat_ws('{KEY_SEPARATOR}', {parts}))")
+
+
+def may_share_key(*columns: str) -> Column:
+    """Whether other values could give the same `surrogate_key`. Much cheaper than the key itself."""
+    text = F.concat(*(F.col(column).cast("string") for column in columns))
+    return F.coalesce(text.contains(KEY_SEPARATOR) | text.contains(KEY_NULL), F.lit(True))
 
 
 def row_fingerprint(*columns: str) -> Column:

@@ -30,24 +30,29 @@ MISSING_WORDS = (
     "-1.#QNAN",
 )
 
-# A bare cast would also take padded text, 'Infinity', '1d' and hexadecimal floats.
-_NUMBER_SHAPES = {
-    "bigint": r"\A[+-]?\d++\z",
-    "double": r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
-}
+_MISSING_LIST = ", ".join(f"'{word}'" for word in MISSING_WORDS)
+_LONGEST_MISSING_WORD = max(map(len, MISSING_WORDS))
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
-def is_missing(text: Column) -> Column:
+def is_missing(column: str) -> Column:
     """Whether a field is null, empty or one of the missing-value words."""
-    return text.isNull() | text.isin(*MISSING_WORDS)
+    return read_field(column, "string").isNull()
 
 
-def read_field(text: Column, data_type: str) -> Column:
+def read_field(column: str, data_type: str) -> Column:
     """A raw field as a string, bigint or double; null if it is missing or no such number."""
+    text = quoted(column)
     if data_type == "string":
-        return F.when(~is_missing(text), text)
-    return F.when(text.rlike(_NUMBER_SHAPES[data_type]), text.try_cast(data_type))
+        usable = f"octet_length({text}) > {_LONGEST_MISSING_WORD} OR {text} NOT IN ({_MISSING_LIST})"
+    else:
+        # A bare cast would also take padded text, 'Infinity', '1d' and hexadecimal floats.
+        last = f"substr(binary({text}), -1)"
+        usable = (
+            f"{text} > '!' AND {text} < ':' AND {last} >= binary('.') AND {last} <= binary('9') "
+            f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+        )
+    return F.expr(f"CASE WHEN {usable} THEN try_cast({text} AS {data_type}) END")
 
 
 def csv_field_count(line: Column) -> Column:
@@ -55,9 +60,9 @@ def csv_field_count(line: Column) -> Column:
     return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, which may hold dots or backticks ('St.Louis')."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """How to refer to the column of exactly this name, which may hold dots ('St.Louis')."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def clean_names(names: Sequence[str], remove: str) -> list[str]:

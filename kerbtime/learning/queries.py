@@ -9,12 +9,12 @@ from kerbtime.sources.scratch import new_folder
 
 def adjusted_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What route, weather, weekday and hour each add to delay, which plain averages mix up."""
-    return explain.adjusted_delay_effects(Lineage(spark, data_dir).facts)
+    return explain.adjusted_delay_effects(Lineage(spark, data_dir).unplaced_facts)
 
 
 def delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds of delay that go with temperature, humidity, each weather and each weekday."""
-    return explain.delay_regression(Lineage(spark, data_dir).facts)
+    return explain.delay_regression(Lineage(spark, data_dir).unplaced_facts)
 
 
 def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each arrival of the newest month was to be late, by a model of the earlier ones."""
-    facts = Lineage(spark, data_dir).facts
+    facts = Lineage(spark, data_dir).unplaced_facts
     return predict.late_arrival_backtest(facts, new_folder(spark, "late_arrival_model")).predictions
 
 

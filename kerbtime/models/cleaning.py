@@ -1,10 +1,12 @@
 """The transform before loading: raw text fields become rows of the source tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS, date_clock, parse_clock
-from kerbtime.functions.text import column_named, read_field
+from kerbtime.functions.text import read_field
 from kerbtime.functions.times import format_time, parse_time
 from kerbtime.operators.planning import fail_where
 from kerbtime.schemas import BUS_FIELDS, WEATHER_TIME
@@ -13,12 +15,20 @@ from kerbtime.schemas import BUS_FIELDS, WEATHER_TIME
 NARROW_TOLERANCE_HOURS = 7
 
 
+@dataclass(frozen=True)
+class ClockRules:
+    """How far a scheduled clock may lie from its recording, and whether an unreadable one fails."""
+
+    tolerance_hours: float = DEFAULT_TOLERANCE_HOURS
+    strict: bool = False
+
+
 def with_parsed_times(raw: DataFrame) -> DataFrame:
     """Raw rows with `recorded_at` and the parsed `clock`, each null where unreadable."""
     return raw.withColumns(
         {
-            "recorded_at": parse_time(F.col("recorded_at_time")),
-            "clock": parse_clock(F.col("scheduled_arrival_time")),
+            "recorded_at": parse_time("recorded_at_time"),
+            "clock": parse_clock("scheduled_arrival_time"),
         }
     )
 
@@ -35,18 +45,15 @@ def with_scheduled_times(raw: DataFrame) -> DataFrame:
 
 
 def clean_bus_rows(
-    raw: DataFrame,
-    tolerance_hours: float = DEFAULT_TOLERANCE_HOURS,
-    strict: bool = False,
-    observation: Observation | str | None = None,
+    raw: DataFrame, clocks: ClockRules = ClockRules(), observation: Observation | str | None = None
 ) -> DataFrame:
     """Type the 17 text fields and date the scheduled clock; other columns pass through.
 
     Rows that lack a recorded or scheduled time are dropped. Unreadable values become null, except
-    that with `strict` an unreadable clock fails the job. An `observation` receives the counts
+    that an unreadable clock fails the job under strict rules. An `observation` receives the counts
     `kept`, `without_times`, `unreadable_recorded_times` and `unreadable_clocks`.
     """
-    fields = {name: read_field(F.col(name), data_type) for name, data_type in BUS_FIELDS.items()}
+    fields = {name: read_field(name, data_type) for name, data_type in BUS_FIELDS.items()}
     rows = with_parsed_times(raw.withColumns(fields))
 
     recorded_at, clock = F.col("recorded_at"), F.col("clock")
@@ -60,24 +67,19 @@ def clean_bus_rows(
             F.count_if(has_times & recorded_at.isNull()).alias("unreadable_recorded_times"),
             F.count_if(unreadable_clock).alias("unreadable_clocks"),
         )
-    if strict:
+    if clocks.strict:
         message = F.concat(F.lit("unreadable scheduled clock: "), "scheduled_arrival_time")
         rows = fail_where(rows, unreadable_clock, message)
 
+    scheduled_at = date_clock(recorded_at, clock, clocks.tolerance_hours)
     dated = {
         "recorded_at_time": F.when(recorded_at.isNotNull(), F.col("recorded_at_time")),
-        "scheduled_arrival_time": format_time(date_clock(recorded_at, clock, tolerance_hours)),
+        "scheduled_arrival_time": format_time(scheduled_at),
     }
     return rows.where(has_times).withColumns(dated).drop("recorded_at", "clock")
 
 
 def clean_weather_rows(raw: DataFrame, reading_type: str) -> DataFrame:
     """Type the readings of a wide weather file. Its times stay text until staging."""
-    return raw.select(
-        *(
-            read_field(column_named(name), "string" if name == WEATHER_TIME else reading_type).alias(
-                name
-            )
-            for name in raw.columns
-        )
-    )
+    types = {**dict.fromkeys(raw.columns, reading_type), WEATHER_TIME: "string"}
+    return raw.withColumns({name: read_field(name, data_type) for name, data_type in types.items()})

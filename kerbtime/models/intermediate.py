@@ -2,14 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import AXES, direction_of, unit_vector
+from kerbtime.functions.keys import may_share_key
 from kerbtime.functions.times import seconds_between
-from kerbtime.models.staging import READING_COLUMNS, ROUTE_COLUMNS, route_and_stop_ids
+from kerbtime.models.staging import READING_COLUMNS, ROUTE_COLUMNS, in_city, route_and_stop_ids
 from kerbtime.operators.planning import with_columns_once
 
+# The weather column of the city that the buses run in.
+DEFAULT_CITY = "NewYork"
+
 # Vehicle statuses, matched exactly.
 AT_STOP = "at stop"
 APPROACHING = "approaching"
@@ -85,7 +89,8 @@ def stop_position_sums(staged: DataFrame) -> DataFrame:
             *(F.sum(vector[axis]).alias(axis) for axis in AXES),
         )
     )
-    return by_names.withColumns(route_and_stop_ids()).groupBy(*STOP_KEY).agg(*add_position_sums())
+    by_id = by_names.withColumns(route_and_stop_ids()).repartition("bus_stop_id")
+    return by_id.groupBy(*STOP_KEY).agg(*add_position_sums())
 
 
 def add_position_sums() -> list[Column]:
@@ -104,6 +109,18 @@ def stop_locations(staged: DataFrame) -> DataFrame:
     return stop_position_sums(staged).select(*STOP_KEY, *stop_centroid())
 
 
+def may_share_stop_id() -> Column:
+    """Whether a staged row's names are such that another stop could have its `bus_stop_id`."""
+    return may_share_key(*ROUTE_COLUMNS, "bus_stop_name")
+
+
+def shared_stop_ids(staged: DataFrame) -> DataFrame:
+    """The `bus_stop_id` of each row of `stop_locations` whose id another row has as well."""
+    stops = stop_position_sums(staged.where(may_share_stop_id()))
+    with_id = F.count("*").over(Window.partitionBy("bus_stop_id")).alias("stops")
+    return stops.select("bus_stop_id", with_id).where(F.col("stops") > 1).drop("stops")
+
+
 def city_weather_hourly(staged_weather: Mapping[str, DataFrame], city: str) -> DataFrame:
     """One city's readings side by side, from the staged weather by variable.
 
@@ -111,7 +128,7 @@ def city_weather_hourly(staged_weather: Mapping[str, DataFrame], city: str) -> D
     """
 
     def readings(variable: str) -> DataFrame:
-        rows = staged_weather[variable].where(F.col("city") == city)
+        rows = in_city(staged_weather[variable], city)
         return rows.select("record_date_time", READING_COLUMNS[variable])
 
     return (

@@ -1,16 +1,17 @@
 """How the stored models lie on disk: by month, in the order that the dashboard filters by."""
 
-from kerbtime.sources.table import Layout
+from kerbtime.sources.layout import Layout, Spread
 
 DASHBOARD_ORDER = ("bus_line_id", "bus_stop_id", "day_of_week")
 RECORD_MONTH = "trunc(record_date_time, 'month')"
+RECORD_DATE = "to_date(record_date_time)"
 
 DELAYS_LAYOUT = Layout("date_month", RECORD_MONTH, DASHBOARD_ORDER)
 
 MODEL_LAYOUTS = {
     "stop_locations": Layout(),
     "arrival_delays": DELAYS_LAYOUT,
-    "city_weather_hourly": Layout("record_date", "to_date(record_date_time)", tiny_partitions=True),
+    "city_weather_hourly": Layout("record_date", RECORD_DATE, spread=Spread.FILE_PER_PARTITION),
     "delay_facts": DELAYS_LAYOUT,
     "mart_line_stop_weekday": Layout("date_month", cluster_by=DASHBOARD_ORDER),
     "mart_line_weather": Layout("date_month", cluster_by=("bus_line_id",)),

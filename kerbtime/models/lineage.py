@@ -1,21 +1,20 @@
-"""The models computed straight from a folder of source tables, without a stored warehouse."""
+"""The models of a data folder: read from it if it is a built warehouse, or else computed."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.models import intermediate, marts, movement, staging
 from kerbtime.operators.planning import broadcast_if_small
+from kerbtime.session import together
 from kerbtime.sources.dataset import Dataset
 
-# The weather column of the city that the buses run in.
-DEFAULT_CITY = "newyork"
-
 
 class Lineage:
-    """Each model over the source tables in `folder`, defined when it is first asked for."""
+    """Each model over the tables in `folder`, defined when it is first asked for."""
 
-    def __init__(self, spark: SparkSession, folder: str, city: str = DEFAULT_CITY):
+    def __init__(self, spark: SparkSession, folder: str, city: str = intermediate.DEFAULT_CITY):
         self.sources = Dataset(spark, folder)
         self.city = city
 
@@ -33,12 +32,17 @@ class Lineage:
     @cached_property
     def delays(self) -> DataFrame:
         """The delays model."""
-        return intermediate.arrival_delays(self.staged)
+        return self._stored_or("arrival_delays", lambda: intermediate.arrival_delays(self.staged))
 
     @cached_property
     def stops(self) -> DataFrame:
         """The stop dimension."""
-        return intermediate.stop_locations(self.staged)
+        return self._stored_or("stop_locations", lambda: intermediate.stop_locations(self.staged))
+
+    @cached_property
+    def stop_lookup(self) -> DataFrame:
+        """The stop dimension, computed and measured for use as the small side of a join."""
+        return broadcast_if_small(self.stops)
 
     @cached_property
     def staged_weather(self) -> dict[str, DataFrame]:
@@ -51,7 +55,10 @@ class Lineage:
     @cached_property
     def weather(self) -> DataFrame:
         """The city's hourly weather."""
-        return intermediate.city_weather_hourly(self.staged_weather, self.city)
+        return self._stored_or(
+            "city_weather_hourly",
+            lambda: intermediate.city_weather_hourly(self.staged_weather, self.city),
+        )
 
     @cached_property
     def weather_lookup(self) -> DataFrame:
@@ -61,7 +68,24 @@ class Lineage:
     @cached_property
     def facts(self) -> DataFrame:
         """The production table's rows."""
-        return marts.delay_facts(self.delays, self.weather_lookup, self.stops)
+
+        def computed() -> DataFrame:
+            weather, stops = self._weather_and(lambda: self.stop_lookup)
+            return marts.delay_facts(self.delays, weather, stops)
+
+        return self._stored_or("delay_facts", computed)
+
+    @cached_property
+    def unplaced_facts(self) -> DataFrame:
+        """The same rows, cheaper to compute, for readers that need no stop name or location."""
+
+        def computed() -> DataFrame:
+            weather, shared_ids = self._weather_and(
+                lambda: broadcast_if_small(intermediate.shared_stop_ids(self.staged))
+            )
+            return marts.unplaced_facts(self.arrivals, weather, shared_ids)
+
+        return self._stored_or("delay_facts", computed)
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -77,3 +101,10 @@ class Lineage:
     def trips(self) -> DataFrame:
         """One row per trip of a vehicle."""
         return movement.vehicle_trips(self.staged)
+
+    def _stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        table = self.sources.stored(name)
+        return table.read() if table.exists() else compute()
+
+    def _weather_and(self, lookup: Callable[[], DataFrame]) -> list[DataFrame]:
+        return together(self.sources.spark, lambda: self.weather_lookup, lookup)

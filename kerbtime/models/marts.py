@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import hour_start, month_name, weekday_name
-from kerbtime.models.intermediate import DELAY_FIELDS
+from kerbtime.models.intermediate import DELAY_FIELDS, may_share_stop_id
 from kerbtime.operators.metrics import PeriodTotals
 
 FACT_FIELDS = {
@@ -35,7 +35,7 @@ def delay_facts(
     """Every delay with its hour's weather and its stop, after the delays' columns in `keep`.
 
     Both joins are inner: `audits.facts` accounts for the rows that they drop or multiply. Neither
-    is hinted, so Spark broadcasts a side only when it knows it to be small.
+    is hinted here, so a side is broadcast only if Spark or the caller has measured it.
     """
     return (
         with_hourly_weather(delays, weather)
@@ -44,6 +44,21 @@ def delay_facts(
     )
 
 
+def unplaced_facts(arrivals: DataFrame, weather: DataFrame, shared_stop_ids: DataFrame) -> DataFrame:
+    """The rows of `delay_facts` less the stop's name and location, without the stop dimension.
+
+    Every arrival puts its own stop into that dimension, so the join can only multiply rows, and
+    only where stops share an id. Those few stand in for a table that grows with the network.
+    """
+    shared = shared_stop_ids.toDF("shared_id")
+    has_shared_id = F.when(may_share_stop_id(), F.col("bus_stop_id")) == F.col("shared_id")
+    return (
+        with_hourly_weather(arrivals, weather)
+        .join(shared, has_shared_id, "left")
+        .select(*DELAY_FIELDS, "weather", "humidity", "temperature")
+    )
+
+
 def mart_line_stop_weekday(facts: DataFrame, stops: DataFrame) -> DataFrame:
     """Monthly mean delay per route, stop and weekday, with names and the stop's location."""
     return (

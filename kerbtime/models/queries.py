@@ -67,13 +67,14 @@ def delay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_line_stop_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of monthly mean delay per route, stop and weekday."""
     models = Lineage(spark, data_dir)
-    mart = marts.mart_line_stop_weekday(models.facts, models.stops)
+    mart = marts.mart_line_stop_weekday(models.facts, models.stop_lookup)
     return _stored("mart_line_stop_weekday", mart)
 
 
 def mart_line_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of monthly mean delay per route and weather condition."""
-    return _stored("mart_line_weather", marts.mart_line_weather(Lineage(spark, data_dir).facts))
+    mart = marts.mart_line_weather(Lineage(spark, data_dir).unplaced_facts)
+    return _stored("mart_line_weather", mart)
 
 
 def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:

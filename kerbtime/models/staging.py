@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import is_latitude, is_longitude
 from kerbtime.functions.keys import surrogate_key
-from kerbtime.functions.text import column_named
+from kerbtime.functions.text import quoted
 from kerbtime.functions.times import parse_time
 from kerbtime.operators.planning import fail_where
 from kerbtime.schemas import WEATHER_TIME, WEATHER_VARIABLES
@@ -78,7 +78,7 @@ def stage_bus_records(
         {
             "record_id": surrogate_key("recorded_at_time", *ROUTE_COLUMNS, "vehicle_ref"),
             **route_and_stop_ids(),
-            **{staged: parse_time(F.col(field)) for field, staged in TIME_FIELDS.items()},
+            **{staged: parse_time(field) for field, staged in TIME_FIELDS.items()},
             "vehicle_lon": F.when(possible, lon),
             "vehicle_lat": F.when(possible, lat),
         }
@@ -111,17 +111,24 @@ def unpivot_cities(
 ) -> DataFrame:
     """One row per wide row and city: the raw time, `record_date_time`, `city` and `reading`.
 
-    Null readings keep their row. Naming `cities` reads only those columns, which a filter on the
-    result would not achieve; names that the table lacks give no rows.
+    Null readings keep their row. Naming `cities`, in any case, reads only those columns, which a
+    filter on the result would not achieve; names that the table lacks give no rows.
     """
-    chosen = [city for city in cities_of(wide) if cities is None or city in cities]
-    timed = wide.withColumn("record_date_time", parse_time(F.col(WEATHER_TIME)))
-    times = [WEATHER_TIME, "record_date_time"]
-    if not chosen:
-        nothing = F.lit(None).cast(reading_type).alias("nowhere")
-        return timed.limit(0).unpivot(times, [nothing], "city", "reading")
-    readings = [column_named(city).cast(reading_type).alias(city) for city in chosen]
-    return timed.unpivot(times, readings, "city", "reading")
+    wanted = None if cities is None else {city.lower() for city in cities}
+    chosen = [quoted(city) for city in cities_of(wide) if wanted is None or city.lower() in wanted]
+    readings = [f"CAST({city} AS {reading_type}) AS {city}" for city in chosen]
+    if not readings:
+        wide, readings = wide.limit(0), [f"CAST(NULL AS {reading_type}) AS nowhere"]
+    return (
+        wide.selectExpr(WEATHER_TIME, *readings)
+        .withColumn("record_date_time", parse_time(WEATHER_TIME))
+        .unpivot([WEATHER_TIME, "record_date_time"], None, "city", "reading")
+    )
+
+
+def in_city(staged_weather: DataFrame, city: str) -> DataFrame:
+    """The staged readings of one city. Cities come from column names, so case is ignored."""
+    return staged_weather.where(F.lower("city") == city.lower())
 
 
 def stage_weather(wide: DataFrame, variable: str, cities: Sequence[str] | None = None) -> DataFrame:

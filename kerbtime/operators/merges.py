@@ -23,16 +23,22 @@ def merge_by_key(
     """Replace the touched partitions by `combine` of their stored rows and the incoming ones.
 
     `combine` folds the rows of each key into one. A key must always fall in the same partition.
+    The incoming rows are read twice, the first time only for their partition column.
     """
-    with cached(table.layout.with_partition(incoming)) as rows:
-        touched = partition_values(rows, table.layout.partition_by)
-        both = table.read(touched).select(*incoming.columns).union(rows.select(*incoming.columns))
-        table.replace_partitions(combine(both), touched, marks)
+    touched = partition_values(table.layout.with_partition(incoming), table.layout.partition_by)
+    both = table.read(touched).select(*incoming.columns).union(incoming)
+    table.replace_partitions(combine(both), touched, marks)
+
+
+def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with the sum of every other column."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def add_totals(
     table: Table, incoming: DataFrame, keys: Sequence[str], marks: Marks | None = None
 ) -> None:
     """Add every column other than the keys to the stored row of the same key."""
-    sums = [F.sum(name).alias(name) for name in incoming.columns if name not in keys]
-    merge_by_key(table, incoming, lambda rows: rows.groupBy(*keys).agg(*sums), marks)
+    with cached(incoming):
+        merge_by_key(table, incoming, lambda rows: sum_by_key(rows, keys), marks)

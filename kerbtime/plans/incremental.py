@@ -1,16 +1,12 @@
 """Four ways to keep a stored delays table current as loads arrive.
 
 append_new_delays       cheapest; misses late rows and repeats those exactly at its mark
-replace_touched_months  takes in late rows and can be rerun; rereads the months it touches
-upsert_delays           keeps one row per report and stop; reads only the new load
+replace_touched_months  takes in late rows and can be rerun; rewrites the months it touches
+upsert_delays           keeps one row per report and stop, in its latest version
 backfill_delays         adds the files of a skipped month, once
 """
 
-from datetime import date
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import format_time, month_start, parse_time
@@ -21,15 +17,20 @@ from kerbtime.operators.merges import merge_by_key, partition_values
 from kerbtime.plans.ingest import BusFileScan, file_marks, unfinished_files
 from kerbtime.schemas import ddl
 from kerbtime.sources.landing import LandedFile
-from kerbtime.sources.table import Layout, Table
+from kerbtime.sources.layout import Layout, Spread
+from kerbtime.sources.table import Table
 
 APPENDED_DELAYS_SCHEMA = ddl({**DELAY_FIELDS, "run_load_no": "bigint"})
-MONTHLY_DELAYS_SCHEMA = ddl({**DELAY_FIELDS, "date_month": "date", "written_by_load": "bigint"})
+MONTHLY_DELAYS_SCHEMA = ddl(
+    {**DELAY_FIELDS, "date_month": "date", "load_no": "bigint", "written_by_load": "bigint"}
+)
 KEYED_DELAYS_SCHEMA = (
     "record_id string, bus_stop_id string, record_date_time timestamp, "
     "delay_seconds bigint, load_no bigint, first_load_no bigint"
 )
-KEYED_DELAYS_LAYOUT = Layout("date_month", RECORD_MONTH, ("record_id", "bus_stop_id"))
+KEYED_DELAYS_LAYOUT = Layout("date_month", RECORD_MONTH, ("record_id",), Spread.AS_THEY_COME)
+
+_REPORT = ("record_id", "bus_stop_id", "record_date_time")
 
 
 def load_numbers(records: DataFrame) -> list[int]:
@@ -59,46 +60,35 @@ def append_new_delays(table: Table, records: DataFrame, run_load_no: int | None
     """Append the arrivals recorded at or after the newest stored one; all, if none is stored."""
     if table.partitions():
         # Well-formed times sort as text, and a filter on the text lets the scan skip old files.
-        recorded = F.col("recorded_at_time")
-        mark = F.lit(high_water_mark(table)).cast("string")
-        records = records.where((recorded >= mark) & parse_time(recorded).isNotNull())
+        from_mark = F.col("recorded_at_time") >= F.lit(high_water_mark(table)).cast("string")
+        records = records.where(from_mark & parse_time("recorded_at_time").isNotNull())
     delays = arrival_delays(stage_bus_records(records))
     if run_load_no is not None:
         delays = delays.withColumn("run_load_no", F.lit(run_load_no).cast("bigint"))
     table.append(delays)
 
 
-def replace_touched_months(table: Table, records: DataFrame, load_no: int) -> None:
-    """Rebuild each month in which a load has arrivals, from all loads up to that one.
+def replace_touched_months(table: Table, load: DataFrame, load_no: int) -> None:
+    """Rewrite each month in which the records of a load have arrivals; null times are one too.
 
-    Null times form a month of their own. A month that a later load has written is left alone.
+    Rows keep their `load_no`. A month becomes its stored rows of the other loads plus this load's
+    arrivals, so no older record is staged again, and a load can be run again at any time.
     """
-    own = arrival_delays(stage_bus_records(one_load(records, load_no)))
-    written_by = table.marks()
-    months = [
-        month
-        for month in partition_values(own, month_start("record_date_time"))
-        if written_by.get(f"month {month}", load_no) <= load_no
-    ]
-    if not months:
-        return
-    sources = loads_up_to(records, load_no).where(_recorded_in(months))
-    delays = arrival_delays(stage_bus_records(sources)).withColumns(
-        {
-            "date_month": month_start("record_date_time"),
-            "written_by_load": F.lit(load_no).cast("bigint"),
-        }
+    this_load = F.lit(load_no).cast("bigint")
+    own = arrival_delays(stage_bus_records(load)).withColumns(
+        {"date_month": month_start("record_date_time"), "load_no": this_load}
     )
-    table.replace_partitions(delays, months, {f"month {month}": load_no for month in months})
+    months = partition_values(own, "date_month")
+    others = table.read(months).where(F.col("load_no") != load_no).select(*own.columns)
 
-
-def _recorded_in(months: list[date | None]) -> Column:
-    """A filter on the raw time text, so that the scan can skip the files of other months."""
-    text = F.col("recorded_at_time")
-    unreadable = parse_time(text).isNull()
-    prefixes = [text.startswith(month.isoformat()[:7]) for month in months if month is not None]
-    in_months = reduce(or_, prefixes, F.lit(False))
-    return in_months | unreadable if None in months else in_months & ~unreadable
+    newest_load = dict(table.marks().get("newest_load", {}))
+    written_by = this_load
+    for month in months:
+        newest = newest_load[str(month)] = max(load_no, newest_load.get(str(month), load_no))
+        if newest > load_no:
+            written_by = F.when(F.col("date_month").eqNullSafe(month), newest).otherwise(written_by)
+    rows = others.union(own).withColumn("written_by_load", written_by)
+    table.replace_partitions(rows, months, {"newest_load": newest_load})
 
 
 def upsert_delays(table: Table, load: DataFrame) -> None:
@@ -108,26 +98,21 @@ def upsert_delays(table: Table, load: DataFrame) -> None:
     merging, a load that comes late or again never overwrites newer rows. A record's id covers its
     time, so a key stays in one month and only the months of the load are rewritten.
     """
-    staged = stage_bus_records(load, keep=["load_no"])
-    incoming = arrival_delays(staged, keep=["load_no"]).withColumn("first_load_no", F.col("load_no"))
-    merge_by_key(table, _latest_per_key(incoming), _latest_per_key)
+    arrivals = arrival_delays(stage_bus_records(load, keep=["load_no"]), keep=["load_no"])
+    incoming = arrivals.select(
+        *_REPORT, "delay_seconds", "load_no", F.col("load_no").alias("first_load_no")
+    )
+    merge_by_key(table, incoming, _latest_per_report)
 
 
-def _latest_per_key(rows: DataFrame) -> DataFrame:
+def _latest_per_report(rows: DataFrame) -> DataFrame:
     return (
-        rows.groupBy("record_id", "bus_stop_id")
+        rows.groupBy(*_REPORT)
         .agg(
-            F.max(F.struct("load_no", "delay_seconds", "record_date_time")).alias("latest"),
+            F.max(F.struct("load_no", "delay_seconds")).alias("latest"),
             F.min("first_load_no").alias("first_load_no"),
         )
-        .select(
-            "record_id",
-            "bus_stop_id",
-            "latest.record_date_time",
-            "latest.delay_seconds",
-            "latest.load_no",
-            "first_load_no",
-        )
+        .select(*_REPORT, "latest.delay_seconds", "latest.load_no", "first_load_no")
     )
 
 
@@ -136,4 +121,4 @@ def backfill_delays(table: Table, files: list[LandedFile]) -> None:
     pending = unfinished_files(files, table)
     if pending:
         records = BusFileScan(table.spark, pending).rows
-        table.append(arrival_delays(stage_bus_records(records)), file_marks(pending))
+        table.append(arrival_delays(stage_bus_records(records)), file_marks(pending, table))

@@ -11,10 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS
-from kerbtime.models.cleaning import clean_bus_rows, clean_weather_rows
+from kerbtime.models.cleaning import ClockRules, clean_bus_rows, clean_weather_rows
 from kerbtime.schemas import BUS_FIELDS, WEATHER_VARIABLES, ddl
-from kerbtime.session import side_by_side, use_utc
+from kerbtime.session import configure, side_by_side
 from kerbtime.sources.csv_files import read_bus_files, read_weather_file
 from kerbtime.sources.landing import LandedFile, landed_files
 from kerbtime.sources.table import Marks, Table
@@ -23,10 +22,10 @@ logger = logging.getLogger(__name__)
 
 # Bus files are named by this prefix and their month as two digits.
 BUS_FILE_PREFIX = "bus_17"
-FILES_PER_COMMIT = 1000
+FILES_PER_LOAD = 1000
 
-LOADED_SCHEMA = ddl(BUS_FIELDS)
-LOADED_WITH_FILE_SCHEMA = ddl({"file_name": "string", **BUS_FIELDS})
+# Each loaded row keeps the file that it came from and the number of the load that appended it.
+LOADED_SCHEMA = ddl({"file_name": "string", **BUS_FIELDS, "load_no": "bigint"})
 
 
 @dataclass(frozen=True)
@@ -52,39 +51,34 @@ def skip_overlong(records: DataFrame, observation: Observation | str) -> DataFra
 
 
 class BusFileScan:
-    """The cleaned `rows` of some bus files, each with its `file_name`, and the counts of the pass."""
+    """The cleaned `rows` of some bus files, each with its `file_name`, and the pass's counts."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        files: Sequence[LandedFile],
-        tolerance_hours: float = DEFAULT_TOLERANCE_HOURS,
-        strict: bool = False,
+        self, spark: SparkSession, files: Sequence[LandedFile], clocks: ClockRules = ClockRules()
     ):
-        use_utc(spark)
-        self._files = files
+        configure(spark)
+        self.files = files
         self._parsing, self._cleaning = Observation(), Observation()
         records = skip_overlong(read_bus_files(spark, files), self._parsing)
-        self.rows = clean_bus_rows(records, tolerance_hours, strict, self._cleaning)
+        self.rows = clean_bus_rows(records, clocks, self._cleaning)
 
     def report(self) -> LoadReport:
         """The counts, available once `rows` have been written."""
         counts = dict(self._cleaning.get, too_many_fields=self._parsing.get["too_many_fields"])
-        return LoadReport(files=len(self._files), rows_loaded=counts.pop("kept"), **counts)
+        return LoadReport(files=len(self.files), rows_loaded=counts.pop("kept"), **counts)
 
 
 def load_bus_files(
-    files: Sequence[LandedFile],
-    table: Table,
-    tolerance_hours: float = DEFAULT_TOLERANCE_HOURS,
-    strict: bool = False,
+    files: Sequence[LandedFile], table: Table, clocks: ClockRules = ClockRules()
 ) -> LoadReport:
-    """Append the records of bus files, without looking for repeats.
+    """Append the records of bus files as one load, without looking for repeats.
 
-    With `strict` an unreadable clock fails the load, which then adds nothing.
+    A load that fails, as a strict one does on an unreadable clock, adds nothing.
     """
-    scan = BusFileScan(table.spark, files, tolerance_hours, strict)
-    table.append(scan.rows.drop("file_name"))
+    if not files:
+        return LoadReport()
+    scan = BusFileScan(table.spark, files, clocks)
+    _append_load(table, [scan])
     return _logged(table, "bus files", scan.report())
 
 
@@ -100,55 +94,54 @@ def load_bus_months(
     months: Iterable[int],
     table: Table,
     prefix: str = BUS_FILE_PREFIX,
-    tolerance_hours: float = DEFAULT_TOLERANCE_HOURS,
-    strict: bool = False,
+    clocks: ClockRules = ClockRules(),
 ) -> dict[int, LoadReport]:
-    """Append the files of the given months in one commit, and report on each month."""
+    """Append the files of the given months as one load, and report on each month."""
     spark = table.spark
     files = {month: month_files(spark, landing, month, prefix) for month in months}
-    scans = {
-        month: BusFileScan(spark, found, tolerance_hours, strict)
-        for month, found in files.items()
-        if found
-    }
+    scans = {month: BusFileScan(spark, found, clocks) for month, found in files.items() if found}
     if scans:
-        rows = reduce(DataFrame.union, (scan.rows for scan in scans.values()))
-        table.append(rows.drop("file_name"))
+        _append_load(table, list(scans.values()))
     reports = {month: scans[month].report() if month in scans else LoadReport() for month in files}
     return {month: _logged(table, f"month {month}", report) for month, report in reports.items()}
 
 
-def file_marks(files: Iterable[LandedFile]) -> Marks:
-    """The marks that record files as finished."""
-    return {f"file {file.name}": True for file in files}
-
-
-def unfinished_files(files: Iterable[LandedFile], table: Table) -> list[LandedFile]:
-    """The files that no commit of the table has taken in."""
-    finished = table.marks()
-    return [file for file in files if not file_marks([file]).keys() <= finished.keys()]
-
-
 def load_new_bus_files(
     files: Sequence[LandedFile],
     table: Table,
-    files_per_commit: int = FILES_PER_COMMIT,
-    tolerance_hours: float = DEFAULT_TOLERANCE_HOURS,
-    strict: bool = False,
+    files_per_load: int = FILES_PER_LOAD,
+    clocks: ClockRules = ClockRules(),
 ) -> LoadReport:
     """Load each file exactly once, however often the job is stopped and run again.
 
-    Rows keep their `file_name`. A group of files is recorded as finished by the same commit that
-    adds its rows, so a stop costs at most the work on the current group.
+    A group of files is recorded as finished by the same commit that adds its rows, so a stop costs
+    at most the work on the current group.
     """
     pending = unfinished_files(files, table)
     report = LoadReport()
-    for start in range(0, len(pending), files_per_commit):
-        group = pending[start : start + files_per_commit]
-        scan = BusFileScan(table.spark, group, tolerance_hours, strict)
-        table.append(scan.rows, file_marks(group))
-        report += scan.report()
-    return _logged(table, "new bus files", report)
+    for start in range(0, len(pending), files_per_load):
+        report += load_bus_files(pending[start : start + files_per_load], table, clocks)
+    return report
+
+
+def file_marks(files: Iterable[LandedFile], table: Table) -> Marks:
+    """The marks that add files to those which a table has finished."""
+    finished = {*table.marks().get("files", []), *(file.name for file in files)}
+    return {"files": sorted(finished)}
+
+
+def unfinished_files(files: Iterable[LandedFile], table: Table) -> list[LandedFile]:
+    """The files that no commit of the table has taken in."""
+    finished = set(table.marks().get("files", []))
+    return [file for file in files if file.name not in finished]
+
+
+def _append_load(table: Table, scans: Sequence[BusFileScan]) -> None:
+    load_no = table.marks().get("load_no", 0) + 1
+    rows = reduce(DataFrame.union, (scan.rows for scan in scans))
+    finished = file_marks((file for scan in scans for file in scan.files), table)
+    numbered = rows.withColumn("load_no", F.lit(load_no).cast("bigint"))
+    table.append(numbered, {**finished, "load_no": load_no})
 
 
 def load_weather(

@@ -27,8 +27,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") > 1),
         fields=F.from_csv(line, ddl(dict.fromkeys(BUS_FIELDS, "string")), CSV_DIALECT),
         field_count=F.when(blank, 0).otherwise(csv_field_count(line)),
-    )
-    recorded, clock = F.col("fields.recorded_at_time"), F.col("fields.scheduled_arrival_time")
+    ).select("*", "fields.recorded_at_time", "fields.scheduled_arrival_time")
+    recorded, clock = "recorded_at_time", "scheduled_arrival_time"
     reason = (
         F.when(blank, "blank")
         .when(F.col("field_count") > len(BUS_FIELDS), "too_many_fields")

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from kerbtime.functions.times import parse_time
 from kerbtime.models.intermediate import arrival_delays
 from kerbtime.models.layouts import DELAYS_LAYOUT
-from kerbtime.models.lineage import DEFAULT_CITY, Lineage
+from kerbtime.models.lineage import Lineage
 from kerbtime.models.staging import stage_bus_records, unpivot_cities
 from kerbtime.plans import incremental, ingest
 from kerbtime.plans.incremental import load_numbers, loads_up_to, one_load
 from kerbtime.plans.maintenance import compact, rewrite_without_copies
 from kerbtime.plans.quarantine import quarantine_lines
 from kerbtime.plans.running_totals import RouteWeatherMeans, StopHistory
-from kerbtime.plans.warehouse import MODELS, Warehouse
-from kerbtime.schemas import WEATHER_TIME, WEATHER_VARIABLES
-from kerbtime.session import side_by_side
+from kerbtime.plans.warehouse import MODELS, BuildOptions, Warehouse
+from kerbtime.schemas import BUS_FIELDS, WEATHER_TIME, WEATHER_VARIABLES
+from kerbtime.session import side_by_side, together
 from kerbtime.sources.dataset import Dataset
 from kerbtime.sources.landing import landed_files, lay_out_files
 from kerbtime.sources.literals import literal_frame
@@ -33,7 +33,7 @@ def ingest_bus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _land(Dataset(spark, data_dir).bus_csv_lines())
     records = _new_warehouse(spark).table("bus_records")
     ingest.load_bus_files(landed_files(spark, landing), records)
-    return records.read()
+    return records.read().select(*BUS_FIELDS)
 
 
 def ingest_bus_months(
@@ -58,7 +58,7 @@ def ingest_bus_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and time span per file after a load that stopped, was resumed and then ran again."""
     lines = Dataset(spark, data_dir).bus_csv_lines()
     files = landed_files(spark, _land(lines))
-    records = Table(spark, new_folder(spark, "bus_records"), schema=ingest.LOADED_WITH_FILE_SCHEMA)
+    records = _new_warehouse(spark).table("bus_records")
 
     # The first run finishes half of the files, then stops between writing one and committing it.
     half = len(files) // 2
@@ -67,7 +67,7 @@ def ingest_bus_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.load_new_bus_files(files, records)
     ingest.load_new_bus_files(files, records)
 
-    recorded_at = parse_time(F.col("recorded_at_time"))
+    recorded_at = parse_time("recorded_at_time")
     loaded = records.read().groupBy("file_name").agg(
         F.count("*").alias("rows_loaded"),
         F.min(recorded_at).alias("first_recorded"),
@@ -106,14 +106,13 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time span and delay total of each model after a full build."""
-    sources = _source_tables(Dataset(spark, data_dir))
-    return _new_warehouse(spark).build(sources, DEFAULT_CITY).summary()
+    return _new_warehouse(spark).build(Dataset(spark, data_dir).build_sources()).summary()
 
 
 def build_warehouse_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a trial build, with 100 rows per staging model, was made from."""
-    sources = _source_tables(Dataset(spark, data_dir))
-    build = _new_warehouse(spark).build(sources, DEFAULT_CITY, test_run=True)
+    sources = Dataset(spark, data_dir).build_sources()
+    build = _new_warehouse(spark).build(sources, BuildOptions(test_run=True))
     staged = (
         build.models[model.name].select(
             F.lit(model.name).alias("model_name"), "record_id", "record_date_time"
@@ -126,24 +125,18 @@ def build_warehouse_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather mart of a warehouse that was made from the CSV files alone."""
-    dataset, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    bus_landing, weather_landing = _land_all(dataset)
-    ingest.load_bus_files(landed_files(spark, bus_landing), warehouse.table("bus_records"))
-    ingest.load_weather(spark, weather_landing, warehouse.table)
-    return warehouse.build().models["mart_line_weather"]
+    landings = _land_all(Dataset(spark, data_dir))
+    return _new_warehouse(spark).refresh(*landings).models["mart_line_weather"]
 
 
 def monthly_refresh_run(spark: SparkSession, data_dir: str, month: int = 11) -> DataFrame:
     """The stored weekday mart after a built warehouse took in a new month and was built again."""
     dataset, warehouse = Dataset(spark, data_dir), _new_warehouse(spark)
-    sources = _source_tables(dataset)
-    side_by_side(spark, lambda name: warehouse.table(name).append(sources[name]), sources)
-    warehouse.build(city=DEFAULT_CITY)
-
-    bus_landing, weather_landing = _land_all(dataset)
-    ingest.load_bus_months(bus_landing, [month], warehouse.table("bus_records"))
-    ingest.load_weather(spark, weather_landing, warehouse.table)
-    return warehouse.build(city=DEFAULT_CITY).models["mart_line_stop_weekday"]
+    _, landings = together(
+        spark, lambda: warehouse.adopt(dataset.build_sources()), lambda: _land_all(dataset)
+    )
+    warehouse.build()
+    return warehouse.refresh(*landings, months=[month]).models["mart_line_stop_weekday"]
 
 
 def delays_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +154,8 @@ def delays_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     delays = _new_delays_table(spark, incremental.MONTHLY_DELAYS_SCHEMA)
     loads = load_numbers(records)
     for load_no in loads + loads[-1:]:
-        incremental.replace_touched_months(delays, records, load_no)
-    return delays.read()
+        incremental.replace_touched_months(delays, one_load(records, load_no), load_no)
+    return delays.read().drop("load_no")
 
 
 def delays_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,10 +173,10 @@ def backfill_missing_month(spark: SparkSession, data_dir: str, month: int = 6) -
     """Arrivals per month and route before and after a skipped month was backfilled, twice."""
     models = Lineage(spark, data_dir)
     delays = _new_delays_table(spark)
-    delays.append(models.delays)
+    _, landing = together(
+        spark, lambda: delays.append(models.delays), lambda: _land(models.sources.bus_csv_lines())
+    )
     before = delays.read()
-
-    landing = _land(models.sources.bus_csv_lines())
     for _ in range(2):
         incremental.backfill_delays(delays, ingest.month_files(spark, landing, month))
 
@@ -255,10 +248,6 @@ def _new_delays_table(spark: SparkSession, schema: str | None = None) -> Table:
     return Table(spark, new_folder(spark, "arrival_delays"), DELAYS_LAYOUT, schema)
 
 
-def _source_tables(dataset: Dataset) -> dict[str, DataFrame]:
-    return {"bus_records": dataset.bus_records().drop("load_no"), **dataset.wide_weather()}
-
-
 def _land(lines: DataFrame) -> str:
     landing = new_folder(lines.sparkSession, "landing")
     lay_out_files(lines, landing)

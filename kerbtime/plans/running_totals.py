@@ -3,7 +3,7 @@
 Adding is not repeatable, so each table marks the loads that it has taken in and skips them later.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import AXES
@@ -17,10 +17,11 @@ from kerbtime.models.intermediate import (
 )
 from kerbtime.models.marts import with_hourly_weather
 from kerbtime.models.staging import stage_bus_records
-from kerbtime.operators.merges import add_totals, partition_values
+from kerbtime.operators.merges import partition_values, sum_by_key
 from kerbtime.operators.metrics import combined_average, combined_count, totals
 from kerbtime.operators.planning import cached
-from kerbtime.sources.table import Layout, Table
+from kerbtime.sources.layout import Layout, Spread
+from kerbtime.sources.table import Table
 
 
 def _is_new_load(table: Table, load_no: int) -> bool:
@@ -48,7 +49,7 @@ class StopHistory:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = Layout("valid_to_load", cluster_by=("bus_stop_id",))
+        layout = Layout("valid_to_load", cluster_by=("bus_stop_id",), spread=Spread.AS_THEY_COME)
         self.table = Table(spark, path, layout, self.SCHEMA)
 
     def merge(self, load: DataFrame, load_no: int) -> None:
@@ -56,26 +57,25 @@ class StopHistory:
         if not _is_new_load(self.table, load_no):
             return
         this_load = F.lit(load_no).cast("bigint")
-        reported = stop_position_sums(stage_bus_records(load)).withColumn("valid_from_load", this_load)
+        reported = stop_position_sums(stage_bus_records(load))
         stored = self.table.read([None]).drop("valid_to_load")
 
-        version = F.struct("valid_from_load", "positions", *AXES)
+        def version(valid_to: Column) -> Column:
+            return F.struct("valid_from_load", "positions", *AXES, valid_to.alias("valid_to_load"))
+
+        is_new = F.col("valid_from_load") == this_load
         merged = (
-            stored.unionByName(reported)
+            stored.unionByName(reported.withColumn("valid_from_load", this_load))
             .groupBy(*STOP_KEY)
             .agg(
                 F.max("valid_from_load").alias("valid_from_load"),
                 *add_position_sums(),
-                F.max(F.when(F.col("valid_from_load") < this_load, version)).alias("earlier"),
+                F.max(F.when(~is_new, version(valid_to=this_load))).alias("earlier"),
             )
         )
-        ended = merged.where((F.col("valid_from_load") == this_load) & F.isnotnull("earlier"))
-        versions = merged.drop("earlier").unionByName(
-            ended.select(*STOP_KEY, "earlier.*", this_load.alias("valid_to_load")),
-            allowMissingColumns=True,
-        )
-        with cached(merged):
-            self.table.replace_partitions(versions, [None], _with_load(self.table, load_no))
+        current, ended = version(F.lit(None).cast("bigint")), F.when(is_new, F.col("earlier"))
+        versions = merged.select(*STOP_KEY, F.inline(F.array_compact(F.array(current, ended))))
+        self.table.replace_partitions(versions, [None], _with_load(self.table, load_no))
 
     def read(self) -> DataFrame:
         """All versions with their location; `valid_to_load` is null for the current ones."""
@@ -106,14 +106,16 @@ class RouteWeatherMeans:
         matches = with_hourly_weather(arrival_delays(stage_bus_records(load)), weather)
         by_month = matches.withColumn("date_month", month_start("record_date_time"))
         with cached(totals(by_month, "delay_seconds", *self.CELL)) as added:
+            months = partition_values(added, "date_month")
+            stored = self.cells.read(months)
             # The log needs the cells as they were, so it goes first; a rerun may find it written.
             if _is_new_load(self.change_log, load_no):
-                changes = self._changes(added, load_no)
+                changes = self._changes(stored, added, load_no)
                 self.change_log.append(changes, _with_load(self.change_log, load_no))
-            add_totals(self.cells, added, self.CELL, _with_load(self.cells, load_no))
+            cells = sum_by_key(stored.union(added), self.CELL)
+            self.cells.replace_partitions(cells, months, _with_load(self.cells, load_no))
 
-    def _changes(self, added: DataFrame, load_no: int) -> DataFrame:
-        stored = self.cells.read(partition_values(added, "date_month"))
+    def _changes(self, stored: DataFrame, added: DataFrame, load_no: int) -> DataFrame:
         before = stored.withColumn("previous_average", F.col("total") / F.col("row_count"))
         new = added.withColumn("load_no", F.lit(load_no).cast("bigint"))
         return (

@@ -7,28 +7,36 @@
 
 import logging
 import time
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.models import intermediate, marts, staging
+from kerbtime.models.intermediate import DEFAULT_CITY
 from kerbtime.models.layouts import MODEL_LAYOUTS
+from kerbtime.plans import ingest
 from kerbtime.plans.incremental import append_new_delays
-from kerbtime.plans.ingest import LOADED_SCHEMA
 from kerbtime.schemas import WEATHER_VARIABLES
-from kerbtime.session import side_by_side, use_utc
+from kerbtime.session import configure, side_by_side, together
+from kerbtime.sources.landing import landed_files
+from kerbtime.sources.layout import Layout, Spread
 from kerbtime.sources.scratch import checkpoint
-from kerbtime.sources.table import Layout, Table
+from kerbtime.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# The city as the weather load names it, and the size of each staging model in a test run.
-LOADED_CITY = "NewYork"
+# The size of each staging model in a test run.
 TEST_RUN_ROWS = 100
 
+# Here the facts come from the stored delays, which lie by month and route already.
+LAYOUTS = {
+    **MODEL_LAYOUTS,
+    "delay_facts": replace(MODEL_LAYOUTS["delay_facts"], spread=Spread.AS_THEY_COME),
+}
+
 SOURCE_TABLES = ("bus_records", *WEATHER_VARIABLES)
 WEATHER_STAGES = {f"stage_{variable}": variable for variable in WEATHER_VARIABLES}
 
@@ -59,6 +67,20 @@ BUILD_STEPS = (
 MODELS = tuple(model for step in BUILD_STEPS for model in step)
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """What a build can be asked to do differently.
+
+    city: the weather column that the facts are matched with.
+    test_run: hold only 100 rows in each staging model, to try the whole chain cheaply.
+    full_refresh: replace the delays table as well, which takes in late and backfilled records.
+    """
+
+    city: str = DEFAULT_CITY
+    test_run: bool = False
+    full_refresh: bool = False
+
+
 class BuildFailed(RuntimeError):
     """Some model failed. `statuses` says for each whether it was built, failed or skipped."""
 
@@ -72,30 +94,63 @@ class Warehouse:
     """The tables under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        use_utc(spark)
+        configure(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 
     def table(self, name: str) -> Table:
         """A source table or stored model."""
-        schema = LOADED_SCHEMA if name == "bus_records" else None
-        return Table(self.spark, f"{self.folder}/{name}", MODEL_LAYOUTS.get(name, Layout()), schema)
+        schema = ingest.LOADED_SCHEMA if name == "bus_records" else None
+        return Table(self.spark, f"{self.folder}/{name}", LAYOUTS.get(name, Layout()), schema)
 
-    def build(
+    def adopt(self, sources: Mapping[str, DataFrame]) -> None:
+        """Make copies of tables that were loaded elsewhere the warehouse's source tables."""
+
+        def copy(name: str) -> None:
+            rows, marks = sources[name], {}
+            if "load_no" in rows.columns:
+                marks["load_no"] = rows.agg(F.max("load_no")).first()[0] or 0
+            self.table(name).replace(rows, marks)
+
+        side_by_side(self.spark, copy, sources)
+
+    def refresh(
         self,
-        sources: Mapping[str, DataFrame] | None = None,
-        city: str = LOADED_CITY,
-        test_run: bool = False,
+        bus_landing: str,
+        weather_landing: str,
+        months: Iterable[int] | None = None,
+        options: BuildOptions = BuildOptions(),
+    ) -> "Build":
+        """From CSV files to marts: load the bus and weather files, then build.
+
+        The bus files are those of `months`, or else all that have not been loaded yet.
+        """
+        records = self.table("bus_records")
+
+        def load_buses() -> None:
+            if months is None:
+                ingest.load_new_bus_files(landed_files(self.spark, bus_landing), records)
+            else:
+                ingest.load_bus_months(bus_landing, months, records)
+
+        def load_weather() -> None:
+            ingest.load_weather(self.spark, weather_landing, self.table)
+
+        together(self.spark, load_buses, load_weather)
+        return self.build(options=options)
+
+    def build(
+        self, sources: Mapping[str, DataFrame] | None = None, options: BuildOptions = BuildOptions()
     ) -> "Build":
         """Build all ten models from the four `sources`, by default the warehouse's own.
 
         The delays table is extended and the other stored models are replaced; each model also
-        becomes a view of its name. With `test_run` every staging model holds only 100 rows. A
-        failed model stops those that read it; the rest are built, then BuildFailed is raised.
+        becomes a view of its name. A failed model stops those that read it; the rest are built,
+        and then BuildFailed is raised.
         """
         if sources is None:
             sources = {name: self.table(name).read() for name in SOURCE_TABLES}
-        build = Build(self, sources, city, test_run)
+        build = Build(self, sources, options)
         for step in BUILD_STEPS:
             side_by_side(self.spark, build.attempt, step)
         if build.errors:
@@ -107,12 +162,11 @@ class Build:
     """One run over a warehouse: the `models` it has made and the `statuses` of all it has tried."""
 
     def __init__(
-        self, warehouse: Warehouse, sources: Mapping[str, DataFrame], city: str, test_run: bool
+        self, warehouse: Warehouse, sources: Mapping[str, DataFrame], options: BuildOptions
     ):
         self._warehouse = warehouse
         self._sources = sources
-        self._city = city
-        self._test_run = test_run
+        self._options = options
         self.models: dict[str, DataFrame] = {}
         self.statuses: dict[str, str] = {}
         self.errors: list[Exception] = []
@@ -123,7 +177,8 @@ class Build:
         status = "skipped"
         if all(name in self.models for name in model.reads):
             try:
-                rows = self._view(model.name) if model.layer == "staging" else self._store(model.name)
+                make = self._view if model.layer == "staging" else self._store
+                rows = make(model.name)
                 rows.createOrReplaceTempView(model.name)
                 self.models[model.name] = rows
                 status = "built"
@@ -136,7 +191,8 @@ class Build:
 
     def summary(self) -> DataFrame:
         """Per model: its rows, the span of their times and the sum of their delays."""
-        return reduce(DataFrame.union, (_measure(model, self.models[model.name]) for model in MODELS))
+        measured = (_measure(model, self.models[model.name]) for model in MODELS)
+        return reduce(DataFrame.union, measured)
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -144,7 +200,7 @@ class Build:
 
     def _limited(self, rows: DataFrame) -> DataFrame:
         # A limit may pick other rows each time it runs; all readers must see the same ones.
-        return checkpoint(rows.limit(TEST_RUN_ROWS)) if self._test_run else rows
+        return checkpoint(rows.limit(TEST_RUN_ROWS)) if self._options.test_run else rows
 
     def _view(self, name: str) -> DataFrame:
         if name == "stage_bus_records":
@@ -154,7 +210,7 @@ class Build:
 
     def _store(self, name: str) -> DataFrame:
         table = self._warehouse.table(name)
-        if name == "arrival_delays":
+        if name == "arrival_delays" and not self._options.full_refresh:
             append_new_delays(table, self._records)
         else:
             table.replace(self._rebuilt(name))
@@ -165,9 +221,10 @@ class Build:
         match name:
             case "stop_locations":
                 return intermediate.stop_locations(made["stage_bus_records"])
+            case "arrival_delays":
+                return intermediate.arrival_delays(made["stage_bus_records"])
             case "city_weather_hourly":
-                staged = {variable: made[stage] for stage, variable in WEATHER_STAGES.items()}
-                return intermediate.city_weather_hourly(staged, self._city)
+                return intermediate.city_weather_hourly(self._staged_weather(), self._options.city)
             case "delay_facts":
                 return marts.delay_facts(
                     made["arrival_delays"], made["city_weather_hourly"], made["stop_locations"]
@@ -178,9 +235,18 @@ class Build:
                 return marts.mart_line_weather(made["delay_facts"])
         raise ValueError(f"unknown model {name!r}")
 
+    def _staged_weather(self) -> dict[str, DataFrame]:
+        if self._options.test_run:
+            return {variable: self.models[stage] for stage, variable in WEATHER_STAGES.items()}
+        # Filtering the full views would still read every city's column.
+        return {
+            variable: staging.stage_weather(self._sources[variable], variable, [self._options.city])
+            for variable in WEATHER_VARIABLES
+        }
+
 
 def _measure(model: Model, rows: DataFrame) -> DataFrame:
-    def first_of(*names: str):
+    def first_of(*names: str) -> Column:
         return next((F.col(name) for name in names if name in rows.columns), F.lit(None))
 
     moment = first_of("record_date_time", "date_month").cast("timestamp")

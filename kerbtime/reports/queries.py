@@ -29,12 +29,12 @@ HUB = "CENTRAL INTERCHANGE"
 
 def delay_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is the average delay on each bus line?"""
-    return dashboard.delay_by_line(Lineage(spark, data_dir).facts)
+    return dashboard.delay_by_line(Lineage(spark, data_dir).unplaced_facts)
 
 
 def delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """How does the average delay differ between the days of the week?"""
-    return dashboard.delay_by_weekday(Lineage(spark, data_dir).facts)
+    return dashboard.delay_by_weekday(Lineage(spark, data_dir).unplaced_facts)
 
 
 def delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How does the average delay vary with the weather?"""
-    return dashboard.delay_by_weather(Lineage(spark, data_dir).facts)
+    return dashboard.delay_by_weather(Lineage(spark, data_dir).unplaced_facts)
 
 
 def dashboard_selection(
@@ -56,14 +56,14 @@ def dashboard_selection(
 
 def worst_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's table: each month's ten lines with the highest average delay."""
-    return dashboard.worst_lines_by_month(Lineage(spark, data_dir).facts)
+    return dashboard.worst_lines_by_month(Lineage(spark, data_dir).unplaced_facts)
 
 
 def selected_lines_by_weekday(
     spark: SparkSession, data_dir: str, selection: Selection = TRUNK_LINES_IN_JULY
 ) -> DataFrame:
     """The dashboard's bar chart: average delay per weekday for the selection."""
-    return dashboard.delay_by_weekday(selection.apply(Lineage(spark, data_dir).facts))
+    return dashboard.delay_by_weekday(selection.apply(Lineage(spark, data_dir).unplaced_facts))
 
 
 def delay_hotspots(
@@ -80,12 +80,12 @@ def delay_metric_by_grain(
     dimensions: tuple[str, ...] = ("bus_line_name", "bus_line_direction"),
 ) -> DataFrame:
     """Average delay for any time grains and dimensions of the facts."""
-    return dashboard.delay_by_grain(Lineage(spark, data_dir).facts, grains, dimensions)
+    return dashboard.delay_by_grain(Lineage(spark, data_dir).unplaced_facts, grains, dimensions)
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The true average delay for every setting of the dashboard's four filters."""
-    return dashboard.filter_totals(Lineage(spark, data_dir).facts)
+    return dashboard.filter_totals(Lineage(spark, data_dir).unplaced_facts)
 
 
 def on_time_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +115,12 @@ def unusual_line_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_penalty_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra delay that each kind of weather costs each line."""
-    return weather.weather_penalty_by_line(Lineage(spark, data_dir).facts)
+    return weather.weather_penalty_by_line(Lineage(spark, data_dir).unplaced_facts)
 
 
 def delay_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each line's delay follows temperature and humidity."""
-    return weather.delay_weather_correlation(Lineage(spark, data_dir).facts)
+    return weather.delay_weather_correlation(Lineage(spark, data_dir).unplaced_facts)
 
 
 def delays_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:

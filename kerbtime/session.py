@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,12 +11,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# What the jobs count on in any session, unless its owner has chosen otherwise.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -43,18 +48,26 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     )
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Source times carry no zone and mean UTC, so every job parses and buckets them in UTC."""
+def configure(spark: SparkSession) -> None:
+    """Prepare a session that the caller made. Source times carry no zone and always mean UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run `job` for each item at the same time, so that one job's tail does not idle the cluster.
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at the same time, so that one job's tail does not idle the cluster.
 
-    Results come back in the order of `items`; the first failure is raised once all have ended.
+    Results come back in the order given; the first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `job` for each item, all `together`."""
+    return together(spark, *(partial(job, item) for item in items))

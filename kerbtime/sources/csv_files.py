@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kerbtime.functions.text import clean_names, column_named, csv_field_count, snake_case
+from kerbtime.functions.text import clean_names, csv_field_count, snake_case
 from kerbtime.schemas import BUS_FILE_HEADER
 from kerbtime.sources.landing import LandedFile, landed_file_name
 
@@ -66,9 +66,7 @@ def _too_many_fields(expected: int) -> Column:
 
 
 def _bus_columns(scanned: DataFrame) -> DataFrame:
-    names = map(snake_case, clean_names(BUS_FILE_HEADER, remove=". "))
-    return scanned.select(
-        landed_file_name().alias("file_name"),
-        *(column_named(source).alias(name) for source, name in zip(BUS_FILE_HEADER, names)),
-        _too_many_fields(len(BUS_FILE_HEADER)),
+    names = [snake_case(name) for name in clean_names(BUS_FILE_HEADER, remove=". ")]
+    return scanned.withColumnsRenamed(dict(zip(BUS_FILE_HEADER, names))).select(
+        landed_file_name().alias("file_name"), *names, _too_many_fields(len(names))
     )

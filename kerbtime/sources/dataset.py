@@ -1,21 +1,29 @@
-"""A folder that holds the source tables, each as `<name>.parquet`."""
+"""A folder that holds the source tables: a warehouse, or plain Parquet as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.schemas import FEED_SCHEMA, FILE_LINES_SCHEMA, RECORDS_SCHEMA, WEATHER_VARIABLES
-from kerbtime.session import side_by_side, use_utc
+from kerbtime.session import configure, side_by_side
+from kerbtime.sources.table import Table
 
 
 class Dataset:
     """Readers for the source tables in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        use_utc(spark)
+        configure(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def stored(self, name: str) -> Table:
+        """The table that a load or build keeps under this name. It need not exist."""
+        return Table(self.spark, f"{self.folder}/{name}")
+
     def table(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table with the given schema, or else with the one found in its files."""
+        """A table. Plain Parquet is read with the given schema, or else the one in its files."""
+        stored = self.stored(name)
+        if stored.exists():
+            return stored.read()
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
@@ -39,3 +47,7 @@ class Dataset:
         """The wide weather tables by variable."""
         tables = side_by_side(self.spark, self.table, WEATHER_VARIABLES)
         return dict(zip(WEATHER_VARIABLES, tables))
+
+    def build_sources(self) -> dict[str, DataFrame]:
+        """The four tables that the warehouse models read, by name."""
+        return {"bus_records": self.bus_records(), **self.wide_weather()}

@@ -8,8 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -17,12 +16,16 @@ class Folder:
         """Make the folder and any missing parents."""
         self._fs.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries, without those that Spark treats as hidden."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with `prefix`."""
         if not self._fs.exists(self._root):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._entry(name))
 
     def size_in_bytes(self) -> int:
         """The total size of all files beneath the folder."""

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from kerbtime.sources.filesystem import Folder
 
 PIECE_LINES = 100_000
+PIECES_PREFIX = "file_name="
 
-_PIECES_PREFIX = "file_name="
+_HIDDEN_PREFIXES = ("_", ".")
 _COMPRESSION_SUFFIX = r"\.(gz|bz2)$"
 
 
@@ -34,13 +35,14 @@ def landed_files(spark: SparkSession, landing: str, prefix: str = "") -> list[La
     files = [
         LandedFile(_file_name(entry), f"{folder.path}/{_escape_glob(entry)}")
         for entry in folder.names()
+        if not entry.startswith(_HIDDEN_PREFIXES)
     ]
     return [file for file in files if file.name.startswith(prefix)]
 
 
 def _file_name(entry: str) -> str:
-    if entry.startswith(_PIECES_PREFIX):
-        return unquote(entry.removeprefix(_PIECES_PREFIX))
+    if entry.startswith(PIECES_PREFIX):
+        return unquote(entry.removeprefix(PIECES_PREFIX))
     return re.sub(_COMPRESSION_SUFFIX, "", entry)
 
 
@@ -51,11 +53,14 @@ def _escape_glob(entry: str) -> str:
 def landed_file_name() -> Column:
     """For a row scanned from a landing folder, the `LandedFile.name` that it came from."""
     entry = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-    escaped_name = F.substr(entry, F.lit(len(_PIECES_PREFIX) + 1))
+    escaped_name = F.substr(entry, F.lit(len(PIECES_PREFIX) + 1))
     whole_file = F.regexp_replace(_unquote(F.col("_metadata.file_name")), _COMPRESSION_SUFFIX, "")
-    # A folder of pieces is escaped twice: as a partition value, then as part of a URI.
-    in_pieces = _unquote(_unquote(escaped_name))
-    return F.when(entry.startswith(_PIECES_PREFIX), in_pieces).otherwise(whole_file)
+    return (
+        F.when(~entry.startswith(PIECES_PREFIX), whole_file)
+        .when(~entry.contains("%"), escaped_name)
+        # A folder of pieces is escaped twice: as a partition value, then as part of a URI.
+        .otherwise(_unquote(_unquote(escaped_name)))
+    )
 
 
 def _unquote(text: Column) -> Column:

@@ -9,64 +9,47 @@ followed by a small commit file that lists the subfolders which now make up the
 
 A commit also carries *marks*, such as the loads, files or stream batch it took in. They become
 visible together with the rows, which is what lets a job skip work that it has already done.
-Nothing is ever deleted here. A table has one writing process at a time.
+
+Read a table through `Table.read`: its folder also holds replaced and unfinished writes, as nothing
+is ever deleted here. A table has one writing process at a time.
 """
 
 import json
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbtime.sources.filesystem import Folder
+from kerbtime.sources.layout import Layout
 from kerbtime.sources.literals import literal_frame
 
 Marks = Mapping[str, Any]
 PartitionValue = date | int | str | None
 
-_WRITE_COLUMN = "_write"
+_WRITE_PREFIX = "_write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How a table's rows are spread over folders and files.
-
-    partition_by: date or integer column that names the folders.
-    derived_from: SQL expression for that column, where the rows do not bring it.
-    cluster_by: sort order inside each file, so that filters on it skip most pages.
-    tiny_partitions: write each partition as one file, and many of them in parallel.
-    """
-
-    partition_by: str | None = None
-    derived_from: str | None = None
-    cluster_by: tuple[str, ...] = ()
-    tiny_partitions: bool = False
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition column."""
-        if self.derived_from is None:
-            return rows
-        return rows.withColumn(self.partition_by, F.expr(self.derived_from))
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Rows distributed and sorted for writing."""
-        if self.partition_by is None:
-            return rows
-        rows = self.with_partition(rows)
-        if self.tiny_partitions:
-            tasks = rows.sparkSession.sparkContext.defaultParallelism
-            rows = rows.repartition(tasks, self.partition_by)
-        else:
-            # Unlike a repartition, a rebalance splits a hot month or line over many tasks.
-            rows = rows.hint("rebalance", self.partition_by, *self.cluster_by[:1])
-        return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
+class Write:
+    """Stored rows that wait for their commit: their schema, and their folder per partition."""
+
+    schema: StructType
+    folders: Mapping[str, str]
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    schema: dict | None = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
@@ -80,32 +63,39 @@ class Table:
         self.layout = layout
         self._declared_schema = schema
         self._commits = Folder(spark, f"{self.path}/_commits")
-        self._committing = threading.Lock()
+        self._last_seen = _Commit()
+        self._lock = threading.RLock()
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been committed."""
-        return self._latest()["version"] > 0
+        return self._latest().version > 0
 
-    def marks(self) -> dict[str, Any]:
+    def marks(self) -> Marks:
         """The marks of all commits so far; a later value replaces an earlier one."""
-        return self._latest()["marks"]
+        return self._latest().marks
 
     def partitions(self) -> list[str | None]:
         """The partitions that hold rows, as text; None is that of the null value."""
-        return [None if key == _NULL_PARTITION else key for key in sorted(self._latest()["folders"])]
+        return [None if key == _NULL_PARTITION else key for key in sorted(self._latest().folders)]
 
     def folders(self, partitions: Iterable[PartitionValue] | None = None) -> list[str]:
         """The paths that hold the table's rows, or those of some partitions."""
         return self._paths(self._latest(), partitions)
 
+    def unused_folders(self) -> list[str]:
+        """The writes that are no part of the table. They may go once no job is running on it."""
+        written = Folder(self.spark, self.path).names(_WRITE_PREFIX)
+        in_use = {path.removeprefix(f"{self.path}/").partition("/")[0] for path in self.folders()}
+        return [f"{self.path}/{name}" for name in written if name not in in_use]
+
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The table, or some partitions of it, as it is now; later changes do not show."""
         commit = self._latest()
-        if commit["version"] == 0:
+        if commit.schema is None:
             if self._declared_schema is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
             return literal_frame(self.spark, [], self._declared_schema)
-        schema = StructType.fromJson(commit["schema"])
+        schema = StructType.fromJson(commit.schema)
         paths = self._paths(commit, partitions)
         if not paths:
             return literal_frame(self.spark, [], schema)
@@ -124,7 +114,7 @@ class Table:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table."""
-        self.commit(self.write(self.layout.arrange(rows)), self.partitions(), marks)
+        self.replace_partitions(rows, self.partitions(), marks)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[PartitionValue], marks: Marks | None = None
@@ -132,49 +122,52 @@ class Table:
         """Make `rows` the content of the given partitions, and leave the others as they are."""
         self.commit(self.write(self.layout.arrange(rows)), partitions, marks)
 
-    def write(self, arranged: DataFrame) -> "Write":
+    def write(self, arranged: DataFrame) -> Write:
         """First half of a change: store rows as they are distributed, not yet part of the table."""
-        name = f"{_WRITE_COLUMN}=w{uuid.uuid4().hex}"
+        name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         target = Folder(self.spark, f"{self.path}/{name}")
         arranged.write.parquet(target.path, partitionBy=self.layout.partition_by)
         if self.layout.partition_by is None:
             folders = {_NULL_PARTITION: name}
         else:
-            folders = {child.partition("=")[2]: f"{name}/{child}" for child in target.names()}
+            prefix = f"{self.layout.partition_by}="
+            folders = {part.removeprefix(prefix): f"{name}/{part}" for part in target.names(prefix)}
         return Write(arranged.schema.toNullable(), folders)
 
     def commit(
-        self, write: "Write", replacing: Iterable[PartitionValue] = (), marks: Marks | None = None
+        self, write: Write, replacing: Iterable[PartitionValue] = (), marks: Marks | None = None
     ) -> None:
         """Second half of a change: drop the partitions `replacing` and take in the written rows."""
-        with self._committing:
-            commit = self._latest()
-            for value in replacing:
-                commit["folders"].pop(_partition_key(value), None)
+        dropped = set(map(_partition_key, replacing))
+        with self._lock:
+            before = self._latest()
+            folders = {key: kept for key, kept in before.folders.items() if key not in dropped}
             for key, folder in write.folders.items():
-                commit["folders"].setdefault(key, []).append(folder)
-            commit["marks"].update(marks or {})
-            commit.update(version=commit["version"] + 1, schema=write.schema.jsonValue())
-            self._commits.publish_text(f"{commit['version']:010d}.json", json.dumps(commit))
-
-    def _latest(self) -> dict[str, Any]:
-        names = self._commits.names()
-        if not names:
-            return {"version": 0, "folders": {}, "marks": {}}
-        return json.loads(self._commits.read_text(names[-1]))
-
-    def _paths(self, commit: Mapping, partitions: Iterable[PartitionValue] | None) -> list[str]:
-        folders = commit["folders"]
+                folders[key] = [*folders.get(key, []), folder]
+            marks = {**before.marks, **(marks or {})}
+            after = _Commit(before.version + 1, write.schema.jsonValue(), folders, marks)
+            self._commits.publish_text(_commit_name(after.version), json.dumps(asdict(after)))
+
+    def _latest(self) -> _Commit:
+        """The newest commit. Only the first look lists them; later ones ask for the next number."""
+        with self._lock:
+            seen = self._last_seen.version
+            version = seen or max((int(name[:10]) for name in self._commits.names("0")), default=0)
+            while self._commits.has(_commit_name(version + 1)):
+                version += 1
+            if version > seen:
+                text = self._commits.read_text(_commit_name(version))
+                self._last_seen = _Commit(**json.loads(text))
+            return self._last_seen
+
+    def _paths(self, commit: _Commit, partitions: Iterable[PartitionValue] | None) -> list[str]:
+        folders = commit.folders
         keys = folders if partitions is None else set(map(_partition_key, partitions))
         return [f"{self.path}/{folder}" for key in sorted(keys) for folder in folders.get(key, [])]
 
 
-@dataclass(frozen=True)
-class Write:
-    """Stored rows that wait for their commit: their schema, and their folder per partition."""
-
-    schema: StructType
-    folders: Mapping[str, str]
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _partition_key(value: PartitionValue) -> str:

@@ -11,7 +11,7 @@ from kerbtime.models.marts import FACT_FIELDS, delay_facts
 from kerbtime.models.staging import stage_bus_records
 from kerbtime.operators.merges import partition_values
 from kerbtime.operators.planning import broadcast_if_small, cached
-from kerbtime.plans.ingest import LOADED_WITH_FILE_SCHEMA, skip_overlong
+from kerbtime.plans.ingest import skip_overlong
 from kerbtime.schemas import BUS_FIELDS, ddl
 from kerbtime.sources.table import Marks
 from kerbtime.streaming.feed import cleaned_messages, staged_messages
@@ -21,7 +21,7 @@ from kerbtime.streaming.job import StreamJob
 class FileIngest(StreamJob):
     """Loads each bus file of `stream_bus_files` once. The progress counts the rows `kept`."""
 
-    schema = LOADED_WITH_FILE_SCHEMA
+    schema = ddl({"file_name": "string", **BUS_FIELDS})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_bus_rows(skip_overlong(stream, "parsing"), observation="cleaning")

@@ -10,7 +10,7 @@ from kerbtime.models.staging import stage_bus_records
 from kerbtime.schemas import FEED_SCHEMA
 from kerbtime.sources.csv_files import stream_bus_files
 from kerbtime.sources.filesystem import Folder
-from kerbtime.sources.landing import lay_out_files
+from kerbtime.sources.landing import PIECES_PREFIX, lay_out_files
 from kerbtime.sources.scratch import new_folder
 from kerbtime.streaming.job import StreamJob
 
@@ -49,7 +49,7 @@ def replay_feed(recorded: DataFrame, job: StreamJob, drops: int = REPLAY_DROPS)
     drop = F.floor((received - first) * drops / (last - first + 1))
     recorded.withColumn("drop", drop).write.parquet(waiting, partitionBy="drop")
 
-    names = sorted(Folder(spark, waiting).names(), key=lambda name: int(name.partition("=")[2]))
+    names = sorted(Folder(spark, waiting).names("drop="), key=lambda name: int(name.split("=")[1]))
     _play(waiting, [[name] for name in names], landing, stream_feed(spark, landing), job)
 
 
@@ -58,7 +58,7 @@ def replay_files(lines: DataFrame, job: StreamJob, drops: int = REPLAY_DROPS) ->
     spark = lines.sparkSession
     waiting, landing = new_folder(spark, "waiting"), _new_landing(spark)
     lay_out_files(lines, waiting)
-    names = Folder(spark, waiting).names()
+    names = Folder(spark, waiting).names(PIECES_PREFIX)
     groups = [names[start::drops] for start in range(min(drops, len(names)))]
     _play(waiting, groups, landing, stream_bus_files(spark, landing), job)
 

@@ -6,8 +6,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbtime.session import use_utc
-from kerbtime.sources.table import Layout, Marks, Table
+from kerbtime.session import configure
+from kerbtime.sources.layout import Layout
+from kerbtime.sources.table import Marks, Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        use_utc(spark)
+        configure(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.table = Table(spark, f"{self.folder}/table", self.layout, self.schema)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from kerbtime.functions.times import DAY_SECONDS, HOUR_SECONDS, month_start
 from kerbtime.models.intermediate import LATE_ABOVE_SECONDS, arrivals
 from kerbtime.models.layouts import DASHBOARD_ORDER
-from kerbtime.operators.merges import add_totals, partition_values
+from kerbtime.operators.merges import add_totals, partition_values, sum_by_key
 from kerbtime.operators.metrics import totals
 from kerbtime.operators.planning import cached
-from kerbtime.sources.table import Layout, Marks, Table
+from kerbtime.sources.layout import Layout
+from kerbtime.sources.table import Marks, Table
 from kerbtime.streaming.feed import staged_messages
 from kerbtime.streaming.job import StreamJob
 
@@ -28,10 +29,6 @@ def _figures() -> list[Column]:
     return [F.col("row_count").alias("arrivals"), average.alias("average_delay")]
 
 
-def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), F.sum("total").alias("total"))
-
-
 class MonthlyMart(StreamJob):
     """Monthly mean delay by route, stop and weekday; a late message updates its own month."""
 
@@ -82,7 +79,7 @@ class DelayAlerts(StreamJob):
         with cached(totals(batch, "delay_seconds", *self.PERIOD)) as added:
             days = partition_values(added, F.to_date("period_start"))
             stored = self.table.read(days).select(*added.columns)
-            periods = _summed(stored.union(added), *self.PERIOD)
+            periods = sum_by_key(stored.union(added), self.PERIOD)
             alerts = periods.select(*self.PERIOD, *_figures()).where(
                 (F.col("arrivals") >= ALERT_LEAST_ARRIVALS)
                 & (F.col("average_delay") > LATE_ABOVE_SECONDS)
@@ -131,7 +128,7 @@ class DailyLineDelay(StreamJob):
             now, late = cells.agg(F.max("clock"), F.sum("late")).first()
             if now is not None:
                 counted = cells.where(F.col("row_count") > 0).drop("late", "clock")
-                days = _summed(self.table.read().union(counted), *self.DAY)
+                days = sum_by_key(self.table.read().union(counted), self.DAY)
                 self._advance(days, now, {**marks, "late_arrivals": self.late_arrivals() + late})
 
     def close_remaining_days(self) -> None:

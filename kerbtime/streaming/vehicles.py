@@ -11,7 +11,8 @@ from kerbtime.models.movement import tracked
 from kerbtime.operators.merges import partition_values
 from kerbtime.operators.planning import cached
 from kerbtime.operators.sequences import merge_intervals, with_next_event
-from kerbtime.sources.table import Layout, Marks, Table
+from kerbtime.sources.layout import Layout
+from kerbtime.sources.table import Marks, Table
 from kerbtime.streaming.feed import staged_messages
 from kerbtime.streaming.job import StreamJob, has_batch
 
