@@ -31,7 +31,8 @@ MISSING_WORDS = (
 )
 
 _MISSING_LIST = ", ".join(f"'{word}'" for word in MISSING_WORDS)
-_LONGEST_MISSING_WORD = max(map(len, MISSING_WORDS))
+# A bare cast would also take padded text, 'Infinity', '1d' and hexadecimal floats.
+_NUMBER_CHARACTERS = r"\A[-+.0-9eE]++\z"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 
@@ -44,14 +45,9 @@ def read_field(column: str, data_type: str) -> Column:
     """A raw field as a string, bigint or double; null if it is missing or no such number."""
     text = quoted(column)
     if data_type == "string":
-        usable = f"octet_length({text}) > {_LONGEST_MISSING_WORD} OR {text} NOT IN ({_MISSING_LIST})"
+        usable = f"{text} NOT IN ({_MISSING_LIST})"
     else:
-        # A bare cast would also take padded text, 'Infinity', '1d' and hexadecimal floats.
-        last = f"substr(binary({text}), -1)"
-        usable = (
-            f"{text} > '!' AND {text} < ':' AND {last} >= binary('.') AND {last} <= binary('9') "
-            f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
-        )
+        usable = f"{text} RLIKE r'{_NUMBER_CHARACTERS}'"
     return F.expr(f"CASE WHEN {usable} THEN try_cast({text} AS {data_type}) END")
 
 

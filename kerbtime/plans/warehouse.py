@@ -7,7 +7,7 @@
 
 import logging
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
@@ -18,10 +18,10 @@ from kerbtime.models import intermediate, marts, staging
 from kerbtime.models.intermediate import DEFAULT_CITY
 from kerbtime.models.layouts import MODEL_LAYOUTS
 from kerbtime.plans import ingest
-from kerbtime.plans.incremental import append_new_delays
+from kerbtime.plans.incremental import append_new_delays, backfill_delays
 from kerbtime.schemas import WEATHER_VARIABLES
 from kerbtime.session import configure, side_by_side, together
-from kerbtime.sources.landing import landed_files
+from kerbtime.sources.landing import LandedFile, landed_files
 from kerbtime.sources.layout import Layout, Spread
 from kerbtime.sources.scratch import checkpoint
 from kerbtime.sources.table import Table
@@ -72,7 +72,8 @@ class BuildOptions:
     """What a build can be asked to do differently.
 
     city: the weather column that the facts are matched with.
-    test_run: hold only 100 rows in each staging model, to try the whole chain cheaply.
+    test_run: hold only 100 rows in each staging model, to try the whole chain cheaply. It never
+        replaces the models of a full build, and a full build keeps nothing of it.
     full_refresh: replace the delays table as well, which takes in late and backfilled records.
     """
 
@@ -103,6 +104,11 @@ class Warehouse:
         schema = ingest.LOADED_SCHEMA if name == "bus_records" else None
         return Table(self.spark, f"{self.folder}/{name}", LAYOUTS.get(name, Layout()), schema)
 
+    def has_full_build(self) -> bool:
+        """Whether there are stored delays other than those of a test run."""
+        delays = self.table("arrival_delays")
+        return delays.exists() and not delays.marks().get("test_run")
+
     def adopt(self, sources: Mapping[str, DataFrame]) -> None:
         """Make copies of tables that were loaded elsewhere the warehouse's source tables."""
 
@@ -139,6 +145,17 @@ class Warehouse:
         together(self.spark, load_buses, load_weather)
         return self.build(options=options)
 
+    def backfill(self, files: Sequence[LandedFile]) -> ingest.LoadReport:
+        """Load skipped bus files and add their delays, which are too old for a build to pick up.
+
+        The delays go first, so that a run which stops in between is completed by the next one.
+        """
+        records = self.table("bus_records")
+        skipped = ingest.unfinished_files(files, records)
+        if self.has_full_build():
+            backfill_delays(self.table("arrival_delays"), skipped)
+        return ingest.load_new_bus_files(skipped, records)
+
     def build(
         self, sources: Mapping[str, DataFrame] | None = None, options: BuildOptions = BuildOptions()
     ) -> "Build":
@@ -148,6 +165,8 @@ class Warehouse:
         becomes a view of its name. A failed model stops those that read it; the rest are built,
         and then BuildFailed is raised.
         """
+        if options.test_run and self.has_full_build():
+            raise ValueError(f"a test run would replace the models in {self.folder}")
         if sources is None:
             sources = {name: self.table(name).read() for name in SOURCE_TABLES}
         build = Build(self, sources, options)
@@ -210,10 +229,11 @@ class Build:
 
     def _store(self, name: str) -> DataFrame:
         table = self._warehouse.table(name)
-        if name == "arrival_delays" and not self._options.full_refresh:
+        incremental = name == "arrival_delays" and not self._options.full_refresh
+        if incremental and self._warehouse.has_full_build():
             append_new_delays(table, self._records)
         else:
-            table.replace(self._rebuilt(name))
+            table.replace(self._rebuilt(name), {"test_run": self._options.test_run})
         return table.read()
 
     def _rebuilt(self, name: str) -> DataFrame:

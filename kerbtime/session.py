@@ -12,18 +12,25 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # What the jobs count on in any session, unless its owner has chosen otherwise.
-SKEW_SETTINGS = {
+TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a cached batch have as few partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and a stage fused into one runs several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 SETTINGS = {
-    **SKEW_SETTINGS,
+    **TUNING,
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and stream batches repeat the same plans; these two let them reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 CONCURRENT_JOBS = 4
@@ -51,7 +58,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def configure(spark: SparkSession) -> None:
     """Prepare a session that the caller made. Source times carry no zone and always mean UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in SKEW_SETTINGS.items():
+    for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

@@ -12,6 +12,10 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system's scheme."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder and any missing parents."""
         self._fs.mkdirs(self._root)

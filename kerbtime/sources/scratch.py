@@ -9,6 +9,7 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,7 +21,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
+        in_use = context.getCheckpointDir()
+        if in_use is None or (configured and urlsplit(configured).path.rstrip("/") not in in_use):
             context.setCheckpointDir(configured or _local_folder(context.master))
         return (configured or context.getCheckpointDir()).rstrip("/")
 
