@@ -20,7 +20,7 @@ def is_latitude(value: Column) -> Column:
 
 
 def unit_vector(lon: Column | str, lat: Column | str) -> dict[str, Column]:
-    """A position as x, y and z on the unit sphere, where neither poles nor date line are special."""
+    """A position as x, y and z on the unit sphere, where poles and date line are ordinary."""
     lon, lat = F.radians(lon), F.radians(lat)
     return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
 
@@ -39,6 +39,13 @@ def distance_metres(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column)
     return F.asin(half_chord) * (2 * EARTH_RADIUS_METRES)
 
 
+def bearing_degrees(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """The direction in which the second position lies from the first: 0 is north, 90 east."""
+    turn, lat_a, lat_b = F.radians(lon_b - lon_a), F.radians(lat_a), F.radians(lat_b)
+    north = F.cos(lat_a) * F.sin(lat_b) - F.sin(lat_a) * F.cos(lat_b) * F.cos(turn)
+    return F.degrees(F.atan2(F.sin(turn) * F.cos(lat_b), north))
+
+
 def chord_length(metres: float) -> float:
     """The straight line through the unit sphere between two positions that far apart."""
     return 2 * math.sin(metres / (2 * EARTH_RADIUS_METRES))

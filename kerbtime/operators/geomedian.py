@@ -1,33 +1,51 @@
 """The geometric median of each group of positions: the point nearest to them on average.
 
-Weiszfeld's iteration on the sphere, with momentum that restarts when it overshoots. Positions
-closer than the tolerance pull in proportion to their distance, so that an estimate may rest on
-one. A group is finished when its gradient proves, by convexity, that no point is better by more
-than the tolerance; the proof holds while its positions lie within a quarter of the globe.
+A group of bounded size is packed into one row and solved in a task. A larger one stays spread over
+the cluster: its positions are pooled into cells that widen with distance from the current estimate,
+and the cells are solved in their place. Pooling can only lower a mean distance, so the cells'
+optimum bounds the true one, and they are cut finer until the estimate is close enough to that.
 
-A small group is packed into one row and iterated inside it. A large one stays spread over the
-cluster and takes one aggregation per iteration. Both evaluate the same expressions.
+Both steps rest on convexity, which holds for positions within a quarter of the globe.
 """
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Iterator
 from functools import reduce
-from operator import add
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.functions.geo import AXES, EARTH_RADIUS_METRES, direction_of, unit_vector
-from kerbtime.sources.scratch import checkpoint_measuring, materialize
+from kerbtime.functions.geo import (
+    AXES,
+    EARTH_RADIUS_METRES,
+    bearing_degrees,
+    direction_of,
+    distance_metres,
+    unit_vector,
+)
+from kerbtime.sources.scratch import materialize, materialize_counting
 
 # The mean distance found exceeds the least possible by at most the greater of these.
 TOLERANCE_METRES = 0.5
 TOLERANCE_SHARE = 0.001
 
-SMALL_GROUP_POSITIONS = 2048
-MAX_ITERATIONS = 1000
+SMALL_GROUP_POSITIONS = 50_000
 
-_PULL_FIELDS = (*AXES, "stiffness", "distance", "weight")
-Vector = list[Column]
+# Rings, each a tenth wider than the last, and sectors: at most 48,000 cells around an estimate.
+_RING_GROWTH = 1.1
+_SECTOR_DEGREES = 1.5
+# How the tolerance is shared out between solving and pooling.
+_SOLVER_SHARE = 0.25
+_POOLING_SHARE = 0.7
+# Each cut leaves 77 percent of the search area, so under a hundred reach the tolerance.
+_MOST_CUTS = 200
+_WIDEST_SEARCH_RADIANS = 1.5
+
+# Tasks get the solver with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def geometric_medians(
@@ -36,146 +54,134 @@ def geometric_medians(
     """Per `key` of weighted points (`lon`, `lat`, `weight`): total `weight`, the median's `lon`
     and `lat`, and the `mean_distance` from it in metres. The key is never null.
     """
-    vector = unit_vector("lon", "lat")
-    point = _struct([vector[axis] for axis in AXES], weight=F.col("weight"))
-    points = materialize(points.select(key, point.alias("point")))
-
-    point, estimate = F.col("point"), F.col("estimate")
-    centroid = _unit([F.sum(point[axis] * point["weight"]) for axis in AXES])
-    starts, sizes = checkpoint_measuring(
-        points.groupBy(key).agg(
-            F.sum(point["weight"]).alias("weight"),
-            _estimate(centroid, centroid, F.lit(0.0), F.lit(False)).alias("estimate"),
-            (F.count("*") > small_group_positions).alias("large"),
-        ),
-        large=F.count_if("large"),
-    )
-    solved = [_solve_in_rows(points, starts.where(~F.col("large")).drop("large"), key)]
-    if sizes["large"]:
-        solved += _solve_spread_out(points, starts.where("large").drop("large"), key)
-
-    lon, lat = direction_of(*_vector(estimate))
-    return reduce(DataFrame.unionByName, solved).select(
-        key, "weight", lon.alias("lon"), lat.alias("lat"), "estimate.mean_distance"
+    points = points.select(key, "lon", "lat", "weight")
+    large, large_groups = materialize_counting(
+        points.groupBy(key)
+        .agg(F.count("*").alias("size"), *_centroid())
+        .where(F.col("size") > small_group_positions)
     )
+    if not large_groups:
+        return _solve_packed(points, key)
+    small = _solve_packed(points.join(large, key, "left_anti"), key)
+    return reduce(DataFrame.unionByName, _solve_pooled(points, large, key), small)
 
 
-def _solve_in_rows(points: DataFrame, starts: DataFrame, key: str) -> DataFrame:
-    small = points.join(starts.select(key), key, "left_semi")
-    packed = small.groupBy(key).agg(F.collect_list("point").alias("points"))
-    no_pull = F.struct(*(F.lit(0.0).alias(name) for name in _PULL_FIELDS))
-
-    def iterate(estimate: Column, number: Column) -> Column:
-        advanced = F.aggregate(
-            F.transform("points", lambda point: _pull(point, estimate)),
-            no_pull,
-            lambda a, b: F.struct(*((a[name] + b[name]).alias(name) for name in _PULL_FIELDS)),
-            lambda pull: _advance(estimate, pull, number == MAX_ITERATIONS),
-        )
-        return F.when(estimate["done"], estimate).otherwise(advanced)
-
-    final = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_ITERATIONS)), "estimate", iterate)
-    return packed.join(starts, key).select(key, "weight", F.explode(F.array(final)).alias("estimate"))
-
-
-def _solve_spread_out(points: DataFrame, unsolved: DataFrame, key: str) -> list[DataFrame]:
-    points = materialize(points.join(unsolved.select(key), key, "left_semi"))
-    estimate = F.col("estimate")
-    pull = _pull(F.col("point"), estimate).alias("pull")
-    total = F.struct(*(F.sum(f"pull.{name}").alias(name) for name in _PULL_FIELDS)).alias("pull")
-    advanced = _advance(estimate, F.col("pull"), F.col("last")).alias("estimate")
-    solved = []
-    for number in range(1, MAX_ITERATIONS + 1):
-        pulls = points.join(unsolved, key).select(key, "weight", "estimate", pull)
-        summed = pulls.groupBy(key, "weight", "estimate").agg(total)
-        state, left = checkpoint_measuring(
-            summed.withColumn("last", F.lit(number == MAX_ITERATIONS)).select(key, "weight", advanced),
-            unsolved=F.count_if(~estimate["done"]),
+def _centroid() -> list[Column]:
+    vector = unit_vector("lon", "lat")
+    lon, lat = direction_of(*(F.sum(vector[axis] * F.col("weight")) for axis in AXES))
+    return [lon.alias("lon"), lat.alias("lat")]
+
+
+def _solve_pooled(points: DataFrame, estimates: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The groups that each pass settles. A pass cuts the cells so far by rings and sectors."""
+    ends = [F.col(name) for name in ("estimate.lon", "estimate.lat", "lon", "lat")]
+    ring = F.floor(F.log(_RING_GROWTH, 1 + 10 * F.col("metres")))
+    sector = F.floor(bearing_degrees(*ends) / _SECTOR_DEGREES)
+    measured = F.col("distance_sum") / F.col("weight")
+    tolerance = F.greatest(F.lit(TOLERANCE_METRES), F.col("mean_distance") * TOLERANCE_SHARE)
+    settled = measured - F.col("mean_distance") <= _POOLING_SHARE * tolerance
+
+    points = points.withColumn("cell", F.lit(0))
+    while not estimates.isEmpty():
+        centres = estimates.select(key, F.struct("lon", "lat").alias("estimate"))
+        points = materialize(
+            points.join(centres, key)
+            .withColumn("metres", distance_metres(*ends))
+            .withColumn("cell", F.xxhash64("cell", ring, sector))
+            .drop("estimate")
         )
-        solved.append(state.where(estimate["done"]))
-        if not left["unsolved"]:
-            break
-        unsolved = state.where(~estimate["done"])
-    return solved
-
-
-def _pull(point: Column, estimate: Column) -> Column:
-    """One point's share of the sums that `_advance` needs."""
-    offset = [p - e for p, e in zip(_vector(point), _vector(estimate))]
-    half_chord = F.least(F.sqrt(reduce(add, (F.pow(part, 2) for part in offset))) / 2, F.lit(1.0))
-
-    def share(angle: Column) -> Column:
-        metres, weight = angle * EARTH_RADIUS_METRES, point["weight"].cast("double")
-        stiffness = weight / F.greatest(metres, _tolerance(estimate["mean_distance"]))
-        # Stretch the offset so that its part along the surface is as long as the arc.
-        stretch = stiffness * angle / F.greatest(F.sin(angle), F.lit(1e-15))
-        return _let(
-            stretch,
-            lambda factor: _struct(
-                [part * factor for part in offset],
-                stiffness=stiffness,
-                distance=weight * metres,
-                weight=weight,
-            ),
+        cells = points.groupBy(key, "cell").agg(
+            *_centroid(),
+            F.sum("weight").alias("weight"),
+            F.sum(F.col("weight") * F.col("metres")).alias("distance_sum"),
         )
-
-    return _let(F.asin(half_chord) * 2, share)
-
-
-def _advance(estimate: Column, pull: Column, last: Column) -> Column:
-    """The estimate marked as done if it is provably good enough; else the next one."""
-    here, plain_before = _vector(estimate), _vector(estimate["plain"])
-    mean_distance = pull["distance"] / pull["weight"]
-    outward = _dot(_vector(pull), here)
-    along_surface = _struct([p - outward * h for p, h in zip(_vector(pull), here)])
-
-    def decide(force: Column) -> Column:
-        force = _vector(force)
-        slope = F.sqrt(_dot(force, force)) / pull["weight"]
-        # The best point is at most two mean distances away, and softening the pull of close
-        # positions hides at most a quarter of the softening radius.
-        excess = 2 * slope * mean_distance + _tolerance(estimate["mean_distance"]) / 4
-        done = last | (excess <= 0.95 * _tolerance(mean_distance))
-        plain = [h + f / pull["stiffness"] for h, f in zip(here, force)]
-        momentum = [now - before for now, before in zip(plain, plain_before)]
-        downhill = (_dot(momentum, force) > 0) & (estimate["mean_distance"] > 0)
-        ahead = F.when(downhill, _struct([p + m for p, m in zip(plain, momentum)]))
-        moved = _let(
-            ahead.otherwise(_struct(plain)),
-            lambda to: _estimate(_unit(_vector(to)), plain, mean_distance, F.lit(False)),
+        bounds = materialize(_solve_packed(cells, key, "distance_sum"))
+        yield (
+            bounds.where(settled)
+            .select(key, "weight", measured.alias("mean_distance"))
+            .join(centres.select(key, "estimate.*"), key)
         )
-        return F.when(done, _estimate(here, here, mean_distance, F.lit(True))).otherwise(moved)
-
-    return _let(along_surface, decide)
-
-
-def _estimate(position: Vector, plain: Vector, mean_distance: Column, done: Column) -> Column:
-    """A position, where the last step without momentum led, and the last mean distance measured."""
-    return _struct(position, plain=_struct(plain), mean_distance=mean_distance, done=done)
+        estimates = bounds.where(~settled)
 
 
-def _tolerance(mean_distance: Column) -> Column:
-    return F.greatest(F.lit(TOLERANCE_METRES), mean_distance * TOLERANCE_SHARE)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, evaluating the value once: inside a lambda Spark shares no subexpressions."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _struct(vector: Sequence[Column], **others: Column) -> Column:
-    return F.struct(*(part.alias(name) for name, part in (*zip(AXES, vector), *others.items())))
-
-
-def _vector(struct: Column) -> Vector:
-    return [struct[axis] for axis in AXES]
-
+def _solve_packed(points: DataFrame, key: str, *summed: str) -> DataFrame:
+    """Solve groups whose size is known to be bounded."""
+    packed = points.groupBy(key).agg(
+        *(F.sum(name).alias(name) for name in ("weight", *summed)),
+        F.collect_list(F.struct("lon", "lat", "weight")).alias("points"),
+    )
+    found = dict.fromkeys(("lon", "lat", "mean_distance"), F.lit(None).cast("double"))
+    return packed.mapInArrow(_solve_batches, packed.drop("points").withColumns(found).schema)
+
+
+def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lon, lat, weights = (field.to_numpy() for field in batch["points"].flatten().flatten())
+        lon, lat = np.radians(lon), np.radians(lat)
+        vectors = np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        (x, y, z), metres = _medians(vectors, weights, batch["points"].value_lengths().to_numpy())
+        yield (
+            batch.drop_columns("points")
+            .append_column("lon", pa.array(np.degrees(np.arctan2(y, x))))
+            .append_column("lat", pa.array(np.degrees(np.arctan2(z, np.hypot(x, y)))))
+            .append_column("mean_distance", pa.array(metres))
+        )
 
-def _dot(a: Vector, b: Vector) -> Column:
-    return reduce(add, (p * q for p, q in zip(a, b)))
 
+def _medians(
+    vectors: np.ndarray, weights: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Median and mean distance of consecutive groups of unit vectors, all groups at once.
 
-def _unit(vector: Vector) -> Vector:
-    """A vector scaled to length 1. One of length 0, from opposite positions, points to (0, 0)."""
-    length = F.sqrt(_dot(vector, vector))
-    return [F.coalesce(F.try_divide(part, length), F.lit(v)) for part, v in zip(vector, (1.0, 0.0, 0.0))]
+    This is the ellipsoid method, in the plane that touches the globe at the centroid: the slope at
+    an ellipse's centre rules out half of it, and a smaller ellipse is drawn round the other half.
+    Unlike Weiszfeld's iteration it does not slow down where the median lies on a position.
+    """
+    x, y, z = np.add.reduceat(vectors * weights, np.cumsum(sizes) - sizes, axis=1)
+    lon, lat = np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))
+    east = np.array([-np.sin(lon), np.cos(lon), np.zeros_like(lon)])
+    north = np.array([-np.sin(lat) * np.cos(lon), -np.sin(lat) * np.sin(lon), np.cos(lat)])
+    centre = np.cross(east, north, axis=0)
+
+    best, (least, _) = centre.copy(), _mean_and_pull(centre, vectors, weights, sizes)
+    # The median is at most two mean distances from any point.
+    radius = np.tan(np.minimum(2 * least / EARTH_RADIUS_METRES, _WIDEST_SEARCH_RADIANS))
+    axes, groups = np.array([east, north]) * radius, np.arange(len(sizes))
+    for _ in range(_MOST_CUTS):
+        place = centre / np.linalg.norm(centre, axis=0)
+        metres, pull = _mean_and_pull(place, vectors, weights, sizes)
+        better = metres < least[groups]
+        best[:, groups[better]], least[groups[better]] = place[:, better], metres[better]
+
+        along_axes = np.einsum("akg,kg->ag", axes, pull)
+        possible_gain = np.linalg.norm(along_axes, axis=0)
+        tolerance = np.maximum(TOLERANCE_METRES, least[groups] * TOLERANCE_SHARE)
+        unsolved = possible_gain * EARTH_RADIUS_METRES > _SOLVER_SHARE * tolerance
+        if not unsolved.any():
+            break
+        kept = np.repeat(unsolved, sizes)
+        vectors, weights = vectors.compress(kept, axis=1), weights[kept]
+        sizes, groups = sizes[unsolved], groups[unsolved]
+        centre, axes = centre[..., unsolved], axes[..., unsolved]
+
+        downhill = along_axes[:, unsolved] / possible_gain[unsolved]
+        step = np.einsum("akg,ag->kg", axes, downhill)
+        centre = centre + step / 3
+        axes = 2 / np.sqrt(3) * axes + (2 / 3 - 2 / np.sqrt(3)) * downhill[:, None] * step
+    return best, least
+
+
+def _mean_and_pull(
+    places: np.ndarray, vectors: np.ndarray, weights: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From each group's place: the mean distance to its positions, and the mean direction."""
+    place = np.repeat(places, sizes, axis=1)
+    cosine = np.einsum("kp,kp->p", vectors, place)
+    sideways = vectors - cosine * place
+    sine = np.sqrt(np.einsum("kp,kp->p", sideways, sideways))
+
+    starts = np.cumsum(sizes) - sizes
+    total = np.add.reduceat(weights, starts)
+    angle = np.add.reduceat(weights * np.arctan2(sine, cosine), starts) / total
+    pull = np.add.reduceat(sideways * (weights / np.maximum(sine, 1e-12)), starts, axis=1) / total
+    return angle * EARTH_RADIUS_METRES, pull

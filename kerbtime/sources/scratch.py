@@ -12,6 +12,7 @@ from typing import Any
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _choosing_folder = threading.Lock()
 
@@ -52,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows and count them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage; cheaper than `materialize` for aggregates."""
     shared_folder(rows.sparkSession)
