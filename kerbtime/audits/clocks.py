@@ -1,15 +1,18 @@
-"""What dating the timetable clocks does to them."""
+"""The times in the live feed: what dating does to its clocks, and how late messages come."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS, day_shift
 from kerbtime.functions.times import DAY_SECONDS, HOUR_SECONDS, seconds_between
-from kerbtime.models.cleaning import with_scheduled_times
+from kerbtime.models.cleaning import with_parsed_times, with_scheduled_times
+from kerbtime.operators.quantiles import exact_percentiles
+
+LATENCY_PERCENTS = {"p50_seconds": 50, "p99_seconds": 99, "max_seconds": 100}
 
 
 def clock_repair_audit(raw: DataFrame) -> DataFrame:
-    """By hour of recording: clocks that are missing, pass midnight, move, or hinge on the tolerance."""
+    """By hour of recording: clocks that fail, pass midnight, move, or hinge on the tolerance."""
     shift = day_shift(F.col("recorded_at"), F.col("clock"), DEFAULT_TOLERANCE_HOURS)
     apart = F.abs(seconds_between("scheduled_at", "recorded_at"))
     return (
@@ -26,3 +29,14 @@ def clock_repair_audit(raw: DataFrame) -> DataFrame:
             F.count_if(F.expr("scheduled_at <> scheduled_at_7h")).alias("tolerance_sensitive"),
         )
     )
+
+
+def feed_latency(feed: DataFrame) -> DataFrame:
+    """By day of recording: how long messages took from the vehicle to the feed."""
+    timed = with_parsed_times(feed).select(
+        F.to_date("recorded_at").alias("record_date"),
+        seconds_between("recorded_at", "received_at").alias("latency"),
+    )
+    return exact_percentiles(
+        timed.dropna(), ["record_date"], "latency", LATENCY_PERCENTS, "messages"
+    )

@@ -1,8 +1,9 @@
-"""Why the production table has more or fewer rows than there are arrivals."""
+"""Where the production table and the marts depart from the arrivals behind them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.functions.times import month_start
 from kerbtime.models.marts import with_hourly_weather
 from kerbtime.operators.planning import broadcast_if_small
 from kerbtime.session import side_by_side
@@ -33,3 +34,26 @@ def facts_reconciliation(delays: DataFrame, weather: DataFrame, stops: DataFrame
             F.sum(facts).alias("facts"),
         )
     )
+
+
+def mart_bias(weekday_mart: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per month and line: the mean of the mart's cells beside the true mean of the facts.
+
+    A chart that averages cells weighs a quiet stop like a busy one, and takes the zeros of empty
+    cells for punctual buses.
+    """
+    cells = weekday_mart.selectExpr("date_month", "bus_line_name", "average_delay AS cell")
+    month = month_start("record_date_time").alias("date_month")
+    delays = facts.select(month, "bus_line_name", "delay_seconds")
+    return (
+        cells.unionByName(delays, allowMissingColumns=True)
+        .groupBy("date_month", "bus_line_name")
+        .agg(
+            F.count("cell").alias("cells"),
+            F.count_if(F.col("cell") == 0).alias("zero_cells"),
+            F.count("delay_seconds").alias("facts"),
+            F.avg("cell").alias("mart_average"),
+            F.avg("delay_seconds").alias("true_average"),
+        )
+        .withColumn("bias_seconds", F.col("mart_average") - F.col("true_average"))
+    )

@@ -1,4 +1,4 @@
-"""Each audit as a job over a folder of source tables."""
+"""Each audit as a job over a warehouse or a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,12 @@ def facts_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.facts_reconciliation(models.delays, models.weather, models.stops)
 
 
+def mart_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and line, how far averaging the weekday mart's cells is from the true average."""
+    models = Lineage(spark, data_dir)
+    return facts.mart_bias(models.weekday_mart, models.unplaced_facts)
+
+
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, the arrivals that come too late for the incremental delays model."""
     return records.late_record_audit(Lineage(spark, data_dir).arrivals)
@@ -33,6 +39,11 @@ def clock_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.clock_repair_audit(Dataset(spark, data_dir).bus_feed())
 
 
+def feed_latency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how late the feed's messages come, which tells how long a day must stay open."""
+    return clocks.feed_latency(Dataset(spark, data_dir).bus_feed())
+
+
 def weather_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps and conflicting readings in every city's weather series."""
     return weather.weather_coverage(Dataset(spark, data_dir).wide_weather())

@@ -10,6 +10,7 @@ from kerbtime.functions.times import parse_time, seconds_between
 from kerbtime.models.intermediate import dated
 from kerbtime.models.movement import tracked
 from kerbtime.models.staging import TIME_FIELDS
+from kerbtime.operators.metrics import combined_count, combined_count_if, totals
 from kerbtime.operators.sequences import with_previous
 from kerbtime.schemas import BUS_FIELDS
 from kerbtime.sources.literals import literal_frame
@@ -51,21 +52,20 @@ def source_column_profile(records: DataFrame) -> DataFrame:
     counted = (
         records.selectExpr(f"stack({len(BUS_FIELDS)}, {cells}) AS ({', '.join(value)})")
         .groupBy(*value)
-        .count()
+        .agg(F.count("*").alias("row_count"))
     )
     # A count of 0 per column keeps its row when the table is empty.
-    none = literal_frame(
-        records.sparkSession, [(name, 0) for name in BUS_FIELDS], "column_name string, count bigint"
-    )
+    zeros = [(name, 0) for name in BUS_FIELDS]
+    none = literal_frame(records.sparkSession, zeros, "column_name string, row_count bigint")
     is_null = F.expr("text IS NULL AND whole IS NULL AND number IS NULL")
     return (
         counted.unionByName(none, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            F.sum("count").alias("row_count"),
-            _rows_where(is_null).alias("null_count"),
+            combined_count().alias("row_count"),
+            combined_count_if(is_null).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
-            _rows_where(~is_null & ~_meets_rule()).alias("invalid_count"),
+            combined_count_if(~is_null & ~_meets_rule()).alias("invalid_count"),
         )
     )
 
@@ -81,17 +81,12 @@ def _meets_rule() -> Column:
     )
 
 
-def _rows_where(condition: Column) -> Column:
-    """Aggregate over rows that each stand for `count` rows: how many meet the condition."""
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
 def late_record_audit(arrivals: DataFrame) -> DataFrame:
     """Per load: arrivals older than the `high_water` of earlier loads, which an append misses.
 
     `late_resent` are those of them whose record an earlier load had brought already.
     """
-    reports = arrivals.groupBy("record_id", "record_date_time", "load_no").count()
+    reports = totals(arrivals, "delay_seconds", "record_id", "record_date_time", "load_no")
     resent = F.col("load_no") > F.min("load_no").over(Window.partitionBy("record_id"))
     lateness = seconds_between("record_date_time", "high_water")
     return (
@@ -99,9 +94,9 @@ def late_record_audit(arrivals: DataFrame) -> DataFrame:
         .join(_high_water_marks(arrivals), "load_no")
         .groupBy("load_no", "high_water")
         .agg(
-            F.sum("count").alias("arrivals"),
-            _rows_where(lateness > 0).alias("late_arrivals"),
-            _rows_where((lateness > 0) & F.col("resent")).alias("late_resent"),
+            combined_count().alias("arrivals"),
+            combined_count_if(lateness > 0).alias("late_arrivals"),
+            combined_count_if((lateness > 0) & F.col("resent")).alias("late_resent"),
             F.max(F.when(lateness > 0, lateness)).alias("max_lateness_seconds"),
         )
     )
@@ -109,7 +104,8 @@ def late_record_audit(arrivals: DataFrame) -> DataFrame:
 
 def _high_water_marks(arrivals: DataFrame) -> DataFrame:
     """One row per load with the newest recording time of the loads before it."""
-    newest = sorted(arrivals.groupBy("load_no").agg(F.max(F.unix_seconds("record_date_time"))).collect())
+    by_load = arrivals.groupBy("load_no").agg(F.max(F.unix_seconds("record_date_time")))
+    newest = sorted(by_load.collect())
 
     def later(mark: int | None, seconds: int | None) -> int | None:
         return max((value for value in (mark, seconds) if value is not None), default=None)

@@ -59,8 +59,10 @@ FROM (
     SELECT *, date_diff('second', record_date_time, high_water) AS lateness
     FROM (
         SELECT *,
-            (SELECT max(record_date_time) FROM all_arrivals WHERE load_no < a.load_no) AS high_water,
-            EXISTS (FROM all_arrivals WHERE load_no < a.load_no AND record_id = a.record_id) AS resent
+            (SELECT max(record_date_time) FROM all_arrivals WHERE load_no < a.load_no)
+                AS high_water,
+            EXISTS (FROM all_arrivals WHERE load_no < a.load_no AND record_id = a.record_id)
+                AS resent
         FROM all_arrivals a))
 GROUP BY ALL"""
 
@@ -118,3 +120,27 @@ SELECT bus_line_name, count(*) AS arrivals, avg(delay_seconds) AS expected_based
     avg(date_diff('second', scheduled_arrival_date_time, record_date_time)) AS recorded_based_delay,
     max(abs(date_diff('second', expected_arrival_date_time, record_date_time))) AS max_gap_seconds
 FROM ({models.DATED_ARRIVALS}) GROUP BY ALL"""
+
+MART_BIAS_AUDIT = f"""
+SELECT m.date_month, m.bus_line_name, cells, zero_cells, coalesce(facts, 0) AS facts,
+    mart_average, true_average, mart_average - true_average AS bias_seconds
+FROM (
+    SELECT date_month, bus_line_name, count(*) AS cells,
+        count(*) FILTER (average_delay = 0) AS zero_cells, avg(average_delay) AS mart_average
+    FROM ({models.MART_LINE_STOP_WEEKDAY}) GROUP BY ALL) m
+LEFT JOIN (
+    SELECT {models.RECORD_MONTH} AS date_month, bus_line_name, count(*) AS facts,
+        avg(delay_seconds) AS true_average
+    FROM ({models.DELAY_FACTS}) GROUP BY ALL) f
+    ON f.date_month = m.date_month AND f.bus_line_name IS NOT DISTINCT FROM m.bus_line_name"""
+
+FEED_LATENCY_AUDIT = f"""
+SELECT recorded_at::DATE AS record_date, count(*) AS messages,
+    list(latency ORDER BY latency)[(count(*) * 50 + 99) // 100] AS p50_seconds,
+    list(latency ORDER BY latency)[(count(*) * 99 + 99) // 100] AS p99_seconds,
+    max(latency) AS max_seconds
+FROM (
+    SELECT {time_of("recorded_at_time")} AS recorded_at,
+        date_diff('second', recorded_at, received_at) AS latency
+    FROM bus_feed)
+WHERE recorded_at IS NOT NULL GROUP BY record_date"""

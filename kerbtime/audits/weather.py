@@ -28,7 +28,8 @@ def weather_coverage(wide_weather: Mapping[str, DataFrame]) -> DataFrame:
     )
     hour, covered = F.col("hour"), F.col("readings") > 0
     so_far = Window.partitionBy(*_SERIES).orderBy("hour")
-    last_covered = F.max(F.when(covered, hour)).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    last_covered = F.max(F.when(covered, hour)).over(before)
     gap_start = F.coalesce(last_covered + 1, F.min(hour).over(so_far))
     gap_end = F.when(covered, hour).otherwise(hour + 1)
     return (

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.catalog import QUERIES, STREAMS
 from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS
@@ -22,6 +22,7 @@ from kerbtime.sources.archives import archived_lines
 from kerbtime.sources.csv_files import stream_bus_files
 from kerbtime.sources.dataset import Dataset
 from kerbtime.sources.landing import landed_files, lay_out_files
+from kerbtime.sources.table import Table
 from kerbtime.streaming.appends import EnrichedDelays, FileIngest
 from kerbtime.streaming.feed import stream_feed
 
@@ -86,11 +87,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown:
         raise UsageError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
 
-    result = query(spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    _hand_over(query(spark, args.data, **options), args)
+
+
+def show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a stored table, or export it as plain Parquet."""
+    _hand_over(Table(spark, args.table).read(), args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +112,13 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.catch_up(deliveries)
 
 
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _print_each(results: dict) -> None:
     for name, result in results.items():
         print(f"{name}: {result}")
@@ -133,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     prefix = {"default": ingest.BUS_FILE_PREFIX, "help": "start of file names, before the month"}
+    output = {"help": "write Parquet to this new folder instead of showing rows"}
+    rows = {"type": int, "default": 20, "help": "how many rows to show"}
 
     command(unzip, "archives", "landing")
 
@@ -160,14 +171,18 @@ def _parser() -> argparse.ArgumentParser:
     add = command(run)
     add("name", choices=QUERIES, metavar="name", help="see the list command")
     add("data", help="the data folder")
-    add("--output", help="write Parquet to this new folder instead of showing rows")
-    add("--rows", type=int, default=20, help="how many rows to show")
+    add("--output", **output)
+    add("--rows", **rows)
     add("--month", type=_month, help="dashboard selection, as YYYY-MM")
     add("--lines", nargs="+", help="dashboard selection")
     add("--directions", type=int, nargs="+", help="dashboard selection")
     add("--weekdays", type=int, nargs="+", help="dashboard selection; Sunday is 1")
     add("--start", help="the stop that riding times are measured from")
 
+    add = command(show, "table")
+    add("--output", **output)
+    add("--rows", **rows)
+
     add = command(stream)
     add("name", choices=STREAMS)
     add("landing", help="where feed Parquet files land; bus CSV files for ingest_files")

@@ -19,7 +19,7 @@ def surrogate_key(*columns: str) -> Column:
 
 
 def may_share_key(*columns: str) -> Column:
-    """Whether other values could give the same `surrogate_key`. Much cheaper than the key itself."""
+    """Whether other values could give the same `surrogate_key`; far cheaper than the key."""
     text = F.concat(*(F.col(column).cast("string") for column in columns))
     return F.coalesce(text.contains(KEY_SEPARATOR) | text.contains(KEY_NULL), F.lit(True))
 

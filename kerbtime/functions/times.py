@@ -7,8 +7,7 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Where that format has its separators, counting from 1.
-_TIME_SEPARATORS = {5: "-", 8: "-", 11: " ", 14: ":", 17: ":"}
+_TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 # Short weekday names for the day numbers 1 to 7.
 WEEKDAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
@@ -17,22 +16,10 @@ WEEKDAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 def parse_time(column: str) -> Column:
     """The time that a text column gives as exactly 'YYYY-MM-DD HH:MM:SS'; null for anything else.
 
-    The cast checks digits and calendar, but would also take short fields, a 'T', zones and
-    padding. A look at a few bytes rules those out in under half the time of a pattern or formatter.
+    The cast checks the calendar, but alone would also take short fields, a 'T', zones and padding.
     """
-    length = len(TIME_FORMAT)
-
-    def byte(place: int, relation: str, character: str) -> str:
-        return f"substr(binary({column}), {place}, 1) {relation} binary('{character}')"
-
-    shape = [
-        f"octet_length({column}) = {length}",
-        f"{column} >= '0001'",
-        *(byte(place, "=", separator) for place, separator in _TIME_SEPARATORS.items()),
-        byte(length, ">=", "0"),
-        byte(length, "<=", "9"),
-    ]
-    return F.expr(f"CASE WHEN {' AND '.join(shape)} THEN try_cast({column} AS TIMESTAMP_LTZ) END")
+    well_formed = f"{column} RLIKE r'{_TIME_SHAPE}'"
+    return F.expr(f"CASE WHEN {well_formed} THEN try_cast({column} AS TIMESTAMP_LTZ) END")
 
 
 def format_time(time: Column | str) -> Column:

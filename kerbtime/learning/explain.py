@@ -9,7 +9,7 @@ from kerbtime.functions.numbers import is_finite
 from kerbtime.models.intermediate import dated, is_late
 from kerbtime.operators.kmeans import refine_clusters
 from kerbtime.operators.least_squares import fit_with_group_effects
-from kerbtime.operators.metrics import combined_count, totals
+from kerbtime.operators.metrics import combined_count, combined_count_if, totals
 from kerbtime.operators.quantiles import with_equal_bands
 from kerbtime.reports.weather import CLEAR_WEATHER
 from kerbtime.sources.literals import literal_frame
@@ -77,7 +77,7 @@ def delay_regression(facts: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFr
     }
     cells, nonzero = checkpoint_measuring(
         totals(usable, "delay_seconds", "weather", "day_of_week", "temperature", "humidity"),
-        **{name: F.sum((term != 0).cast("int") * F.col("row_count")) for name, term in terms.items()},
+        **{name: combined_count_if(term != 0) for name, term in terms.items()},
     )
     is_baseline = F.col("weather") == CLEAR_WEATHER
     fit = fit_with_group_effects(
@@ -92,7 +92,8 @@ def delay_regression(facts: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFr
         F.col("effect").alias("coefficient"),
         F.col("row_count").alias("nonzero_facts"),
     )
-    shared = [(name, fit.coefficients[name], nonzero[name]) for name in terms if nonzero["intercept"]]
+    fitted = terms if nonzero["intercept"] else []
+    shared = [(name, fit.coefficients[name], nonzero[name]) for name in fitted]
     return literal_frame(facts.sparkSession, shared, conditions.schema).union(conditions)
 
 
@@ -106,11 +107,8 @@ def stop_profile_clusters(delays: DataFrame, kinds: int = STOP_KINDS) -> DataFra
         f"band_{number}": F.coalesce(F.avg(F.when(band == number, late)), F.avg(late))
         for number in range(24 // BAND_HOURS)
     }
-    profiles = checkpoint(
-        dated(delays)
-        .groupBy("bus_stop_id")
-        .agg(F.avg(late).alias("late_share"), *(share.alias(name) for name, share in shares.items()))
-    )
+    profile = [share.alias(name) for name, share in {"late_share": F.avg(late), **shares}.items()]
+    profiles = checkpoint(dated(delays).groupBy("bus_stop_id").agg(*profile))
     start = with_equal_bands(profiles, ["late_share", "bus_stop_id"], kinds, "cluster_no")
     return refine_clusters(start, list(shares), "cluster_no").drop(*shares)
 

@@ -28,6 +28,15 @@ DELAY_GAIN_LAYERS = (
 )
 LINE_DAY_LAYERS = (Layer(("bus_line_name",), 3), Layer(("day_of_week",), 10))
 
+_HOP_COLUMNS = (
+    "vehicle_ref",
+    "from_arrived_at",
+    "from_stop_id",
+    "from_delay",
+    "to_stop_id",
+    "to_delay",
+)
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -85,14 +94,15 @@ def next_stop_delay_backtest(hops: DataFrame) -> Backtest:
 
     The error is the median absolute error in the newest month; the baseline adds nothing.
     """
-    shown = ["vehicle_ref", "from_arrived_at", "from_stop_id", "from_delay", "to_stop_id", "to_delay"]
     month = month_start("from_arrived_at").alias("date_month")
-    examples = materialize(hops.select(*shown, "from_stop_name", "to_stop_name", "delay_gain", month))
+    examples = materialize(
+        hops.select(*_HOP_COLUMNS, "from_stop_name", "to_stop_name", "delay_gain", month)
+    )
     training, test = _split_off_last_month(examples)
     scored = fit_medians(training, "delay_gain", DELAY_GAIN_LAYERS).score(test)
     return _evaluate(
         "next-stop delay, median absolute error",
-        scored.select(*shown, (F.col("from_delay") + F.col("score")).alias("predicted_delay")),
+        scored.selectExpr(*_HOP_COLUMNS, "from_delay + score AS predicted_delay"),
         error=F.expr("percentile_approx(abs(to_delay - predicted_delay), 0.5)"),
         baseline_error=F.expr("percentile_approx(abs(to_delay - from_delay), 0.5)"),
     )
@@ -113,7 +123,9 @@ def line_delay_backtest(delays: DataFrame, days: int = FORECAST_DAYS) -> Backtes
     scored = fit_medians(training, "average_delay", LINE_DAY_LAYERS).score(history.where(in_test))
     return _evaluate(
         "daily line delay, mean absolute error",
-        scored.selectExpr("bus_line_name", "record_date", "average_delay", "score AS forecast_delay"),
+        scored.selectExpr(
+            "bus_line_name", "record_date", "average_delay", "score AS forecast_delay"
+        ),
         error=F.avg(F.abs(F.col("average_delay") - F.col("forecast_delay"))),
         baseline_error=F.avg(F.abs(F.col("average_delay") - F.lit(overall))),
     )
@@ -134,7 +146,9 @@ def _split_off_last_month(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(F.col("date_month") < last), examples.where(F.col("date_month") == last)
 
 
-def _evaluate(title: str, predictions: DataFrame, error: Column, baseline_error: Column) -> Backtest:
+def _evaluate(
+    title: str, predictions: DataFrame, error: Column, baseline_error: Column
+) -> Backtest:
     stored, errors = checkpoint_measuring(predictions, error=error, baseline_error=baseline_error)
     logger.info("%s: %s (baseline %s)", title, errors["error"], errors["baseline_error"])
     return Backtest(stored, **errors)

@@ -23,7 +23,7 @@ def stop_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each arrival of the newest month was to be late, by a model of the earlier ones."""
+    """How likely each arrival of the newest month was to be late, learnt from earlier months."""
     facts = Lineage(spark, data_dir).unplaced_facts
     return predict.late_arrival_backtest(facts, new_folder(spark, "late_arrival_model")).predictions
 

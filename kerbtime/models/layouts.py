@@ -7,6 +7,8 @@ RECORD_MONTH = "trunc(record_date_time, 'month')"
 RECORD_DATE = "to_date(record_date_time)"
 
 DELAYS_LAYOUT = Layout("date_month", RECORD_MONTH, DASHBOARD_ORDER)
+# For appends that skip the shuffle and sort, and leave clustering to a later compaction.
+UNCLUSTERED_DELAYS_LAYOUT = Layout("date_month", RECORD_MONTH, spread=Spread.AS_THEY_COME)
 
 MODEL_LAYOUTS = {
     "stop_locations": Layout(),

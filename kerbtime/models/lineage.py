@@ -39,11 +39,6 @@ class Lineage:
         """The stop dimension."""
         return self._stored_or("stop_locations", lambda: intermediate.stop_locations(self.staged))
 
-    @cached_property
-    def stop_lookup(self) -> DataFrame:
-        """The stop dimension, computed and measured for use as the small side of a join."""
-        return broadcast_if_small(self.stops)
-
     @cached_property
     def staged_weather(self) -> dict[str, DataFrame]:
         """The staged weather by variable, reading only the city's column of the wide tables."""
@@ -65,12 +60,17 @@ class Lineage:
         """The hourly weather, computed and measured for use as the small side of a join."""
         return broadcast_if_small(self.weather)
 
+    @cached_property
+    def weathered_delays(self) -> DataFrame:
+        """The facts before they meet their stop, for readers that aggregate by stop first."""
+        return marts.with_hourly_weather(self.delays, self.weather_lookup)
+
     @cached_property
     def facts(self) -> DataFrame:
         """The production table's rows."""
 
         def computed() -> DataFrame:
-            weather, stops = self._weather_and(lambda: self.stop_lookup)
+            weather, stops = self._with_weather_lookup(self.stops)
             return marts.delay_facts(self.delays, weather, stops)
 
         return self._stored_or("delay_facts", computed)
@@ -80,13 +80,26 @@ class Lineage:
         """The same rows, cheaper to compute, for readers that need no stop name or location."""
 
         def computed() -> DataFrame:
-            weather, shared_ids = self._weather_and(
-                lambda: broadcast_if_small(intermediate.shared_stop_ids(self.staged))
-            )
-            return marts.unplaced_facts(self.arrivals, weather, shared_ids)
+            lookups = self._with_weather_lookup(intermediate.shared_stop_ids(self.staged))
+            return marts.unplaced_facts(self.arrivals, *lookups)
 
         return self._stored_or("delay_facts", computed)
 
+    @cached_property
+    def weekday_mart(self) -> DataFrame:
+        """Monthly mean delay per route, stop and weekday."""
+        return self._stored_or(
+            "mart_line_stop_weekday",
+            lambda: marts.mart_line_stop_weekday(self.weathered_delays, self.stops),
+        )
+
+    @cached_property
+    def weather_mart(self) -> DataFrame:
+        """Monthly mean delay per route and weather condition."""
+        return self._stored_or(
+            "mart_line_weather", lambda: marts.mart_line_weather(self.unplaced_facts)
+        )
+
     @cached_property
     def visits(self) -> DataFrame:
         """One row per halt of a vehicle at a stop."""
@@ -106,5 +119,6 @@ class Lineage:
         table = self.sources.stored(name)
         return table.read() if table.exists() else compute()
 
-    def _weather_and(self, lookup: Callable[[], DataFrame]) -> list[DataFrame]:
-        return together(self.sources.spark, lambda: self.weather_lookup, lookup)
+    def _with_weather_lookup(self, side: DataFrame) -> list[DataFrame]:
+        jobs = (lambda: self.weather_lookup, lambda: broadcast_if_small(side))
+        return together(self.sources.spark, *jobs)

@@ -44,13 +44,13 @@ def delay_facts(
     )
 
 
-def unplaced_facts(arrivals: DataFrame, weather: DataFrame, shared_stop_ids: DataFrame) -> DataFrame:
+def unplaced_facts(arrivals: DataFrame, weather: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """The rows of `delay_facts` less the stop's name and location, without the stop dimension.
 
     Every arrival puts its own stop into that dimension, so the join can only multiply rows, and
     only where stops share an id. Those few stand in for a table that grows with the network.
     """
-    shared = shared_stop_ids.toDF("shared_id")
+    shared = shared_ids.toDF("shared_id")
     has_shared_id = F.when(may_share_stop_id(), F.col("bus_stop_id")) == F.col("shared_id")
     return (
         with_hourly_weather(arrivals, weather)
@@ -60,7 +60,11 @@ def unplaced_facts(arrivals: DataFrame, weather: DataFrame, shared_stop_ids: Dat
 
 
 def mart_line_stop_weekday(facts: DataFrame, stops: DataFrame) -> DataFrame:
-    """Monthly mean delay per route, stop and weekday, with names and the stop's location."""
+    """Monthly mean delay per route, stop and weekday, with names and the stop's location.
+
+    Delays `with_hourly_weather` will do for the facts: a shared stop id repeats all facts of a cell
+    alike, which leaves its mean as it is.
+    """
     return (
         _monthly_route_delay(facts, ["bus_stop_id", "day_of_week"])
         .join(stops.select("bus_stop_id", "stop_lon", "stop_lat"), "bus_stop_id")

@@ -42,19 +42,24 @@ def stop_visits(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def hops(visits: DataFrame) -> DataFrame:
-    """Each ride of a vehicle from one visit to its next, on one route and without a break."""
-    paired = with_recent_previous(
+def with_previous_visit(visits: DataFrame) -> DataFrame:
+    """Visits with the same vehicle's `previous` one, unless a break in service lies between."""
+    return with_recent_previous(
         visits,
         keys=["vehicle_ref"],
         order=["arrived_at", "scheduled_at", "bus_stop_id", "bus_line_id", "bus_stop_name"],
         columns=["delay_seconds"],
         within_seconds=SERVICE_BREAK_SECONDS,
     )
-    return paired.where(
+
+
+def hops(visits: DataFrame) -> DataFrame:
+    """Each ride of a vehicle from one visit to its next, on one route and without a break."""
+    rides = with_previous_visit(visits).where(
         "previous.bus_line_id = bus_line_id AND previous.bus_stop_id <> bus_stop_id "
         "AND previous.arrived_at < arrived_at"
-    ).select(
+    )
+    return rides.select(
         "vehicle_ref",
         "bus_line_id",
         F.col("previous.arrived_at").alias("from_arrived_at"),

@@ -1,8 +1,14 @@
-"""Each model as a job over a folder of source tables. Stored models are written and read back."""
+"""Each model as a job over a data folder.
+
+A stored model comes from the folder if that is a built warehouse. Otherwise it is computed, written
+to the shared scratch space in its layout, and read back.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.models import cleaning, marts, staging
+from kerbtime.models import cleaning, staging
 from kerbtime.models.layouts import MODEL_LAYOUTS
 from kerbtime.models.lineage import Lineage
 from kerbtime.sources.dataset import Dataset
@@ -46,35 +52,32 @@ def stage_weather_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stop dimension."""
-    return _stored("stop_locations", Lineage(spark, data_dir).stops)
+    return _stored(spark, data_dir, "stop_locations", lambda models: models.stops)
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored delay of every report made at a stop."""
-    return _stored("arrival_delays", Lineage(spark, data_dir).delays)
+    return _stored(spark, data_dir, "arrival_delays", lambda models: models.delays)
 
 
 def city_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly weather of the buses' city."""
-    return _stored("city_weather_hourly", Lineage(spark, data_dir).weather)
+    return _stored(spark, data_dir, "city_weather_hourly", lambda models: models.weather)
 
 
 def delay_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored production table: every delay with its stop and its hour's weather."""
-    return _stored("delay_facts", Lineage(spark, data_dir).facts)
+    return _stored(spark, data_dir, "delay_facts", lambda models: models.facts)
 
 
 def mart_line_stop_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of monthly mean delay per route, stop and weekday."""
-    models = Lineage(spark, data_dir)
-    mart = marts.mart_line_stop_weekday(models.facts, models.stop_lookup)
-    return _stored("mart_line_stop_weekday", mart)
+    return _stored(spark, data_dir, "mart_line_stop_weekday", lambda models: models.weekday_mart)
 
 
 def mart_line_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart of monthly mean delay per route and weather condition."""
-    mart = marts.mart_line_weather(Lineage(spark, data_dir).unplaced_facts)
-    return _stored("mart_line_weather", mart)
+    return _stored(spark, data_dir, "mart_line_weather", lambda models: models.weather_mart)
 
 
 def stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +100,12 @@ def _weather_view(spark: SparkSession, data_dir: str, variable: str) -> DataFram
     return _view(f"stage_{variable}", staging.stage_weather(wide, variable))
 
 
-def _stored(name: str, rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
-    table = Table(spark, new_folder(spark, name), MODEL_LAYOUTS[name])
-    table.replace(rows)
-    return table.read().select(*rows.columns)
+def _stored(
+    spark: SparkSession, data_dir: str, name: str, model: Callable[[Lineage], DataFrame]
+) -> DataFrame:
+    models, layout = Lineage(spark, data_dir), MODEL_LAYOUTS[name]
+    table = models.sources.stored(name)
+    if not table.exists():
+        table = Table(spark, new_folder(spark, name), layout)
+        table.replace(model(models))
+    return layout.without_derived(table.read())

@@ -244,13 +244,16 @@ SELECT vehicle_ref, bus_line_id, bus_stop_id, bus_stop_name,
     first(delay_seconds ORDER BY record_date_time, delay_seconds) AS delay_seconds
 FROM ({arrivals_of(TRACKED)}) GROUP BY ALL"""
 
-HOPS = f"""
+SUCCESSIVE_VISITS = f"""
 SELECT earlier, later, date_diff('second', earlier.arrived_at, later.arrived_at) AS travel_seconds
 FROM (
     SELECT visit AS later, lag(visit) OVER (
         PARTITION BY vehicle_ref ORDER BY arrived_at, scheduled_at, bus_stop_id, bus_line_id
     ) AS earlier
-    FROM ({STOP_VISITS}) visit)
+    FROM ({STOP_VISITS}) visit)"""
+
+HOPS = f"""
+FROM ({SUCCESSIVE_VISITS})
 WHERE earlier.bus_line_id = later.bus_line_id AND earlier.bus_stop_id <> later.bus_stop_id
     AND travel_seconds BETWEEN 1 AND 3600"""
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.operators.planning import broadcast_if_small
-from kerbtime.sources.scratch import checkpoint_measuring, materialize
+from kerbtime.sources.scratch import checkpoint_measuring, materialize, materialize_counting
 
 STEPS_PER_PASS = 8
 
@@ -24,15 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_both_ways(edges))
     for pass_no in count():
-        if merges and edges.isEmpty():
-            break
         hashed = [F.struct(F.xxhash64(end, F.lit(pass_no)), F.col(end).alias("id")) for end in "ab"]
         merged_into = F.min(F.least(*hashed))["id"].alias("component")
         merge = materialize(edges.groupBy(F.col("a").alias("node")).agg(merged_into))
         merges.append(merge)
         for end in "ab":
-            edges = edges.join(merge.toDF(end, "_new"), end).withColumn(end, F.col("_new")).drop("_new")
-        edges = materialize(edges.where(F.col("a") != F.col("b")).distinct())
+            relabelled = edges.join(merge.toDF(end, "component"), end).drop(end)
+            edges = relabelled.withColumnRenamed("component", end)
+        edges, edges_left = materialize_counting(edges.where("a <> b").distinct())
+        if not edges_left:
+            break
 
     # Follow the merges from the last, which is the smallest, back to the first.
     labels = merges.pop()

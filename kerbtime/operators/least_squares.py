@@ -22,7 +22,7 @@ _SINGULAR_BELOW = 1e-10
 
 @dataclass(frozen=True)
 class GroupedFit:
-    """The `coefficients` by term name, and `groups` with their `row_count`, `total` and `effect`."""
+    """The `coefficients` by term name, and `groups` with `row_count`, `total` and `effect`."""
 
     coefficients: dict[Hashable, float]
     groups: DataFrame
@@ -75,7 +75,8 @@ def fit_with_group_effects(
     )
     effect = (F.col("total") - explained) / F.col("divisor")
     return GroupedFit(
-        dict(zip(terms, solution)), groups.select(group, "row_count", "total", effect.alias("effect"))
+        dict(zip(terms, solution)),
+        groups.select(group, "row_count", "total", effect.alias("effect")),
     )
 
 

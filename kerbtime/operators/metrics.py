@@ -41,6 +41,11 @@ def combined_count() -> Column:
     return F.sum("row_count")
 
 
+def combined_count_if(condition: Column) -> Column:
+    """Like `combined_count`, for the rows that meet a condition."""
+    return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
+
+
 def combined_average() -> Column:
     """Aggregate over `totals` rows: the mean of the values they stand for, null if none."""
     return F.try_divide(F.sum("total"), F.sum("row_count"))
@@ -91,7 +96,8 @@ class PeriodTotals:
         `dimensions` are some or all of the cells'. Periods without rows get `fill`. A combination
         spells out its own periods, of which the calendar allows few, so no join is needed.
         """
-        averages = self.cells.groupBy("period_start", *dimensions).agg(
+        together = self.cells.repartition(*dimensions) if dimensions else self.cells
+        averages = together.groupBy("period_start", *dimensions).agg(
             combined_average().alias("average")
         )
         series = averages.groupBy(*dimensions).agg(

@@ -36,7 +36,9 @@ def with_equal_bands(rows: DataFrame, order: Sequence[str], bands: int, name: st
 
     Rows are ranked within ranges of the order; only the size of each range is collected.
     """
-    ranges = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = checkpoint(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     sizes = sorted(ranges.groupBy("_range").count().collect())
     starts = list(accumulate((size for _, size in sizes), initial=0))
     offsets = literal_frame(

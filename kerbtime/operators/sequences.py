@@ -39,13 +39,14 @@ def with_recent_previous(
     columns: Sequence[str],
     within_seconds: int,
 ) -> DataFrame:
-    """Add `previous`: a struct of the key's preceding row, if that is at most so many seconds older.
+    """Add `previous`: a struct of the key's preceding row, if at most so many seconds older.
 
     `order` starts with a time that is never null. The struct holds `order` and `columns`. The
     rows also keep their `SLICE`, so that a running total can follow without another shuffle.
     """
     time = order[0]
-    before = F.lag(F.struct(*order, *columns)).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    before = F.lag(F.struct(*order, *columns)).over(in_slice)
     recent = seconds_between(f"previous.{time}", time) <= within_seconds
     return _over_slices(rows, time, within_seconds, "previous", before).withColumn(
         "previous", F.when(recent, F.col("previous"))

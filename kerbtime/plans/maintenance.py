@@ -13,7 +13,7 @@ from kerbtime.sources.table import PartitionValue, Table
 
 logger = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def rewrite_without_copies(records: DataFrame, target: Table) -> int:
@@ -56,4 +56,4 @@ def _compact_partition(table: Table, partition: PartitionValue, target_file_byte
         .drop("_place")
         .sortWithinPartitions(layout.partition_by, *layout.cluster_by)
     )
-    table.commit(table.write(arranged), replacing=[partition])
+    table.commit(table.write_arranged(arranged), replacing=[partition])

@@ -45,5 +45,6 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 def quarantine_lines(lines: DataFrame, quarantine: Table, counts: Table) -> None:
     """Store the faulty lines, and beside them how many each file has for each reason."""
     quarantine.replace(faulty_lines(lines))
-    counts.replace(quarantine.read().groupBy("file_name", "reason").agg(F.count("*").alias("lines")))
+    by_reason = quarantine.read().groupBy("file_name", "reason")
+    counts.replace(by_reason.agg(F.count("*").alias("lines")))
     logger.info("quarantined lines are in %s, their counts in %s", quarantine.path, counts.path)

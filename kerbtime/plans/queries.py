@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.times import parse_time
 from kerbtime.models.intermediate import arrival_delays
-from kerbtime.models.layouts import DELAYS_LAYOUT
+from kerbtime.models.layouts import DELAYS_LAYOUT, UNCLUSTERED_DELAYS_LAYOUT
 from kerbtime.models.lineage import Lineage
 from kerbtime.models.staging import stage_bus_records, unpivot_cities
 from kerbtime.plans import incremental, ingest
@@ -222,8 +222,9 @@ def compact_delays_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, delay and files per month and route of a much-appended table after compaction."""
     records = Dataset(spark, data_dir).bus_records()
     delays = _new_delays_table(spark, incremental.MONTHLY_DELAYS_SCHEMA)
+    plain = Table(spark, delays.path, UNCLUSTERED_DELAYS_LAYOUT)
     for load_no in load_numbers(records):
-        delays.append(arrival_delays(stage_bus_records(one_load(records, load_no))))
+        plain.append(arrival_delays(stage_bus_records(one_load(records, load_no))))
     compact(delays)
 
     rows = delays.read()
@@ -255,4 +256,5 @@ def _land(lines: DataFrame) -> str:
 
 
 def _land_all(dataset: Dataset) -> list[str]:
-    return side_by_side(dataset.spark, _land, [dataset.bus_csv_lines(), dataset.weather_csv_lines()])
+    deliveries = [dataset.bus_csv_lines(), dataset.weather_csv_lines()]
+    return side_by_side(dataset.spark, _land, deliveries)

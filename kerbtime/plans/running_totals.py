@@ -20,6 +20,7 @@ from kerbtime.models.staging import stage_bus_records
 from kerbtime.operators.merges import partition_values, sum_by_key
 from kerbtime.operators.metrics import combined_average, combined_count, totals
 from kerbtime.operators.planning import cached
+from kerbtime.session import together
 from kerbtime.sources.layout import Layout, Spread
 from kerbtime.sources.table import Table
 
@@ -88,14 +89,16 @@ class RouteWeatherMeans:
     """Monthly mean delay by route and weather, with a log of what each load changed."""
 
     CELL = ("date_month", "bus_line_id", "weather")
-    CELLS_SCHEMA = "date_month date, bus_line_id string, weather string, row_count bigint, total bigint"
+    CELLS_SCHEMA = (
+        "date_month date, bus_line_id string, weather string, row_count bigint, total bigint"
+    )
     LOG_SCHEMA = (
         "load_no bigint, date_month date, bus_line_id string, weather string, "
         "arrivals bigint, average_delay double, previous_average double"
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        by_month = Layout("date_month", cluster_by=("bus_line_id",))
+        by_month = Layout("date_month", cluster_by=("bus_line_id",), spread=Spread.AS_THEY_COME)
         self.cells = Table(spark, f"{path}/cells", by_month, self.CELLS_SCHEMA)
         self.change_log = Table(spark, f"{path}/change_log", schema=self.LOG_SCHEMA)
 
@@ -108,12 +111,15 @@ class RouteWeatherMeans:
         with cached(totals(by_month, "delay_seconds", *self.CELL)) as added:
             months = partition_values(added, "date_month")
             stored = self.cells.read(months)
-            # The log needs the cells as they were, so it goes first; a rerun may find it written.
-            if _is_new_load(self.change_log, load_no):
-                changes = self._changes(stored, added, load_no)
-                self.change_log.append(changes, _with_load(self.change_log, load_no))
-            cells = sum_by_key(stored.union(added), self.CELL)
-            self.cells.replace_partitions(cells, months, _with_load(self.cells, load_no))
+            changes, cells = together(
+                load.sparkSession,
+                lambda: self.change_log.write(self._changes(stored, added, load_no)),
+                lambda: self.cells.write(sum_by_key(stored.union(added), self.CELL)),
+            )
+        # The log needs the cells as they were, so it goes first; a rerun may find it there.
+        if _is_new_load(self.change_log, load_no):
+            self.change_log.commit(changes, marks=_with_load(self.change_log, load_no))
+        self.cells.commit(cells, months, _with_load(self.cells, load_no))
 
     def _changes(self, stored: DataFrame, added: DataFrame, load_no: int) -> DataFrame:
         before = stored.withColumn("previous_average", F.col("total") / F.col("row_count"))

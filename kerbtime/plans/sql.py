@@ -117,7 +117,10 @@ SELECT {_FIELD_NAMES} FROM bus_records
 UNION ALL {INGEST_BUS_FILES} WHERE starts_with(file_name, 'bus_1711')""")
 _GROWN_STOPS = models.stop_locations_of(_GROWN_STAGED)
 _GROWN_WEATHER = models.city_weather_of(
-    *(f"SELECT datetime, newyork FROM {name} UNION ALL {_loaded_weather(name)}" for name in _VARIABLES)
+    *(
+        f"SELECT datetime, newyork FROM {name} UNION ALL {_loaded_weather(name)}"
+        for name in _VARIABLES
+    )
 )
 _EXTENDED_DELAYS = f"""
 {models.ARRIVAL_DELAYS}

@@ -1,4 +1,8 @@
-"""The dashboard's questions. Each takes delay facts and weighs every fact the same."""
+"""The dashboard's questions. Each weighs every delay fact the same.
+
+Those about stops take the delays with their hour's weather, and join the stop dimension, which
+grows with the network, only to the finished averages.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,7 +17,7 @@ from kerbtime.operators.metrics import average_by_period, combined_average, comb
 
 @dataclass(frozen=True)
 class Selection:
-    """The dashboard's four filters. One left as None lets everything pass; null matches no choice."""
+    """The dashboard's four filters. None lets everything pass; a null matches no choice."""
 
     month: date | None = None
     lines: Sequence[str] | None = None
@@ -55,11 +59,10 @@ def delay_by_weekday(facts: DataFrame) -> DataFrame:
     return average_delay(facts, "day_of_week").select("day_of_week", name, "facts", "average_delay")
 
 
-def delay_by_stop(facts: DataFrame) -> DataFrame:
+def delay_by_stop(weathered_delays: DataFrame, stops: DataFrame) -> DataFrame:
     """Average delay at each stop of each route."""
-    return average_delay(
-        facts, "bus_line_name", "bus_line_direction", "bus_line_id", "bus_stop_id", "bus_stop_name"
-    )
+    route = ["bus_line_name", "bus_line_direction", "bus_line_id"]
+    return _average_by_stop(weathered_delays, route, stops.select("bus_stop_id", "bus_stop_name"))
 
 
 def delay_by_weather(facts: DataFrame) -> DataFrame:
@@ -83,12 +86,10 @@ def worst_lines_by_month(facts: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where(F.col("delay_rank") <= top)
 
 
-def delay_hotspots(facts: DataFrame) -> DataFrame:
+def delay_hotspots(weathered_delays: DataFrame, stops: DataFrame) -> DataFrame:
     """Each located stop with its average delay, for the map."""
-    located = facts.where(F.isnotnull("stop_lon"))
-    return average_delay(
-        located, "bus_line_name", "bus_stop_id", "bus_stop_name", "stop_lon", "stop_lat"
-    )
+    located = stops.where(F.isnotnull("stop_lon")).drop("bus_line_id")
+    return _average_by_stop(weathered_delays, ["bus_line_name"], located)
 
 
 def delay_by_grain(facts: DataFrame, grains: Sequence[str], dimensions: Sequence[str]) -> DataFrame:
@@ -116,5 +117,13 @@ def filter_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def _average_by_stop(delays: DataFrame, dimensions: Sequence[str], stops: DataFrame) -> DataFrame:
+    return (
+        average_delay(delays, *dimensions, "bus_stop_id")
+        .join(stops, "bus_stop_id")
+        .select(*dimensions, *stops.columns, "facts", "average_delay")
+    )
+
+
 def _month() -> Column:
     return month_start("record_date_time").alias("date_month")

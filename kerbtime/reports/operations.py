@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import month_start, plus_seconds, seconds_between, slot_number
-from kerbtime.models.intermediate import is_at_stop
-from kerbtime.models.movement import SERVICE_BREAK_SECONDS, TRIP_KEY, tracked, trip_stops
+from kerbtime.models.intermediate import LATE_ABOVE_SECONDS, is_at_stop, is_late
+from kerbtime.models.movement import (
+    SERVICE_BREAK_SECONDS,
+    TRIP_KEY,
+    tracked,
+    trip_stops,
+    with_previous_visit,
+)
 from kerbtime.operators import sequences
 from kerbtime.operators.graphs import shortest_costs
 from kerbtime.operators.planning import with_columns_once
@@ -13,12 +19,15 @@ from kerbtime.operators.quantiles import exact_percentiles
 from kerbtime.sources.scratch import checkpoint
 
 BUNCHED_BELOW_SECONDS = 120
+TIMETABLE_BAND_HOURS = 4
+# Planners commonly allow the running time that 85 percent of buses keep.
+OVERRUN_PERCENTS = {"p50_overrun_seconds": 50, "p85_overrun_seconds": 85}
 
 _ROUTE_STOP = ["bus_line_id", "bus_stop_id"]
 
 
 def route_delay_profile(staged: DataFrame, delays: DataFrame) -> DataFrame:
-    """Each route's stops with their mean delay, ordered by how far into a trip they usually come."""
+    """Each route's stops with their mean delay, ordered by how far into a trip they come."""
     started_at = F.min("first_at").over(Window.partitionBy(*TRIP_KEY))
     offsets = trip_stops(staged).withColumn("offset", seconds_between(started_at, "first_at"))
     medians = exact_percentiles(
@@ -45,20 +54,72 @@ def segment_delay_gain(hops: DataFrame) -> DataFrame:
     )
 
 
+def segment_overruns(hops: DataFrame) -> DataFrame:
+    """Actual less timetabled running time between consecutive stops, per band of the day."""
+    hour = F.hour("from_arrived_at")
+    overruns = hops.withColumns(
+        {
+            "band_start_hour": hour - hour % TIMETABLE_BAND_HOURS,
+            "overrun": F.col("travel_seconds") - F.col("scheduled_seconds"),
+        }
+    )
+    segment = ["bus_line_id", "from_stop_id", "to_stop_id", "band_start_hour"]
+    return exact_percentiles(overruns, segment, "overrun", OVERRUN_PERCENTS, "hops")
+
+
+def turnaround_recovery(visits: DataFrame) -> DataFrame:
+    """Per route, the delay of buses at their last stop on another route and their first on it.
+
+    Where most buses that `came_in_late` also `stayed_late`, the layover is too short.
+    """
+    came_in_late = F.col("previous.delay_seconds") > LATE_ABOVE_SECONDS
+    layover = seconds_between("previous.arrived_at", "arrived_at")
+    return (
+        with_previous_visit(visits)
+        .where("previous.bus_line_id <> bus_line_id")
+        .groupBy("bus_line_id")
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.avg(layover).alias("average_layover_seconds"),
+            F.avg("previous.delay_seconds").alias("average_delay_before"),
+            F.avg("delay_seconds").alias("average_delay_after"),
+            F.count_if(came_in_late).alias("came_in_late"),
+            F.count_if(came_in_late & is_late()).alias("stayed_late"),
+        )
+    )
+
+
 def stop_headways(visits: DataFrame) -> DataFrame:
     """The gaps between buses at each stop, how many are bunched, and a random rider's mean wait."""
-    # Buses that arrive in the same second are counted first: all but one follow at a gap of 0.
-    instants = visits.groupBy(*_ROUTE_STOP, "arrived_at").agg((F.count("*") - 1).alias("zero_gaps"))
-    paired = sequences.with_recent_previous(
-        instants, _ROUTE_STOP, ["arrived_at"], [], SERVICE_BREAK_SECONDS
+    return _headways(visits, _ROUTE_STOP, "arrived_at")
+
+
+def stop_excess_wait(visits: DataFrame) -> DataFrame:
+    """A random rider's mean wait at each stop, against that for the same buses on schedule."""
+    times = visits.unpivot(_ROUTE_STOP, ["arrived_at", "scheduled_at"], "basis", "time")
+
+    def wait(basis: str) -> Column:
+        return F.max(F.when(F.col("basis") == basis, F.col("average_wait")))
+
+    return (
+        _headways(times, [*_ROUTE_STOP, "basis"], "time")
+        .groupBy(*_ROUTE_STOP)
+        .agg(wait("arrived_at").alias("actual_wait"), wait("scheduled_at").alias("scheduled_wait"))
+        .withColumn("excess_wait", F.col("actual_wait") - F.col("scheduled_wait"))
     )
-    gap = seconds_between("previous.arrived_at", "arrived_at")
+
+
+def _headways(visits: DataFrame, keys: list[str], time: str) -> DataFrame:
+    # Buses that arrive in the same second are counted first: all but one follow at a gap of 0.
+    instants = visits.groupBy(*keys, time).agg((F.count("*") - 1).alias("zero_gaps"))
+    paired = sequences.with_recent_previous(instants, keys, [time], [], SERVICE_BREAK_SECONDS)
+    gap = seconds_between(f"previous.{time}", time)
     headways = F.sum("zero_gaps") + F.count(gap)
     return (
-        paired.groupBy(*_ROUTE_STOP)
+        paired.groupBy(*keys)
         .agg(
             headways.alias("headways"),
-            F.try_divide(F.sum(gap), headways).alias("average_headway"),
+            F.try_divide(F.coalesce(F.sum(gap), F.lit(0)), headways).alias("average_headway"),
             (F.sum("zero_gaps") + F.count_if(gap < BUNCHED_BELOW_SECONDS)).alias("bunched"),
             F.try_divide(F.sum(gap * gap), 2 * F.sum(gap)).alias("average_wait"),
         )
@@ -112,7 +173,9 @@ def peak_fleet(trips: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
         .withColumn(sequences.SLICE, slot_number("moment", sequences.SLICE_SECONDS))
     )
-    levels = sequences.with_running_total(moments, ["bus_line_id"], ["moment"], "change", "under_way")
+    levels = sequences.with_running_total(
+        moments, ["bus_line_id"], ["moment"], "change", "under_way"
+    )
     highest_then_earliest = F.struct(-F.col("under_way"), "moment")
     return (
         levels.where(F.col("starts") > 0)
@@ -126,7 +189,7 @@ def peak_fleet(trips: DataFrame) -> DataFrame:
 
 
 def travel_times_from(hops: DataFrame, start: str) -> DataFrame:
-    """Least riding time from the stop named `start` to every named stop, by median running times."""
+    """Least riding time from the stop `start` to every named stop, by median running times."""
     rides = hops.selectExpr("from_stop_name AS source", "to_stop_name AS target", "travel_seconds")
     links = exact_percentiles(
         rides.dropna(), ["source", "target"], "travel_seconds", {"cost": 50}, "hops"

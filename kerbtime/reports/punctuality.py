@@ -51,7 +51,8 @@ def line_days(delays: DataFrame) -> DataFrame:
 
 def rolling_line_delay(delays: DataFrame) -> DataFrame:
     """Each line's daily mean delay beside the mean of that day and the six before it."""
-    week = Window.partitionBy("bus_line_name").orderBy(F.unix_date("record_date")).rangeBetween(-6, 0)
+    by_day = Window.partitionBy("bus_line_name").orderBy(F.unix_date("record_date"))
+    week = by_day.rangeBetween(-6, 0)
     arrivals = F.sum("arrivals").over(week)
     weekly = {"arrivals_7d": arrivals, "average_delay_7d": F.sum("delay_sum").over(week) / arrivals}
     return line_days(delays).withColumns(weekly).drop("delay_sum")
@@ -79,10 +80,11 @@ def month_over_month_delay(delays: DataFrame) -> DataFrame:
     stop = ["bus_line_id", "bus_stop_id"]
     by_month = Window.partitionBy(*stop).orderBy("date_month")
     follows_directly = F.add_months(F.lag("date_month").over(by_month), 1) == F.col("date_month")
+    previous_average = F.when(follows_directly, F.lag("average_delay").over(by_month))
     return (
         dated(delays)
         .groupBy(*stop, month_start("record_date_time").alias("date_month"))
         .agg(F.count("*").alias("arrivals"), F.avg("delay_seconds").alias("average_delay"))
-        .withColumn("previous_average", F.when(follows_directly, F.lag("average_delay").over(by_month)))
+        .withColumn("previous_average", previous_average)
         .withColumn("change_seconds", F.col("average_delay") - F.col("previous_average"))
     )

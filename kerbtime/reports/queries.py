@@ -1,4 +1,4 @@
-"""Each report as a job over a folder of source tables."""
+"""Each report as a job over a warehouse or a folder of source tables."""
 
 from dataclasses import replace
 from datetime import date
@@ -39,7 +39,8 @@ def delay_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_by_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is the average delay at each stop of each route?"""
-    return dashboard.delay_by_stop(Lineage(spark, data_dir).facts)
+    models = Lineage(spark, data_dir)
+    return dashboard.delay_by_stop(models.weathered_delays, models.stops)
 
 
 def delay_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,8 @@ def delay_hotspots(
     spark: SparkSession, data_dir: str, selection: Selection = TRUNK_LINES_IN_JULY
 ) -> DataFrame:
     """The dashboard's map: the selection's stops with their location and average delay."""
-    return dashboard.delay_hotspots(selection.apply(Lineage(spark, data_dir).facts))
+    models = Lineage(spark, data_dir)
+    return dashboard.delay_hotspots(selection.apply(models.weathered_delays), models.stops)
 
 
 def delay_metric_by_grain(
@@ -176,13 +178,28 @@ def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.segment_delay_gain(Lineage(spark, data_dir).hops)
 
 
+def segment_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much time the timetable lacks between one stop and the next, by time of day."""
+    return operations.segment_overruns(Lineage(spark, data_dir).hops)
+
+
+def turnaround_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much delay each route inherits from the trip that its buses ran before."""
+    return operations.turnaround_recovery(Lineage(spark, data_dir).visits)
+
+
+def stop_excess_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer riders wait at each stop than they would if buses kept to the timetable."""
+    return operations.stop_excess_wait(Lineage(spark, data_dir).visits)
+
+
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between buses, bunching and the mean wait at each stop."""
     return operations.stop_headways(Lineage(spark, data_dir).visits)
 
 
 def arrival_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How good the arrival times shown to riders are, by line and by how far ahead they were given."""
+    """How good the arrival times shown to riders are, by line and by minutes ahead."""
     return operations.arrival_estimate_error(Lineage(spark, data_dir).staged)
 
 

@@ -133,7 +133,8 @@ ASOF LEFT JOIN (
 
 
 def _if_recent(table: str) -> str:
-    return f"CASE WHEN record_date_time <= {table}.read_at + INTERVAL 3 HOUR THEN {table}.reading END"
+    recent = f"record_date_time <= {table}.read_at + INTERVAL 3 HOUR"
+    return f"CASE WHEN {recent} THEN {table}.reading END"
 
 
 DELAYS_WITH_LATEST_WEATHER = f"""
@@ -212,6 +213,42 @@ FROM (
     FROM ({models.STOP_VISITS}))
 WHERE gap <= 3600 GROUP BY ALL"""
 
+SEGMENT_OVERRUNS = f"""
+SELECT earlier.bus_line_id AS bus_line_id, earlier.bus_stop_id AS from_stop_id,
+    later.bus_stop_id AS to_stop_id, (hour(earlier.arrived_at) // 4 * 4)::INT AS band_start_hour,
+    count(*) AS hops,
+    list(overrun ORDER BY overrun)[(count(*) * 50 + 99) // 100] AS p50_overrun_seconds,
+    list(overrun ORDER BY overrun)[(count(*) * 85 + 99) // 100] AS p85_overrun_seconds
+FROM (
+    SELECT *,
+        travel_seconds - date_diff('second', earlier.scheduled_at, later.scheduled_at) AS overrun
+    FROM ({models.HOPS}))
+GROUP BY 1, 2, 3, 4"""
+
+TURNAROUND_RECOVERY = f"""
+SELECT later.bus_line_id AS bus_line_id, count(*) AS turnarounds,
+    avg(travel_seconds) AS average_layover_seconds,
+    avg(earlier.delay_seconds) AS average_delay_before,
+    avg(later.delay_seconds) AS average_delay_after,
+    count(*) FILTER (earlier.delay_seconds > 300) AS came_in_late,
+    count(*) FILTER (earlier.delay_seconds > 300 AND later.delay_seconds > 300) AS stayed_late
+FROM ({models.SUCCESSIVE_VISITS})
+WHERE earlier.bus_line_id <> later.bus_line_id AND travel_seconds <= 3600 GROUP BY ALL"""
+
+STOP_EXCESS_WAIT = f"""
+SELECT bus_line_id, bus_stop_id,
+    sum(actual * actual) FILTER (actual <= 3600)
+        / nullif(2 * sum(actual) FILTER (actual <= 3600), 0) AS actual_wait,
+    sum(planned * planned) FILTER (planned <= 3600)
+        / nullif(2 * sum(planned) FILTER (planned <= 3600), 0) AS scheduled_wait,
+    actual_wait - scheduled_wait AS excess_wait
+FROM (
+    SELECT bus_line_id, bus_stop_id,
+        epoch(arrived_at - lag(arrived_at) OVER (stop ORDER BY arrived_at)) AS actual,
+        epoch(scheduled_at - lag(scheduled_at) OVER (stop ORDER BY scheduled_at)) AS planned
+    FROM ({models.STOP_VISITS}) WINDOW stop AS (PARTITION BY bus_line_id, bus_stop_id))
+WHERE actual <= 3600 OR planned <= 3600 GROUP BY bus_line_id, bus_stop_id"""
+
 ARRIVAL_ESTIMATE_ERROR = f"""
 WITH reports AS MATERIALIZED ({models.TRACKED}),
 estimates AS (

@@ -35,7 +35,7 @@ def delay_sketches(delays: DataFrame) -> DataFrame:
 
 
 def delay_quantiles(sketches: DataFrame) -> DataFrame:
-    """Median and tail delay from `delay_sketches`: per month, and for all time under a null month."""
+    """Median and tail delay from `delay_sketches`: per month, and all time as a null month."""
     all_time = sketches.groupBy("bus_line_name").agg(
         F.sum("arrivals").alias("arrivals"),
         F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
@@ -49,7 +49,7 @@ def delay_quantiles(sketches: DataFrame) -> DataFrame:
 
 
 def coverage_sketches(staged: DataFrame) -> DataFrame:
-    """Per `record_date`, the `row_count` and sketches of the distinct reports, vehicles and stops."""
+    """Per `record_date`, the `row_count` and sketches of distinct reports, vehicles and stops."""
     # A sketch skips empty text, so every value gets a prefix; nulls stay null and are skipped.
     sketches = [
         F.hll_sketch_agg(F.concat(F.lit("="), column), DISTINCT_SKETCH_BITS).alias(name)

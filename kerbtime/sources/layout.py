@@ -38,6 +38,10 @@ class Layout:
             return rows
         return rows.withColumn(self.partition_by, F.expr(self.derived_from))
 
+    def without_derived(self, stored: DataFrame) -> DataFrame:
+        """Stored rows without the column that `with_partition` added, if it added one."""
+        return stored if self.derived_from is None else stored.drop(self.partition_by)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows distributed and sorted for writing."""
         if self.partition_by is None:

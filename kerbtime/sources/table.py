@@ -110,7 +110,7 @@ class Table:
             changed = set(stored.dtypes) - set(rows.dtypes)
             if changed:
                 raise ValueError(f"appending to {self.path} would change the type of {changed}")
-        self.commit(self.write(self.layout.arrange(rows)), marks=marks)
+        self.commit(self.write(rows), marks=marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table."""
@@ -120,10 +120,14 @@ class Table:
         self, rows: DataFrame, partitions: Iterable[PartitionValue], marks: Marks | None = None
     ) -> None:
         """Make `rows` the content of the given partitions, and leave the others as they are."""
-        self.commit(self.write(self.layout.arrange(rows)), partitions, marks)
+        self.commit(self.write(rows), partitions, marks)
 
-    def write(self, arranged: DataFrame) -> Write:
-        """First half of a change: store rows as they are distributed, not yet part of the table."""
+    def write(self, rows: DataFrame) -> Write:
+        """First half of a change: store rows in the table's layout, but not yet as part of it."""
+        return self.write_arranged(self.layout.arrange(rows))
+
+    def write_arranged(self, arranged: DataFrame) -> Write:
+        """Like `write`, for rows that the caller has distributed and sorted."""
         name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         target = Folder(self.spark, f"{self.path}/{name}")
         arranged.write.parquet(target.path, partitionBy=self.layout.partition_by)

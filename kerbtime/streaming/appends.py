@@ -28,7 +28,7 @@ class FileIngest(StreamJob):
 
 
 class ArrivalDelays(StreamJob):
-    """The delays table from the feed, with each distinct message once, however late its copies come.
+    """The delays table from the feed, with each message once, however late its copies come.
 
     No watermark can promise that, and state without one would grow for ever. So each stored row
     keeps its message's fingerprint, and a batch is checked against the stored rows of its own

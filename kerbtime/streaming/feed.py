@@ -15,6 +15,7 @@ from kerbtime.sources.scratch import new_folder
 from kerbtime.streaming.job import StreamJob
 
 REPLAY_DROPS = 3
+_LEAST_MESSAGES_PER_FILE = 5000
 
 
 def stream_feed(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,12 +43,18 @@ def replay_feed(recorded: DataFrame, job: StreamJob, drops: int = REPLAY_DROPS)
     """
     spark = recorded.sparkSession
     received = F.unix_seconds("received_at")
-    first, last = recorded.agg(F.min(received), F.max(received)).first()
-    if first is None:
+    first, last, messages = recorded.agg(F.min(received), F.max(received), F.count("*")).first()
+    if not messages:
         return
     waiting, landing = new_folder(spark, "waiting"), _new_landing(spark)
     drop = F.floor((received - first) * drops / (last - first + 1))
-    recorded.withColumn("drop", drop).write.parquet(waiting, partitionBy="drop")
+    # However few files the recording has, each batch should find one for every core.
+    per_core = messages // (drops * spark.sparkContext.defaultParallelism)
+    (
+        recorded.withColumn("drop", drop)
+        .write.option("maxRecordsPerFile", max(per_core, _LEAST_MESSAGES_PER_FILE))
+        .parquet(waiting, partitionBy="drop")
+    )
 
     names = sorted(Folder(spark, waiting).names("drop="), key=lambda name: int(name.split("=")[1]))
     _play(waiting, [[name] for name in names], landing, stream_feed(spark, landing), job)

@@ -45,8 +45,7 @@ class StreamJob(ABC):
 
     def read(self) -> DataFrame:
         """The job's result so far."""
-        rows = self.table.read()
-        return rows.drop(self.layout.partition_by) if self.layout.derived_from else rows
+        return self.layout.without_derived(self.table.read())
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job with a trigger such as `processingTime="5 minutes"`."""

@@ -13,7 +13,8 @@ from kerbtime.models.layouts import DASHBOARD_ORDER
 from kerbtime.operators.merges import add_totals, partition_values, sum_by_key
 from kerbtime.operators.metrics import totals
 from kerbtime.operators.planning import cached
-from kerbtime.sources.layout import Layout
+from kerbtime.session import together
+from kerbtime.sources.layout import Layout, Spread
 from kerbtime.sources.table import Marks, Table
 from kerbtime.streaming.feed import staged_messages
 from kerbtime.streaming.job import StreamJob
@@ -37,7 +38,7 @@ class MonthlyMart(StreamJob):
         "date_month date, bus_line_id string, bus_stop_id string, day_of_week int, "
         "row_count bigint, total bigint"
     )
-    layout = Layout("date_month", cluster_by=DASHBOARD_ORDER)
+    layout = Layout("date_month", cluster_by=DASHBOARD_ORDER, spread=Spread.AS_THEY_COME)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = month_start("record_date_time").alias("date_month")
@@ -59,7 +60,7 @@ class DelayAlerts(StreamJob):
     PERIOD = ("bus_line_name", "period_start", "period_end")
     _PERIOD_SCHEMA = "bus_line_name string, period_start timestamp, period_end timestamp"
     schema = f"{_PERIOD_SCHEMA}, row_count bigint, total bigint"
-    layout = Layout("period_date", "to_date(period_start)", ("bus_line_name", "period_start"))
+    layout = Layout("period_date", "to_date(period_start)", PERIOD, Spread.AS_THEY_COME)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -84,9 +85,12 @@ class DelayAlerts(StreamJob):
                 (F.col("arrivals") >= ALERT_LEAST_ARRIVALS)
                 & (F.col("average_delay") > LATE_ABOVE_SECONDS)
             )
-            # Until the totals are committed, a rerun computes the very same alerts.
-            self.alerts.replace_partitions(alerts, days)
-            self.table.replace_partitions(periods, days, marks)
+            new_alerts, new_periods = together(
+                self.spark, lambda: self.alerts.write(alerts), lambda: self.table.write(periods)
+            )
+        # Until the totals are committed, a rerun computes the very same alerts.
+        self.alerts.commit(new_alerts, days)
+        self.table.commit(new_periods, days, marks)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop("period_date")
@@ -104,7 +108,7 @@ class DailyLineDelay(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_month = Layout("date_month", "trunc(record_date, 'month')", ("bus_line_name",))
+        by_month = Layout("date_month", "trunc(record_date, 'month')", spread=Spread.AS_THEY_COME)
         self.closed_days = Table(spark, f"{self.folder}/closed_days", by_month, self.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -144,7 +148,8 @@ class DailyLineDelay(StreamJob):
 
     def read(self) -> DataFrame:
         count, average = _figures()
-        return self.closed_days.read().select(*self.DAY, count, F.col("total").alias("delay_sum"), average)
+        total = F.col("total").alias("delay_sum")
+        return self.closed_days.read().select(*self.DAY, count, total, average)
 
     def _advance(self, days: DataFrame, clock: int, marks: Marks) -> None:
         closed = self._closes_at() <= clock

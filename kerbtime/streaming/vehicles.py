@@ -11,7 +11,7 @@ from kerbtime.models.movement import tracked
 from kerbtime.operators.merges import partition_values
 from kerbtime.operators.planning import cached
 from kerbtime.operators.sequences import merge_intervals, with_next_event
-from kerbtime.sources.layout import Layout
+from kerbtime.sources.layout import Layout, Spread
 from kerbtime.sources.table import Marks, Table
 from kerbtime.streaming.feed import staged_messages
 from kerbtime.streaming.job import StreamJob, has_batch
@@ -60,7 +60,7 @@ class VehicleSpells(StreamJob):
         "vehicle_ref string, started_at timestamp, ended_at timestamp, messages bigint, "
         "arrivals bigint, delay_sum bigint"
     )
-    layout = Layout("ended_on", "to_date(ended_at)", ("vehicle_ref", "started_at"))
+    layout = Layout("ended_on", "to_date(ended_at)", ("vehicle_ref",), Spread.AS_THEY_COME)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = arrival_delay().alias("delay_seconds")
@@ -82,12 +82,14 @@ class VehicleSpells(StreamJob):
                 return
             days = [day for day in self.table.partitions() if day >= first_day.isoformat()]
             both = self.table.read(days).select(*new.columns).union(new)
-            spells = merge_intervals(both, ["vehicle_ref"], "started_at", "ended_at", SPELL_GAP_SECONDS)
+            spells = merge_intervals(
+                both, ["vehicle_ref"], "started_at", "ended_at", SPELL_GAP_SECONDS
+            )
             self.table.replace_partitions(spells, days, marks)
 
     def read(self) -> DataFrame:
-        average = F.try_divide("delay_sum", "arrivals").alias("average_delay")
-        return self.table.read().select("vehicle_ref", "started_at", "ended_at", "messages", average)
+        average = F.try_divide("delay_sum", "arrivals")
+        return super().read().withColumn("average_delay", average).drop("arrivals", "delay_sum")
 
 
 class ApproachMatches(StreamJob):
@@ -98,6 +100,7 @@ class ApproachMatches(StreamJob):
     """
 
     APPROACH = ("vehicle_ref", "bus_stop_id")
+    MOMENT = (*APPROACH, "record_date_time")
     schema = (
         "feed_id bigint, vehicle_ref string, bus_stop_id string, record_date_time timestamp, "
         "expected_at timestamp, arrived_at timestamp"
@@ -120,27 +123,32 @@ class ApproachMatches(StreamJob):
         )
 
     def merge(self, batch: DataFrame, marks: Marks) -> None:
-        moment = [*self.APPROACH, "record_date_time"]
         with cached(batch) as messages:
             if not has_batch(self.halts, marks):
-                self.halts.append(messages.where("is_halt").select(*moment).distinct(), marks)
+                self.halts.append(messages.where("is_halt").select(*self.MOMENT).distinct(), marks)
 
             # A halt just after midnight can answer an approach of the day before.
-            earliest = plus_seconds("record_date_time", -APPROACH_SECONDS * F.col("is_halt").cast("int"))
+            reach = F.when(F.col("is_halt"), APPROACH_SECONDS).otherwise(0)
+            earliest = plus_seconds("record_date_time", -reach)
             touched = F.explode(F.array(F.to_date(earliest), F.to_date("record_date_time")))
             days = partition_values(messages, touched)
             halts = self.halts.read([*days, *(day + timedelta(days=1) for day in days)])
 
             new = messages.where(~F.col("is_halt")).drop("is_halt")
             approaches = self.table.read(days).select(*new.columns).union(new)
-            moments = approaches.select(*moment, F.lit(False).alias("is_halt")).union(
-                halts.select(*moment, F.lit(True))
-            )
-            answers = with_next_event(
-                moments.distinct(), self.APPROACH, moment[-1], "is_halt", APPROACH_SECONDS, "arrived_at"
-            ).where(~F.col("is_halt"))
-            matched = approaches.join(answers, moment).select(*new.columns, "arrived_at")
-            self.table.replace_partitions(matched, days, marks)
+            self.table.replace_partitions(self._matched(approaches, halts), days, marks)
+
+    def _matched(self, approaches: DataFrame, halts: DataFrame) -> DataFrame:
+        """Approaches with `arrived_at`. Copies of a message share one row while rows are sorted."""
+        moments = (
+            approaches.select(*self.MOMENT, F.lit(False).alias("is_halt"))
+            .union(halts.select(*self.MOMENT, F.lit(True)))
+            .distinct()
+        )
+        answers = with_next_event(
+            moments, self.APPROACH, "record_date_time", "is_halt", APPROACH_SECONDS, "arrived_at"
+        ).where(~F.col("is_halt"))
+        return approaches.join(answers, list(self.MOMENT)).select(*approaches.columns, "arrived_at")
 
     def read(self) -> DataFrame:
         return self.table.read().select(
