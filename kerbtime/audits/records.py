@@ -75,8 +75,8 @@ def _meets_rule() -> Column:
     return (
         F.when(column.isin(*TIME_FIELDS), parse_time("text").isNotNull())
         .when(column == "direction_ref", F.col("whole").isin(0, 1))
-        .when(column.isin(*_LATITUDES), is_latitude(F.col("number")))
-        .when(column.isin(*_LONGITUDES), is_longitude(F.col("number")))
+        .when(column.isin(*_LATITUDES), is_latitude("number"))
+        .when(column.isin(*_LONGITUDES), is_longitude("number"))
         .otherwise(True)
     )
 

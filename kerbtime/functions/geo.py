@@ -9,14 +9,14 @@ EARTH_RADIUS_METRES = 6_371_000.0
 AXES = ("x", "y", "z")
 
 
-def is_longitude(value: Column) -> Column:
+def is_longitude(column: str) -> Column:
     """Whether a number lies from -180 to 180; NaN does not."""
-    return value.between(-180, 180)
+    return F.expr(f"abs({column}) <= 180")
 
 
-def is_latitude(value: Column) -> Column:
+def is_latitude(column: str) -> Column:
     """Whether a number lies from -90 to 90; NaN does not."""
-    return value.between(-90, 90)
+    return F.expr(f"abs({column}) <= 90")
 
 
 def unit_vector(lon: Column | str, lat: Column | str) -> dict[str, Column]:

@@ -20,8 +20,9 @@ def surrogate_key(*columns: str) -> Column:
 
 def may_share_key(*columns: str) -> Column:
     """Whether other values could give the same `surrogate_key`; far cheaper than the key."""
-    text = F.concat(*(F.col(column).cast("string") for column in columns))
-    return F.coalesce(text.contains(KEY_SEPARATOR) | text.contains(KEY_NULL), F.lit(True))
+    text = " || ".join(f"string({column})" for column in columns)
+    ambiguous = f"contains({text}, '{KEY_SEPARATOR}') OR contains({text}, '{KEY_NULL}')"
+    return F.expr(f"coalesce({ambiguous}, true)")
 
 
 def row_fingerprint(*columns: str) -> Column:

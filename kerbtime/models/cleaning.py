@@ -1,8 +1,9 @@
 """The transform before loading: raw text fields become rows of the source tables."""
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS, date_clock, parse_clock
@@ -14,6 +15,14 @@ from kerbtime.schemas import BUS_FIELDS, WEATHER_TIME
 # A second, tighter tolerance that shows which clocks depend on the choice.
 NARROW_TOLERANCE_HOURS = 7
 
+_HAS_TIMES = "(recorded_at_time IS NOT NULL AND scheduled_arrival_time IS NOT NULL)"
+_COUNTED_ROWS = {
+    "kept": _HAS_TIMES,
+    "without_times": f"NOT {_HAS_TIMES}",
+    "unreadable_recorded_times": f"{_HAS_TIMES} AND recorded_at IS NULL",
+    "unreadable_clocks": f"{_HAS_TIMES} AND clock IS NULL",
+}
+
 
 @dataclass(frozen=True)
 class ClockRules:
@@ -53,30 +62,29 @@ def clean_bus_rows(
     that an unreadable clock fails the job under strict rules. An `observation` receives the counts
     `kept`, `without_times`, `unreadable_recorded_times` and `unreadable_clocks`.
     """
-    fields = {name: read_field(name, data_type) for name, data_type in BUS_FIELDS.items()}
-    rows = with_parsed_times(raw.withColumns(fields))
-
-    recorded_at, clock = F.col("recorded_at"), F.col("clock")
-    has_times = F.col("recorded_at_time").isNotNull() & F.col("scheduled_arrival_time").isNotNull()
-    unreadable_clock = has_times & clock.isNull()
+    rows = with_parsed_times(raw.withColumns(_typed_fields()))
     if observation is not None:
-        rows = rows.observe(
-            observation,
-            F.count_if(has_times).alias("kept"),
-            F.count_if(~has_times).alias("without_times"),
-            F.count_if(has_times & recorded_at.isNull()).alias("unreadable_recorded_times"),
-            F.count_if(unreadable_clock).alias("unreadable_clocks"),
-        )
+        counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTED_ROWS.items())
+        rows = rows.observe(observation, *counts)
     if clocks.strict:
         message = F.concat(F.lit("unreadable scheduled clock: "), "scheduled_arrival_time")
-        rows = fail_where(rows, unreadable_clock, message)
+        rows = fail_where(rows, F.expr(_COUNTED_ROWS["unreadable_clocks"]), message)
+    dated = rows.where(_HAS_TIMES).withColumns(_times_as_text(clocks.tolerance_hours))
+    return dated.drop("recorded_at", "clock")
+
+
+@cache
+def _typed_fields() -> dict[str, Column]:
+    return {name: read_field(name, data_type) for name, data_type in BUS_FIELDS.items()}
+
 
-    scheduled_at = date_clock(recorded_at, clock, clocks.tolerance_hours)
-    dated = {
-        "recorded_at_time": F.when(recorded_at.isNotNull(), F.col("recorded_at_time")),
+@cache
+def _times_as_text(tolerance_hours: float) -> dict[str, Column]:
+    scheduled_at = date_clock(F.col("recorded_at"), F.col("clock"), tolerance_hours)
+    return {
+        "recorded_at_time": F.when(F.isnotnull("recorded_at"), F.col("recorded_at_time")),
         "scheduled_arrival_time": format_time(scheduled_at),
     }
-    return rows.where(has_times).withColumns(dated).drop("recorded_at", "clock")
 
 
 def clean_weather_rows(raw: DataFrame, reading_type: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Intermediate models: arrival delays, stop locations and one city's hourly weather."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,17 +38,20 @@ DELAY_FIELDS = {
 }
 
 
+@cache
 def is_at_stop() -> Column:
     """Whether a staged row was reported while standing at its stop."""
     return F.col("bus_status") == AT_STOP
 
 
+@cache
 def arrival_delay() -> Column:
     """Expected minus scheduled arrival in seconds, for staged rows at a stop; else null."""
     delay = seconds_between("scheduled_arrival_date_time", "expected_arrival_date_time")
     return F.when(is_at_stop(), delay)
 
 
+@cache
 def is_late() -> Column:
     """Whether `delay_seconds` is beyond what counts as on time."""
     return F.col("delay_seconds") > LATE_ABOVE_SECONDS
@@ -67,7 +71,7 @@ def arrivals(staged: DataFrame) -> DataFrame:
 
 def arrival_delays(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The delays model: one row per arrival, followed by the staged columns in `keep`."""
-    return arrivals(staged).select(*DELAY_FIELDS, *keep)
+    return arrivals(staged).selectExpr(*DELAY_FIELDS, *keep)
 
 
 def dated(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """How vehicles move, which the source does not say: visits to stops, hops between them, trips."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import HOUR_SECONDS, seconds_between
@@ -75,16 +73,13 @@ def hops(visits: DataFrame) -> DataFrame:
     )
 
 
-def trip_stops(staged: DataFrame, least_of: Sequence[str] = ()) -> DataFrame:
+def trip_stops(staged: DataFrame) -> DataFrame:
     """One row per trip and stop that it names: `first_at`, `last_at` and number of `reports`.
 
-    A trip is a vehicle's run of reports on one route without a break, numbered from 1 in
-    `trip_no`. For each staged column in `least_of`, the least value is carried along.
+    A trip is a vehicle's run of reports on one route without a break; `trip_no` counts from 1.
     """
     order = ["record_date_time", "bus_line_id", "bus_stop_id"]
-    carried = [F.min(name).alias(name) for name in least_of]
-    reports = tracked(staged).groupBy("vehicle_ref", *order).agg(F.lit(1).alias("one"), *carried)
-
+    reports = tracked(staged).select("vehicle_ref", *order).distinct()
     linked = with_recent_previous(reports, ["vehicle_ref"], order, [], SERVICE_BREAK_SECONDS)
     goes_on = F.col("previous.bus_line_id").eqNullSafe(F.col("bus_line_id"))
     flagged = linked.withColumn("starts_trip", (~goes_on).cast("int")).drop("previous")
@@ -93,7 +88,6 @@ def trip_stops(staged: DataFrame, least_of: Sequence[str] = ()) -> DataFrame:
         F.min("record_date_time").alias("first_at"),
         F.max("record_date_time").alias("last_at"),
         F.count("*").alias("reports"),
-        *carried,
     )
 
 
@@ -109,3 +103,10 @@ def vehicle_trips(staged: DataFrame) -> DataFrame:
             F.count("*").alias("stops"),
         )
     )
+
+
+def stop_offsets(staged: DataFrame) -> DataFrame:
+    """Per trip and stop: the `offset` in seconds from the trip's start to its first report."""
+    started_at = F.min("first_at").over(Window.partitionBy(*TRIP_KEY))
+    offset = seconds_between(started_at, "first_at").alias("offset")
+    return trip_stops(staged).select(*TRIP_KEY, "bus_line_id", "bus_stop_id", offset)

@@ -1,6 +1,7 @@
 """Staging models: source tables with typed times, clear names and hashed ids. No shuffles."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ TIME_FIELDS = {
     "expected_arrival_time": "expected_arrival_date_time",
     "scheduled_arrival_time": "scheduled_arrival_date_time",
 }
+_POSITION_FIELDS = {
+    "vehicle_location_longitude": "vehicle_lon",
+    "vehicle_location_latitude": "vehicle_lat",
+}
+_RENAMED_FIELDS = {
+    **ROUTE_FIELDS,
+    "next_stop_point_name": "bus_stop_name",
+    "arrival_proximity_text": "bus_status",
+}
 STAGED_COLUMNS = (
     "record_id",
     *TIME_FIELDS.values(),
@@ -47,6 +57,7 @@ READING_COLUMNS = {
 }
 
 
+@cache
 def route_and_stop_ids() -> dict[str, Column]:
     """`bus_line_id` and `bus_stop_id`, from the staged route columns and stop name."""
     return {
@@ -66,39 +77,40 @@ def stage_bus_records(
     Unreadable times and impossible positions become null, or fail the job with `strict`. An
     `observation` receives the row counts `unreadable_times` and `impossible_positions`.
     """
-    lon, lat = F.col("vehicle_location_longitude"), F.col("vehicle_location_latitude")
-    possible = is_longitude(lon) & is_latitude(lat)
-    rows = records.withColumnsRenamed(
-        {
-            **ROUTE_FIELDS,
-            "next_stop_point_name": "bus_stop_name",
-            "arrival_proximity_text": "bus_status",
-        }
-    ).withColumns(
-        {
-            "record_id": surrogate_key("recorded_at_time", *ROUTE_COLUMNS, "vehicle_ref"),
-            **route_and_stop_ids(),
-            **{staged: parse_time(field) for field, staged in TIME_FIELDS.items()},
-            "vehicle_lon": F.when(possible, lon),
-            "vehicle_lat": F.when(possible, lat),
-        }
-    )
+    rows = records.withColumnsRenamed(_RENAMED_FIELDS).withColumns(_computed_columns())
     if observation is not None:
         rows = rows.observe(
             observation,
             F.count_if(_has_unreadable_time()).alias("unreadable_times"),
-            F.count_if(~possible).alias("impossible_positions"),
+            F.count_if(~_has_possible_position()).alias("impossible_positions"),
         )
     if strict:
         times = F.concat_ws(" | ", F.lit("unreadable time"), *TIME_FIELDS)
-        position = F.concat_ws(" | ", F.lit("impossible position"), lon, lat)
-        rows = fail_where(fail_where(rows, _has_unreadable_time(), times), ~possible, position)
-    return rows.select(*STAGED_COLUMNS, *keep)
+        position = F.concat_ws(" | ", F.lit("impossible position"), *_POSITION_FIELDS)
+        rows = fail_where(rows, _has_unreadable_time(), times)
+        rows = fail_where(rows, ~_has_possible_position(), position)
+    return rows.selectExpr(*STAGED_COLUMNS, *keep)
+
+
+@cache
+def _computed_columns() -> dict[str, Column]:
+    possible = _has_possible_position()
+    return {
+        "record_id": surrogate_key("recorded_at_time", *ROUTE_COLUMNS, "vehicle_ref"),
+        **route_and_stop_ids(),
+        **{staged: parse_time(field) for field, staged in TIME_FIELDS.items()},
+        **{staged: F.when(possible, F.col(field)) for field, staged in _POSITION_FIELDS.items()},
+    }
+
+
+def _has_possible_position() -> Column:
+    lon, lat = _POSITION_FIELDS
+    return is_longitude(lon) & is_latitude(lat)
 
 
 def _has_unreadable_time() -> Column:
-    lost = [F.isnotnull(field) & F.isnull(staged) for field, staged in TIME_FIELDS.items()]
-    return F.greatest(*lost)
+    lost = (f"{field} IS NOT NULL AND {staged} IS NULL" for field, staged in TIME_FIELDS.items())
+    return F.expr(" OR ".join(lost))
 
 
 def cities_of(wide: DataFrame) -> list[str]:

@@ -37,23 +37,23 @@ def refine_clusters(
 def _measure(
     rows: DataFrame, features: Sequence[str], assignment: Column, distance: Column
 ) -> list[Row]:
-    variance = F.expr(" + ".join(f"var_pop({feature})" for feature in features))
+    means = ", ".join(f"avg({feature})" for feature in features)
+    variance = " + ".join(f"var_pop({feature})" for feature in features)
     return (
-        rows.select(*features, assignment.alias("number"), distance.alias("distance"))
+        rows.withColumns({"number": assignment, "distance": distance})
         .groupBy("number")
         .agg(
-            F.array(*map(F.avg, features)).alias("mean"),
-            (F.count("*") * variance).alias("scatter"),
-            F.sum("distance").alias("distance"),
+            F.expr(f"array({means}) AS mean"),
+            F.expr(f"count(*) * ({variance}) AS scatter"),
+            F.expr("sum(distance) AS distance"),
         )
         .collect()
     )
 
 
 def _nearest_mean(features: Sequence[str], clusters: Sequence[Row]) -> Column:
-    def candidate(cluster: Row) -> Column:
+    def candidate(cluster: Row) -> str:
         squares = (f"pow({name} - ({mean!r}D), 2)" for name, mean in zip(features, cluster.mean))
-        distance = F.expr(" + ".join(squares))
-        return F.struct(distance.alias("distance"), F.lit(cluster.number).alias("number"))
+        return f"struct({' + '.join(squares)} AS distance, {cluster.number} AS number)"
 
-    return F.array_min(F.array(*map(candidate, clusters)))
+    return F.expr(f"array_min(array({', '.join(map(candidate, clusters))}))")

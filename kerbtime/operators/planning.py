@@ -34,8 +34,8 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Filters on the other columns still reach the scan.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(computed)))
+    replaced = [rows[name] for name in rows.columns if name in columns]
+    return rows.select("*", F.inline(F.array(computed))).drop(*replaced)
 
 
 def fail_where(rows: DataFrame, condition: Column, message: Column) -> DataFrame:

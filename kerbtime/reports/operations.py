@@ -7,9 +7,8 @@ from kerbtime.functions.times import month_start, plus_seconds, seconds_between,
 from kerbtime.models.intermediate import LATE_ABOVE_SECONDS, is_at_stop, is_late
 from kerbtime.models.movement import (
     SERVICE_BREAK_SECONDS,
-    TRIP_KEY,
+    stop_offsets,
     tracked,
-    trip_stops,
     with_previous_visit,
 )
 from kerbtime.operators import sequences
@@ -28,10 +27,8 @@ _ROUTE_STOP = ["bus_line_id", "bus_stop_id"]
 
 def route_delay_profile(staged: DataFrame, delays: DataFrame) -> DataFrame:
     """Each route's stops with their mean delay, ordered by how far into a trip they come."""
-    started_at = F.min("first_at").over(Window.partitionBy(*TRIP_KEY))
-    offsets = trip_stops(staged).withColumn("offset", seconds_between(started_at, "first_at"))
     medians = exact_percentiles(
-        offsets, _ROUTE_STOP, "offset", {"median_offset_seconds": 50}, "trips"
+        stop_offsets(staged), _ROUTE_STOP, "offset", {"median_offset_seconds": 50}, "trips"
     )
     averages = delays.groupBy(*_ROUTE_STOP).agg(F.avg("delay_seconds").alias("average_delay"))
     along_route = Window.partitionBy("bus_line_id").orderBy("median_offset_seconds", "bus_stop_id")

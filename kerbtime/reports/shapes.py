@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from kerbtime.functions.geo import distance_metres
 from kerbtime.functions.times import HOUR_SECONDS, seconds_between
 from kerbtime.models.intermediate import is_at_stop
-from kerbtime.models.movement import TRIP_KEY, trip_stops
+from kerbtime.models.movement import TRIP_KEY, stop_offsets
+from kerbtime.operators.quantiles import exact_percentiles
+from kerbtime.sources.scratch import materialize
 
 BAND_METRES = 100
 # A point resting on fewer distinct positions than this must lie near the points around it.
 TRUSTED_POSITIONS = 3
 STRAY_METRES = 400
+# This percentile of a stop's offsets is taken to come from trips that ran the whole route.
+FULL_TRIP_PERCENT = 85
 
 _ROUTE_STOP = ["bus_line_id", "bus_stop_id"]
 _MEDIAN_ACCURACY = 200
@@ -26,9 +30,11 @@ def route_shapes(staged: DataFrame) -> DataFrame:
     """The points of each route's path in `point_no` order, from rows with `distance_from_stop`.
 
     A point names the stop that it is at (`at_stop`) or leads to, the `positions` behind it, and
-    the `metres_along` the path so far. Reports of (0, 0), a receiver without a fix, are ignored.
+    the `metres_along` the path so far. Reports that name no stop cannot be placed, nor can those
+    at (0, 0), from a receiver without a fix.
     """
-    points = _pooled_positions(staged).join(_stop_progress(staged), _ROUTE_STOP)
+    named = staged.where(F.isnotnull("bus_stop_name"))
+    points = _pooled_positions(named).join(_stop_progress(named), _ROUTE_STOP)
     along = Window.partitionBy("bus_line_id").orderBy("progress", "bus_stop_id", F.desc("band"))
     lon, lat = F.col("lon"), F.col("lat")
 
@@ -69,23 +75,24 @@ def _pooled_positions(staged: DataFrame) -> DataFrame:
     )
 
 
+def _on_timetable_time(staged: DataFrame) -> DataFrame:
+    """Reports timed by the timetable, which is free of traffic, unless it is over an hour off."""
+    scheduled, recorded = F.col("scheduled_arrival_date_time"), F.col("record_date_time")
+    plausible = F.abs(seconds_between(scheduled, recorded)) <= HOUR_SECONDS
+    return staged.withColumn("record_date_time", F.when(plausible, scheduled).otherwise(recorded))
+
+
 def _stop_progress(staged: DataFrame) -> DataFrame:
-    """How many seconds into a trip each stop usually comes.
+    """How many seconds into a full trip each stop comes.
 
-    The timetable says so without the noise of traffic. Recording times stand in where a stop has
-    no timetable time within an hour of them.
+    A trip that begins halfway reaches every stop too soon. So each stop is first placed by its
+    longer offsets, then each trip is shifted to agree with those, and the median of all decides.
     """
-    scheduled = F.col("scheduled_arrival_date_time")
-    plausible = F.abs(seconds_between(scheduled, "record_date_time")) <= HOUR_SECONDS
-    stops = trip_stops(staged.withColumn("due_at", F.when(plausible, scheduled)), ["due_at"])
-    trip = Window.partitionBy(*TRIP_KEY)
-    offsets = stops.select(
-        *_ROUTE_STOP,
-        seconds_between(F.min("due_at").over(trip), "due_at").alias("timetabled"),
-        seconds_between(F.min("last_at").over(trip), "last_at").alias("recorded"),
-    )
-    progress = F.coalesce(_median(F.col("timetabled")), _median(F.col("recorded")))
-    return offsets.groupBy(*_ROUTE_STOP).agg(progress.alias("progress"))
+    offsets = materialize(stop_offsets(_on_timetable_time(staged)))
+    rough = exact_percentiles(offsets, _ROUTE_STOP, "offset", {"rough": FULL_TRIP_PERCENT}, "trips")
+    shift = F.median(F.col("rough") - F.col("offset")).over(Window.partitionBy(*TRIP_KEY))
+    aligned = offsets.join(rough, _ROUTE_STOP).withColumn("offset", F.col("offset") + shift)
+    return exact_percentiles(aligned, _ROUTE_STOP, "offset", {"progress": 50}, "trips")
 
 
 def _median(value: Column) -> Column:

@@ -17,6 +17,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a year of day folders does not take a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Let a cached batch have as few partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM never compiles a longer method, and a stage fused into one runs several times slower.

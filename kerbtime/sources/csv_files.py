@@ -6,6 +6,7 @@ fields than the header is flagged `too_many_fields`, since its values are in the
 
 import csv
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,7 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR_LINE)])
 
 
+@cache
 def _too_many_fields(expected: int) -> Column:
     too_many = csv_field_count(F.col(_IRREGULAR_LINE)) > expected
     return F.coalesce(too_many, F.lit(False)).alias("too_many_fields")

@@ -7,6 +7,7 @@ even when it is compressed.
 
 import re
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,7 @@ def _escape_glob(entry: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", entry)
 
 
+@cache
 def landed_file_name() -> Column:
     """For a row scanned from a landing folder, the `LandedFile.name` that it came from."""
     entry = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)

@@ -1,6 +1,7 @@
 """The live feed as a stream, and replays of recorded deliveries."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbtime.models.cleaning import clean_bus_rows
 from kerbtime.models.staging import stage_bus_records
 from kerbtime.schemas import FEED_SCHEMA
+from kerbtime.session import side_by_side
 from kerbtime.sources.csv_files import stream_bus_files
 from kerbtime.sources.filesystem import Folder
 from kerbtime.sources.landing import PIECES_PREFIX, lay_out_files
@@ -47,17 +49,20 @@ def replay_feed(recorded: DataFrame, job: StreamJob, drops: int = REPLAY_DROPS)
     if not messages:
         return
     waiting, landing = new_folder(spark, "waiting"), _new_landing(spark)
-    drop = F.floor((received - first) * drops / (last - first + 1))
+    cuts = [first + (last + 1 - first) * number // drops for number in range(drops + 1)]
     # However few files the recording has, each batch should find one for every core.
     per_core = messages // (drops * spark.sparkContext.defaultParallelism)
-    (
-        recorded.withColumn("drop", drop)
-        .write.option("maxRecordsPerFile", max(per_core, _LEAST_MESSAGES_PER_FILE))
-        .parquet(waiting, partitionBy="drop")
-    )
-
-    names = sorted(Folder(spark, waiting).names("drop="), key=lambda name: int(name.split("=")[1]))
-    _play(waiting, [[name] for name in names], landing, stream_feed(spark, landing), job)
+    per_file = max(per_core, _LEAST_MESSAGES_PER_FILE)
+
+    def set_aside(stretch: tuple[int, int]) -> list[str]:
+        start, end = (f"timestamp_seconds({second})" for second in stretch)
+        name = f"from-{stretch[0]}"
+        drop = recorded.where(f"received_at >= {start} AND received_at < {end}")
+        drop.write.option("maxRecordsPerFile", per_file).parquet(f"{waiting}/{name}")
+        return [name]
+
+    names = side_by_side(spark, set_aside, pairwise(sorted(set(cuts))))
+    _play(waiting, names, landing, stream_feed(spark, landing), job)
 
 
 def replay_files(lines: DataFrame, job: StreamJob, drops: int = REPLAY_DROPS) -> None:

@@ -69,13 +69,13 @@ def test_no_reported_position_beats_a_robust_stop_location(spark, odd_dir):
         assert found <= min(others) + max(0.5, 0.001 * min(others))
 
 
-def test_a_route_shape_follows_its_street_round_a_corner_despite_strays(spark):
+def test_a_route_shape_follows_its_street_round_a_corner_despite_strays_and_short_trips(spark):
     def street(metres):
         return min(metres, 1500) / 111_195 + 10, max(metres - 1500, 0) / 111_195
 
     draw, reports = random.Random(6), []
-    for trip in range(12):
-        for metres in range(0, 3001, 125):
+    for trip, start in enumerate([0] * 12 + [1625] * 18):
+        for metres in range(start, 3001, 125):
             to_go = -metres % 500
             lon, lat = (degrees + draw.gauss(0, 5e-5) for degrees in street(metres))
             if draw.random() < 0.08:
