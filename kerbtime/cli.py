@@ -6,13 +6,14 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbtime.catalog import QUERIES, STREAMS
 from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS
 from kerbtime.models.cleaning import ClockRules
 from kerbtime.models.intermediate import DEFAULT_CITY
 from kerbtime.models.lineage import Lineage
+from kerbtime.operators.metrics import GRAINS
 from kerbtime.plans import ingest, maintenance
 from kerbtime.plans.warehouse import MODELS, BuildOptions, Warehouse
 from kerbtime.reports.dashboard import Selection
@@ -26,6 +27,9 @@ from kerbtime.sources.table import Table
 from kerbtime.streaming.appends import EnrichedDelays, FileIngest
 from kerbtime.streaming.feed import stream_feed
 
+# Options of the run command that go to the query's parameter of the same name.
+_QUERY_OPTIONS = ("start", "strict", "grains", "dimensions")
+
 
 class UsageError(ValueError):
     """The arguments do not fit together."""
@@ -77,17 +81,27 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a warehouse or a folder of source tables."""
-    query, options = QUERIES[args.name], {}
+    query = QUERIES[args.name]
+    parameters = inspect.signature(query).parameters
     selection = Selection(args.month, args.lines, args.directions, args.weekdays)
+    options = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
     if selection != Selection():
         options["selection"] = selection
-    if args.start is not None:
-        options["start"] = args.start
-    unknown = options.keys() - inspect.signature(query).parameters.keys()
-    if unknown:
+    if unknown := options.keys() - parameters.keys():
         raise UsageError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
 
+    # Counts are taken as rows pass, so they are complete only if the whole result is written.
+    if args.output and "counts" in parameters:
+        options["counts"] = Observation()
     _hand_over(query(spark, args.data, **options), args)
+    if "counts" in options:
+        _print_each(options["counts"].get)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over a warehouse's source tables and models."""
+    Warehouse(spark, args.warehouse).create_views()
+    _hand_over(spark.sql(args.statement), args)
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,6 +192,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--directions", type=int, nargs="+", help="dashboard selection")
     add("--weekdays", type=int, nargs="+", help="dashboard selection; Sunday is 1")
     add("--start", help="the stop that riding times are measured from")
+    add("--strict", action="store_true", help="fail on unreadable values")
+    add("--grains", choices=GRAINS, nargs="+", help="periods to average over")
+    add("--dimensions", nargs="+", help="columns of the facts to average by")
+
+    add = command(sql, "warehouse")
+    add("statement")
+    add("--output", **output)
+    add("--rows", **rows)
 
     add = command(show, "table")
     add("--output", **output)

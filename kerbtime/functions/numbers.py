@@ -1,4 +1,4 @@
-"""Checks on readings."""
+"""Checking and ordering numbers."""
 
 import math
 
@@ -9,3 +9,11 @@ from pyspark.sql import functions as F
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN; null stays null."""
     return F.abs(value) < math.inf
+
+
+def sort_key(major: Column, seconds: Column) -> Column:
+    """One number that sorts like a whole number followed by a difference of two times.
+
+    Aggregating by a struct of the two would make Spark sort all rows instead of hashing them.
+    """
+    return major.cast("decimal(19, 0)") * 10**12 + seconds

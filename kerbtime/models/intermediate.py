@@ -23,6 +23,7 @@ APPROACHING = "approaching"
 EARLY_BELOW_SECONDS = -60
 LATE_ABOVE_SECONDS = 300
 
+ROUTE_STOP = ["bus_line_id", "bus_stop_id"]
 STOP_KEY = ("bus_stop_id", "bus_line_id", "bus_stop_name")
 DELAY_FIELDS = {
     "record_id": "string",

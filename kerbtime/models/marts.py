@@ -9,11 +9,10 @@ from kerbtime.functions.times import hour_start, month_name, weekday_name
 from kerbtime.models.intermediate import DELAY_FIELDS, may_share_stop_id
 from kerbtime.operators.metrics import PeriodTotals
 
+STOP_FIELDS = {"bus_stop_name": "string", "stop_lon": "double", "stop_lat": "double"}
 FACT_FIELDS = {
     **{name: data_type for name, data_type in DELAY_FIELDS.items() if name != "delay_seconds"},
-    "bus_stop_name": "string",
-    "stop_lon": "double",
-    "stop_lat": "double",
+    **STOP_FIELDS,
     "delay_seconds": "bigint",
     "weather": "string",
     "humidity": "double",
@@ -65,45 +64,42 @@ def mart_line_stop_weekday(facts: DataFrame, stops: DataFrame) -> DataFrame:
     Delays `with_hourly_weather` will do for the facts: a shared stop id repeats all facts of a cell
     alike, which leaves its mean as it is.
     """
-    return (
-        _monthly_route_delay(facts, ["bus_stop_id", "day_of_week"])
-        .join(stops.select("bus_stop_id", "stop_lon", "stop_lat"), "bus_stop_id")
-        .select(
-            "date_month",
-            "month_name",
-            "day_of_week",
-            weekday_name(F.col("day_of_week")).alias("day_of_week_name"),
-            "bus_line_id",
-            *_LINE_LABELS,
-            "bus_stop_id",
-            "stop_lon",
-            "stop_lat",
-            "average_delay",
-        )
+    cell = ["bus_line_id", "bus_stop_id", "day_of_week"]
+    monthly = _monthly_totals(facts, cell)
+    locations = stops.select("bus_stop_id", "stop_lon", "stop_lat")
+    return _every_month(monthly, monthly.series(cell).join(locations, "bus_stop_id")).select(
+        "date_month",
+        "month_name",
+        "day_of_week",
+        weekday_name(F.col("day_of_week")).alias("day_of_week_name"),
+        "bus_line_id",
+        *_LINE_LABELS,
+        "bus_stop_id",
+        "stop_lon",
+        "stop_lat",
+        "average_delay",
     )
 
 
 def mart_line_weather(facts: DataFrame) -> DataFrame:
     """Monthly mean delay per route and weather condition, null being a condition too."""
-    return _monthly_route_delay(facts, ["weather"]).select(
+    cell = ["bus_line_id", "weather"]
+    monthly = _monthly_totals(facts, cell)
+    return _every_month(monthly, monthly.series(cell)).select(
         "date_month", "month_name", "bus_line_id", "bus_line_name", "weather", "average_delay"
     )
 
 
-def _monthly_route_delay(facts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Mean delay by route and dimensions for every month of the facts' span, with route labels.
+def _monthly_totals(facts: DataFrame, cell: Sequence[str]) -> PeriodTotals:
+    """The routes' labels ride along in the totals, so the facts are read only once."""
+    return PeriodTotals(facts, "delay_seconds", "record_date_time", "month", [*cell, *_LINE_LABELS])
 
-    A 0 there means that the month has no facts, not that buses ran on time. The labels ride along
-    in the monthly totals, so the facts are read once.
-    """
-    cell = ["bus_line_id", *dimensions]
-    monthly = PeriodTotals(
-        facts, "delay_seconds", "record_date_time", "month", [*cell, *_LINE_LABELS]
-    )
+
+def _every_month(monthly: PeriodTotals, series: DataFrame) -> DataFrame:
+    """Labelled rows for every month of the facts' span. A 0 means no facts, not buses on time."""
     labels = monthly.cells.select("bus_line_id", *_LINE_LABELS).distinct()
     return (
-        monthly.filled_averages(cell)
+        monthly.every_period(series.join(labels, "bus_line_id"))
         .withColumnsRenamed({"period_start": "date_month", "average": "average_delay"})
         .withColumn("month_name", month_name("date_month"))
-        .join(labels, "bus_line_id")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbtime.functions.numbers import sort_key
 from kerbtime.functions.times import HOUR_SECONDS, seconds_between
 from kerbtime.operators.planning import with_columns_once
 from kerbtime.operators.sequences import with_recent_previous, with_running_total
@@ -24,19 +25,18 @@ def stop_visits(arrivals: DataFrame) -> DataFrame:
 
     The delay is that of the first report, so a long halt counts once.
     """
-    visit = ["vehicle_ref", "bus_line_id", "bus_stop_id", "bus_stop_name", "scheduled_at"]
-    moments = (
-        tracked(arrivals)
-        .withColumnRenamed("scheduled_arrival_date_time", "scheduled_at")
-        .groupBy(*visit, "record_date_time")
-        .agg(F.min("delay_seconds").alias("delay_seconds"))
-    )
+    scheduled_at = F.col("scheduled_arrival_date_time").alias("scheduled_at")
     first, last = F.min("record_date_time"), F.max("record_date_time")
-    return moments.groupBy(*visit).agg(
-        first.alias("arrived_at"),
-        seconds_between(first, last).alias("dwell_seconds"),
-        F.count("*").alias("reports"),
-        F.min_by("delay_seconds", "record_date_time").alias("delay_seconds"),
+    time_then_delay = sort_key(F.unix_seconds("record_date_time"), F.col("delay_seconds"))
+    return (
+        arrivals.dropna(subset=["vehicle_ref", "record_date_time"])
+        .groupBy("vehicle_ref", "bus_line_id", "bus_stop_id", "bus_stop_name", scheduled_at)
+        .agg(
+            first.alias("arrived_at"),
+            seconds_between(first, last).alias("dwell_seconds"),
+            F.count_distinct("record_date_time").alias("reports"),
+            F.min_by("delay_seconds", time_then_delay).alias("delay_seconds"),
+        )
     )
 
 

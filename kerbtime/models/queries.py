@@ -6,7 +6,7 @@ to the shared scratch space in its layout, and read back.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from kerbtime.models import cleaning, staging
 from kerbtime.models.layouts import MODEL_LAYOUTS
@@ -16,10 +16,12 @@ from kerbtime.sources.scratch import new_folder
 from kerbtime.sources.table import Table
 
 
-def clean_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed messages as rows of the records table; what is dropped or unreadable is observed."""
+def clean_feed_rows(
+    spark: SparkSession, data_dir: str, strict: bool = False, counts: Observation | str = "cleaning"
+) -> DataFrame:
+    """Feed messages as rows of the records table, counting what is dropped or unreadable."""
     feed = Dataset(spark, data_dir).bus_feed().drop("received_at")
-    return cleaning.clean_bus_rows(feed, observation="clean_feed_rows")
+    return cleaning.clean_bus_rows(feed, cleaning.ClockRules(strict=strict), counts)
 
 
 def repair_scheduled_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +30,12 @@ def repair_scheduled_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated.select("feed_id", "recorded_at", "scheduled_at", "scheduled_at_7h")
 
 
-def stage_bus_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view of bus records; unreadable times and positions are observed."""
+def stage_bus_records(
+    spark: SparkSession, data_dir: str, strict: bool = False, counts: Observation | str = "staging"
+) -> DataFrame:
+    """The staging view of bus records, counting unreadable times and impossible positions."""
     records = Dataset(spark, data_dir).bus_records()
-    staged = staging.stage_bus_records(records, observation="stage_bus_records")
+    staged = staging.stage_bus_records(records, strict=strict, observation=counts)
     return _view("stage_bus_records", staged)
 
 

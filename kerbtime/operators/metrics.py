@@ -90,22 +90,29 @@ class PeriodTotals:
         self.first: date | None = span["first"]
         self.last: date | None = span["last"]
 
-    def filled_averages(self, dimensions: Sequence[str], fill: float = 0.0) -> DataFrame:
-        """The `average` for every period from first to last and every combination that occurs.
+    def series(self, dimensions: Sequence[str]) -> DataFrame:
+        """One row per combination of some or all dimensions, with its `series` of averages.
 
-        `dimensions` are some or all of the cells'. Periods without rows get `fill`. A combination
-        spells out its own periods, of which the calendar allows few, so no join is needed.
+        The series is a map by period, so the calendar bounds its size.
         """
-        together = self.cells.repartition(*dimensions) if dimensions else self.cells
-        averages = together.groupBy("period_start", *dimensions).agg(
-            combined_average().alias("average")
+        cells = self.cells.repartition(*dimensions) if dimensions else self.cells
+        averages = cells.groupBy("period_start", *dimensions).agg(
+            F.struct("period_start", combined_average()).alias("entry")
         )
-        series = averages.groupBy(*dimensions).agg(
-            F.map_from_entries(F.collect_list(F.struct("period_start", "average"))).alias("series")
+        return averages.groupBy(*dimensions).agg(
+            F.map_from_entries(F.collect_list("entry")).alias("series")
         )
+
+    def every_period(self, series: DataFrame, fill: float = 0.0) -> DataFrame:
+        """Each row of `series` once per `period_start` from first to last, with its `average`.
+
+        Periods without rows get `fill`. Join labels to the series first, while it is still short.
+        """
         first, last = (F.lit(day).cast("date") for day in (self.first, self.last))
         periods = F.sequence(first, last, F.expr(f"interval {GRAINS[self.grain]}"))
         average = F.coalesce(F.try_element_at("series", "period_start"), F.lit(fill))
-        return series.withColumn("period_start", F.explode(periods)).select(
-            "period_start", *dimensions, average.alias("average")
+        return (
+            series.withColumn("period_start", F.explode(periods))
+            .withColumn("average", average)
+            .drop("series")
         )

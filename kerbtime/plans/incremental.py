@@ -9,6 +9,7 @@ backfill_delays         adds the files of a skipped month, once
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbtime.functions.numbers import sort_key
 from kerbtime.functions.times import format_time, month_start, parse_time
 from kerbtime.models.intermediate import DELAY_FIELDS, arrival_delays
 from kerbtime.models.layouts import RECORD_MONTH
@@ -74,21 +75,26 @@ def replace_touched_months(table: Table, load: DataFrame, load_no: int) -> None:
     Rows keep their `load_no`. A month becomes its stored rows of the other loads plus this load's
     arrivals, so no older record is staged again, and a load can be run again at any time.
     """
-    this_load = F.lit(load_no).cast("bigint")
+    newest_load = dict(table.marks().get("newest_load", {}))
+    this_load = written_by = F.lit(load_no).cast("bigint")
+    for month in table.partitions():
+        if (newest := newest_load.get(str(month), load_no)) > load_no:
+            written_by = F.when(F.col("date_month").eqNullSafe(month), newest).otherwise(written_by)
+
     own = arrival_delays(stage_bus_records(load)).withColumns(
         {"date_month": month_start("record_date_time"), "load_no": this_load}
     )
-    months = partition_values(own, "date_month")
-    others = table.read(months).where(F.col("load_no") != load_no).select(*own.columns)
+    written = table.write(own.withColumn("written_by_load", written_by))
+    months = written.partitions()
+    if table.folders(months):
+        # The stored rows lie by month and route already, so they need no shuffle.
+        others = table.read(months).where(F.col("load_no") != load_no)
+        others = table.layout.sort(others.withColumn("written_by_load", written_by))
+        written += table.write_arranged(others)
 
-    newest_load = dict(table.marks().get("newest_load", {}))
-    written_by = this_load
-    for month in months:
-        newest = newest_load[str(month)] = max(load_no, newest_load.get(str(month), load_no))
-        if newest > load_no:
-            written_by = F.when(F.col("date_month").eqNullSafe(month), newest).otherwise(written_by)
-    rows = others.union(own).withColumn("written_by_load", written_by)
-    table.replace_partitions(rows, months, {"newest_load": newest_load})
+    for month in map(str, months):
+        newest_load[month] = max(load_no, newest_load.get(month, load_no))
+    table.commit(written, months, {"newest_load": newest_load})
 
 
 def upsert_delays(table: Table, load: DataFrame) -> None:
@@ -106,13 +112,11 @@ def upsert_delays(table: Table, load: DataFrame) -> None:
 
 
 def _latest_per_report(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(*_REPORT)
-        .agg(
-            F.max(F.struct("load_no", "delay_seconds")).alias("latest"),
-            F.min("first_load_no").alias("first_load_no"),
-        )
-        .select(*_REPORT, "latest.delay_seconds", "latest.load_no", "first_load_no")
+    load_then_delay = sort_key(F.col("load_no"), F.col("delay_seconds"))
+    return rows.groupBy(*_REPORT).agg(
+        F.max_by("delay_seconds", load_then_delay).alias("delay_seconds"),
+        F.max("load_no").alias("load_no"),
+        F.min("first_load_no").alias("first_load_no"),
     )
 
 

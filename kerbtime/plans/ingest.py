@@ -15,6 +15,7 @@ from kerbtime.models.cleaning import ClockRules, clean_bus_rows, clean_weather_r
 from kerbtime.schemas import BUS_FIELDS, WEATHER_VARIABLES, ddl
 from kerbtime.session import configure, side_by_side
 from kerbtime.sources.csv_files import read_bus_files, read_weather_file
+from kerbtime.sources.filesystem import Folder
 from kerbtime.sources.landing import LandedFile, landed_files
 from kerbtime.sources.table import Marks, Table
 
@@ -152,7 +153,8 @@ def load_weather(
 ) -> dict[str, LoadReport]:
     """Append `<variable>.csv` to the wide table of that name, for each variable.
 
-    Cities are matched with the stored ones by name, whatever their case and order.
+    Cities are matched with the stored ones by name, whatever their case and order. Deliveries
+    reuse their names, so one is skipped as loaded only if it has not been modified since.
     """
     landed = {file.name: file for file in landed_files(spark, landing)}
     variables = list(dict.fromkeys(variables))
@@ -161,10 +163,15 @@ def load_weather(
         raise FileNotFoundError(f"{landing} has no file for {missing}")
 
     def load(variable: str) -> LoadReport:
-        parsing = Observation()
-        records = skip_overlong(read_weather_file(spark, landed[f"{variable}.csv"]), parsing)
-        table = table_for(variable)
-        table.append(clean_weather_rows(records, WEATHER_VARIABLES.get(variable, "double")))
+        file, table, parsing = landed[f"{variable}.csv"], table_for(variable), Observation()
+        location = Folder(spark, file.path)
+        delivery = [location.uri(), location.modified_at()]
+        loaded = table.marks().get("deliveries", [])
+        if delivery in loaded:
+            return LoadReport()
+        records = skip_overlong(read_weather_file(spark, file), parsing)
+        rows = clean_weather_rows(records, WEATHER_VARIABLES.get(variable, "double"))
+        table.append(rows, {"deliveries": [*loaded, delivery]})
         counts = parsing.get
         report = LoadReport(1, counts["well_formed"], counts["too_many_fields"])
         return _logged(table, variable, report)

@@ -49,11 +49,10 @@ def _compact_partition(table: Table, partition: PartitionValue, target_file_byte
     layout = table.layout
     # A row's place in its old file differs even between copies, so a hot key spans several ranges.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    arranged = (
+    ranges = (
         table.read([partition])
         .withColumn("_place", place)
         .repartitionByRange(files, *layout.cluster_by, "_place")
         .drop("_place")
-        .sortWithinPartitions(layout.partition_by, *layout.cluster_by)
     )
-    table.commit(table.write_arranged(arranged), replacing=[partition])
+    table.commit(table.write_arranged(layout.sort(ranges)), replacing=[partition])

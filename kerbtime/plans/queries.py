@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import parse_time
+from kerbtime.models.cleaning import ClockRules
 from kerbtime.models.intermediate import arrival_delays
 from kerbtime.models.layouts import DELAYS_LAYOUT, UNCLUSTERED_DELAYS_LAYOUT
 from kerbtime.models.lineage import Lineage
@@ -28,11 +29,11 @@ from kerbtime.sources.scratch import new_folder
 from kerbtime.sources.table import Table
 
 
-def ingest_bus_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_bus_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The records table after loading every bus file into it."""
     landing = _land(Dataset(spark, data_dir).bus_csv_lines())
     records = _new_warehouse(spark).table("bus_records")
-    ingest.load_bus_files(landed_files(spark, landing), records)
+    ingest.load_bus_files(landed_files(spark, landing), records, ClockRules(strict=strict))
     return records.read().select(*BUS_FIELDS)
 
 

@@ -9,7 +9,7 @@ import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +104,15 @@ class Warehouse:
         schema = ingest.LOADED_SCHEMA if name == "bus_records" else None
         return Table(self.spark, f"{self.folder}/{name}", LAYOUTS.get(name, Layout()), schema)
 
+    def create_views(self) -> None:
+        """Make the tables that exist, and the staging models over them, views of their names."""
+        tables = {name: self.table(name) for name in (*SOURCE_TABLES, *LAYOUTS)}
+        views = {name: table.read() for name, table in tables.items() if table.exists()}
+        for source in views.keys() & SOURCE_TABLES:
+            views[f"stage_{source}"] = _staged(source, views[source])
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def has_full_build(self) -> bool:
         """Whether there are stored delays other than those of a test run."""
         delays = self.table("arrival_delays")
@@ -213,25 +222,17 @@ class Build:
         measured = (_measure(model, self.models[model.name]) for model in MODELS)
         return reduce(DataFrame.union, measured)
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        return self._limited(self._sources["bus_records"])
-
-    def _limited(self, rows: DataFrame) -> DataFrame:
+    def _view(self, name: str) -> DataFrame:
+        source = name.removeprefix("stage_")
+        rows = _staged(source, self._sources[source])
         # A limit may pick other rows each time it runs; all readers must see the same ones.
         return checkpoint(rows.limit(TEST_RUN_ROWS)) if self._options.test_run else rows
 
-    def _view(self, name: str) -> DataFrame:
-        if name == "stage_bus_records":
-            return staging.stage_bus_records(self._records)
-        variable = WEATHER_STAGES[name]
-        return self._limited(staging.stage_weather(self._sources[variable], variable))
-
     def _store(self, name: str) -> DataFrame:
         table = self._warehouse.table(name)
         incremental = name == "arrival_delays" and not self._options.full_refresh
         if incremental and self._warehouse.has_full_build():
-            append_new_delays(table, self._records)
+            append_new_delays(table, self._sources["bus_records"])
         else:
             table.replace(self._rebuilt(name), {"test_run": self._options.test_run})
         return table.read()
@@ -265,6 +266,12 @@ class Build:
         }
 
 
+def _staged(source: str, rows: DataFrame) -> DataFrame:
+    if source in WEATHER_VARIABLES:
+        return staging.stage_weather(rows, source)
+    return staging.stage_bus_records(rows)
+
+
 def _measure(model: Model, rows: DataFrame) -> DataFrame:
     def first_of(*names: str) -> Column:
         return next((F.col(name) for name in names if name in rows.columns), F.lit(None))

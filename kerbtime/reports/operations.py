@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import month_start, plus_seconds, seconds_between, slot_number
-from kerbtime.models.intermediate import LATE_ABOVE_SECONDS, is_at_stop, is_late
+from kerbtime.models.intermediate import LATE_ABOVE_SECONDS, ROUTE_STOP, is_at_stop, is_late
 from kerbtime.models.movement import (
     SERVICE_BREAK_SECONDS,
     stop_offsets,
@@ -22,18 +22,16 @@ TIMETABLE_BAND_HOURS = 4
 # Planners commonly allow the running time that 85 percent of buses keep.
 OVERRUN_PERCENTS = {"p50_overrun_seconds": 50, "p85_overrun_seconds": 85}
 
-_ROUTE_STOP = ["bus_line_id", "bus_stop_id"]
-
 
 def route_delay_profile(staged: DataFrame, delays: DataFrame) -> DataFrame:
     """Each route's stops with their mean delay, ordered by how far into a trip they come."""
     medians = exact_percentiles(
-        stop_offsets(staged), _ROUTE_STOP, "offset", {"median_offset_seconds": 50}, "trips"
+        stop_offsets(staged), ROUTE_STOP, "offset", {"median_offset_seconds": 50}, "trips"
     )
-    averages = delays.groupBy(*_ROUTE_STOP).agg(F.avg("delay_seconds").alias("average_delay"))
+    averages = delays.groupBy(*ROUTE_STOP).agg(F.avg("delay_seconds").alias("average_delay"))
     along_route = Window.partitionBy("bus_line_id").orderBy("median_offset_seconds", "bus_stop_id")
-    return medians.join(averages, _ROUTE_STOP, "left").select(
-        *_ROUTE_STOP,
+    return medians.join(averages, ROUTE_STOP, "left").select(
+        *ROUTE_STOP,
         F.row_number().over(along_route).alias("stop_order"),
         "trips",
         "median_offset_seconds",
@@ -88,19 +86,19 @@ def turnaround_recovery(visits: DataFrame) -> DataFrame:
 
 def stop_headways(visits: DataFrame) -> DataFrame:
     """The gaps between buses at each stop, how many are bunched, and a random rider's mean wait."""
-    return _headways(visits, _ROUTE_STOP, "arrived_at")
+    return _headways(visits, ROUTE_STOP, "arrived_at")
 
 
 def stop_excess_wait(visits: DataFrame) -> DataFrame:
     """A random rider's mean wait at each stop, against that for the same buses on schedule."""
-    times = visits.unpivot(_ROUTE_STOP, ["arrived_at", "scheduled_at"], "basis", "time")
+    times = visits.unpivot(ROUTE_STOP, ["arrived_at", "scheduled_at"], "basis", "time")
 
     def wait(basis: str) -> Column:
         return F.max(F.when(F.col("basis") == basis, F.col("average_wait")))
 
     return (
-        _headways(times, [*_ROUTE_STOP, "basis"], "time")
-        .groupBy(*_ROUTE_STOP)
+        _headways(times, [*ROUTE_STOP, "basis"], "time")
+        .groupBy(*ROUTE_STOP)
         .agg(wait("arrived_at").alias("actual_wait"), wait("scheduled_at").alias("scheduled_wait"))
         .withColumn("excess_wait", F.col("actual_wait") - F.col("scheduled_wait"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import month_start
-from kerbtime.models.intermediate import EARLY_BELOW_SECONDS, dated, is_late
+from kerbtime.models.intermediate import EARLY_BELOW_SECONDS, ROUTE_STOP, dated, is_late
 from kerbtime.operators.metrics import totals
 from kerbtime.operators.quantiles import exact_percentiles
 
@@ -77,13 +77,12 @@ def unusual_line_days(delays: DataFrame, spreads: float = UNUSUAL_SPREADS) -> Da
 
 def month_over_month_delay(delays: DataFrame) -> DataFrame:
     """Each stop's monthly mean delay against the calendar month before, where that has one."""
-    stop = ["bus_line_id", "bus_stop_id"]
-    by_month = Window.partitionBy(*stop).orderBy("date_month")
+    by_month = Window.partitionBy(*ROUTE_STOP).orderBy("date_month")
     follows_directly = F.add_months(F.lag("date_month").over(by_month), 1) == F.col("date_month")
     previous_average = F.when(follows_directly, F.lag("average_delay").over(by_month))
     return (
         dated(delays)
-        .groupBy(*stop, month_start("record_date_time").alias("date_month"))
+        .groupBy(*ROUTE_STOP, month_start("record_date_time").alias("date_month"))
         .agg(F.count("*").alias("arrivals"), F.avg("delay_seconds").alias("average_delay"))
         .withColumn("previous_average", previous_average)
         .withColumn("change_seconds", F.col("average_delay") - F.col("previous_average"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbtime.models.lineage import Lineage
+from kerbtime.models.marts import STOP_FIELDS
 from kerbtime.models.queries import mart_line_stop_weekday
 from kerbtime.reports import (
     dashboard,
@@ -82,7 +83,9 @@ def delay_metric_by_grain(
     dimensions: tuple[str, ...] = ("bus_line_name", "bus_line_direction"),
 ) -> DataFrame:
     """Average delay for any time grains and dimensions of the facts."""
-    return dashboard.delay_by_grain(Lineage(spark, data_dir).unplaced_facts, grains, dimensions)
+    models = Lineage(spark, data_dir)
+    facts = models.unplaced_facts if STOP_FIELDS.keys().isdisjoint(dimensions) else models.facts
+    return dashboard.delay_by_grain(facts, grains, dimensions)
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:

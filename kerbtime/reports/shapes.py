@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.functions.geo import distance_metres
 from kerbtime.functions.times import HOUR_SECONDS, seconds_between
-from kerbtime.models.intermediate import is_at_stop
+from kerbtime.models.intermediate import ROUTE_STOP, is_at_stop
 from kerbtime.models.movement import TRIP_KEY, stop_offsets
 from kerbtime.operators.quantiles import exact_percentiles
 from kerbtime.sources.scratch import materialize
@@ -22,7 +22,6 @@ STRAY_METRES = 400
 # This percentile of a stop's offsets is taken to come from trips that ran the whole route.
 FULL_TRIP_PERCENT = 85
 
-_ROUTE_STOP = ["bus_line_id", "bus_stop_id"]
 _MEDIAN_ACCURACY = 200
 
 
@@ -34,7 +33,7 @@ def route_shapes(staged: DataFrame) -> DataFrame:
     at (0, 0), from a receiver without a fix.
     """
     named = staged.where(F.isnotnull("bus_stop_name"))
-    points = _pooled_positions(named).join(_stop_progress(named), _ROUTE_STOP)
+    points = _pooled_positions(named).join(_stop_progress(named), ROUTE_STOP)
     along = Window.partitionBy("bus_line_id").orderBy("progress", "bus_stop_id", F.desc("band"))
     lon, lat = F.col("lon"), F.col("lat")
 
@@ -63,9 +62,9 @@ def _pooled_positions(staged: DataFrame) -> DataFrame:
     has_fix = (F.col("vehicle_lon") != 0) | (F.col("vehicle_lat") != 0)
     return (
         staged.where(has_fix & band.isNotNull())
-        .select(*_ROUTE_STOP, "bus_line_name", band.alias("band"), "vehicle_lon", "vehicle_lat")
+        .select(*ROUTE_STOP, "bus_line_name", band.alias("band"), "vehicle_lon", "vehicle_lat")
         .distinct()
-        .groupBy(*_ROUTE_STOP, "band")
+        .groupBy(*ROUTE_STOP, "band")
         .agg(
             F.min("bus_line_name").alias("bus_line_name"),
             _median(F.col("vehicle_lon")).alias("lon"),
@@ -89,10 +88,10 @@ def _stop_progress(staged: DataFrame) -> DataFrame:
     longer offsets, then each trip is shifted to agree with those, and the median of all decides.
     """
     offsets = materialize(stop_offsets(_on_timetable_time(staged)))
-    rough = exact_percentiles(offsets, _ROUTE_STOP, "offset", {"rough": FULL_TRIP_PERCENT}, "trips")
+    rough = exact_percentiles(offsets, ROUTE_STOP, "offset", {"rough": FULL_TRIP_PERCENT}, "trips")
     shift = F.median(F.col("rough") - F.col("offset")).over(Window.partitionBy(*TRIP_KEY))
-    aligned = offsets.join(rough, _ROUTE_STOP).withColumn("offset", F.col("offset") + shift)
-    return exact_percentiles(aligned, _ROUTE_STOP, "offset", {"progress": 50}, "trips")
+    aligned = offsets.join(rough, ROUTE_STOP).withColumn("offset", F.col("offset") + shift)
+    return exact_percentiles(aligned, ROUTE_STOP, "offset", {"progress": 50}, "trips")
 
 
 def _median(value: Column) -> Column:

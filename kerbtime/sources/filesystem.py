@@ -35,6 +35,10 @@ class Folder:
         """The total size of all files beneath the folder."""
         return self._fs.getContentSummary(self._root).getLength()
 
+    def modified_at(self) -> int:
+        """When the folder, or the file at its path, last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._root).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

@@ -52,4 +52,8 @@ class Layout:
         elif self.spread is Spread.FILE_PER_PARTITION:
             tasks = rows.sparkSession.sparkContext.defaultParallelism
             rows = rows.repartition(tasks, self.partition_by)
+        return self.sort(rows)
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Each task's rows in the order of the files."""
         return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)

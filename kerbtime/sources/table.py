@@ -38,10 +38,17 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Write:
-    """Stored rows that wait for their commit: their schema, and their folder per partition."""
+    """Stored rows that wait for their commit: their schema, and their (partition, folder) pairs."""
 
     schema: StructType
-    folders: Mapping[str, str]
+    folders: list[tuple[str, str]]
+
+    def partitions(self) -> list[str | None]:
+        """The partitions that got rows, as in `Table.partitions`."""
+        return _partition_values(key for key, _ in self.folders)
+
+    def __add__(self, other: "Write") -> "Write":
+        return Write(self.schema, self.folders + other.folders)
 
 
 @dataclass(frozen=True)
@@ -76,7 +83,7 @@ class Table:
 
     def partitions(self) -> list[str | None]:
         """The partitions that hold rows, as text; None is that of the null value."""
-        return [None if key == _NULL_PARTITION else key for key in sorted(self._latest().folders)]
+        return _partition_values(self._latest().folders)
 
     def folders(self, partitions: Iterable[PartitionValue] | None = None) -> list[str]:
         """The paths that hold the table's rows, or those of some partitions."""
@@ -132,10 +139,10 @@ class Table:
         target = Folder(self.spark, f"{self.path}/{name}")
         arranged.write.parquet(target.path, partitionBy=self.layout.partition_by)
         if self.layout.partition_by is None:
-            folders = {_NULL_PARTITION: name}
+            folders = [(_NULL_PARTITION, name)]
         else:
             prefix = f"{self.layout.partition_by}="
-            folders = {part.removeprefix(prefix): f"{name}/{part}" for part in target.names(prefix)}
+            folders = [(sub.removeprefix(prefix), f"{name}/{sub}") for sub in target.names(prefix)]
         return Write(arranged.schema.toNullable(), folders)
 
     def commit(
@@ -146,7 +153,7 @@ class Table:
         with self._lock:
             before = self._latest()
             folders = {key: kept for key, kept in before.folders.items() if key not in dropped}
-            for key, folder in write.folders.items():
+            for key, folder in write.folders:
                 folders[key] = [*folders.get(key, []), folder]
             marks = {**before.marks, **(marks or {})}
             after = _Commit(before.version + 1, write.schema.jsonValue(), folders, marks)
@@ -176,3 +183,7 @@ def _commit_name(version: int) -> str:
 
 def _partition_key(value: PartitionValue) -> str:
     return _NULL_PARTITION if value is None else str(value)
+
+
+def _partition_values(keys: Iterable[str]) -> list[str | None]:
+    return [None if key == _NULL_PARTITION else key for key in sorted(set(keys))]

@@ -26,6 +26,11 @@ def test_options_that_a_query_lacks_are_refused(spark, small_dir, capsys):
     assert "takes no start" in capsys.readouterr().err
 
 
+def test_a_written_result_comes_with_its_counts(spark, small_dir, tmp_path, capsys):
+    kerbtime("run", "clean_feed_rows", small_dir, "--output", tmp_path / "clean")
+    assert f"kept: {spark.read.parquet(str(tmp_path / 'clean')).count()}" in capsys.readouterr().out
+
+
 def test_from_a_zip_archive_to_the_dashboard(spark, tmp_path, capsys):
     buses, weather, warehouse = (tmp_path / name for name in ("buses", "weather", "warehouse"))
     with zipfile.ZipFile(tmp_path / "delivery.zip", "w") as archive:
@@ -52,6 +57,9 @@ def test_from_a_zip_archive_to_the_dashboard(spark, tmp_path, capsys):
         ("May", 180),
     ]
 
+    kerbtime("sql", warehouse, "SELECT city, weather FROM stage_weather_description")
+    assert "|NewYork|fog" in capsys.readouterr().out
+
     feed, live = tmp_path / "feed", tmp_path / "live"
     feed_frame(spark, message(1, IN_MAY, 45)).write.parquet(str(feed))
     kerbtime("stream", "enriched_delays", feed, live, "--warehouse", warehouse)

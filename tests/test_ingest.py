@@ -170,3 +170,11 @@ def test_a_missing_weather_file_fails_before_anything_is_loaded(spark, landing,
     with pytest.raises(FileNotFoundError, match="temperature"):
         ingest.load_weather(spark, str(landing), warehouse.table)
     assert not warehouse.table("humidity").exists()
+
+
+def test_a_retried_weather_load_adds_nothing(spark, landing, warehouse):
+    write_lines(landing / "humidity.csv", "datetime,Boston", "first,1")
+    for rows_loaded in (1, 0):
+        reports = ingest.load_weather(spark, str(landing), warehouse.table, ["humidity"])
+        assert reports["humidity"].rows_loaded == rows_loaded
+    assert warehouse.table("humidity").read().count() == 1

@@ -186,7 +186,7 @@ def test_averages_work_for_any_measure_and_grain(spark):
         ("year", "2017-01-01", 6),
     ]
     quarters = PeriodTotals(sales, "amount", "sold_at", "quarter", ["shop"])
-    assert values_of(quarters.filled_averages(["shop"]), "average") == [0, 4, 8]
+    assert values_of(quarters.every_period(quarters.series(["shop"])), "average") == [0, 4, 8]
     with pytest.raises(ValueError, match="fortnight"):
         average_by_period(sales, "amount", "sold_at", ["fortnight"])
 
