@@ -15,7 +15,7 @@ from kerbtime.models.intermediate import DEFAULT_CITY
 from kerbtime.models.lineage import Lineage
 from kerbtime.operators.metrics import GRAINS
 from kerbtime.plans import ingest, maintenance
-from kerbtime.plans.warehouse import MODELS, BuildOptions, Warehouse
+from kerbtime.plans.warehouse import BuildOptions, Warehouse
 from kerbtime.reports.dashboard import Selection
 from kerbtime.schemas import WEATHER_VARIABLES
 from kerbtime.session import build_session
@@ -47,7 +47,7 @@ def load_buses(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.months:
         reports = ingest.load_bus_months(args.landing, args.months, records, args.prefix, clocks)
     else:
-        files = landed_files(spark, args.landing, args.prefix)
+        files = landed_files(spark, args.landing)
         reports = {"new files": ingest.load_new_bus_files(files, records, clocks=clocks)}
     _print_each(reports)
 
@@ -62,8 +62,14 @@ def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the staging, intermediate and mart models."""
     sources = Dataset(spark, args.sources).build_sources() if args.sources else None
     options = BuildOptions(args.city, args.test_run, args.full_refresh)
-    statuses = Warehouse(spark, args.warehouse).build(sources, options).statuses
-    _print_each({model.name: statuses[model.name] for model in MODELS})
+    _print_each(Warehouse(spark, args.warehouse).build(sources, options).statuses)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """The recurring run: load the new bus and weather files, then build."""
+    warehouse, options = Warehouse(spark, args.warehouse), BuildOptions(args.city)
+    finished = warehouse.refresh(args.buses, args.weather, args.months, args.prefix, options)
+    _print_each(finished.loads | finished.statuses)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,13 +162,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser.add_argument
 
     prefix = {"default": ingest.BUS_FILE_PREFIX, "help": "start of file names, before the month"}
+    months = {"type": int, "nargs": "+", "help": "append these months, even if loaded before"}
+    city = {"default": DEFAULT_CITY, "help": "the weather column to match delays with"}
     output = {"help": "write Parquet to this new folder instead of showing rows"}
     rows = {"type": int, "default": 20, "help": "how many rows to show"}
 
     command(unzip, "archives", "landing")
 
     add = command(load_buses, "landing", "warehouse")
-    add("--months", type=int, nargs="+", help="append these months, even if loaded before")
+    add("--months", **months)
     add("--prefix", **prefix)
     add("--tolerance-hours", type=float, default=DEFAULT_TOLERANCE_HOURS, help="for dating clocks")
     add("--strict", action="store_true", help="fail on an unreadable timetable clock")
@@ -172,10 +180,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(build, "warehouse")
     add("--sources", help="read the source tables from this folder instead")
-    add("--city", default=DEFAULT_CITY, help="the weather column to match delays with")
+    add("--city", **city)
     add("--test-run", action="store_true", help="100 rows per staging model")
     add("--full-refresh", action="store_true", help="replace the delays instead of extending them")
 
+    add = command(refresh, "buses", "weather", "warehouse")
+    add("--months", **months)
+    add("--prefix", **prefix)
+    add("--city", **city)
+
     add = command(backfill, "landing", "warehouse")
     add("month", type=int)
     add("--prefix", **prefix)

@@ -14,8 +14,13 @@ def surrogate_key(*columns: str) -> Column:
     The separator can occur inside values, so ('A-B', 'C') and ('A', 'B-C') share an id.
     `audits.keys` finds such cases.
     """
+    return F.md5(key_text(*columns))
+
+
+def key_text(*columns: str) -> Column:
+    """The text behind a `surrogate_key`. Grouping by it leaves one hash per group, not per row."""
     parts = ", ".join(f"coalesce(string({column}), '{KEY_NULL}')" for column in columns)
-    return F.expr(f"md5(concat_ws('{KEY_SEPARATOR}', {parts}))")
+    return F.expr(f"concat_ws('{KEY_SEPARATOR}', {parts})")
 
 
 def may_share_key(*columns: str) -> Column:

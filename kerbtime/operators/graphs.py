@@ -4,6 +4,7 @@ Both loop over joins and aggregations and store each pass in the shared scratch
 executor costs part of one pass. Busy nodes are aggregated before every shuffle.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from kerbtime.operators.planning import broadcast_if_small
 from kerbtime.sources.scratch import checkpoint_measuring, materialize, materialize_counting
 
 STEPS_PER_PASS = 8
+# A search that outlasts this many passes gets shortcuts, doubled in length with each further pass.
+PASSES_WITHOUT_SHORTCUTS = 4
+_SHORTCUT_DOUBLINGS = 12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,7 +57,8 @@ def shortest_costs(links: DataFrame, start: str | int) -> DataFrame:
     """Each `node` on a one-way link (`source`, `target`, `cost`) and its least `cost` from `start`.
 
     Costs are whole and not negative; a node that cannot be reached gets null. Only nodes whose
-    cost has just fallen pass it on, and the search ends when none has.
+    cost has just fallen pass it on, and the search ends when none has. Shortcuts are real chains
+    of links, so they change no cost and only let it travel along a line in fewer steps.
     """
     # A free link from each node to itself carries its cost forward, so that a step reads the
     # previous one only once and several steps fit in one plan.
@@ -68,11 +73,10 @@ def shortest_costs(links: DataFrame, start: str | int) -> DataFrame:
     )
     least = F.min(F.col("cost") + F.col("step_cost"))
     fell = ~least.eqNullSafe(F.min(F.when(staying, F.col("cost"))))
-    while True:
-        reached, frontier = checkpoint_measuring(reached, size=F.count_if("fell"))
-        if frontier["size"] == 0:
-            every_node = ways.where(staying).select("node")
-            return every_node.join(reached.drop("fell"), "node", "left")
+    shortcuts = _doubling_walks(moves)
+    for pass_no in count():
+        if pass_no >= PASSES_WITHOUT_SHORTCUTS and (walks := next(shortcuts, None)) is not None:
+            ways = broadcast_if_small(ways.union(walks))
         for _ in range(STEPS_PER_PASS):
             reached = (
                 reached.join(ways, "node")
@@ -81,3 +85,28 @@ def shortest_costs(links: DataFrame, start: str | int) -> DataFrame:
                 .agg(least.alias("cost"), fell.alias("fell"))
                 .withColumnRenamed("target", "node")
             )
+        reached, frontier = checkpoint_measuring(reached, size=F.count_if("fell"))
+        if frontier["size"] == 0:
+            break
+    return ways.where(staying).select("node").join(reached.drop("fell"), "node", "left")
+
+
+def _doubling_walks(links: DataFrame) -> Iterator[DataFrame]:
+    """Walks of 2, 4, 8 ... links: at most one from each link, turning back only at a dead end.
+
+    A walk leaves its `source` for `via`, and would leave its `target` for `onward`.
+    """
+    by_cost = F.struct("cost", "target")
+    exits = links.groupBy("source").agg(F.min(by_cost)["target"], F.max(by_cost)["target"])
+    onward = "if(nearest = source, farthest, nearest) AS onward"
+    walks = links.join(exits.toDF("target", "nearest", "farthest"), "target").selectExpr(
+        "source", "target AS via", "cost", "target", onward
+    )
+    for _ in range(_SHORTCUT_DOUBLINGS):
+        rest = walks.toDF("target", "onward", "rest_cost", "end", "beyond")
+        walks = materialize(
+            walks.join(rest, ["target", "onward"]).selectExpr(
+                "source", "via", "cost + rest_cost AS cost", "end AS target", "beyond AS onward"
+            )
+        )
+        yield walks.where("source <> target").select("source", "target", "cost")

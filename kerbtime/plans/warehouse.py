@@ -19,6 +19,7 @@ from kerbtime.models.intermediate import DEFAULT_CITY
 from kerbtime.models.layouts import MODEL_LAYOUTS
 from kerbtime.plans import ingest
 from kerbtime.plans.incremental import append_new_delays, backfill_delays
+from kerbtime.plans.ingest import LoadReport
 from kerbtime.schemas import WEATHER_VARIABLES
 from kerbtime.session import configure, side_by_side, together
 from kerbtime.sources.landing import LandedFile, landed_files
@@ -134,27 +135,31 @@ class Warehouse:
         bus_landing: str,
         weather_landing: str,
         months: Iterable[int] | None = None,
+        prefix: str = ingest.BUS_FILE_PREFIX,
         options: BuildOptions = BuildOptions(),
     ) -> "Build":
         """From CSV files to marts: load the bus and weather files, then build.
 
-        The bus files are those of `months`, or else all that have not been loaded yet.
+        The bus files are those named by `prefix` and one of `months`, or else all not loaded yet.
         """
         records = self.table("bus_records")
 
-        def load_buses() -> None:
+        def load_buses() -> dict[str, LoadReport]:
             if months is None:
-                ingest.load_new_bus_files(landed_files(self.spark, bus_landing), records)
-            else:
-                ingest.load_bus_months(bus_landing, months, records)
+                files = landed_files(self.spark, bus_landing)
+                return {"bus_records": ingest.load_new_bus_files(files, records)}
+            reports = ingest.load_bus_months(bus_landing, months, records, prefix)
+            return {"bus_records": sum(reports.values(), LoadReport())}
 
-        def load_weather() -> None:
-            ingest.load_weather(self.spark, weather_landing, self.table)
+        def load_weather() -> dict[str, LoadReport]:
+            return ingest.load_weather(self.spark, weather_landing, self.table)
 
-        together(self.spark, load_buses, load_weather)
-        return self.build(options=options)
+        buses, weather = together(self.spark, load_buses, load_weather)
+        build = self.build(options=options)
+        build.loads = buses | weather
+        return build
 
-    def backfill(self, files: Sequence[LandedFile]) -> ingest.LoadReport:
+    def backfill(self, files: Sequence[LandedFile]) -> LoadReport:
         """Load skipped bus files and add their delays, which are too old for a build to pick up.
 
         The delays go first, so that a run which stops in between is completed by the next one.
@@ -187,7 +192,10 @@ class Warehouse:
 
 
 class Build:
-    """One run over a warehouse: the `models` it has made and the `statuses` of all it has tried."""
+    """One run over a warehouse: the `models` it has made and the `statuses` of all it has tried.
+
+    After a refresh, `loads` says what each source table took in.
+    """
 
     def __init__(
         self, warehouse: Warehouse, sources: Mapping[str, DataFrame], options: BuildOptions
@@ -195,6 +203,7 @@ class Build:
         self._warehouse = warehouse
         self._sources = sources
         self._options = options
+        self.loads: dict[str, LoadReport] = {}
         self.models: dict[str, DataFrame] = {}
         self.statuses: dict[str, str] = {}
         self.errors: list[Exception] = []

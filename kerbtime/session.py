@@ -60,9 +60,14 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def configure(spark: SparkSession) -> None:
     """Prepare a session that the caller made. Source times carry no zone and always mean UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # One load fills only a stretch of the records table, which should still keep all cores busy.
-    splits = {"spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism)}
-    for name, value in {**TUNING, **splits}.items():
+    cores = spark.sparkContext.defaultParallelism
+    sizing = {
+        # Spark's default of 200 would leave most of a large cluster idle.
+        "spark.sql.shuffle.partitions": max(200, 4 * cores),
+        # One load fills only a stretch of the records table, so cut scans finer than usual.
+        "spark.sql.files.minPartitionNum": 2 * cores,
+    }
+    for name, value in {**TUNING, **sizing}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

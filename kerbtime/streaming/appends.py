@@ -1,6 +1,6 @@
 """Streams that only add rows: loading files, the delays table and the production table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.functions.keys import row_fingerprint
@@ -13,19 +13,30 @@ from kerbtime.operators.merges import partition_values
 from kerbtime.operators.planning import broadcast_if_small, cached
 from kerbtime.plans.ingest import skip_overlong
 from kerbtime.schemas import BUS_FIELDS, ddl
+from kerbtime.session import side_by_side
 from kerbtime.sources.table import Marks
 from kerbtime.streaming.feed import cleaned_messages, staged_messages
 from kerbtime.streaming.job import StreamJob
 
 
 class FileIngest(StreamJob):
-    """Loads each bus file of `stream_bus_files` once. The progress counts the rows `kept`."""
+    """Loads each bus file of `stream_bus_files` once. Skipped records show in the progress."""
 
     schema = ddl({"file_name": "string", **BUS_FIELDS})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_bus_rows(skip_overlong(stream, "parsing"), observation="cleaning")
 
+    def merge(self, batch: DataFrame, marks: Marks) -> None:
+        counted = Observation()
+        written = self.table.write(batch.observe(counted, F.count("*").alias("rows")))
+        rows_loaded = self.rows_loaded() + counted.get["rows"]
+        self.table.commit(written, marks={**marks, "rows_loaded": rows_loaded})
+
+    def rows_loaded(self) -> int:
+        """How many rows all runs of the job have loaded."""
+        return self.table.marks().get("rows_loaded", 0)
+
 
 class ArrivalDelays(StreamJob):
     """The delays table from the feed, with each message once, however late its copies come.
@@ -64,7 +75,7 @@ class EnrichedDelays(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, weather: DataFrame, stops: DataFrame):
         super().__init__(spark, folder)
         # A stream evaluates the static side of a join for every batch, so compute both up front.
-        self._weather, self._stops = broadcast_if_small(weather), broadcast_if_small(stops)
+        self._weather, self._stops = side_by_side(spark, broadcast_if_small, [weather, stops])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delays = arrival_delays(staged_messages(stream), keep=["feed_id"])

@@ -23,6 +23,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records table after loading each bus file once as it landed."""
     job = FileIngest(spark, new_folder(spark, "file_ingest"))
     replay_files(Dataset(spark, data_dir).bus_csv_lines(), job)
+    logger.info("loaded %d rows into %s", job.rows_loaded(), job.table.path)
     return job.read()
 
 

@@ -4,10 +4,12 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from kerbtime.session import local_session
+from tests.comparison import SOURCE_TABLES
 from tests.odd_rows import write_odd_tables
 
 
@@ -39,3 +41,11 @@ def large_dir() -> str:
 def odd_dir(small_dir, tmp_path_factory) -> str:
     """The small tables plus rows that sit on every boundary and break every habit."""
     return write_odd_tables(small_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for file in (f"{name}.parquet" for name in SOURCE_TABLES):
+        pq.write_table(pq.read_schema(Path(small_dir, file)).empty_table(), folder / file)
+    return str(folder)

@@ -47,8 +47,10 @@ def test_from_a_zip_archive_to_the_dashboard(spark, tmp_path, capsys):
     kerbtime("backfill", buses, warehouse, 4)
     kerbtime("load-buses", buses, warehouse)
     kerbtime("compact", warehouse)
-    kerbtime("build", warehouse)
-    assert "new files: LoadReport(files=0" in capsys.readouterr().out
+    kerbtime("refresh", buses, weather, warehouse)
+    printed = capsys.readouterr().out
+    for loaded_before in ("new files", "bus_records", "humidity"):
+        assert f"{loaded_before}: LoadReport(files=0" in printed
 
     answer = tmp_path / "answer"
     kerbtime("run", "dashboard_selection", warehouse, "--lines", "B1", "--output", answer)

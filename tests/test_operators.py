@@ -5,11 +5,12 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import accumulate, combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from kerbtime.operators import sequences
+from kerbtime.operators import graphs, sequences
 from kerbtime.operators.additive import AdditiveModel, Layer, fit_medians
 from kerbtime.operators.geomedian import geometric_medians
 from kerbtime.operators.graphs import connected_components, shortest_costs
@@ -136,6 +137,15 @@ def test_a_long_cheap_path_beats_a_short_dear_one(spark):
     assert rows_of(costs) == [(node, node // 2) for node in range(21)] + [(30, None)]
 
 
+def test_a_line_of_many_hundred_stops_is_crossed_in_few_passes(spark):
+    links = [link for n in range(700) for link in ((n, n + 1, 2 + n % 3), (n + 1, n, 1))]
+    line = literal_frame(spark, links, "source int, target int, cost bigint")
+    with patch.object(graphs, "checkpoint_measuring", wraps=graphs.checkpoint_measuring) as passes:
+        costs = values_of(shortest_costs(line, 0), "cost")
+    assert costs == list(accumulate((2 + n % 3 for n in range(700)), initial=0))
+    assert passes.call_count < 15
+
+
 def test_sums_within_a_radius_are_exact_where_cubes_are_split(spark, places):
     rows = [("all", *place, number) for number, place in enumerate(places)]
     points = literal_frame(spark, rows, "scope string, lon double, lat double, amount bigint")

@@ -16,3 +16,19 @@ def statement_of(name: str) -> str | None:
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_matches_its_statement(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_warehouse",
+        "dashboard_totals",
+        "physical_stop_clusters",
+        "source_column_profile",
+        "stream_daily_line_delay",
+        "travel_times_from_hub",
+        "weather_coverage_audit",
+    ],
+)
+def test_query_copes_with_tables_without_rows(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), statement_of(name), empty_dir)

@@ -4,12 +4,24 @@ from unittest.mock import patch
 
 import pytest
 
+from kerbtime.sources.csv_files import stream_bus_files
 from kerbtime.sources.table import Table
-from kerbtime.streaming.appends import ArrivalDelays
+from kerbtime.streaming.appends import ArrivalDelays, FileIngest
 from kerbtime.streaming.feed import stream_feed
 from kerbtime.streaming.totals import DailyLineDelay, DelayAlerts, MonthlyMart
 from kerbtime.streaming.vehicles import ApproachMatches, VehicleSpells, VehicleStatus
-from tests.samples import NOON, after, feed_frame, message, rows_of, values_of
+from tests.samples import (
+    HEADER,
+    NOON,
+    after,
+    csv_line,
+    feed_frame,
+    message,
+    raw,
+    rows_of,
+    values_of,
+    write_lines,
+)
 
 
 class Feed:
@@ -47,6 +59,16 @@ class Feed:
         return job
 
 
+def test_each_landed_file_is_loaded_and_counted_once(spark, tmp_path):
+    landing, line = tmp_path / "landing", csv_line(raw())
+    for name in ("a.csv", "b.csv"):
+        write_lines(landing / name, HEADER, line, line, f"{line},one too many")
+        job = FileIngest(spark, str(tmp_path / "job"))
+        job.catch_up(stream_bus_files(spark, str(landing)))
+    assert values_of(job.read(), "file_name") == ["a.csv", "a.csv", "b.csv", "b.csv"]
+    assert job.rows_loaded() == 4
+
+
 def test_copies_count_once_however_far_apart_they_come(spark, tmp_path):
     feed, next_year = Feed(spark, tmp_path, ArrivalDelays), "2018-04-01 00:00:00"
     feed.deliver_with_stops(message(1, delay=5), message(2, delay=5), message(3, next_year, 7))
