@@ -12,6 +12,7 @@ from kerbtime.catalog import QUERIES, STREAMS
 from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS
 from kerbtime.models.cleaning import ClockRules
 from kerbtime.models.intermediate import DEFAULT_CITY
+from kerbtime.models.layouts import DELAYS_LAYOUT
 from kerbtime.models.lineage import Lineage
 from kerbtime.operators.metrics import GRAINS
 from kerbtime.plans import ingest, maintenance
@@ -79,8 +80,10 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Restore the file layout of the delays table, and list the folders it no longer uses."""
-    delays = Warehouse(spark, args.warehouse).table("arrival_delays")
+    """Restore the file layout of a table of delays, and list the folders it no longer uses."""
+    delays = Table(spark, args.table, DELAYS_LAYOUT)
+    if not delays.exists():
+        raise UsageError(f"there is no table at {delays.path}")
     maintenance.compact(delays)
     print(*delays.unused_folders(), sep="\n")
 
@@ -193,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     add("month", type=int)
     add("--prefix", **prefix)
 
-    command(compact, "warehouse")
+    command(compact, "table")
 
     add = command(run)
     add("name", choices=QUERIES, metavar="name", help="see the list command")

@@ -134,7 +134,7 @@ def _medians(
     """Median and mean distance of consecutive groups of unit vectors, all groups at once.
 
     This is the ellipsoid method, in the plane that touches the globe at the centroid: the slope at
-    an ellipse's centre rules out half of it, and a smaller ellipse is drawn round the other half.
+    an ellipse's centre rules out half of it, and a smaller ellipse encloses the other half.
     Unlike Weiszfeld's iteration it does not slow down where the median lies on a position.
     """
     x, y, z = np.add.reduceat(vectors * weights, np.cumsum(sizes) - sizes, axis=1)

@@ -24,6 +24,7 @@ from kerbtime.schemas import WEATHER_VARIABLES
 from kerbtime.session import configure, side_by_side, together
 from kerbtime.sources.landing import LandedFile, landed_files
 from kerbtime.sources.layout import Layout, Spread
+from kerbtime.sources.literals import literal_frame
 from kerbtime.sources.scratch import checkpoint
 from kerbtime.sources.table import Table
 
@@ -233,9 +234,13 @@ class Build:
 
     def _view(self, name: str) -> DataFrame:
         source = name.removeprefix("stage_")
-        rows = _staged(source, self._sources[source])
+        rows = self._sources[source]
+        if not self._options.test_run:
+            return _staged(source, rows)
+        # Taking rows stops at the first files, where a limit would start a task for every one.
+        few = literal_frame(rows.sparkSession, rows.take(TEST_RUN_ROWS), rows.schema)
         # A limit may pick other rows each time it runs; all readers must see the same ones.
-        return checkpoint(rows.limit(TEST_RUN_ROWS)) if self._options.test_run else rows
+        return checkpoint(_staged(source, few).limit(TEST_RUN_ROWS))
 
     def _store(self, name: str) -> DataFrame:
         table = self._warehouse.table(name)

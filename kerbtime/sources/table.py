@@ -160,13 +160,15 @@ class Table:
             self._commits.publish_text(_commit_name(after.version), json.dumps(asdict(after)))
 
     def _latest(self) -> _Commit:
-        """The newest commit. Only the first look lists them; later ones ask for the next number."""
+        """The newest commit. Numbers have no gaps, so it is found without listing them all."""
         with self._lock:
-            seen = self._last_seen.version
-            version = seen or max((int(name[:10]) for name in self._commits.names("0")), default=0)
-            while self._commits.has(_commit_name(version + 1)):
-                version += 1
-            if version > seen:
+            version, step = self._last_seen.version, 1
+            while step:
+                if self._commits.has(_commit_name(version + step)):
+                    version, step = version + step, step * 2
+                else:
+                    step //= 2
+            if version > self._last_seen.version:
                 text = self._commits.read_text(_commit_name(version))
                 self._last_seen = _Commit(**json.loads(text))
             return self._last_seen

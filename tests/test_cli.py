@@ -46,7 +46,7 @@ def test_from_a_zip_archive_to_the_dashboard(spark, tmp_path, capsys):
     kerbtime("build", warehouse)
     kerbtime("backfill", buses, warehouse, 4)
     kerbtime("load-buses", buses, warehouse)
-    kerbtime("compact", warehouse)
+    kerbtime("compact", warehouse / "arrival_delays")
     kerbtime("refresh", buses, weather, warehouse)
     printed = capsys.readouterr().out
     for loaded_before in ("new files", "bus_records", "humidity"):

@@ -69,7 +69,7 @@ def test_no_reported_position_beats_a_robust_stop_location(spark, odd_dir):
         assert found <= min(others) + max(0.5, 0.001 * min(others))
 
 
-def test_a_route_shape_follows_its_street_round_a_corner_despite_strays_and_short_trips(spark):
+def test_a_route_shape_follows_its_bent_street_despite_strays_and_short_trips(spark):
     def street(metres):
         return min(metres, 1500) / 111_195 + 10, max(metres - 1500, 0) / 111_195
 

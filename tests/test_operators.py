@@ -187,6 +187,8 @@ def test_geometric_medians_are_within_their_tolerance(spark, places, small_group
         "alone": [(10.0, 10.0, 3)],
         "pair": [(10.0, 10.0, 1), (10.01, 10.0, 1)],
         "on a position": [(-74.0, 40.7, 5), (-74.01, 40.7, 2), (-74.0, 40.71, 2)],
+        "nearly tied": [(-74.0, 40.7, 1000), (-73.9, 40.7, 998), (-73.95, 40.7, 1)],
+        "two far crowds": [(lon + n % 2, lat, 1) for n, (lon, lat) in enumerate(places[120:160])],
         "date line": [(179.999, 0.0, 1), (-179.999, 0.001, 1), (-179.998, -0.001, 1)],
         "strays": [(*place, 1) for place in places[:30]] + [(0.0, 0.0, 4)],
     }

@@ -46,6 +46,13 @@ def test_a_failed_write_changes_neither_rows_nor_marks(spark, table):
     assert reopened.marks() == {"load_no": 1}
 
 
+def test_a_new_reader_finds_the_newest_of_many_commits(spark, table):
+    nothing = table.write(table.read([]))
+    for load_no in range(2, 40):
+        table.commit(nothing, marks={"load_no": load_no})
+        assert Table(spark, table.path).marks() == {"load_no": load_no}
+
+
 def test_appends_match_columns_by_name_and_keep_their_types(spark, table):
     table.append(literal_frame(spark, [("new", 4, MAY)], "note string, VALUE bigint, month date"))
     assert rows_of(table.read([MAY]), "value", "note") == [(2, None), (4, "new")]
