@@ -44,7 +44,7 @@ def slot_number(time: Column | str, slot_seconds: int) -> Column:
 
 def hour_start(time: Column | str) -> Column:
     """A time cut down to the whole hour."""
-    return F.date_trunc("hour", time)
+    return F.timestamp_seconds(slot_number(time, HOUR_SECONDS) * HOUR_SECONDS)
 
 
 def month_start(time: Column | str) -> Column:
