@@ -48,11 +48,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Make a new small text file appear whole or not at all."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Make a new small file appear whole or not at all."""
         draft = f".{name}.draft"
         stream = self._fs.create(self._entry(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, f"{self.path}/{name}")
