@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import whole_text
 from kerbtime.llm.logistic import fit_logistic, sigmoid
-from kerbtime.llm.pii_rules import CANDIDATE_PATTERNS, CERTAIN_FORMS, LABELERS, TRAITS, candidates
+from kerbtime.llm.pii_rules import (
+    CANDIDATE_PATTERNS,
+    CERTAIN_FORMS,
+    LABELERS,
+    TRAITS,
+    candidates,
+    has_figures,
+)
 from kerbtime.llm.spans import let, replace_spans, running
 
 # Each labeler starts as if it had been right this often in so many votes.
@@ -73,12 +80,14 @@ class SpanClassifier:
                 ),
             )
 
-        certain = (
-            ranked(form.matches(text), rank, kind)
-            for rank, (kind, form) in enumerate(CERTAIN_FORMS.items())
-        )
-        added = ranked(F.filter(candidates(text), self._accepts), len(CERTAIN_FORMS))
-        return let(F.sort_array(F.concat(*certain, added)), _without_covered)
+        def found(figures: Column) -> Column:
+            forms = enumerate(CERTAIN_FORMS.items())
+            certain = (ranked(form.matches(text), rank, kind) for rank, (kind, form) in forms)
+            accepted = F.filter(candidates(text, figures), self._accepts)
+            added = ranked(accepted, len(CERTAIN_FORMS))
+            return F.concat(F.when(figures, F.concat(*certain)).otherwise(F.array()), added)
+
+        return let(F.sort_array(let(has_figures(text), found)), _without_covered)
 
     def _accepts(self, candidate: Column) -> Column:
         terms = F.zip_with(_features(candidate), F.lit(list(self.weights)), lambda x, w: x * w)
@@ -88,8 +97,9 @@ class SpanClassifier:
 
 def train_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the votes on every candidate in `text`. Without any, the priors stand."""
+    found = let(whole_text("text"), lambda text: candidates(text, has_figures(text)))
     patterns = (
-        docs.select(F.explode(let(whole_text("text"), candidates)).alias("candidate"))
+        docs.select(F.explode(found).alias("candidate"))
         .groupBy(_features(F.col("candidate")).alias("features"))
         .count()
     )

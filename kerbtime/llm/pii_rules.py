@@ -111,8 +111,9 @@ CANDIDATE_PATTERNS = {
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?|[0-9](?:[ -]?[0-9]){8,18}",
     "address": rf"[0-9]{{1,5}} (?:{_NAME} ){{1,3}}{_any_of(*STREET_TYPES)}",
     "person": (
-        rf"(?={_NAME} \p{{Lu}})(?!{_any_of(*TITLES)} )"
-        rf"(?:(?:{_GIVEN} ){{1,2}}|{_NAME} (?!{_GIVEN} \p{{Lu}}))(?:\p{{Lu}}\. )?{_NAME}(?:-{_NAME})?"
+        rf"(?=(?<first>{_NAME}) (?!\k<first>\b)\p{{Lu}})(?!{_any_of(*TITLES)} )"
+        rf"(?:(?:{_GIVEN} ){{1,2}}|{_NAME} (?!{_GIVEN} \p{{Lu}}))"
+        rf"(?:\p{{Lu}}\. )?{_NAME}(?:-{_NAME})?"
     ),
     "secret": r"(?<![_-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
     "spelled_email": (
@@ -120,20 +121,34 @@ CANDIDATE_PATTERNS = {
         r"(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]{1,63}+){1,8}"
     ),
 }
-_ANY_CANDIDATE = rf"(?<![\p{{L}}0-9]){_any_of(*CANDIDATE_PATTERNS.values())}(?![\p{{L}}0-9])"
 
 
-def candidates(text: Column) -> Column:
-    """The spans of a text that might be personal data, found in one scan, each with its `kind`."""
+def has_figures(text: Column) -> Column:
+    """Whether a text has a digit or an `@`. Most prose has neither, and is spared most scans."""
+    return text.rlike("[0-9@]")
 
+
+def candidates(text: Column, figures: Column) -> Column:
+    """The spans that might be personal data, each with its `kind`, given `has_figures(text)`."""
+    others = [kind for kind in CANDIDATE_PATTERNS if kind not in ("person", "spelled_email")]
+    spelled = text.contains(" dot ") | text.contains("dot]") | text.contains("dot)")
+    return F.concat(
+        _scan(text, figures, others),
+        _scan(text, text.rlike(rf"{_NAME} \p{{Lu}}"), ["person"]),
+        _scan(text, text.contains("dot") & spelled, ["spelled_email"]),
+    )
+
+
+def _scan(text: Column, possible: Column, kinds: list[str]) -> Column:
     def with_kind(match: Column) -> Column:
-        kinds = (
-            F.when(match["text"].rlike(f"^(?:{pattern})$"), kind)
-            for kind, pattern in CANDIDATE_PATTERNS.items()
+        named = (
+            F.when(match["text"].rlike(f"^(?:{CANDIDATE_PATTERNS[kind]})$"), kind) for kind in kinds
         )
-        return match.withField("kind", F.coalesce(*kinds))
+        return match.withField("kind", F.coalesce(*named))
 
-    return F.transform(find_matches(text, _ANY_CANDIDATE), with_kind)
+    any_kind = _any_of(*map(CANDIDATE_PATTERNS.get, kinds))
+    matches = find_matches(text, rf"(?<![\p{{L}}0-9]){any_kind}(?![\p{{L}}0-9])")
+    return F.when(possible, F.transform(matches, with_kind)).otherwise(F.array())
 
 
 Labeler = Callable[[Column], Column]
@@ -171,7 +186,7 @@ def _check_digits(candidate: Column) -> Column:
 
 
 def _filler(candidate: Column) -> Column:
-    made_up = candidate["text"].rlike(r"^(\p{L}++) \1$|^\W?(\w)(?:\W*+\2)++$|123456789|(?i:xxxx)")
+    made_up = candidate["text"].rlike(r"^\W?(\w)(?:\W*+\2)++$|123456789|(?i:xxxx)")
     return -made_up.cast("int")
 
 
@@ -195,7 +210,7 @@ _STRICT_FORMS = {
 }
 _TELLING_FORMS = {
     "account": r"^[A-Z]|^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
-    "secret": r"^(?:(?>.*?[a-z][A-Z0-9])){5}",
+    "secret": r"^(?>.*?[a-z][0-9]*+[A-Z]){3}",
 }
 _KNOWN_PARTS = {
     "email": r"(?i)@(?:gmail|gmx|hotmail|icloud|mail[0-9]*|outlook|proton|yahoo)\.",
@@ -217,7 +232,7 @@ _CUES = {
     "ip": _just_before("client|host|ip"),
     "phone": _PHONE_CUE,
     "local_phone": _PHONE_CUE,
-    "national_id": _just_before("id|social security|ssn"),
+    "national_id": _just_before("national id|social security|ssn|tax id"),
     "birth_date": _just_before("birth|birthday|born|dob|geboren|nacid[ao]|née?"),
     "account": _just_before("account|card|carte|compte|cuenta|iban|karte|konto|passport|tarjeta"),
     "address": _just_before("address|adresse|dirección|lives?|living|ship"),

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import store
+from kerbtime.llm.hashing import hash_pairs
 from kerbtime.llm.words import (
     Words,
-    hash_pairs,
     list_lengths,
     owners_of,
     ranges,

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import document_key, id_and_text, store, store_counting, unused_name
-from kerbtime.llm.words import Words, hash_strings, map_texts, owners_of, ranges
+from kerbtime.llm.hashing import hash_strings
+from kerbtime.llm.words import Words, map_texts, owners_of, ranges
 from kerbtime.operators.graphs import connected_components
 
 BITS = 64
@@ -143,15 +144,24 @@ def _masks(radius: int) -> Column:
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words(pc.ascii_lower(texts))
-    widths = np.minimum(words.counts, shingle_words)
-    shingles = np.where(widths > 0, words.counts - widths + 1, 0)
-    owners = owners_of(shingles)
-    starts = ranges(words.bounds[:-1], shingles)
-    hashes = hash_strings(words.join(ranges(starts, widths[owners]), widths[owners]), SHINGLE_SEED)
-
+    hashes, owners = _shingle_hashes(words, shingle_words)
+    shingles = np.bincount(owners, minlength=len(texts))
     majorities = []
     for byte in hashes.view(np.uint8).reshape(-1, 8).T:
-        histogram = np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256)
+        histogram = np.bincount(owners << 8 | byte, minlength=256 * len(texts)).reshape(-1, 256)
         majorities.append(2 * (histogram @ _BITS_OF_BYTE) > shingles[:, None])
     packed = np.packbits(np.hstack(majorities), axis=1, bitorder="little")
     return pa.array(packed.view(np.int64).ravel())
+
+
+def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, and the number of its text."""
+    whole = np.maximum(words.counts - width + 1, 0)
+    starts = max(len(words.flat) - width + 1, 0)
+    shifted = (words.flat[shift : shift + starts] for shift in range(width))
+    everywhere = hash_strings(pc.binary_join_element_wise(*shifted, " "), SHINGLE_SEED)
+
+    short = np.flatnonzero((words.counts > 0) & (whole == 0))
+    sequences = words.join(ranges(words.bounds[short], words.counts[short]), words.counts[short])
+    hashes = everywhere[ranges(words.bounds[:-1], whole)], hash_strings(sequences, SHINGLE_SEED)
+    return np.concatenate(hashes), np.concatenate([owners_of(whole), short])

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import id_and_text
+from kerbtime.llm.hashing import hash_pairs
 from kerbtime.llm.reference_index import reference_blocks
 from kerbtime.llm.words import (
     Words,
     bounds_of,
     byte_lengths,
     group_sums,
-    hash_pairs,
     list_lengths,
     ranges,
     slices,
@@ -96,13 +96,14 @@ class Factoriser:
 
     def _longest_match(self, place: int, sources: np.ndarray) -> tuple[int, int]:
         """The length of the longest match at one of the `sources`, and the first that has it."""
-        codes = self._words.codes
+        hashes, words = self._words.hashes, self._words.flat
         room = np.minimum(self._words_from(sources), self._words_from(place))
         steps = np.arange(room.max())
-        equal = codes.take(sources[:, None] + steps, mode="clip") == codes[place + steps]
+        equal = hashes.take(sources[:, None] + steps, mode="clip") == hashes[place + steps]
         lengths = np.minimum(np.logical_and.accumulate(equal, axis=1).sum(axis=1), room)
-        best = lengths.argmax()
-        return int(lengths[best]), int(sources[best])
+        length, source = int(lengths.max()), int(sources[lengths.argmax()])
+        confirmed = words.slice(place, length).equals(words.slice(source, length))
+        return length if confirmed else 0, source
 
     def _words_from(self, places: np.ndarray | int) -> np.ndarray:
         return self._words.bounds[self._words.owners[places] + 1] - places

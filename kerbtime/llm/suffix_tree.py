@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import id_and_text, store
 from kerbtime.llm.count_lookup import BATCH_BYTES, map_with_counts
-from kerbtime.llm.words import Words, bounds_of, group_sums, hash_pairs, ranges, text_batches
+from kerbtime.llm.hashing import hash_pairs
+from kerbtime.llm.words import Words, bounds_of, group_sums, ranges, text_batches
 from kerbtime.sources.literals import literal_frame
 
 ROOT = 0

@@ -6,7 +6,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from kerbtime.llm.words import Words, as_bytes, as_lists, byte_lengths, map_texts, run_starts
+from kerbtime.llm.hashing import hash_pairs
+from kerbtime.llm.words import (
+    Words,
+    as_bytes,
+    as_lists,
+    byte_lengths,
+    group_sums,
+    map_texts,
+    run_starts,
+)
 
 # Kinds of bytes; each gives its share of the text as a feature.
 BYTE_CLASSES = {
@@ -33,7 +42,7 @@ WORD_FEATURES = (
 FEATURES = (*BYTE_CLASSES, *WORD_FEATURES)
 
 # Function words are short, so their share stands in for a stop-word list.
-_SHORT_WORD_BYTES = (2, 3)
+_SHORT_WORD_BYTES = 3
 _LONG_WORD_BYTES = 20
 _IN_CLASS = np.array([[byte in kind for kind in BYTE_CLASSES.values()] for byte in range(256)])
 
@@ -49,28 +58,28 @@ def text_features(text: Column | str) -> Column:
 
 def feature_matrix(texts: pa.Array) -> np.ndarray:
     """A row of FEATURES for each text."""
-    histograms = [np.bincount(np.frombuffer(raw, np.uint8), minlength=256) for raw in as_bytes(texts)]
-    byte_shares = np.array(histograms, float) @ _IN_CLASS / np.maximum(byte_lengths(texts), 1)[:, None]
+    raw = (np.frombuffer(text, np.uint8) for text in as_bytes(texts))
+    histograms = np.array([np.bincount(text, minlength=256) for text in raw], float)
+    byte_shares = histograms @ _IN_CLASS / np.maximum(byte_lengths(texts), 1)[:, None]
 
     words = Words(texts)
     owners, sizes = words.owners, byte_lengths(words.flat)
-    codes = words.codes.astype(np.int64)
     in_one_text = owners[1:] == owners[:-1]
-    pairs = pa.array((codes[:-1] * len(codes) + codes[1:])[in_one_text]).dictionary_encode()
+    pairs = hash_pairs(words.hashes[:-1], words.hashes[1:])[in_one_text]
     totals = [
-        np.bincount(owners, sizes, len(texts)),
-        np.bincount(owners, np.isin(sizes, _SHORT_WORD_BYTES), len(texts)),
-        np.bincount(owners, sizes >= _LONG_WORD_BYTES, len(texts)),
-        *_variety(owners, codes, len(texts)),
-        *_variety(owners[1:][in_one_text], pairs.indices.to_numpy(), len(texts)),
+        group_sums(sizes, words.bounds),
+        group_sums((sizes > 1) & (sizes <= _SHORT_WORD_BYTES), words.bounds),
+        group_sums(sizes >= _LONG_WORD_BYTES, words.bounds),
+        *_variety(owners, words.hashes, len(texts)),
+        *_variety(owners[1:][in_one_text], pairs, len(texts)),
     ]
     per_word = np.column_stack(totals) / np.maximum(words.counts, 1)[:, None]
     return np.column_stack([byte_shares, np.log1p(words.counts), per_word])
 
 
-def _variety(owners: np.ndarray, codes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, how many different codes it has, and how often it has the commonest."""
-    keys = np.sort(owners << 32 | codes)
+def _variety(owners: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, how many different hashes it has, and how often it has the commonest."""
+    keys = np.sort(owners << 32 | (hashes >> 32).view(np.int64))
     firsts = run_starts(keys)
     owners = keys[firsts] >> 32
     commonest = np.zeros(texts, np.int64)

@@ -2,16 +2,15 @@
 
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import whole_text
+from kerbtime.llm.hashing import hash_strings
 
 # A task works on this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 4 * 1024 * 1024
@@ -48,7 +47,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """For each word, a 64-bit hash that is the same in every task."""
-        return hash_strings(self.distinct)[self.codes]
+        return hash_strings(self.flat)
 
     def join(self, places: np.ndarray, counts: np.ndarray) -> pa.Array:
         """Texts made of the words at `places`, `counts[i]` of them in text i, one space apart."""
@@ -109,21 +108,6 @@ def as_bytes(texts: pa.Array) -> np.ndarray:
     return texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
 
 
-def hash_strings(texts: pa.Array, seed: int = 0) -> np.ndarray:
-    """The unsigned XXH64 of each text's UTF-8."""
-    digests = map(xxhash.xxh64_intdigest, as_bytes(texts), repeat(seed))
-    return np.fromiter(digests, np.uint64, len(texts))
-
-
-def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each ordered pair of hashes. The multipliers are those of SplitMix64."""
-    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    return mixed
-
-
 def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine each stretch of `width` values by doubling; the two halves may overlap."""
     covered = 1
