@@ -50,7 +50,7 @@ class ByteBpe:
         return map_texts(lambda texts: codec.value.encode(texts), text, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
-        """The bytes that ids stand for. A null list gives none; an id without a piece gives null."""
+        """The bytes that ids stand for: none for a null list, and null if an id has no piece."""
         codec = self._codec
 
         @F.arrow_udf("binary")

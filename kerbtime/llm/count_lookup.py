@@ -12,7 +12,7 @@ from typing import Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbtime.llm.words import run_starts
@@ -76,9 +76,9 @@ def map_with_counts(
         found = np.frombuffer(b"".join(answers.sort_by("shard")["packed"].to_pylist()), np.int64)
         return reader.result(found[pd.Index(in_shard_order(reader.keys)).get_indexer(reader.keys)])
 
-    def by_batch():
+    def by_batch() -> GroupedData:
         batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).alias("batch")
-        return texts.select(batch, "doc_id", "text").toDF("batch", "doc_id", "text").groupBy("batch")
+        return texts.toDF(*texts.columns).select(batch, "doc_id", "text").groupBy("batch")
 
     packets = "batch bigint, shard bigint, packed binary"
     by_shard = counts.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")

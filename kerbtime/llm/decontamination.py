@@ -35,6 +35,7 @@ from kerbtime.llm.words import (
     run_starts,
     text_batches,
 )
+from kerbtime.sources.literals import literal_frame
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
 K1, B = 1.2, 0.75
@@ -80,7 +81,9 @@ def as_questions(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOptions()
+) -> DataFrame:
     """A row for each document (`doc_id`, `text`) and item (`item_id`, `question`, `answer`) in it.
 
     It has the ids, the best passage's `score`, and the shares `overlap`, `question_overlap` and
@@ -92,14 +95,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOpt
     return _leaks(docs, items, options).drop("digest")
 
 
-def drop_leaking(docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
+def drop_leaking(
+    docs: DataFrame, items: DataFrame, options: LeakOptions = LeakOptions()
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns.
 
     A clean text stays even if it shares its id, or its lack of one, with a leaking text.
     """
     key = unused_name(docs, "key")
     leaking = _leaks(docs, items, options).select(document_key(F.col("digest")).alias(key))
-    return docs.withColumn(key, document_key()).join(store(leaking.distinct()), key, "anti").drop(key)
+    keyed = docs.withColumn(key, document_key())
+    return keyed.join(store(leaking.distinct()), key, "anti").drop(key)
 
 
 def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame:
@@ -108,13 +114,13 @@ def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame
     items = store(
         items.select(F.col("item_id").cast("bigint"), _terms("question"), _terms("answer"))
         .distinct()
-        .selectExpr("item_id", "concat(question, answer) AS terms", "size(question) AS question_words")
+        .selectExpr("item_id", "question || answer AS terms", "size(question) AS question_words")
         .where(words >= max(options.min_words, 1))
         .withColumn("entries", F.ceil(words / options.entry_words))
         .withColumn("item_no", F.monotonically_increasing_id())
     )
     all_words, all_entries = items.agg(F.sum(words), F.sum("entries")).first()
-    found = [docs.sparkSession.createDataFrame([], _LEAKS).limit(0)]
+    found = [literal_frame(docs.sparkSession, [], _LEAKS)]
     if all_words:
         postings = store(_postings(items, all_words, all_entries))
         shards = math.ceil(all_words / options.shard_words)
@@ -128,10 +134,10 @@ def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame
 
 def _postings(items: DataFrame, all_words: int, all_entries: int) -> DataFrame:
     """The BM25 `weight` of each `term` in each entry, which is a `part` of an item."""
-    length = F.size("terms") / F.col("entries")
+    length = (F.size("terms") / F.col("entries")).alias("length")
     counts = (
-        items.select("item_no", length.alias("length"), F.posexplode("terms").alias("place", "term"))
-        .groupBy("item_no", "length", F.floor(F.col("place") / F.col("length")).alias("part"), "term")
+        items.select("item_no", length, F.posexplode("terms").alias("place", "term"))
+        .groupBy("item_no", "length", F.expr("floor(place / length) AS part"), "term")
         .count()
     )
     holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
@@ -143,8 +149,9 @@ def _postings(items: DataFrame, all_words: int, all_entries: int) -> DataFrame:
 
 def _scan(texts: DataFrame, shard: "_Shard") -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(shard)
+    found = texts.mapInArrow(lambda batches: map(shared.value.leaks, text_batches(batches)), _LEAKS)
     try:
-        return store(texts.mapInArrow(lambda rows: map(shared.value.leaks, text_batches(rows)), _LEAKS))
+        return store(found)
     finally:
         shared.destroy()
 
@@ -204,7 +211,8 @@ class _Shard:
                     leaks.append((row, item, score, *overlaps))
         rows, items, *figures = np.array(leaks).reshape(-1, 6).T
         rows, items = rows.astype(int), items.astype(int)
-        columns = [batch["doc_id"].take(rows), batch["digest"].take(rows), self._item_ids.take(items)]
+        columns = [batch["doc_id"].take(rows), batch["digest"].take(rows)]
+        columns.append(self._item_ids.take(items))
         columns += [pa.array(figure.round(9), from_pandas=True) for figure in figures]
         return pa.record_batch(columns, [column.split()[0] for column in _LEAKS.split(",")])
 

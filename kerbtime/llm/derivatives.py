@@ -29,7 +29,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     Ids follow from the response, so a rerun gives the same ones, as does a repeated response. A
     missing id or digest is computed; a null block is empty and a null header is absent. A response
     that was read with a `problem`, or whose body cannot be decoded, gives only metadata, with the
-    reason as its `problem`. Other columns are ignored, and no rows give no rows. Nothing is shuffled.
+    reason as its `problem`. Other columns are ignored, and no rows give no rows.
     """
     prepare(records.sparkSession)
     problem = F.col("problem") if "problem" in records.columns else F.lit(None)
@@ -66,8 +66,9 @@ def derive(headers: Headers, block: bytes, problem: str | None = None) -> list[R
         }
         return [field for field in fields.items() if field[1] is not None], body, problem
 
+    status = response.status_line.split(maxsplit=2)
     described = {
-        "Response-Message": dict(zip(("Version", "Status", "Reason"), response.status_line.split(None, 2))),
+        "Response-Message": dict(zip(("Version", "Status", "Reason"), status)),
         "Headers": _as_json(response.headers),
         "Entity-Length": len(response.payload),
         "Entity-Digest": payload_digest,

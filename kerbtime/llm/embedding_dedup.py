@@ -102,7 +102,8 @@ def _search(nodes: DataFrame, threshold: float, options: IndexOptions) -> DataFr
     drawn = bounded_sample(nodes.select("draw", "embedding"), options.max_sample, "draw")
     sample = _unit_vectors(drawn["embedding"].combine_chunks())
     lists = options.lists or max(1, min(math.isqrt(largest), len(sample) // _SAMPLE_PER_LIST))
-    quantiser = spark.sparkContext.broadcast(Quantiser.fit(sample, lists, threshold, options.recall))
+    fitted = Quantiser.fit(sample, lists, threshold, options.recall)
+    quantiser = spark.sparkContext.broadcast(fitted)
 
     @F.arrow_udf("home int, codes binary, error float, probes array<int>")
     def index(vectors: pa.Array) -> pa.Array:
@@ -145,7 +146,7 @@ def _tiled(indexed: DataFrame, tile_size: int) -> DataFrame:
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """Usable vectors as rows of length 1 in double precision, the shorter ones padded with zeros."""
+    """Usable vectors as rows of length 1 in double precision, shorter ones padded with zeros."""
     lengths = list_lengths(vectors)
     rows = np.zeros((len(vectors), lengths.max(initial=1)))
     rows[owners_of(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()

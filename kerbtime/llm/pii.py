@@ -64,8 +64,10 @@ class SpanClassifier:
         def placeholder(span: Column) -> Column:
             return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
 
-        redacted = let(whole_text(text), lambda own: replace_spans(own, self._spans(own), placeholder))
-        return F.when(F.isnotnull(text), redacted)
+        def redacted(own: Column) -> Column:
+            return replace_spans(own, self._spans(own), placeholder)
+
+        return F.when(F.isnotnull(text), let(whole_text(text), redacted))
 
     def _spans(self, text: Column) -> Column:
         def ranked(matches: Column, rank: int, kind: str | None = None) -> Column:
@@ -178,10 +180,10 @@ def _features(candidate: Column) -> Column:
 
 def _without_covered(spans: Column) -> Column:
     """Sorted spans less the added ones that lie wholly inside a certain one."""
-    certain_ends = F.transform(spans, lambda span: F.when(span["certain"], span["end"]).otherwise(0))
+    certain_ends = F.transform(spans, lambda span: span["end"] * span["certain"].cast("int"))
     uncovered = let(
         running(certain_ends, F.greatest),
         lambda reach: F.filter(spans, lambda span, at: span["certain"] | (span["end"] > reach[at])),
     )
-    fields = ("kind", "start", "end", "certain")
-    return F.transform(uncovered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+    names = ("kind", "start", "end", "certain")
+    return F.transform(uncovered, lambda span: F.struct(*(span[n].alias(n) for n in names)))

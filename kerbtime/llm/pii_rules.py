@@ -30,7 +30,9 @@ FAMILY_NAMES = (
     "Pérez Petit Richter Roberts Robinson Rodríguez Sánchez Schmidt Schneider Schulz Smith Taylor "
     "Thompson Wagner Walker Weber Williams Wilson Wright"
 ).split()
-STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way".split()
+STREET_TYPES = (
+    "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way"
+).split()
 PUBLIC_WORDS = (
     "Airport Bank Bridge City College Commons Company County Department Foundation General Hall "
     "Hospital Hotel Inc Institute Library Licence License Ltd Museum National New North Park "
@@ -89,7 +91,8 @@ class CertainForm:
 
     def matches(self, text: Column) -> Column:
         """The matches that pass; those that fail are not tried again in part."""
-        passing = F.filter(find_matches(text, self.pattern), lambda match: self.holds(match["text"]))
+        found = find_matches(text, self.pattern)
+        passing = F.filter(found, lambda match: self.holds(match["text"]))
         return F.when(text.contains(self.needs), passing).otherwise(F.array())
 
 
@@ -196,8 +199,9 @@ def _impersonal_cue(candidate: Column) -> Column:
 
 
 def _inside_token(candidate: Column) -> Column:
-    glued = candidate["before"].rlike(r"(?:/|[0-9][.,])\z") | candidate["after"].rlike(r"^(?:/|[.,][0-9])")
-    return -glued.cast("int")
+    at_start = candidate["before"].rlike(r"(?:/|[0-9][.,])\z")
+    at_end = candidate["after"].rlike(r"^(?:/|[.,][0-9])")
+    return -(at_start | at_end).cast("int")
 
 
 _STRICT_FORMS = {

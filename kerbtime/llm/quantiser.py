@@ -65,7 +65,12 @@ class Quantiser:
         return np.nonzero(farther <= 2 * self.margin * apart + _ROUNDING)
 
     def may_be_within(
-        self, radius: float, queries: np.ndarray, list_no: int, codes: np.ndarray, errors: np.ndarray
+        self,
+        radius: float,
+        queries: np.ndarray,
+        list_no: int,
+        codes: np.ndarray,
+        errors: np.ndarray,
     ) -> np.ndarray:
         """For each query and each coded entry of a list, whether they can be within `radius`.
 

@@ -71,8 +71,9 @@ def _earlier_occurrences(texts: DataFrame, window: int) -> DataFrame:
     runs = store(runs.join(_keys_that_vary(runs, "anchor", "doc_id"), "anchor"))
 
     first = F.min(F.struct("doc_id", "start", "windows")).alias("first")
-    firsts = store(runs.groupBy("anchor", "content").agg(first).select("*", "first.*").drop("first"))
-    repeated_runs = _refer(runs, firsts, ["anchor", "content"])
+    same_run = ["anchor", "content"]
+    firsts = store(runs.groupBy(*same_run).agg(first).select(*same_run, "first.*"))
+    repeated_runs = _refer(runs, firsts, same_run)
 
     rivals = firsts.join(_keys_that_vary(firsts, "anchor", "content"), "anchor")
     windows = store(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 CONTEXT_CHARACTERS = 40
 
 _UTF32_BYTES = 4
-_UTF32_MARK = "﻿".encode("utf-32-be")
+_UTF32_MARK = "\ufeff".encode("utf-32-be")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,7 +27,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def sweep(so_far: Column, doubling: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), doubling)
         return F.transform(
-            so_far, lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own)
+            so_far,
+            lambda own, at: F.when(at >= reach, combine(so_far[at - reach], own)).otherwise(own),
         )
 
     def swept(array: Column) -> Column:
@@ -65,7 +66,7 @@ def find_matches(text: Column, pattern: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with its spans, which are sorted by `start`, replaced. Overlapping ones go as one."""
+    """The text with its spans, sorted by `start`, replaced. Overlapping ones go as one."""
 
     def rewritten(spans: Column, wide: Column, reaches: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:
@@ -74,7 +75,8 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
 
         def up_to(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reaches, at - 1), F.lit(0))
-            return F.when(span["start"] >= done, F.concat(cut(done, span["start"]), replacement(span)))
+            piece = F.concat(cut(done, span["start"]), replacement(span))
+            return F.when(span["start"] >= done, piece)
 
         rest = cut(F.element_at(reaches, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
@@ -83,7 +85,8 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         reaches = running(spans["end"], F.greatest)
         # With four bytes for every character, a cut does not have to walk the text from its start.
         changed = let(
-            F.encode(text, "UTF-32"), lambda wide: let(reaches, lambda ends: rewritten(spans, wide, ends))
+            F.encode(text, "UTF-32"),
+            lambda wide: let(reaches, lambda ends: rewritten(spans, wide, ends)),
         )
         return F.when(F.size(spans) > 0, changed).otherwise(text)
 

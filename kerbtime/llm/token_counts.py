@@ -61,7 +61,9 @@ class PieceAutomaton:
         return cls(marked, others)
 
     @classmethod
-    def marking_continuations(cls, pieces: Iterable[bytes], mark: bytes = b"##") -> "PieceAutomaton":
+    def marking_continuations(
+        cls, pieces: Iterable[bytes], mark: bytes = b"##"
+    ) -> "PieceAutomaton":
         """From a vocabulary whose pieces begin with `mark` if they continue a word."""
         marked, others = _split_by_mark(pieces, mark)
         return cls(others, marked)

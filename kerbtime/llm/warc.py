@@ -50,10 +50,8 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> No
     """
     block = F.coalesce("block", F.lit(b""))
     given = F.filter("headers", lambda field: F.lower(field["name"]) != "content-length")
-    lines = F.transform(
-        given,
-        lambda field: F.translate(F.concat(field["name"], F.lit(": "), field["value"]), "\r\n", "  "),
-    )
+    lines = F.transform(given, lambda field: F.concat(field["name"], F.lit(": "), field["value"]))
+    lines = F.transform(lines, lambda line: F.regexp_replace(line, "[\r\n]", " "))
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length).cast("binary")
     serialised = F.concat(head, F.lit(_BLANK_LINE), block).cast("string")

@@ -72,7 +72,7 @@ class HttpResponse:
         for place in (self._named.get("content-type", "").encode(), body[:_CHARSET_WITHIN]):
             if declared := _CHARSET.search(place):
                 try:
-                    return body.decode(declared[1].decode(), "replace").removeprefix("﻿")
+                    return body.decode(declared[1].decode(), "replace").removeprefix("\ufeff")
                 except (LookupError, UnicodeError):
                     continue
         return body.decode("utf-8-sig", "replace")
@@ -91,7 +91,7 @@ class Page:
 def parse_html(markup: str) -> Page:
     """The title, the visible text with a line for each block, the meta tags and the links."""
     page = Page()
-    opening, *parts = _MARKUP.split(markup.replace("\0", "�"))
+    opening, *parts = _MARKUP.split(markup.replace("\0", "\ufffd"))
     visible, anchor = [opening], None
     for at in range(0, len(parts), _MARKUP.groups + 1):
         hidden, hidden_attributes, content, shown, attributes, following = parts[at : at + 6]
@@ -121,7 +121,7 @@ def _plain(text: str) -> str:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attributes(text: str) -> dict[str, str]:

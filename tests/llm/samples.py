@@ -35,7 +35,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9003, " \t\r\n\x0b\x0c"),
         (9004, "One"),
         (9005, " Two\tWÖRDS\n"),
-        (9006, "no break \x00 nul \x1c 😀 漢字 ▁ <|endoftext|> it's  \n\n end "),
+        (9006, "no\u00a0break \x00 nul \x1c 😀 漢字 ▁ <|endoftext|> it's  \n\n end "),
         (-9007, prose(9007, 80)),
         (-9007, prose(9007, 80)),
         (9008, prose(9008, 70)),

@@ -14,10 +14,12 @@ LONG_QUESTION = prose(7500, 400)
 
 
 def items(spark, rows=None):
-    awkward = [(50, LONG_QUESTION, None), (51, None, None), (52, "ba de", ""), (None, prose(1, 30), "")]
+    awkward = [(50, LONG_QUESTION, None), (51, None, None), (52, "ba de", "")]
+    awkward.append((None, prose(1, 30), ""))
     usual = [*zip(range(40), QUESTIONS, ANSWERS), (0, QUESTIONS[0], ANSWERS[0]), *awkward]
     schema = "item_id bigint, question string, answer string"
-    return literal_frame(spark, usual if rows is None else rows, schema).selectExpr("*", "1 AS terms")
+    table = literal_frame(spark, usual if rows is None else rows, schema)
+    return table.selectExpr("*", "1 AS terms")
 
 
 def whole(number):
@@ -67,7 +69,8 @@ def test_planted_items_are_found_wherever_they_stand_and_however_the_index_is_cu
     assert bag(leak[:2] for leak in leaks) == bag(leaking)
     found = {leak.doc_id: leak for leak in leaks}
     assert all(found[doc_id].score == 1 for doc_id in (1, 5, 6, *range(100, 240, 7)))
-    assert [found[n][3:] for n in (1, 3, 4, 5)] == [(1, 1, 1), (0.4, 1, 0), (0.6, 0, 1), (1, 1, None)]
+    overlaps = [found[n][3:] for n in (1, 3, 4, 5)]
+    assert overlaps == [(1, 1, 1), (0.4, 1, 0), (0.6, 0, 1), (1, 1, None)]
     assert bag(find_leaks(docs, items(spark), LeakOptions(shard_words=900))) == bag(leaks)
 
 

@@ -57,11 +57,12 @@ def plain_certain_spans(text):
 
 def test_certain_forms_are_those_of_the_plain_patterns(spark):
     chance = random.Random(0)
-    bits = [*"  ..--+@_()\n😀é0149", "255", "256", "a@b.c", "10.0.", "4111111111111111", "+1 555", "x"]
+    bits = [*"  ..--+@_()\n😀éx0149", "255", "256", "a@b.c", "10.0.", "4111111111111111", "+1 555"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(40))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1 " * 40_000, "a@b" + ".c" * 20_000, "é a@b.cd 1.2.3.4 " * 3000]
     rows = [*enumerate(texts), *odd_rows()]
-    result = find_personal_data(documents(spark, [*rows, (-1, "x" * 200_000 + "@" + "7" * 200_000)]))
+    long_runs = "x" * 200_000 + "@" + "7" * 200_000
+    result = find_personal_data(documents(spark, [*rows, (-1, long_runs)]))
     found = [
         (row.doc_id, tuple(span[:3] for span in row.spans if span.certain))
         for row in result.collect()
@@ -92,7 +93,7 @@ def test_reliabilities_are_recovered_from_agreement_alone():
 
 def test_redaction_replaces_spans_and_nothing_else(spark):
     cases = {
-        "﻿😀 to jo@example.org﻿ é 10.1.2.3": "﻿😀 to [EMAIL]﻿ é [IP]",
+        "\ufeff😀 to jo@example.org\ufeff é 10.1.2.3": "\ufeff😀 to [EMAIL]\ufeff é [IP]",
         "card 4111 1111 1111 1111, Dear Jane Miller!": "card [CARD], Dear [PERSON]!",
         "overlapping +1 20.30.40.50 here": "overlapping [PHONE] here",
         "é a@b.cd " * 5000: "é [EMAIL] " * 5000,

@@ -77,7 +77,8 @@ def test_queries_report_digests_and_folds(spark, folder):
 
     scores = by_id(queries.language_model_scores)
     learnt = sum(len(words_of(text)) + 1 for n, text in TEXTS.items() if fold_of(n) != 1)
-    assert all((scores[n].held_out, scores[n].train_tokens) == (fold_of(n) == 1, learnt) for n in TEXTS)
+    assert all(scores[n].held_out == (fold_of(n) == 1) for n in TEXTS)
+    assert {row.train_tokens for row in scores.values()} == {learnt}
 
     ids = library_encoder(read_ranks(queries.VOCABULARY))(CLEAN[0])
     digests = sha256(" ".join(map(str, ids))), sha256(CLEAN[0])

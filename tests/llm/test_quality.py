@@ -30,7 +30,8 @@ def test_strengths_are_recovered_from_noisy_preferences():
     truth = 2 * features[:, 0] - 3 * np.abs(features[:, 1])
     first, second = random.integers(0, 2000, (2, 30_000))
     won = random.random(30_000) < sigmoid(truth[first] - truth[second])
-    ranking = fit_ranking(features, np.where(won, first, second), np.where(won, second, first), 0.01)
+    winners, losers = np.where(won, first, second), np.where(won, second, first)
+    ranking = fit_ranking(features, winners, losers, 0.01)
     assert np.std(ranking.strengths(features) - truth) < 0.1
 
 

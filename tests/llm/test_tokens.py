@@ -15,8 +15,9 @@ from tests.llm.samples import bag, documents, odd_rows, words_of
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    return tiktoken.Encoding(
+        "", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def greedy_length(word, first_pieces, later_pieces):
@@ -32,7 +33,7 @@ def greedy_length(word, first_pieces, later_pieces):
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_the_librarys_for_any_mix_of_characters(vocabulary):
     ranks, chance = read_ranks(vocabulary), random.Random(0)
-    bits = [*"   \n\t\r\x1c\x85  ▁\x00aZé漢😀07½.!-", "'s", "'ll", "'", "the", "aaa"]
+    bits = [*"   \n\t\r\x1c\x85\u00a0\u2003▁\x00aZé漢😀07½.!-", "'s", "'ll", "'", "the", "aaa"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(25))) for _ in range(3000)]
     codec = Codec(serialise_model(ranks))
     ids = codec.encode(pa.array(texts))
@@ -95,4 +96,4 @@ def test_counts_of_awkward_rows(spark):
     assert bag(count_tokens(documents(spark, rows), automaton)) == bag(plain(*row) for row in rows)
     # Deliberately corrupted: a lone continuation byte is no UTF-8.
     broken = documents(spark, [(1, "")]).withColumn("text", F.lit(b"a \x80").cast("string"))
-    assert count_tokens(broken, automaton).collect() == [plain(1, "a �")]
+    assert count_tokens(broken, automaton).collect() == [plain(1, "a \ufffd")]

@@ -17,7 +17,8 @@ from tests.llm.samples import bag
 PAGE = (
     '<!DOCTYPE html><html><head><meta name="robots" content="all"><title>Caf&eacute;</title>'
     '<script src="/a.js">var t = "</p>";</script></head><body><!-- <p>gone</p> -->'
-    "<p>One <b>bo</b>ld\n word<br>1 < 2 &amp; <a title='a>b' href=\"/x?a=1&amp;b\">a <i>link</i></a>"
+    "<p>One <b>bo</b>ld\n word<br>1 < 2 &amp; "
+    "<a title='a>b' href=\"/x?a=1&amp;b\">a <i>link</i></a>"
 )
 TEXT = "Café\nOne bold word\n1 < 2 & a link"
 HEADERS = [
@@ -78,7 +79,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     read = read_warc(spark, str(tmp_path)).collect()
     head, length = "unreadable head", "wrong length"
-    assert [row.problem or row.block for row in read] == [head, b"a", length, b"c", head, b"e", length]
+    outcomes = [row.problem or row.block for row in read]
+    assert outcomes == [head, b"a", length, b"c", head, b"e", length]
     assert read[1].headers[0] == ("Name", "folded value")
 
 
@@ -101,7 +103,8 @@ def test_derivatives_refer_to_their_response_and_keep_its_headers_and_digests(sp
     assert conversion.block.decode() == TEXT
     envelope = json.loads(metadata.block)["Envelope"]
     assert envelope["Conversion-Record-ID"] == dict(conversion.headers)["WARC-Record-ID"]
-    assert envelope["WARC-Header-Metadata"]["WARC-Concurrent-To"] == ["<urn:uuid:2>", "<urn:uuid:3>"]
+    source = envelope["WARC-Header-Metadata"]
+    assert source["WARC-Concurrent-To"] == ["<urn:uuid:2>", "<urn:uuid:3>"]
     described = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]
     assert described["Headers"] == {"Content-Type": "text/html", "Set-Cookie": ["a", "b"]}
     assert described["HTML-Metadata"] == {
