@@ -99,7 +99,8 @@ def test_a_route_shape_follows_its_bent_street_despite_strays_and_short_trips(sp
     assert points[-1].metres_along == pytest.approx(3000, rel=0.02)
 
 
-def test_a_jam_is_one_episode_but_a_late_bus_or_an_ever_slow_line_is_none(spark):
+@pytest.mark.parametrize("lateness", [1000, 4500])
+def test_a_jam_is_one_episode_but_a_late_bus_or_an_ever_slow_line_is_none(spark, lateness):
     def arrival(minute, line, vehicle, stop, delay):
         return record(
             after(NOON, minute * 60),
@@ -115,10 +116,14 @@ def test_a_jam_is_one_episode_but_a_late_bus_or_an_ever_slow_line_is_none(spark)
         for line, delay in (("B1", 30), ("B2", 60), ("SLOW", 900))
         for minute in range(0, 6000, 10)
     ]
-    jam = [arrival(1000 + 5 * n, f"B{1 + n % 2}", f"J{n}", n // 3, 1000) for n in range(12)]
+    jam = [arrival(1000 + 5 * n, f"B{1 + n % 2}", f"J{n}", n // 3, lateness) for n in range(12)]
     late_bus = [arrival(3000 + n, "B1", "LATE", n % 2, 1000) for n in range(8)]
-    reports = arrivals(staged(spark, usual + jam * 2 + late_bus))
-    episodes = disruption_episodes(reports.selectExpr("*", "'fog' AS weather"))
+    wrong_timetable = [
+        arrival(start + n, "B2", "OFF", 1, 18 * 3600) for start in (1000, 3000) for n in range(8)
+    ]
+    reports = arrivals(staged(spark, usual + jam * 2 + late_bus + wrong_timetable))
+    weather = "'fog' AS weather", "20d AS temperature", "double(null) AS humidity"
+    episodes = disruption_episodes(reports.selectExpr("*", *weather))
     assert rows_of(episodes, "bus_line_name", "line_arrivals", "started_at", "ended_at") == [
         (line, 6, after(NOON, 60_000), after(NOON, 63_300)) for line in ("B1", "B2")
     ]
