@@ -1,6 +1,6 @@
 """How vehicles move, which the source does not say: visits to stops, hops between them, trips."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbtime.functions.numbers import sort_key
@@ -20,10 +20,11 @@ def tracked(staged: DataFrame) -> DataFrame:
     return timed.where(F.isnotnull("vehicle_ref") & F.isnotnull("record_date_time"))
 
 
-def stop_visits(arrivals: DataFrame) -> DataFrame:
+def stop_visits(arrivals: DataFrame, *measures: Column) -> DataFrame:
     """One row per halt of a vehicle at a stop, however many reports it gave there.
 
-    The delay is that of the first report, so a long halt counts once.
+    The delay is that of the first report, so a long halt counts once. Further `measures` are
+    aggregates over the halt's arrivals.
     """
     scheduled_at = F.col("scheduled_arrival_date_time").alias("scheduled_at")
     first, last = F.min("record_date_time"), F.max("record_date_time")
@@ -36,6 +37,7 @@ def stop_visits(arrivals: DataFrame) -> DataFrame:
             seconds_between(first, last).alias("dwell_seconds"),
             F.count_distinct("record_date_time").alias("reports"),
             F.min_by("delay_seconds", time_then_delay).alias("delay_seconds"),
+            *measures,
         )
     )
 

@@ -2,6 +2,7 @@
 
 A window partitioned by vehicle alone gives a vehicle that holds a third of the rows to a single
 task. These operators partition by key *and* time slice, and then mend the cuts between slices.
+A hot key gets a task for each slice, so lower `slice_seconds` where one slice of it is too much.
 """
 
 from collections.abc import Sequence
@@ -16,15 +17,15 @@ SLICE_SECONDS = 6 * HOUR_SECONDS
 
 
 def _over_slices(
-    rows: DataFrame, time: str, reach_seconds: int, name: str, windowed: Column
+    rows: DataFrame, time: str, reach_seconds: int, name: str, windowed: Column, slice_seconds: int
 ) -> DataFrame:
     """Add a column computed per `SLICE`, each row being visible up to `reach_seconds` away.
 
     A row near a cut is copied into the next slice (the one before, for a negative reach), and the
     copy is dropped once the window has run. One shuffle; the rows stay partitioned by slice.
     """
-    home = slot_number(time, SLICE_SECONDS)
-    farthest = slot_number(plus_seconds(time, reach_seconds), SLICE_SECONDS)
+    home = slot_number(time, slice_seconds)
+    farthest = slot_number(plus_seconds(time, reach_seconds), slice_seconds)
     return (
         rows.withColumn(SLICE, F.explode(F.sequence(home, farthest)))
         .withColumn(name, windowed)
@@ -38,6 +39,7 @@ def with_recent_previous(
     order: Sequence[str],
     columns: Sequence[str],
     within_seconds: int,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Add `previous`: a struct of the key's preceding row, if at most so many seconds older.
 
@@ -48,13 +50,16 @@ def with_recent_previous(
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     before = F.lag(F.struct(*order, *columns)).over(in_slice)
     recent = seconds_between(f"previous.{time}", time) <= within_seconds
-    return _over_slices(rows, time, within_seconds, "previous", before).withColumn(
-        "previous", F.when(recent, F.col("previous"))
-    )
+    linked = _over_slices(rows, time, within_seconds, "previous", before, slice_seconds)
+    return linked.withColumn("previous", F.when(recent, F.col("previous")))
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Like `with_recent_previous`, however long ago the preceding row was.
 
@@ -62,7 +67,7 @@ def with_previous(
     tell a key's rows apart.
     """
     row = F.struct(*order, *columns)
-    in_slice = Window.partitionBy(*keys, slot_number(order[0], SLICE_SECONDS)).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, slot_number(order[0], slice_seconds)).orderBy(*order)
     sliced = rows.withColumns(
         {"previous": F.lag(row).over(in_slice), "_last": F.lead(order[0]).over(in_slice).isNull()}
     ).withColumn("_first", F.isnull("previous"))
@@ -75,7 +80,13 @@ def with_previous(
 
 
 def with_next_event(
-    rows: DataFrame, keys: Sequence[str], time: str, is_event: str, within_seconds: int, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    is_event: str,
+    within_seconds: int,
+    name: str,
+    slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
     """Add the earliest time, 0 to `within_seconds` after each row's, of an event row of its key.
 
@@ -85,7 +96,7 @@ def with_next_event(
     earliest = F.min(F.when(F.col(is_event), F.col(time))).over(from_here_on)
     in_reach = seconds_between(time, name) <= within_seconds
     return (
-        _over_slices(rows, time, -within_seconds, name, earliest)
+        _over_slices(rows, time, -within_seconds, name, earliest, slice_seconds)
         .withColumn(name, F.when(in_reach, F.col(name)))
         .drop(SLICE)
     )

@@ -90,16 +90,32 @@ def stop_headways(visits: DataFrame) -> DataFrame:
 
 
 def stop_excess_wait(visits: DataFrame) -> DataFrame:
-    """A random rider's mean wait at each stop, against that for the same buses on schedule."""
-    times = visits.unpivot(ROUTE_STOP, ["arrived_at", "scheduled_at"], "basis", "time")
+    """A random rider's mean wait at each stop, against that for the same buses on schedule.
 
-    def wait(basis: str) -> Column:
-        return F.max(F.when(F.col("basis") == basis, F.col("average_wait")))
+    The timetable alone says where service breaks. Between two breaks every actual gap counts,
+    however long, so that both waits cover the same buses.
+    """
+    by_schedule = ["scheduled_at", "arrived_at"]
+    times = visits.select(*ROUTE_STOP, *by_schedule).distinct()
+    planned = checkpoint(
+        sequences.with_recent_previous(times, ROUTE_STOP, by_schedule, [], SERVICE_BREAK_SECONDS)
+        .withColumn("planned_gap", seconds_between("previous.scheduled_at", "scheduled_at"))
+        .withColumn("after_break", F.isnull("previous").cast("int"))
+        .drop("previous")
+    )
+    spells = sequences.with_running_total(planned, ROUTE_STOP, by_schedule, "after_break", "spell")
+
+    def wait(gap: Column) -> Column:
+        return F.try_divide(F.sum(gap.cast("double") * gap), 2 * F.sum(gap))
 
     return (
-        _headways(times, [*ROUTE_STOP, "basis"], "time")
+        sequences.with_previous(spells, [*ROUTE_STOP, "spell"], by_schedule[::-1], [])
         .groupBy(*ROUTE_STOP)
-        .agg(wait("arrived_at").alias("actual_wait"), wait("scheduled_at").alias("scheduled_wait"))
+        .agg(
+            wait(seconds_between("previous.arrived_at", "arrived_at")).alias("actual_wait"),
+            wait(F.col("planned_gap")).alias("scheduled_wait"),
+        )
+        .where(F.isnotnull("scheduled_wait"))
         .withColumn("excess_wait", F.col("actual_wait") - F.col("scheduled_wait"))
     )
 

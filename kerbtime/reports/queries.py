@@ -9,6 +9,7 @@ from kerbtime.models.lineage import Lineage
 from kerbtime.models.marts import STOP_FIELDS
 from kerbtime.models.queries import mart_line_stop_weekday
 from kerbtime.reports import (
+    connections,
     dashboard,
     disruptions,
     maps,
@@ -165,8 +166,7 @@ def route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disruptions with their start, end and area, and one row for each line that they affect."""
     models = Lineage(spark, data_dir)
-    descriptions = {"weather_description": models.staged_weather["weather_description"]}
-    arrivals = weather.with_latest_weather(models.arrivals, descriptions, models.city)
+    arrivals = weather.with_latest_weather(models.arrivals, models.staged_weather, models.city)
     return disruptions.disruption_episodes(arrivals)
 
 
@@ -196,6 +196,17 @@ def stop_excess_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.stop_excess_wait(Lineage(spark, data_dir).visits)
 
 
+def missed_connections(
+    spark: SparkSession,
+    data_dir: str,
+    least_seconds: int = connections.LEAST_CHANGE_SECONDS,
+    most_seconds: int = connections.MOST_CHANGE_SECONDS,
+) -> DataFrame:
+    """How often a timetabled connection between two routes at a shared stop is missed."""
+    arrivals = Lineage(spark, data_dir).arrivals
+    return connections.missed_connections(arrivals, least_seconds, most_seconds)
+
+
 def stop_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between buses, bunching and the mean wait at each stop."""
     return operations.stop_headways(Lineage(spark, data_dir).visits)

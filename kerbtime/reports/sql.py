@@ -236,18 +236,42 @@ FROM ({models.SUCCESSIVE_VISITS})
 WHERE earlier.bus_line_id <> later.bus_line_id AND travel_seconds <= 3600 GROUP BY ALL"""
 
 STOP_EXCESS_WAIT = f"""
+WITH timetable AS (
+    SELECT *, epoch(scheduled_at - lag(scheduled_at) OVER (
+        PARTITION BY bus_line_id, bus_stop_id ORDER BY scheduled_at, arrived_at)) AS planned
+    FROM ({models.STOP_VISITS})),
+spells AS (
+    SELECT *, count(*) FILTER (planned > 3600) OVER (
+        PARTITION BY bus_line_id, bus_stop_id ORDER BY scheduled_at) AS spell
+    FROM timetable)
 SELECT bus_line_id, bus_stop_id,
-    sum(actual * actual) FILTER (actual <= 3600)
-        / nullif(2 * sum(actual) FILTER (actual <= 3600), 0) AS actual_wait,
+    sum(actual * actual) / nullif(2 * sum(actual), 0) AS actual_wait,
     sum(planned * planned) FILTER (planned <= 3600)
         / nullif(2 * sum(planned) FILTER (planned <= 3600), 0) AS scheduled_wait,
     actual_wait - scheduled_wait AS excess_wait
 FROM (
-    SELECT bus_line_id, bus_stop_id,
-        epoch(arrived_at - lag(arrived_at) OVER (stop ORDER BY arrived_at)) AS actual,
-        epoch(scheduled_at - lag(scheduled_at) OVER (stop ORDER BY scheduled_at)) AS planned
-    FROM ({models.STOP_VISITS}) WINDOW stop AS (PARTITION BY bus_line_id, bus_stop_id))
-WHERE actual <= 3600 OR planned <= 3600 GROUP BY bus_line_id, bus_stop_id"""
+    SELECT *, epoch(arrived_at - lag(arrived_at) OVER (
+        PARTITION BY bus_line_id, bus_stop_id, spell ORDER BY arrived_at)) AS actual
+    FROM spells)
+GROUP BY bus_line_id, bus_stop_id HAVING scheduled_wait IS NOT NULL"""
+
+MISSED_CONNECTIONS = f"""
+WITH visits AS MATERIALIZED (
+    SELECT row_number() OVER () AS visit, bus_line_id, bus_stop_name, min(bus_line_name) AS line,
+        epoch(scheduled_arrival_date_time) AS due,
+        epoch(min(record_date_time)) AS came, epoch(max(record_date_time)) AS went
+    FROM ({models.arrivals_of(models.TRACKED)})
+    GROUP BY vehicle_ref, bus_line_id, bus_stop_id, bus_stop_name, scheduled_arrival_date_time)
+SELECT bus_stop_name, from_line_id, to_line_id, count(*) AS connections,
+    count(*) FILTER (margin < 0) AS missed,
+    avg(planned) AS average_planned_seconds, avg(margin) AS average_margin_seconds
+FROM (
+    SELECT a.bus_stop_name, a.bus_line_id AS from_line_id, b.bus_line_id AS to_line_id,
+        b.due - a.due AS planned, b.went - a.came AS margin
+    FROM visits a JOIN visits b ON a.bus_stop_name = b.bus_stop_name AND a.line <> b.line
+        AND b.due - a.due BETWEEN 120 AND 900
+    QUALIFY row_number() OVER (PARTITION BY a.visit, b.bus_line_id ORDER BY b.due, b.went DESC) = 1)
+GROUP BY ALL"""
 
 ARRIVAL_ESTIMATE_ERROR = f"""
 WITH reports AS MATERIALIZED ({models.TRACKED}),
