@@ -1,9 +1,9 @@
 """The geometric median of each group of positions: the point nearest to them on average.
 
-A group of bounded size is packed into one row and solved in a task. A larger one stays spread over
-the cluster: its positions are pooled into cells that widen with distance from the current estimate,
-and the cells are solved in their place. Pooling can only lower a mean distance, so the cells'
-optimum bounds the true one, and they are cut finer until the estimate is close enough to that.
+A group of any size stays spread over the cluster. Its positions are pooled into cells that widen
+with distance from the current estimate, and a task solves the cells in their place. Pooling can
+only lower a mean distance, so the cells' optimum bounds the true one, and they are cut finer until
+the estimate is close enough to that.
 
 Both steps rest on convexity, which holds for positions within a quarter of the globe.
 """
@@ -26,14 +26,12 @@ from kerbtime.functions.geo import (
     distance_metres,
     unit_vector,
 )
-from kerbtime.sources.scratch import materialize, materialize_counting
+from kerbtime.sources.scratch import materialize
 
 # The mean distance found exceeds the least possible by at most the greater of these.
 TOLERANCE_METRES = 0.5
 TOLERANCE_SHARE = 0.001
 
-SMALL_GROUP_POSITIONS = 50_000
-
 # Rings, each a tenth wider than the last, and sectors: at most 48,000 cells around an estimate.
 _RING_GROWTH = 1.1
 _SECTOR_DEGREES = 1.5
@@ -42,28 +40,23 @@ _SOLVER_SHARE = 0.25
 _POOLING_SHARE = 0.7
 # Each cut leaves 77 percent of the search area, so under a hundred reach the tolerance.
 _MOST_CUTS = 200
+_MOST_PASSES = 20
+# The solver works in a tangent plane, which cannot show a whole hemisphere.
 _WIDEST_SEARCH_RADIANS = 1.5
 
 # Tasks get the solver with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def geometric_medians(
-    points: DataFrame, key: str, small_group_positions: int = SMALL_GROUP_POSITIONS
-) -> DataFrame:
+def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """Per `key` of weighted points (`lon`, `lat`, `weight`): total `weight`, the median's `lon`
     and `lat`, and the `mean_distance` from it in metres. The key is never null.
+
+    The job fails rather than return a point that is not shown to be within the tolerance.
     """
-    points = points.select(key, "lon", "lat", "weight")
-    large, large_groups = materialize_counting(
-        points.groupBy(key)
-        .agg(F.count("*").alias("size"), *_centroid())
-        .where(F.col("size") > small_group_positions)
-    )
-    if not large_groups:
-        return _solve_packed(points, key)
-    small = _solve_packed(points.join(large, key, "left_anti"), key)
-    return reduce(DataFrame.unionByName, _solve_pooled(points, large, key), small)
+    points = materialize(points.select(key, "lon", "lat", "weight"))
+    centroids = materialize(points.groupBy(key).agg(*_centroid()))
+    return reduce(DataFrame.union, _solve_pooled(points, centroids, key))
 
 
 def _centroid() -> list[Column]:
@@ -82,7 +75,7 @@ def _solve_pooled(points: DataFrame, estimates: DataFrame, key: str) -> Iterator
     settled = measured - F.col("mean_distance") <= _POOLING_SHARE * tolerance
 
     points = points.withColumn("cell", F.lit(0))
-    while not estimates.isEmpty():
+    for _ in range(_MOST_PASSES):
         centres = estimates.select(key, F.struct("lon", "lat").alias("estimate"))
         points = materialize(
             points.join(centres, key)
@@ -100,8 +93,12 @@ def _solve_pooled(points: DataFrame, estimates: DataFrame, key: str) -> Iterator
             bounds.where(settled)
             .select(key, "weight", measured.alias("mean_distance"))
             .join(centres.select(key, "estimate.*"), key)
+            .select(key, "weight", "lon", "lat", "mean_distance")
         )
         estimates = bounds.where(~settled)
+        if estimates.isEmpty():
+            return
+    raise ArithmeticError(f"some medians did not settle in {_MOST_PASSES} passes")
 
 
 def _solve_packed(points: DataFrame, key: str, *summed: str) -> DataFrame:
@@ -146,7 +143,7 @@ def _medians(
     best, (least, _) = centre.copy(), _mean_and_pull(centre, vectors, weights, sizes)
     # The median is at most two mean distances from any point.
     radius = np.tan(np.minimum(2 * least / EARTH_RADIUS_METRES, _WIDEST_SEARCH_RADIANS))
-    axes, groups = np.array([east, north]) * radius, np.arange(len(sizes))
+    axes, groups, centroid = np.array([east, north]) * radius, np.arange(len(sizes)), centre
     for _ in range(_MOST_CUTS):
         place = centre / np.linalg.norm(centre, axis=0)
         metres, pull = _mean_and_pull(place, vectors, weights, sizes)
@@ -168,6 +165,10 @@ def _medians(
         step = np.einsum("akg,ag->kg", axes, downhill)
         centre = centre + step / 3
         axes = 2 / np.sqrt(3) * axes + (2 / 3 - 2 / np.sqrt(3)) * downhill[:, None] * step
+    else:
+        raise ArithmeticError(f"a median was not found in {_MOST_CUTS} cuts")
+    if (np.einsum("kg,kg->g", best, centroid) < np.cos(0.99 * _WIDEST_SEARCH_RADIANS)).any():
+        raise ArithmeticError("some positions are spread too widely to have a median")
     return best, least
 
 

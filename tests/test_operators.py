@@ -10,7 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from kerbtime.operators import graphs, sequences
+from kerbtime.operators import geomedian, graphs, sequences
 from kerbtime.operators.additive import AdditiveModel, Layer, fit_medians
 from kerbtime.operators.geomedian import geometric_medians
 from kerbtime.operators.graphs import connected_components, shortest_costs
@@ -181,8 +181,7 @@ def least_mean_distance(points):
     return best[0]
 
 
-@pytest.mark.parametrize("small_group_positions", [2048, 2], ids=["packed", "spread"])
-def test_geometric_medians_are_within_their_tolerance(spark, places, small_group_positions):
+def test_geometric_medians_are_within_their_tolerance(spark, places):
     groups = {
         "alone": [(10.0, 10.0, 3)],
         "pair": [(10.0, 10.0, 1), (10.01, 10.0, 1)],
@@ -194,7 +193,7 @@ def test_geometric_medians_are_within_their_tolerance(spark, places, small_group
     }
     rows = [(name, *point) for name, points in groups.items() for point in points]
     points = literal_frame(spark, rows, "name string, lon double, lat double, weight bigint")
-    medians = rows_of(geometric_medians(points, "name", small_group_positions))
+    medians = rows_of(geometric_medians(points, "name"))
     assert [name for name, *_ in medians] == sorted(groups)
     for name, weight, lon, lat, distance in medians:
         least = least_mean_distance(groups[name])
@@ -209,3 +208,20 @@ def test_an_additive_model_ignores_wild_values_and_survives_storing(spark, tmp_p
     fit_medians(training, "delay", [Layer(("line",), shrinkage=10)]).save(str(tmp_path))
     asked = literal_frame(spark, [("slow",), (None,), ("unseen",)], "line string")
     assert values_of(AdditiveModel.load(spark, str(tmp_path)).score(asked), "score") == [-5, 10, 55]
+
+
+def test_a_median_far_from_zero_keeps_its_value(spark):
+    rows = literal_frame(spark, [(200_000.5,)] * 9, "delay double")
+    assert fit_medians(rows, "delay", []).base == 200_000.5
+
+
+def test_a_crowded_stop_is_within_the_tolerance_or_the_search_fails(spark):
+    # A square lattice with a heavy stray on either side has its median in the middle.
+    lattice = [(-74 + x / 1e5, y / 1e5, 1) for x in range(-150, 151) for y in range(-150, 151)]
+    crowd = [*lattice, (-74.01, 0.0, 9000), (-70.0, 0.0, 9000)]
+    schema = "name string, lon double, lat double, weight bigint"
+    points = literal_frame(spark, [("hub", *point) for point in crowd], schema)
+    (distance,) = values_of(geometric_medians(points, "name"), "mean_distance")
+    assert distance == pytest.approx(mean_distance((-74, 0), crowd), rel=0.001)
+    with patch.object(geomedian, "_MOST_PASSES", 1), pytest.raises(ArithmeticError):
+        geometric_medians(points, "name")
