@@ -13,52 +13,93 @@ from kerbtime.operators.metrics import combined_count, combined_count_if, totals
 from kerbtime.operators.quantiles import with_equal_bands
 from kerbtime.reports.weather import CLEAR_WEATHER
 from kerbtime.sources.literals import literal_frame
-from kerbtime.sources.scratch import checkpoint, checkpoint_measuring
+from kerbtime.sources.scratch import checkpoint, checkpoint_measuring, materialize
 
 RIDGE_PENALTY = 1.0
 STOP_KINDS = 5
 BAND_HOURS = 4
 
-# The factors with few values: at most one weather per hour of readings, 7 weekdays, 24 hours.
-_CONDITIONS = ("weather", "day_of_week", "hour_of_day")
+# The commonest weather texts are solved for together with routes, weekdays and hours.
+JOINTLY_FITTED_WEATHERS = 48
+EFFECT_TOLERANCE_SECONDS = 0.25
+
+_FACTORS = ["bus_line_id", "weather", "day_of_week", "hour_of_day"]
+_MOST_PASSES = 500
 
 
 def adjusted_delay_effects(facts: DataFrame) -> DataFrame:
     """What each route, weather, weekday and hour adds to the mean delay, the others held equal.
 
-    The effects are those of the least-squares additive model; each factor's average to 0.
+    The effects are those of the least-squares additive model; each factor's average to 0. Routes
+    and weather texts can be any number, so their effects stay in tables.
     """
     hourly = facts.withColumn("hour_of_day", F.hour("record_date_time"))
-    cells = checkpoint(totals(hourly, "delay_seconds", "bus_line_id", *_CONDITIONS))
-    cells = cells.withColumns({factor: F.col(factor).cast("string") for factor in _CONDITIONS})
-    levels = (
-        cells.unpivot(["row_count", "total"], list(_CONDITIONS), "factor", "value")
-        .groupBy("factor", "value")
-        .agg(combined_count().alias("facts"), F.sum("total").alias("total"))
-        .collect()
+    cells = checkpoint(totals(hourly, "delay_seconds", *_FACTORS))
+    cells = cells.withColumns({factor: F.col(factor).cast("string") for factor in _FACTORS})
+    of_factors = (
+        F.struct(
+            F.lit(factor).alias("factor_name"),
+            F.col(factor).alias("factor_value"),
+            F.col(f"{factor}_effect").alias("effect"),
+        )
+        for factor in _FACTORS
+    )
+    levels = checkpoint(
+        _with_effects(cells)
+        .select("row_count", "total", F.inline(F.array(*of_factors)))
+        .groupBy("factor_name", "factor_value")
+        .agg(
+            combined_count().alias("facts"),
+            (F.sum("total") / combined_count()).alias("average_delay"),
+            F.max("effect").alias("effect"),
+        )
     )
-    terms = {(level.factor, level.value): _indicator(level.factor, level.value) for level in levels}
-    fit = fit_with_group_effects(cells, "bus_line_id", terms)
-
-    # The fit leaves the overall level to the routes. Move it out of every factor.
-    fact_count = sum(level.facts for level in levels) / len(_CONDITIONS)
-    mean_effect, mean_delay = dict.fromkeys(_CONDITIONS, 0.0), 0.0
-    for factor, value, count, total in levels:
-        mean_effect[factor] += fit.coefficients[factor, value] * count / fact_count
-        mean_delay += total / len(_CONDITIONS) / fact_count
-
-    routes = fit.groups.select(
-        F.lit("bus_line_id").alias("factor_name"),
-        F.col("bus_line_id").alias("factor_value"),
-        F.col("row_count").alias("facts"),
-        (F.col("total") / F.col("row_count")).alias("average_delay"),
-        (F.col("effect") + sum(mean_effect.values()) - mean_delay).alias("effect_seconds"),
+    means = levels.groupBy("factor_name").agg(F.expr("sum(facts * effect) / sum(facts) AS mean"))
+    return levels.join(means, "factor_name").selectExpr(
+        "factor_name", "factor_value", "facts", "average_delay", "effect - mean AS effect_seconds"
     )
-    conditions = [
-        (factor, value, count, total / count, fit.coefficients[factor, value] - mean_effect[factor])
-        for factor, value, count, total in levels
-    ]
-    return routes.union(literal_frame(facts.sparkSession, conditions, routes.schema.toNullable()))
+
+
+def _with_effects(cells: DataFrame) -> DataFrame:
+    """The cells with an effect for each factor.
+
+    A pass solves exactly for all but the rarer weather texts, and then gives each text its mean
+    residual. It is the last if that moves no text, and so no other mean, by the tolerance.
+    """
+    commonest = cells.groupBy("weather").agg(combined_count().alias("facts"))
+    commonest = commonest.orderBy(F.desc("facts"), "weather").limit(JOINTLY_FITTED_WEATHERS)
+    values = {
+        "weather": [row.weather for row in commonest.collect()],
+        "day_of_week": list(map(str, range(1, 8))),
+        "hour_of_day": list(map(str, range(24))),
+    }
+    terms = {(name, value): _indicator(name, value) for name in values for value in values[name]}
+    given, adjustment = cells.columns, F.col("adjustment")
+    explained = F.col("row_count") * sum(F.col(f"{factor}_effect") for factor in _FACTORS)
+    mean_residual = F.sum(F.col("total") - explained) / combined_count()
+
+    cells = cells.withColumn("adjustment", F.lit(0.0))
+    for _ in range(_MOST_PASSES):
+        rest = cells.withColumn("total", F.col("total") - F.col("row_count") * adjustment)
+        fit = fit_with_group_effects(rest, "bus_line_id", terms)
+        effects = {f"{name}_effect": F.lit(0.0) for name in values}
+        for (name, value), coefficient in fit.coefficients.items():
+            effects[f"{name}_effect"] += terms[name, value] * coefficient
+        effects["weather_effect"] += adjustment
+        routes = fit.groups.selectExpr("bus_line_id", "effect AS bus_line_id_effect")
+        fitted = cells.join(routes, "bus_line_id").withColumns(effects)
+
+        steps, measured = checkpoint_measuring(
+            fitted.groupBy(F.col("weather").alias("text")).agg(mean_residual.alias("step")),
+            longest=F.max(F.abs("step")),
+        )
+        fitted = fitted.join(steps, F.col("weather").eqNullSafe(F.col("text"))).withColumns(
+            {name: F.col(name) + F.col("step") for name in ("adjustment", "weather_effect")}
+        )
+        if (measured["longest"] or 0) <= EFFECT_TOLERANCE_SECONDS:
+            return fitted
+        cells = materialize(fitted.select(*given, adjustment))
+    raise ArithmeticError(f"the effects did not settle in {_MOST_PASSES} passes")
 
 
 def delay_regression(facts: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
