@@ -12,7 +12,6 @@ from kerbtime.catalog import QUERIES, STREAMS
 from kerbtime.functions.clock import DEFAULT_TOLERANCE_HOURS
 from kerbtime.models.cleaning import ClockRules
 from kerbtime.models.intermediate import DEFAULT_CITY
-from kerbtime.models.layouts import DELAYS_LAYOUT
 from kerbtime.models.lineage import Lineage
 from kerbtime.operators.metrics import GRAINS
 from kerbtime.plans import ingest, maintenance
@@ -37,26 +36,26 @@ class UsageError(ValueError):
 
 
 def unzip(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Lay the CSV files of zip archives out in a new landing folder."""
+    """Lay the CSV files of archives with several entries out in a new landing folder."""
     lay_out_files(archived_lines(spark, args.archives), args.landing)
 
 
 def load_buses(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the bus files not loaded yet, or append those of the given months."""
     records = Warehouse(spark, args.warehouse).table("bus_records")
-    clocks = ClockRules(args.tolerance_hours, args.strict)
+    rules = {"clocks": ClockRules(args.tolerance_hours, args.strict), "strict": args.strict}
     if args.months:
-        reports = ingest.load_bus_months(args.landing, args.months, records, args.prefix, clocks)
+        reports = ingest.load_bus_months(args.landing, args.months, records, args.prefix, **rules)
     else:
         files = landed_files(spark, args.landing)
-        reports = {"new files": ingest.load_new_bus_files(files, records, clocks=clocks)}
+        reports = {"new files": ingest.load_new_bus_files(files, records, **rules)}
     _print_each(reports)
 
 
 def load_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append each variable's wide CSV file to the table of its name."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _print_each(ingest.load_weather(spark, args.landing, warehouse.table, args.variables))
+    table_for = Warehouse(spark, args.warehouse).table
+    _print_each(ingest.load_weather(spark, args.landing, table_for, args.variables, args.strict))
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,13 +78,18 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(Warehouse(spark, args.warehouse).backfill(files))
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the current facts and marts where any Parquet reader finds exactly their rows."""
+    _print_each(Warehouse(spark, args.warehouse).publish(args.to))
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Restore the file layout of a table of delays, and list the folders it no longer uses."""
-    delays = Table(spark, args.table, DELAYS_LAYOUT)
-    if not delays.exists():
-        raise UsageError(f"there is no table at {delays.path}")
-    maintenance.compact(delays)
-    print(*delays.unused_folders(), sep="\n")
+    """Restore the file layout of a table, and list the folders it no longer uses."""
+    table = Table.open(spark, args.table)
+    if not table.exists():
+        raise UsageError(f"there is no table at {table.path}")
+    maintenance.compact(table)
+    print(*table.unused_folders(), sep="\n")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,6 +130,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
             raise UsageError(f"{args.name} needs the --warehouse that has weather and stops")
         models = Lineage(spark, args.warehouse)
         standing = [models.weather, models.stops]
+    elif kind is FileIngest and args.warehouse:
+        standing = [Warehouse(spark, args.warehouse).table("bus_records")]
     job = kind(spark, args.folder, *standing)
     reader = stream_bus_files if kind is FileIngest else stream_feed
     deliveries = reader(spark, args.landing, args.files_per_batch)
@@ -176,15 +182,16 @@ def _parser() -> argparse.ArgumentParser:
     add("--months", **months)
     add("--prefix", **prefix)
     add("--tolerance-hours", type=float, default=DEFAULT_TOLERANCE_HOURS, help="for dating clocks")
-    add("--strict", action="store_true", help="fail on an unreadable timetable clock")
+    add("--strict", action="store_true", help="fail on a refused file or unreadable clock")
 
     add = command(load_weather, "landing", "warehouse")
     add("--variables", nargs="+", default=list(WEATHER_VARIABLES))
+    add("--strict", action="store_true", help="fail on a refused file")
 
     add = command(build, "warehouse")
     add("--sources", help="read the source tables from this folder instead")
     add("--city", **city)
-    add("--test-run", action="store_true", help="100 rows per staging model")
+    add("--test-run", action="store_true", help="100 rows per staging model, stored apart")
     add("--full-refresh", action="store_true", help="replace the delays instead of extending them")
 
     add = command(refresh, "buses", "weather", "warehouse")
@@ -196,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     add("month", type=int)
     add("--prefix", **prefix)
 
+    add = command(publish, "warehouse")
+    add("--to", help="the folder to publish in, instead of the warehouse's own")
+
     command(compact, "table")
 
     add = command(run)
@@ -227,7 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     add("folder", help="where the job keeps its tables and checkpoint")
     add("--every", help="a trigger interval such as '5 minutes'")
     add("--files-per-batch", type=int)
-    add("--warehouse", help="the weather and stops for enriched_delays")
+    add("--warehouse", help="what ingest_files loads into, or enriched_delays looks up in")
     return parser
 
 

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.operators.planning import cached
+from kerbtime.operators.planning import broadcast_if_few
+from kerbtime.sources.scratch import materialize_measuring
 from kerbtime.sources.table import Marks, PartitionValue, Table
 
 
@@ -17,17 +18,32 @@ def partition_values(rows: DataFrame, value: Column | str) -> list[PartitionValu
 def merge_by_key(
     table: Table,
     incoming: DataFrame,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     marks: Marks | None = None,
 ) -> None:
-    """Replace the touched partitions by `combine` of their stored rows and the incoming ones.
+    """Replace the stored rows of the incoming keys by `combine` of those and the incoming rows.
 
     `combine` folds the rows of each key into one. A key must always fall in the same partition.
-    The incoming rows are read twice, the first time only for their partition column.
+    Other partitions are not read. The other rows of a touched partition are copied without a
+    shuffle, provided that the hashes of the incoming keys are few enough to broadcast.
     """
-    touched = partition_values(table.layout.with_partition(incoming), table.layout.partition_by)
-    both = table.read(touched).select(*incoming.columns).union(incoming)
-    table.replace_partitions(combine(both), touched, marks)
+    layout, columns = table.layout, incoming.columns
+    incoming, measured = materialize_measuring(
+        layout.with_partition(incoming),
+        count=F.count("*"),
+        partitions=F.collect_set(F.array(F.col(layout.partition_by).cast("string"))),
+    )
+    touched = [partition for (partition,) in measured["partitions"]]
+    changed, unchanged = incoming.select(*columns), incoming.limit(0)
+    if table.folders(touched):
+        named = incoming.select(F.xxhash64(*keys).alias("_key"))
+        named = broadcast_if_few(named, measured["count"])
+        stored, is_named = table.read(touched), F.xxhash64(*keys) == F.col("_key")
+        changed = stored.join(named, is_named, "semi").select(*columns).union(changed)
+        unchanged = stored.join(named, is_named, "anti")
+    merged = layout.with_partition(combine(changed)).hint("rebalance", layout.partition_by)
+    table.commit(table.write_arranged(layout.sort(merged.unionByName(unchanged))), touched, marks)
 
 
 def sum_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,5 +56,4 @@ def add_totals(
     table: Table, incoming: DataFrame, keys: Sequence[str], marks: Marks | None = None
 ) -> None:
     """Add every column other than the keys to the stored row of the same key."""
-    with cached(incoming):
-        merge_by_key(table, incoming, lambda rows: sum_by_key(rows, keys), marks)
+    merge_by_key(table, incoming, keys, lambda rows: sum_by_key(rows, keys), marks)

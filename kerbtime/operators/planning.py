@@ -26,6 +26,12 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(stored) if (measured["size"] or 0) <= limit_bytes else stored
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Like `broadcast_if_small`, for `count` rows of numbers that have been counted already."""
+    small = count * _BYTES_PER_VALUE * len(rows.columns) <= BROADCAST_LIMIT_BYTES
+    return F.broadcast(rows) if small else rows
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered or joined on afterwards.
 

@@ -1,24 +1,29 @@
-"""Four ways to keep a stored delays table current as loads arrive.
+"""Five ways to keep a stored delays table current as loads arrive.
 
 append_new_delays       cheapest; misses late rows and repeats those exactly at its mark
 replace_touched_months  takes in late rows and can be rerun; rewrites the months it touches
 upsert_delays           keeps one row per report and stop, in its latest version
 backfill_delays         adds the files of a skipped month, once
+rebuild_months          makes the months of some records agree with the records table
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.functions.numbers import sort_key
 from kerbtime.functions.times import format_time, month_start, parse_time
 from kerbtime.models.intermediate import DELAY_FIELDS, arrival_delays
-from kerbtime.models.layouts import RECORD_MONTH
+from kerbtime.models.layouts import RECORD_DATE
 from kerbtime.models.staging import stage_bus_records
 from kerbtime.operators.merges import merge_by_key, partition_values
 from kerbtime.plans.ingest import BusFileScan, file_marks, unfinished_files
 from kerbtime.schemas import ddl
+from kerbtime.sources.archives import open_deliveries
 from kerbtime.sources.landing import LandedFile
-from kerbtime.sources.layout import Layout, Spread
+from kerbtime.sources.layout import Layout
 from kerbtime.sources.table import Table
 
 APPENDED_DELAYS_SCHEMA = ddl({**DELAY_FIELDS, "run_load_no": "bigint"})
@@ -29,7 +34,7 @@ KEYED_DELAYS_SCHEMA = (
     "record_id string, bus_stop_id string, record_date_time timestamp, "
     "delay_seconds bigint, load_no bigint, first_load_no bigint"
 )
-KEYED_DELAYS_LAYOUT = Layout("date_month", RECORD_MONTH, ("record_id",), Spread.AS_THEY_COME)
+KEYED_DELAYS_LAYOUT = Layout("record_date", RECORD_DATE, ("record_id",))
 
 _REPORT = ("record_id", "bus_stop_id", "record_date_time")
 
@@ -102,13 +107,13 @@ def upsert_delays(table: Table, load: DataFrame) -> None:
 
     The latest load wins, then the greatest delay. As that does not depend on the order of
     merging, a load that comes late or again never overwrites newer rows. A record's id covers its
-    time, so a key stays in one month and only the months of the load are rewritten.
+    time, so a key stays in one day and only the days of the load are rewritten.
     """
     arrivals = arrival_delays(stage_bus_records(load, keep=["load_no"]), keep=["load_no"])
     incoming = arrivals.select(
         *_REPORT, "delay_seconds", "load_no", F.col("load_no").alias("first_load_no")
     )
-    merge_by_key(table, incoming, _latest_per_report)
+    merge_by_key(table, incoming, _REPORT, _latest_per_report)
 
 
 def _latest_per_report(rows: DataFrame) -> DataFrame:
@@ -122,7 +127,28 @@ def _latest_per_report(rows: DataFrame) -> DataFrame:
 
 def backfill_delays(table: Table, files: list[LandedFile]) -> None:
     """Add the arrivals of bus files however old they are, unless the table has them already."""
-    pending = unfinished_files(files, table)
+    pending, _ = open_deliveries(table.spark, unfinished_files(files, table))
     if pending:
         records = BusFileScan(table.spark, pending).rows
         table.append(arrival_delays(stage_bus_records(records)), file_marks(pending, table))
+
+
+def rebuild_months(table: Table, records: DataFrame, chosen: Column) -> None:
+    """Make anew, from all `records`, each month in which the `chosen` ones have arrivals.
+
+    Arrivals after the newest stored one are left to the next append, which would otherwise skip
+    all that lies between. Running this again changes nothing.
+    """
+    arrivals = arrival_delays(stage_bus_records(records.where(chosen)))
+    months = partition_values(arrivals, month_start("record_date_time"))
+    if not months or not table.partitions():
+        return
+    text, readable = F.col("recorded_at_time"), parse_time("recorded_at_time").isNotNull()
+    # Filters on the text let the scan skip the files of other months.
+    up_to_mark = text <= F.lit(high_water_mark(table)).cast("string")
+    in_months = [
+        ~readable if month is None else text.startswith(str(month)[:7]) & up_to_mark & readable
+        for month in months
+    ]
+    rebuilt = arrival_delays(stage_bus_records(records.where(reduce(or_, in_months))))
+    table.replace_partitions(rebuilt, months)

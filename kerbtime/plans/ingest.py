@@ -1,10 +1,12 @@
 """Loading bus and weather CSV files into the source tables.
 
 A load is one pass without a shuffle: scan, clean, write. Its counts are taken in that same pass.
+Zip archives are unpacked first. A damaged one, or a file of unknown format, is refused whole and is
+not marked as loaded; a `strict` load fails on it before anything is stored.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from kerbtime.models.cleaning import ClockRules, clean_bus_rows, clean_weather_rows
 from kerbtime.schemas import BUS_FIELDS, WEATHER_VARIABLES, ddl
 from kerbtime.session import configure, side_by_side
+from kerbtime.sources.archives import ARCHIVE_SUFFIX, Refusal, open_deliveries
 from kerbtime.sources.csv_files import read_bus_files, read_weather_file
-from kerbtime.sources.filesystem import Folder
 from kerbtime.sources.landing import LandedFile, landed_files
 from kerbtime.sources.table import Marks, Table
 
@@ -31,7 +33,7 @@ LOADED_SCHEMA = ddl({"file_name": "string", **BUS_FIELDS, "load_no": "bigint"})
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load read, kept, left out and could not parse."""
+    """What a load read, kept, left out, could not parse, and refused."""
 
     files: int = 0
     rows_loaded: int = 0
@@ -39,6 +41,7 @@ class LoadReport:
     without_times: int = 0
     unreadable_recorded_times: int = 0
     unreadable_clocks: int = 0
+    refused: tuple[Refusal, ...] = ()
 
     def __add__(self, other: "LoadReport") -> "LoadReport":
         return LoadReport(*(mine + theirs for mine, theirs in zip(astuple(self), astuple(other))))
@@ -70,17 +73,16 @@ class BusFileScan:
 
 
 def load_bus_files(
-    files: Sequence[LandedFile], table: Table, clocks: ClockRules = ClockRules()
+    files: Sequence[LandedFile],
+    table: Table,
+    clocks: ClockRules = ClockRules(),
+    strict: bool = False,
 ) -> LoadReport:
     """Append the records of bus files as one load, without looking for repeats.
 
-    A load that fails, as a strict one does on an unreadable clock, adds nothing.
+    A load that fails, as one with strict clocks does on an unreadable one, adds nothing.
     """
-    if not files:
-        return LoadReport()
-    scan = BusFileScan(table.spark, files, clocks)
-    _append_load(table, [scan])
-    return _logged(table, "bus files", scan.report())
+    return _load_groups({"bus files": files}, table, clocks, strict)[0]
 
 
 def month_files(
@@ -96,15 +98,12 @@ def load_bus_months(
     table: Table,
     prefix: str = BUS_FILE_PREFIX,
     clocks: ClockRules = ClockRules(),
+    strict: bool = False,
 ) -> dict[int, LoadReport]:
     """Append the files of the given months as one load, and report on each month."""
-    spark = table.spark
-    files = {month: month_files(spark, landing, month, prefix) for month in months}
-    scans = {month: BusFileScan(spark, found, clocks) for month, found in files.items() if found}
-    if scans:
-        _append_load(table, list(scans.values()))
-    reports = {month: scans[month].report() if month in scans else LoadReport() for month in files}
-    return {month: _logged(table, f"month {month}", report) for month, report in reports.items()}
+    months = list(dict.fromkeys(months))
+    files = {f"month {month}": month_files(table.spark, landing, month, prefix) for month in months}
+    return dict(zip(months, _load_groups(files, table, clocks, strict)))
 
 
 def load_new_bus_files(
@@ -112,6 +111,7 @@ def load_new_bus_files(
     table: Table,
     files_per_load: int = FILES_PER_LOAD,
     clocks: ClockRules = ClockRules(),
+    strict: bool = False,
 ) -> LoadReport:
     """Load each file exactly once, however often the job is stopped and run again.
 
@@ -121,28 +121,50 @@ def load_new_bus_files(
     pending = unfinished_files(files, table)
     report = LoadReport()
     for start in range(0, len(pending), files_per_load):
-        report += load_bus_files(pending[start : start + files_per_load], table, clocks)
+        report += load_bus_files(pending[start : start + files_per_load], table, clocks, strict)
     return report
 
 
 def file_marks(files: Iterable[LandedFile], table: Table) -> Marks:
     """The marks that add files to those which a table has finished."""
-    finished = {*table.marks().get("files", []), *(file.name for file in files)}
-    return {"files": sorted(finished)}
+    names = (file.name.removesuffix(ARCHIVE_SUFFIX) for file in files)
+    return {"files": sorted({*table.marks().get("files", []), *names})}
+
+
+def finished_files(table: Table) -> set[str]:
+    """The names of the files that loads and streams have put into a table, however packed."""
+    marks = table.marks()
+    return set(marks.get("files", [])).union(*marks.get("streamed_files", {}).values())
 
 
 def unfinished_files(files: Iterable[LandedFile], table: Table) -> list[LandedFile]:
     """The files that no commit of the table has taken in."""
-    finished = set(table.marks().get("files", []))
-    return [file for file in files if file.name not in finished]
+    finished = finished_files(table)
+    return [file for file in files if file.name.removesuffix(ARCHIVE_SUFFIX) not in finished]
 
 
-def _append_load(table: Table, scans: Sequence[BusFileScan]) -> None:
+def as_next_load(rows: DataFrame, table: Table) -> tuple[DataFrame, Marks]:
+    """Rows with the table's next `load_no`, and the mark to commit them with."""
     load_no = table.marks().get("load_no", 0) + 1
-    rows = reduce(DataFrame.union, (scan.rows for scan in scans))
-    finished = file_marks((file for scan in scans for file in scan.files), table)
-    numbered = rows.withColumn("load_no", F.lit(load_no).cast("bigint"))
-    table.append(numbered, {**finished, "load_no": load_no})
+    return rows.withColumn("load_no", F.lit(load_no).cast("bigint")), {"load_no": load_no}
+
+
+def _load_groups(
+    groups: Mapping[str, Sequence[LandedFile]], table: Table, clocks: ClockRules, strict: bool
+) -> list[LoadReport]:
+    """Append named groups of files as one load, and report on each group."""
+    opened = {name: open_deliveries(table.spark, files, strict) for name, files in groups.items()}
+    readable = {name: files for name, (files, _) in opened.items() if files}
+    scans = {name: BusFileScan(table.spark, files, clocks) for name, files in readable.items()}
+    if scans:
+        rows = reduce(DataFrame.union, (scan.rows for scan in scans.values()))
+        finished = file_marks((file for scan in scans.values() for file in scan.files), table)
+        numbered, load_mark = as_next_load(rows, table)
+        table.append(numbered, {**finished, **load_mark})
+    reports = {name: LoadReport(refused=refused) for name, (_, refused) in opened.items()}
+    for name, scan in scans.items():
+        reports[name] += scan.report()
+    return [_logged(table, name, report) for name, report in reports.items()]
 
 
 def load_weather(
@@ -150,35 +172,44 @@ def load_weather(
     landing: str,
     table_for: Callable[[str], Table],
     variables: Iterable[str] = tuple(WEATHER_VARIABLES),
+    strict: bool = False,
 ) -> dict[str, LoadReport]:
-    """Append `<variable>.csv` to the wide table of that name, for each variable.
+    """Append `<variable>.csv` or `.csv.zip` to the wide table of that name, for each variable.
 
     Cities are matched with the stored ones by name, whatever their case and order. Deliveries
-    reuse their names, so one is skipped as loaded only if it has not been modified since.
+    reuse their names, so one is known by a digest of its content: a copy adds nothing, wherever it
+    lies and however it is packed, and a changed file is appended whole.
     """
-    landed = {file.name: file for file in landed_files(spark, landing)}
     variables = list(dict.fromkeys(variables))
-    missing = [variable for variable in variables if f"{variable}.csv" not in landed]
-    if missing:
+    variable_of = {f"{v}.csv{suffix}": v for v in variables for suffix in ("", ARCHIVE_SUFFIX)}
+    landed = [file for file in landed_files(spark, landing) if file.name in variable_of]
+    if missing := sorted({*variables} - {variable_of[file.name] for file in landed}):
         raise FileNotFoundError(f"{landing} has no file for {missing}")
+    readable, refused = open_deliveries(spark, landed, strict)
 
     def load(variable: str) -> LoadReport:
-        file, table, parsing = landed[f"{variable}.csv"], table_for(variable), Observation()
-        location = Folder(spark, file.path)
-        delivery = [location.uri(), location.modified_at()]
-        loaded = table.marks().get("deliveries", [])
-        if delivery in loaded:
-            return LoadReport()
-        records = skip_overlong(read_weather_file(spark, file), parsing)
-        rows = clean_weather_rows(records, WEATHER_VARIABLES.get(variable, "double"))
-        table.append(rows, {"deliveries": [*loaded, delivery]})
-        counts = parsing.get
-        report = LoadReport(1, counts["well_formed"], counts["too_many_fields"])
-        return _logged(table, variable, report)
+        table = table_for(variable)
+        own = tuple(refusal for refusal in refused if variable_of[refusal.file_name] == variable)
+        files = (file for file in readable if variable_of[file.name] == variable)
+        reports = (_load_weather_file(file, variable, table) for file in files)
+        return _logged(table, variable, sum(reports, LoadReport(refused=own)))
 
     return dict(zip(variables, side_by_side(spark, load, variables)))
 
 
+def _load_weather_file(file: LandedFile, variable: str, table: Table) -> LoadReport:
+    records, parsing = read_weather_file(table.spark, file), Observation()
+    line_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    digest = "{}:{}".format(*records.agg(F.count("*"), F.sum(line_hash)).first())
+    loaded = table.marks().get("deliveries", [])
+    if digest in loaded:
+        return LoadReport()
+    reading_type = WEATHER_VARIABLES.get(variable, "double")
+    rows = clean_weather_rows(skip_overlong(records, parsing), reading_type)
+    table.append(rows, {"deliveries": [*loaded, digest]})
+    return LoadReport(1, parsing.get["well_formed"], parsing.get["too_many_fields"])
+
+
 def _logged(table: Table, what: str, report: LoadReport) -> LoadReport:
     logger.info("loaded %s into %s: %s", what, table.path, report)
     return report

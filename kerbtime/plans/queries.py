@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbtime.functions.times import parse_time
+from kerbtime.functions.times import month_start, parse_time
 from kerbtime.models.cleaning import ClockRules
 from kerbtime.models.intermediate import arrival_delays
 from kerbtime.models.layouts import DELAYS_LAYOUT, UNCLUSTERED_DELAYS_LAYOUT
@@ -22,10 +22,11 @@ from kerbtime.plans.running_totals import RouteWeatherMeans, StopHistory
 from kerbtime.plans.warehouse import MODELS, BuildOptions, Warehouse
 from kerbtime.schemas import BUS_FIELDS, WEATHER_TIME, WEATHER_VARIABLES
 from kerbtime.session import side_by_side, together
+from kerbtime.sources.archives import lay_out_archives
 from kerbtime.sources.dataset import Dataset
 from kerbtime.sources.landing import landed_files, lay_out_files
 from kerbtime.sources.literals import literal_frame
-from kerbtime.sources.scratch import new_folder
+from kerbtime.sources.scratch import checkpoint, new_folder
 from kerbtime.sources.table import Table
 
 
@@ -37,6 +38,15 @@ def ingest_bus_files(spark: SparkSession, data_dir: str, strict: bool = False) -
     return records.read().select(*BUS_FIELDS)
 
 
+def ingest_bus_archives(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The records table after loading the zipped bus files, with nothing from a damaged one."""
+    landing = new_folder(spark, "landing")
+    lay_out_archives(Dataset(spark, data_dir).bus_archives(), landing)
+    records = _new_warehouse(spark).table("bus_records")
+    ingest.load_bus_files(landed_files(spark, landing), records, strict=strict)
+    return records.read().select("file_name", *BUS_FIELDS)
+
+
 def ingest_bus_months(
     spark: SparkSession, data_dir: str, calls: tuple[tuple[int, ...], ...] = ((6,), (6, 12))
 ) -> DataFrame:
@@ -140,6 +150,18 @@ def monthly_refresh_run(spark: SparkSession, data_dir: str, month: int = 11) ->
     return warehouse.refresh(*landings, months=[month]).models["mart_line_stop_weekday"]
 
 
+def publish_production_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain Parquet reader finds per month and route after each of two published builds."""
+    sources, warehouse = Dataset(spark, data_dir).build_sources(), _new_warehouse(spark)
+    records = sources["bus_records"]
+    earlier = records.where(F.col("load_no") < F.lit(records.agg(F.max("load_no")).first()[0]))
+    warehouse.build({**sources, "bus_records": earlier})
+    first = checkpoint(_as_published(spark, warehouse.publish(), 1))
+    warehouse.build(sources)
+    warehouse.publish()
+    return first.union(_as_published(spark, warehouse.publish(), 2))
+
+
 def delays_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delays table after one append from its high-water mark per load."""
     records = Dataset(spark, data_dir).bus_records()
@@ -167,7 +189,7 @@ def delays_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = load_numbers(records)
     for load_no in loads + loads[:1]:
         incremental.upsert_delays(delays, one_load(records, load_no))
-    return delays.read().drop("date_month")
+    return delays.layout.without_derived(delays.read())
 
 
 def backfill_missing_month(spark: SparkSession, data_dir: str, month: int = 6) -> DataFrame:
@@ -242,6 +264,22 @@ def compact_delays_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _as_published(spark: SparkSession, paths: dict[str, str], publication_no: int) -> DataFrame:
+    def measured(name: str) -> DataFrame:
+        month, delay = F.col("date_month").cast("date"), "average_delay"
+        if name == "delay_facts":
+            month, delay = month_start("record_date_time"), "delay_seconds"
+        labels = F.lit(publication_no).alias("publication_no"), F.lit(name).alias("table_name")
+        return (
+            spark.read.parquet(paths[name])
+            .groupBy(month.alias("date_month"), "bus_line_id")
+            .agg(F.count("*").alias("row_count"), F.avg(delay).alias("mean_delay"))
+            .select(*labels, "*")
+        )
+
+    return reduce(DataFrame.union, map(measured, paths))
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 

@@ -8,7 +8,7 @@
 import logging
 import time
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from kerbtime.models import intermediate, marts, staging
 from kerbtime.models.intermediate import DEFAULT_CITY
 from kerbtime.models.layouts import MODEL_LAYOUTS
+from kerbtime.operators.planning import broadcast_if_small
 from kerbtime.plans import ingest
-from kerbtime.plans.incremental import append_new_delays, backfill_delays
+from kerbtime.plans.incremental import append_new_delays, rebuild_months
 from kerbtime.plans.ingest import LoadReport
 from kerbtime.schemas import WEATHER_VARIABLES
 from kerbtime.session import configure, side_by_side, together
+from kerbtime.sources.archives import ARCHIVE_SUFFIX
 from kerbtime.sources.landing import LandedFile, landed_files
-from kerbtime.sources.layout import Layout, Spread
+from kerbtime.sources.layout import Layout
 from kerbtime.sources.literals import literal_frame
+from kerbtime.sources.publishing import publish_table
 from kerbtime.sources.scratch import checkpoint
 from kerbtime.sources.table import Table
 
@@ -33,12 +36,7 @@ logger = logging.getLogger(__name__)
 # The size of each staging model in a test run.
 TEST_RUN_ROWS = 100
 
-# Here the facts come from the stored delays, which lie by month and route already.
-LAYOUTS = {
-    **MODEL_LAYOUTS,
-    "delay_facts": replace(MODEL_LAYOUTS["delay_facts"], spread=Spread.AS_THEY_COME),
-}
-
+PUBLISHED_MODELS = ("delay_facts", "mart_line_stop_weekday", "mart_line_weather")
 SOURCE_TABLES = ("bus_records", *WEATHER_VARIABLES)
 WEATHER_STAGES = {f"stage_{variable}": variable for variable in WEATHER_VARIABLES}
 
@@ -74,8 +72,8 @@ class BuildOptions:
     """What a build can be asked to do differently.
 
     city: the weather column that the facts are matched with.
-    test_run: hold only 100 rows in each staging model, to try the whole chain cheaply. It never
-        replaces the models of a full build, and a full build keeps nothing of it.
+    test_run: hold only 100 rows in each staging model, to try the whole chain cheaply. Its
+        tables go to the subfolder `trial` and its views are named `trial_*`, where no report looks.
     full_refresh: replace the delays table as well, which takes in late and backfilled records.
     """
 
@@ -104,22 +102,18 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """A source table or stored model."""
         schema = ingest.LOADED_SCHEMA if name == "bus_records" else None
-        return Table(self.spark, f"{self.folder}/{name}", LAYOUTS.get(name, Layout()), schema)
+        layout = MODEL_LAYOUTS.get(name, Layout())
+        return Table(self.spark, f"{self.folder}/{name}", layout, schema)
 
     def create_views(self) -> None:
         """Make the tables that exist, and the staging models over them, views of their names."""
-        tables = {name: self.table(name) for name in (*SOURCE_TABLES, *LAYOUTS)}
+        tables = {name: self.table(name) for name in (*SOURCE_TABLES, *MODEL_LAYOUTS)}
         views = {name: table.read() for name, table in tables.items() if table.exists()}
         for source in views.keys() & SOURCE_TABLES:
             views[f"stage_{source}"] = _staged(source, views[source])
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
-    def has_full_build(self) -> bool:
-        """Whether there are stored delays other than those of a test run."""
-        delays = self.table("arrival_delays")
-        return delays.exists() and not delays.marks().get("test_run")
-
     def adopt(self, sources: Mapping[str, DataFrame]) -> None:
         """Make copies of tables that were loaded elsewhere the warehouse's source tables."""
 
@@ -161,15 +155,30 @@ class Warehouse:
         return build
 
     def backfill(self, files: Sequence[LandedFile]) -> LoadReport:
-        """Load skipped bus files and add their delays, which are too old for a build to pick up.
+        """Take in bus files that are too old for a build to pick up, loaded already or not.
 
-        The delays go first, so that a run which stops in between is completed by the next one.
+        Their months' delays are made anew from the stored records, so no row comes twice and a run
+        that stops can be repeated. The next build carries them into the facts and marts.
         """
         records = self.table("bus_records")
-        skipped = ingest.unfinished_files(files, records)
-        if self.has_full_build():
-            backfill_delays(self.table("arrival_delays"), skipped)
-        return ingest.load_new_bus_files(skipped, records)
+        report = ingest.load_new_bus_files(files, records)
+        stored = records.read()
+        if "file_name" in stored.columns:
+            stems = {file.name.removesuffix(ARCHIVE_SUFFIX) for file in files}
+            names = [stem + suffix for stem in stems for suffix in ("", ARCHIVE_SUFFIX)]
+            rebuild_months(self.table("arrival_delays"), stored, F.col("file_name").isin(names))
+        return report
+
+    def publish(self, folder: str | None = None) -> dict[str, str]:
+        """Put the current facts and marts where any Parquet reader finds them; return their paths.
+
+        They go into `folder`, by default the warehouse's subfolder `published`.
+        """
+        folder = folder or f"{self.folder}/published"
+        paths = side_by_side(
+            self.spark, lambda name: publish_table(self.table(name), folder, name), PUBLISHED_MODELS
+        )
+        return dict(zip(PUBLISHED_MODELS, paths))
 
     def build(
         self, sources: Mapping[str, DataFrame] | None = None, options: BuildOptions = BuildOptions()
@@ -180,11 +189,10 @@ class Warehouse:
         becomes a view of its name. A failed model stops those that read it; the rest are built,
         and then BuildFailed is raised.
         """
-        if options.test_run and self.has_full_build():
-            raise ValueError(f"a test run would replace the models in {self.folder}")
         if sources is None:
             sources = {name: self.table(name).read() for name in SOURCE_TABLES}
-        build = Build(self, sources, options)
+        target = Warehouse(self.spark, f"{self.folder}/trial") if options.test_run else self
+        build = Build(target, sources, options)
         for step in BUILD_STEPS:
             side_by_side(self.spark, build.attempt, step)
         if build.errors:
@@ -217,7 +225,8 @@ class Build:
             try:
                 make = self._view if model.layer == "staging" else self._store
                 rows = make(model.name)
-                rows.createOrReplaceTempView(model.name)
+                prefix = "trial_" if self._options.test_run else ""
+                rows.createOrReplaceTempView(prefix + model.name)
                 self.models[model.name] = rows
                 status = "built"
             except Exception as error:
@@ -244,11 +253,11 @@ class Build:
 
     def _store(self, name: str) -> DataFrame:
         table = self._warehouse.table(name)
-        incremental = name == "arrival_delays" and not self._options.full_refresh
-        if incremental and self._warehouse.has_full_build():
+        afresh = self._options.full_refresh or self._options.test_run
+        if name == "arrival_delays" and table.exists() and not afresh:
             append_new_delays(table, self._sources["bus_records"])
         else:
-            table.replace(self._rebuilt(name), {"test_run": self._options.test_run})
+            table.replace(self._rebuilt(name))
         return table.read()
 
     def _rebuilt(self, name: str) -> DataFrame:
@@ -261,9 +270,9 @@ class Build:
             case "city_weather_hourly":
                 return intermediate.city_weather_hourly(self._staged_weather(), self._options.city)
             case "delay_facts":
-                return marts.delay_facts(
-                    made["arrival_delays"], made["city_weather_hourly"], made["stop_locations"]
-                )
+                sides = [made["city_weather_hourly"], made["stop_locations"]]
+                lookups = side_by_side(self._warehouse.spark, broadcast_if_small, sides)
+                return marts.delay_facts(made["arrival_delays"], *lookups)
             case "mart_line_stop_weekday":
                 return marts.mart_line_stop_weekday(made["delay_facts"], made["stop_locations"])
             case "mart_line_weather":

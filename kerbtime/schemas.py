@@ -58,4 +58,5 @@ RECORDS_SCHEMA = ddl({**BUS_FIELDS, "load_no": "bigint"})
 FEED_SCHEMA = ddl(
     {"feed_id": "bigint", "received_at": "timestamp", **dict.fromkeys(BUS_FIELDS, "string")}
 )
+ARCHIVES_SCHEMA = "file_name string, content binary"
 FILE_LINES_SCHEMA = "file_name string, line_no bigint, line_text string"

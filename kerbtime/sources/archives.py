@@ -1,20 +1,141 @@
 """Zipped deliveries, which Spark cannot read by itself."""
 
+import codecs
 import io
+import logging
 import posixpath
+import uuid
 import zipfile
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from itertools import count, islice
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbtime.schemas import FILE_LINES_SCHEMA
+from kerbtime.shipping import ship_library
 from kerbtime.sources.filesystem import Folder
+from kerbtime.sources.landing import LandedFile, landed_files
 from kerbtime.sources.literals import literal_frame
+from kerbtime.sources.scratch import new_folder
+
+logger = logging.getLogger(__name__)
+
+ARCHIVE_SUFFIX = ".zip"
 
 _BATCH_LINES = 10_000
+_BLOCK_BYTES = 1024 * 1024
+_UNPACKED = "part string, file_name string, piece bigint, block_no bigint, content binary"
+# What damage raises. A failing file system raises OSError, which fails the task for a retry.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
+
+
+class Refusal(NamedTuple):
+    """A delivered file of which nothing is loaded, and why."""
+
+    file_name: str
+    reason: str
+
+
+def open_deliveries(
+    spark: SparkSession, files: Sequence[LandedFile], strict: bool = False
+) -> tuple[list[LandedFile], tuple[Refusal, ...]]:
+    """The files as CSV that Spark can read, under their own names, and those that are refused.
+
+    An archive must be complete and have exactly one entry that matches its checksum. A file that
+    is neither CSV nor zip by its name is refused too. If `strict`, a refusal raises ValueError.
+    """
+    readable = [file for file in files if file.name.lower().endswith(".csv")]
+    archives = [file for file in files if file.name.lower().endswith(ARCHIVE_SUFFIX)]
+    refused = [Refusal(file.name, "unknown format") for file in {*files} - {*readable, *archives}]
+    if archives:
+        unpacked, damaged = _unpack(spark, archives)
+        readable, refused = readable + unpacked, refused + damaged
+    if strict and refused:
+        raise ValueError(f"refused files: {dict(sorted(refused))}")
+    for refusal in refused:
+        logger.warning("refused %s: %s", *refusal)
+    return readable, tuple(sorted(refused))
+
+
+def lay_out_archives(archives: DataFrame, landing: str) -> None:
+    """Write each row of (file_name, content) as a file of a landing folder, whole or not at all."""
+    folder = Folder(archives.sparkSession, landing)
+    folder.create()
+    base = folder.uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, path = FileSystem.from_uri(base)
+        for batch in batches:
+            for name, content in zip(*batch.columns):
+                draft = f"{path}/.{uuid.uuid4().hex}"
+                with filesystem.open_output_stream(draft) as file:
+                    file.write(content.as_py() or b"")
+                filesystem.move(draft, f"{path}/{posixpath.basename(name.as_py())}")
+            yield batch.select(["file_name"])
+
+    named = archives.where(F.isnotnull("file_name")).select("file_name", "content")
+    named.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def _unpack(
+    spark: SparkSession, archives: Sequence[LandedFile]
+) -> tuple[list[LandedFile], list[Refusal]]:
+    """Stream each archive once into a scratch file, which any number of tasks can then parse."""
+    ship_library(spark)
+    folder = new_folder(spark, "unpacked")
+    addresses = [(file.name, Folder(spark, file.plain_path).uri()) for file in archives]
+    (
+        literal_frame(spark, addresses, "file_name string, uri string")
+        .mapInArrow(_unpack_batches, _UNPACKED)
+        .sortWithinPartitions("part", "file_name", "piece", "block_no")
+        .select("part", "file_name", "piece", F.col("content").cast("string"))
+        .write.partitionBy("part", "file_name", "piece")
+        .option("maxRecordsPerFile", 0)
+        .text(folder)
+    )
+    reader = spark.read.schema("value string, file_name string, piece int")
+    verdicts = reader.text(f"{folder}/part=verdict").where("value <> ''").collect()
+    reasons = {row.file_name: row.value for row in verdicts}
+    unpacked = landed_files(spark, f"{folder}/part=lines")
+    sound = [file for file in unpacked if file.name not in reasons]
+    return sound, [Refusal(*item) for item in reasons.items()]
+
+
+def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row(*values: str | int | bytes) -> pa.RecordBatch:
+        names = ["part", "file_name", "piece", "block_no", "content"]
+        return pa.record_batch([[value] for value in values], names)
+
+    for name, uri in (pair for batch in batches for pair in zip(*batch.to_pydict().values())):
+        filesystem, path = FileSystem.from_uri(uri)
+        verdict = ""
+        with filesystem.open_input_file(path) as file:
+            try:
+                for block_no, block in enumerate(_blocks_of_lines(file)):
+                    yield row("lines", name, 0, block_no, block)
+            except _DAMAGE as error:
+                verdict = str(error) or "the archive is cut short"
+        yield row("verdict", name, 0, 0, verdict.encode())
+
+
+def _blocks_of_lines(file: BinaryIO) -> Iterator[bytes]:
+    if not zipfile.is_zipfile(file):
+        raise ValueError("not a complete zip archive")
+    archive = zipfile.ZipFile(file)
+    entries = archive.infolist()
+    if len(entries) != 1:
+        raise ValueError(f"{len(entries)} entries instead of one")
+    if entries[0].header_offset < 0:
+        raise ValueError("part of the archive is missing")
+    with archive.open(entries[0]) as entry:
+        yield entry.readline().removeprefix(codecs.BOM_UTF8).removesuffix(b"\n")
+        while block := entry.read(_BLOCK_BYTES) + entry.readline():
+            yield block.removesuffix(b"\n")
 
 
 def archived_lines(spark: SparkSession, folder: str) -> DataFrame:

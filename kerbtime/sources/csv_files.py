@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbtime.functions.text import clean_names, csv_field_count, snake_case
+from kerbtime.operators.planning import fail_where
 from kerbtime.schemas import BUS_FILE_HEADER
 from kerbtime.sources.landing import LandedFile, landed_file_name
 
@@ -40,11 +41,16 @@ def read_bus_files(spark: SparkSession, files: Sequence[LandedFile]) -> DataFram
 def stream_bus_files(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like `read_bus_files`, for the files of a folder as they land."""
+    """Like `read_bus_files`, for the files of a folder as they land.
+
+    A stream cannot unpack archives, so it fails on any file that is not CSV by its name.
+    """
     reader = spark.readStream.schema(_text_schema(BUS_FILE_HEADER)).options(**_FILE_OPTIONS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _bus_columns(reader.csv(landing))
+    name = F.col("file_name")
+    complaint = F.concat(F.lit("a stream reads only CSV files; use a load for "), name)
+    return fail_where(_bus_columns(reader.csv(landing)), ~F.lower(name).endswith(".csv"), complaint)
 
 
 def read_weather_file(spark: SparkSession, file: LandedFile) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbtime.schemas import FEED_SCHEMA, FILE_LINES_SCHEMA, RECORDS_SCHEMA, WEATHER_VARIABLES
+from kerbtime.schemas import (
+    ARCHIVES_SCHEMA,
+    FEED_SCHEMA,
+    FILE_LINES_SCHEMA,
+    RECORDS_SCHEMA,
+    WEATHER_VARIABLES,
+)
 from kerbtime.session import configure, side_by_side
 from kerbtime.sources.table import Table
 
@@ -39,6 +45,10 @@ class Dataset:
         """The lines of the bus files that wait to be loaded."""
         return self.table("bus_csv_lines", FILE_LINES_SCHEMA)
 
+    def bus_archives(self) -> DataFrame:
+        """The zipped bus files that wait to be loaded, each with its bytes."""
+        return self.table("bus_archives", ARCHIVES_SCHEMA)
+
     def weather_csv_lines(self) -> DataFrame:
         """The lines of the weather files that wait to be loaded."""
         return self.table("weather_csv_lines", FILE_LINES_SCHEMA)

@@ -35,10 +35,6 @@ class Folder:
         """The total size of all files beneath the folder."""
         return self._fs.getContentSummary(self._root).getLength()
 
-    def modified_at(self) -> int:
-        """When the folder, or the file at its path, last changed, in milliseconds since 1970."""
-        return self._fs.getFileStatus(self._root).getModificationTime()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -69,5 +65,9 @@ class Folder:
         if not self._fs.rename(self._entry(name), destination):
             raise OSError(f"could not move {self.path}/{name} to {target}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that is in it. Only for entries that this run made itself."""
+        self._fs.delete(self._entry(name), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

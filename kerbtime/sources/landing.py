@@ -2,7 +2,7 @@
 
 An entry is either one file, `NAME` or `NAME.gz`, or a folder `file_name=NAME` that holds the file
 in pieces, each beginning with the header. Pieces let many tasks write one large file, and read it
-even when it is compressed.
+even when it is compressed. A load first turns an archive, `NAME.zip`, into such a folder.
 """
 
 import re
@@ -29,6 +29,11 @@ class LandedFile:
     name: str
     path: str
 
+    @property
+    def plain_path(self) -> str:
+        """The path without the escapes that Spark's readers need."""
+        return re.sub(r"\\(.)", r"\1", self.path)
+
 
 def landed_files(spark: SparkSession, landing: str, prefix: str = "") -> list[LandedFile]:
     """The files in a landing folder whose names start with `prefix`."""

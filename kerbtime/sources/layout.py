@@ -56,4 +56,5 @@ class Layout:
 
     def sort(self, rows: DataFrame) -> DataFrame:
         """Each task's rows in the order of the files."""
-        return rows.sortWithinPartitions(self.partition_by, *self.cluster_by)
+        order = [name for name in (self.partition_by, *self.cluster_by) if name is not None]
+        return rows.sortWithinPartitions(*order) if order else rows

@@ -55,9 +55,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize rows and count them in the same pass."""
+    stored, measured = materialize_measuring(rows, count=F.count("*"))
+    return stored, measured["count"]
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows and evaluate aggregates over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ followed by a small commit file that lists the subfolders which now make up the
 A commit also carries *marks*, such as the loads, files or stream batch it took in. They become
 visible together with the rows, which is what lets a job skip work that it has already done.
 
-Read a table through `Table.read`: its folder also holds replaced and unfinished writes, as nothing
-is ever deleted here. A table has one writing process at a time.
+A writer merges a partition's smallest writes as they pile up, so commits stay small. Read a table
+through `Table.read`, as its folder also holds replaced and unfinished writes, or publish it for
+other tools. A table has one writing process at a time.
 """
 
 import json
 import threading
+import time
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -32,6 +34,8 @@ from kerbtime.sources.literals import literal_frame
 Marks = Mapping[str, Any]
 PartitionValue = date | int | str | None
 
+MOST_FOLDERS_PER_PARTITION = 32
+
 _WRITE_PREFIX = "_write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,6 +61,7 @@ class _Commit:
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    cluster_by: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -72,6 +77,16 @@ class Table:
         self._commits = Folder(spark, f"{self.path}/_commits")
         self._last_seen = _Commit()
         self._lock = threading.RLock()
+        # The writes made through this object, and since when each has been wholly replaced.
+        self._own_writes: dict[str, float | None] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """An existing table, with the partitioning and clustering that it was written in."""
+        commit = cls(spark, path)._latest()
+        folders = (folder for kept in commit.folders.values() for folder in kept)
+        partition_by = next(folders, "").partition("/")[2].partition("=")[0]
+        return cls(spark, path, Layout(partition_by or None, cluster_by=tuple(commit.cluster_by)))
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been committed."""
@@ -92,9 +107,20 @@ class Table:
     def unused_folders(self) -> list[str]:
         """The writes that are no part of the table. They may go once no job is running on it."""
         written = Folder(self.spark, self.path).names(_WRITE_PREFIX)
-        in_use = {path.removeprefix(f"{self.path}/").partition("/")[0] for path in self.folders()}
+        in_use = _writes_in(self._latest())
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
+    def expire_own_writes(self, after_seconds: float) -> None:
+        """Delete what was written through this object and replaced at least so long ago.
+
+        The wait is for readers that are still at work. Writes of other runs are never deleted.
+        """
+        with self._lock:
+            for name, replaced_at in list(self._own_writes.items()):
+                if replaced_at is not None and time.monotonic() - replaced_at >= after_seconds:
+                    Folder(self.spark, self.path).remove(name)
+                    del self._own_writes[name]
+
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """The table, or some partitions of it, as it is now; later changes do not show."""
         commit = self._latest()
@@ -102,22 +128,21 @@ class Table:
             if self._declared_schema is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
             return literal_frame(self.spark, [], self._declared_schema)
-        schema = StructType.fromJson(commit.schema)
-        paths = self._paths(commit, partitions)
-        if not paths:
-            return literal_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).to(schema)
+        return self._scan(commit, self._paths(commit, partitions))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows, matching columns by name; one that either side lacks is null there."""
-        if self.exists():
-            stored = self.read(partitions=[])
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-            changed = set(stored.dtypes) - set(rows.dtypes)
-            if changed:
-                raise ValueError(f"appending to {self.path} would change the type of {changed}")
-        self.commit(self.write(rows), marks=marks)
+        self.commit(self.write(self.aligned(rows)), marks=marks)
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's columns, followed by those that are new to it."""
+        if not self.exists():
+            return rows
+        stored = self.read(partitions=[])
+        rows = stored.unionByName(rows, allowMissingColumns=True)
+        if changed := set(stored.dtypes) - set(rows.dtypes):
+            raise ValueError(f"appending to {self.path} would change the type of {changed}")
+        return rows
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make `rows` the whole table."""
@@ -138,6 +163,7 @@ class Table:
         name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         target = Folder(self.spark, f"{self.path}/{name}")
         arranged.write.parquet(target.path, partitionBy=self.layout.partition_by)
+        self._own_writes[name] = None
         if self.layout.partition_by is None:
             folders = [(_NULL_PARTITION, name)]
         else:
@@ -149,15 +175,51 @@ class Table:
         self, write: Write, replacing: Iterable[PartitionValue] = (), marks: Marks | None = None
     ) -> None:
         """Second half of a change: drop the partitions `replacing` and take in the written rows."""
-        dropped = set(map(_partition_key, replacing))
         with self._lock:
-            before = self._latest()
-            folders = {key: kept for key, kept in before.folders.items() if key not in dropped}
-            for key, folder in write.folders:
-                folders[key] = [*folders.get(key, []), folder]
-            marks = {**before.marks, **(marks or {})}
-            after = _Commit(before.version + 1, write.schema.jsonValue(), folders, marks)
-            self._commits.publish_text(_commit_name(after.version), json.dumps(asdict(after)))
+            stored, keys = self._latest().folders, map(_partition_key, replacing)
+            self._swap([folder for key in keys for folder in stored.get(key, [])], write, marks)
+            for key, _ in write.folders:
+                self._merge_small_writes(key)
+
+    def _swap(self, dropped: Iterable[str], write: Write, marks: Marks | None = None) -> None:
+        before, dropped = self._latest(), set(dropped)
+        stored = ((key, folder) for key, kept in before.folders.items() for folder in kept)
+        folders: dict[str, list[str]] = {}
+        for key, folder in [*stored, *write.folders]:
+            if folder not in dropped:
+                folders.setdefault(key, []).append(folder)
+        after = _Commit(
+            before.version + 1,
+            write.schema.jsonValue(),
+            folders,
+            {**before.marks, **(marks or {})},
+            list(self.layout.cluster_by) or before.cluster_by,
+        )
+        text = json.dumps(asdict(after))
+        self._commits.publish_text(_commit_name(after.version), text)
+        self._last_seen = _Commit(**json.loads(text))
+        for name in (_writes_in(before) - _writes_in(after)).intersection(list(self._own_writes)):
+            self._own_writes[name] = time.monotonic()
+
+    def _merge_small_writes(self, key: str) -> None:
+        """Halve a partition's folders if it has too many. Large ones are seldom rewritten."""
+        commit = self._last_seen
+        folders = commit.folders[key]
+        if len(folders) <= MOST_FOLDERS_PER_PARTITION:
+            return
+        paths = {folder: f"{self.path}/{folder}" for folder in folders}
+        by_size = sorted(folders, key=lambda name: Folder(self.spark, paths[name]).size_in_bytes())
+        small = by_size[: len(folders) // 2 + 1]
+        rows = self._scan(commit, [paths[folder] for folder in small])
+        merged = rows.hint("rebalance", *self.layout.cluster_by[:1])
+        self._swap(small, self.write_arranged(self.layout.sort(merged)))
+
+    def _scan(self, commit: _Commit, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not paths:
+            return literal_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).to(schema)
 
     def _latest(self) -> _Commit:
         """The newest commit. Numbers have no gaps, so it is found without listing them all."""
@@ -179,6 +241,10 @@ class Table:
         return [f"{self.path}/{folder}" for key in sorted(keys) for folder in folders.get(key, [])]
 
 
+def _writes_in(commit: _Commit) -> set[str]:
+    return {folder.partition("/")[0] for kept in commit.folders.values() for folder in kept}
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

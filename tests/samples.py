@@ -3,7 +3,8 @@
 import csv
 import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -71,6 +72,18 @@ def write_lines(path: Path, *lines: str) -> None:
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
+@contextmanager
+def unreadable(folders: Iterable[str]) -> Iterator[None]:
+    """Deliberately corrupt the Parquet files of some folders for a while, so that a read fails."""
+    files = {file: file.read_bytes() for path in folders for file in Path(path).glob("*.parquet")}
+    assert files
+    for file, content in files.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in files.items():
+        file.write_bytes(content)
+
+
 def frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     names = StructType.fromDDL(schema).names
     return literal_frame(spark, [[row[name] for name in names] for row in rows], schema)

@@ -47,6 +47,7 @@ def test_from_a_zip_archive_to_the_dashboard(spark, tmp_path, capsys):
     kerbtime("backfill", buses, warehouse, 4)
     kerbtime("load-buses", buses, warehouse)
     kerbtime("compact", warehouse / "arrival_delays")
+    kerbtime("compact", warehouse / "bus_records")
     kerbtime("refresh", buses, weather, warehouse)
     printed = capsys.readouterr().out
     for loaded_before in ("new files", "bus_records", "humidity"):
@@ -59,6 +60,10 @@ def test_from_a_zip_archive_to_the_dashboard(spark, tmp_path, capsys):
         ("May", 180),
     ]
 
+    kerbtime("publish", warehouse)
+    published = spark.read.parquet(str(warehouse / "published/mart_line_weather"))
+    assert rows_of(published, "average_delay") == [(60,), (180,)]
+
     kerbtime("sql", warehouse, "SELECT city, weather FROM stage_weather_description")
     assert "|NewYork|fog" in capsys.readouterr().out
 

@@ -1,16 +1,19 @@
 """Loading CSV files. The damaged lines here are made up for the tests."""
 
 import gzip
+import io
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbtime.models.cleaning import ClockRules
 from kerbtime.plans import ingest
 from kerbtime.plans.ingest import LoadReport
 from kerbtime.plans.quarantine import quarantine_lines
+from kerbtime.plans.queries import ingest_bus_archives
 from kerbtime.plans.warehouse import Warehouse
-from kerbtime.schemas import FILE_LINES_SCHEMA
+from kerbtime.schemas import BUS_FIELDS, FILE_LINES_SCHEMA
 from kerbtime.sources.archives import archived_lines
 from kerbtime.sources.landing import landed_files, lay_out_files
 from kerbtime.sources.literals import literal_frame
@@ -178,3 +181,63 @@ def test_a_retried_weather_load_adds_nothing(spark, landing, warehouse):
         reports = ingest.load_weather(spark, str(landing), warehouse.table, ["humidity"])
         assert reports["humidity"].rows_loaded == rows_loaded
     assert warehouse.table("humidity").read().count() == 1
+
+
+def zipped(*texts):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for number, text in enumerate(texts):
+            archive.writestr(f"export/{number}", text)
+    return packed.getvalue()
+
+
+def test_weather_is_known_by_its_content_wherever_and_however_it_comes(spark, tmp_path, warehouse):
+    def load(folder, name, content):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / name).write_bytes(content)
+        reports = ingest.load_weather(spark, str(tmp_path / folder), warehouse.table, ["humidity"])
+        return reports["humidity"].rows_loaded, len(reports["humidity"].refused)
+
+    text = b"datetime,Boston\nfirst,1\nfirst,1\n"
+    assert load("a", "humidity.csv.zip", zipped(text)) == (2, 0)
+    assert load("b", "humidity.csv", text) == (0, 0)
+    assert load("b", "humidity.csv", text.replace(b"1", b"2")) == (2, 0)
+    assert load("c", "humidity.csv.zip", b"Not found") == (0, 1)
+
+
+def test_damaged_and_unknown_deliveries_are_refused_whole_and_stay_open(spark, landing, records):
+    text = f"\ufeff{HEADER}\r\n" + "\r\n".join([GOOD] * 9000)
+    refused = {
+        "checksum.csv.zip": zipped(text).replace(b"MARKET", b"MARKED", 1),
+        "cut.csv.zip": zipped(text)[:-30],
+        "empty.csv.zip": zipped(),
+        "headless.csv.zip": zipped(text)[50:],
+        "nothing.csv.zip": b"",
+        "sheet.xlsx": text.encode(),
+        "two.csv.zip": zipped(text, text),
+    }
+    write_lines(landing / "plain.csv", HEADER, GOOD)
+    for name, content in {**refused, "sound [1] 5%.csv.zip": zipped(text)}.items():
+        (landing / name).write_bytes(content)
+    files = landed_files(spark, str(landing))
+
+    with pytest.raises(ValueError, match="refused"):
+        ingest.load_bus_files(files, records, strict=True)
+    assert not records.exists()
+    report = ingest.load_new_bus_files(files, records)
+    assert (report.files, report.rows_loaded, report.unreadable_clocks) == (2, 9001, 0)
+    assert [name for name, reason in report.refused if reason] == list(refused)
+    assert [file.name for file in ingest.unfinished_files(files, records)] == list(refused)
+    assert set(values_of(records.read(), "file_name")) == {"plain.csv", "sound [1] 5%.csv.zip"}
+
+
+def test_archives_give_the_records_that_their_files_would(spark, small_dir, tmp_path, records):
+    (tmp_path / "plain").mkdir()
+    for row in pq.read_table(f"{small_dir}/bus_archives.parquet").to_pylist():
+        if zipfile.is_zipfile(content := io.BytesIO(row["content"])):
+            archive = zipfile.ZipFile(content)
+            if len(names := archive.namelist()) == 1 and archive.testzip() is None:
+                (tmp_path / "plain" / row["file_name"][:-4]).write_bytes(archive.read(names[0]))
+    assert ingest.load_bus_files(landed_files(spark, str(tmp_path / "plain")), records).rows_loaded
+    expected = records.read().selectExpr("file_name || '.zip' AS file_name", *BUS_FIELDS)
+    assert rows_of(ingest_bus_archives(spark, small_dir)) == rows_of(expected)

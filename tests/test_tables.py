@@ -2,13 +2,17 @@
 
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kerbtime.plans.maintenance import compact
+from kerbtime.sources.filesystem import Folder
 from kerbtime.sources.layout import Layout
 from kerbtime.sources.literals import literal_frame
+from kerbtime.sources.publishing import publish_table
 from kerbtime.sources.scratch import materialize, shared_folder
 from kerbtime.sources.table import Table
 from tests.samples import rows_of, values_of
@@ -80,3 +84,60 @@ def test_a_cluster_gets_no_machine_local_scratch_folder():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_folders_stay_few_however_many_appends_come(spark, table, monkeypatch):
+    monkeypatch.setattr("kerbtime.sources.table.MOST_FOLDERS_PER_PARTITION", 4)
+    for value in range(4, 16):
+        table.append(literal_frame(spark, [(MAY, value)], SCHEMA), {"load_no": value})
+        assert len(table.folders([MAY])) <= 4
+    assert values_of(table.read(), "value") == list(range(1, 16))
+    assert table.marks() == {"load_no": 15}
+
+
+def test_expiry_removes_only_replaced_writes_of_the_same_run_after_their_wait(spark, table):
+    later_run = Table(spark, table.path, table.layout)
+    later_run.replace(literal_frame(spark, [(MAY, 8)], SCHEMA))
+    of_earlier_run = later_run.unused_folders()
+    later_run.replace(literal_frame(spark, [(MAY, 9)], SCHEMA))
+    pending = later_run.write(literal_frame(spark, [(APRIL, 10)], SCHEMA))
+    later_run.expire_own_writes(3600)
+    assert len(later_run.unused_folders()) == 3
+
+    later_run.expire_own_writes(0)
+    later_run.commit(pending)
+    assert later_run.unused_folders() == of_earlier_run
+    assert values_of(table.read(), "value") == [9, 10]
+
+
+def test_any_table_is_compacted_in_its_own_layout(spark, table, tmp_path):
+    plain = Table(spark, str(tmp_path / "plain"))
+    for _ in range(2):
+        plain.append(table.read())
+    for path in (plain.path, table.path):
+        compact(Table.open(spark, path))
+    assert len(plain.read().inputFiles()) == 1
+    assert values_of(plain.read(), "value") == [1, 1, 2, 2, 3, 3]
+    assert values_of(table.read([MAY]), "value") == [2]
+
+
+def test_a_plain_reader_gets_exactly_the_published_rows_even_after_a_stop(spark, table, tmp_path):
+    def publish():
+        return publish_table(table, str(tmp_path / "public"), "values")
+
+    def moves_only_the_old_one(folder, name, target, move=Folder.move):
+        if name.startswith("_drafts"):
+            raise ConnectionError
+        move(folder, name, target)
+
+    assert sorted(pq.read_table(publish())["value"].to_pylist()) == [1, 2, 3]
+    table.replace(literal_frame(spark, [(MAY, 9)] * 2, SCHEMA))
+    with patch.object(Folder, "move", moves_only_the_old_one), pytest.raises(ConnectionError):
+        publish()
+    assert pq.read_table(publish()).to_pylist() == [{"value": 9, "month": "2017-05-01"}] * 2
+    files = set(tmp_path.rglob("*"))
+    publish()
+    assert set(tmp_path.rglob("*")) == files
+
+    table.replace(table.read([]))
+    assert pq.read_table(publish()).to_pydict() == {"month": [], "value": []}

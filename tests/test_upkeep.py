@@ -25,6 +25,7 @@ from tests.samples import (
     record,
     records_frame,
     rows_of,
+    unreadable,
     utc,
     values_of,
     write_lines,
@@ -65,6 +66,16 @@ def test_an_older_load_never_overwrites_a_newer_one(spark, tmp_path):
     assert rows_of(table.read(), "delay_seconds", "load_no", "first_load_no") == [(-3, 2, 1)]
 
 
+def test_a_resent_row_leaves_the_other_days_of_its_month_unread(spark, tmp_path):
+    layout, schema = incremental.KEYED_DELAYS_LAYOUT, incremental.KEYED_DELAYS_SCHEMA
+    table = Table(spark, str(tmp_path), layout, schema)
+    first = record(delay=1), record(delay=2, vehicle_ref="V2"), record("2017-04-04 08:00:00", 3)
+    incremental.upsert_delays(table, records_frame(spark, *first))
+    with unreadable(table.folders(["2017-04-04"])):
+        incremental.upsert_delays(table, records_frame(spark, record(delay=9, load_no=2)))
+    assert values_of(table.read(), "delay_seconds") == [2, 3, 9]
+
+
 def test_a_backfill_adds_an_old_month_once(spark, tmp_path):
     table = delays_table(spark, tmp_path, record(IN_MAY, 1))
     may = table.folders()

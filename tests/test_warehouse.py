@@ -3,12 +3,27 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbtime.models import sql
 from kerbtime.plans.queries import build_warehouse_test_run
 from kerbtime.plans.warehouse import BuildFailed, BuildOptions, Warehouse
+from kerbtime.reports.queries import delay_by_line
+from kerbtime.sources.landing import landed_files
 from tests.comparison import run_sql
-from tests.samples import NOON, after, record, records_frame, rows_of, values_of, weather_frames
+from tests.samples import (
+    HEADER,
+    NOON,
+    after,
+    csv_line,
+    raw,
+    record,
+    records_frame,
+    rows_of,
+    values_of,
+    weather_frames,
+    write_lines,
+)
 
 
 @pytest.fixture
@@ -52,12 +67,15 @@ def test_a_failed_model_stops_only_those_that_read_it(spark, warehouse):
 
 def test_trial_and_full_builds_do_not_mix(spark, warehouse):
     reports = sources(spark, *(record(after(NOON, 150 - n), n) for n in range(150)))
+    warehouse.adopt(reports)
     trial = warehouse.build(reports, BuildOptions(test_run=True))
     assert trial.models["delay_facts"].count() == 100
+    assert rows_of(delay_by_line(spark, warehouse.folder)) == [("B1", 150, 74.5)]
     full = warehouse.build(reports)
     assert values_of(full.models["delay_facts"], "delay_seconds") == list(range(150))
-    with pytest.raises(ValueError, match="test run"):
-        warehouse.build(reports, BuildOptions(test_run=True))
+    warehouse.build(reports, BuildOptions(test_run=True))
+    assert spark.table("delay_facts").count() == 150
+    assert rows_of(delay_by_line(spark, warehouse.folder)) == [("B1", 150, 74.5)]
 
 
 def test_a_trial_holds_a_hundred_true_rows_of_each_staging_model(spark, odd_dir):
@@ -67,3 +85,37 @@ def test_a_trial_holds_a_hundred_true_rows_of_each_staging_model(spark, odd_dir)
     for name in sizes:
         whole = Counter(run_sql(getattr(sql, name.upper()), odd_dir)["record_id"].to_pylist())
         assert Counter(record_id for model, record_id in rows if model == name) <= whole
+
+
+def test_a_route_lies_in_one_file_even_when_the_stops_join_by_shuffle(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    monkeypatch.setattr("kerbtime.plans.warehouse.broadcast_if_small", lambda rows: rows)
+    reports = [
+        record(published_line_name=f"B{line}", next_stop_point_name=f"STOP {stop}")
+        for line in range(6)
+        for stop in range(30)
+    ]
+    build = Warehouse(session, str(tmp_path)).build(sources(session, *reports))
+    facts = build.models["delay_facts"]
+    assert len(facts.inputFiles()) > 1
+    assert facts.select("bus_line_id", F.input_file_name()).distinct().count() == 6
+
+
+def test_a_backfill_takes_in_an_old_month_that_a_refresh_has_loaded(spark, warehouse, tmp_path):
+    buses, weather, in_may = tmp_path / "buses", tmp_path / "weather", "2017-05-01 12:00:00"
+    for name in ("temperature", "humidity", "weather_description"):
+        write_lines(weather / f"{name}.csv", "datetime,New York", f"{NOON},1", f"{in_may},1")
+    write_lines(buses / "bus_1705.csv", HEADER, csv_line(raw(in_may, 5)))
+    warehouse.refresh(str(buses), str(weather))
+    write_lines(buses / "bus_1704.csv", HEADER, *[csv_line(raw(NOON, 4))] * 2)
+    skipping = warehouse.refresh(str(buses), str(weather))
+    assert 4 not in values_of(skipping.models["delay_facts"], "delay_seconds")
+
+    for _ in range(2):
+        warehouse.backfill(landed_files(spark, str(buses), "bus_1704"))
+    models = warehouse.build().models
+    assert values_of(models["delay_facts"], "delay_seconds").count(4) == 2
+    assert values_of(models["mart_line_weather"], "average_delay") == [4, 5]
