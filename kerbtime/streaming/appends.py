@@ -1,5 +1,7 @@
 """Streams that only add rows: loading files, the delays table and the production table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +13,56 @@ from kerbtime.models.marts import FACT_FIELDS, delay_facts
 from kerbtime.models.staging import stage_bus_records
 from kerbtime.operators.merges import partition_values
 from kerbtime.operators.planning import broadcast_if_small, cached
-from kerbtime.plans.ingest import skip_overlong
+from kerbtime.plans.ingest import LOADED_SCHEMA, as_next_load, finished_files, skip_overlong
 from kerbtime.schemas import BUS_FIELDS, ddl
-from kerbtime.session import side_by_side
-from kerbtime.sources.table import Marks
+from kerbtime.session import side_by_side, together
+from kerbtime.sources.filesystem import Folder
+from kerbtime.sources.layout import Layout
+from kerbtime.sources.literals import literal_frame
+from kerbtime.sources.table import Marks, Table
 from kerbtime.streaming.feed import cleaned_messages, staged_messages
-from kerbtime.streaming.job import StreamJob
+from kerbtime.streaming.job import StreamJob, has_batch
 
 
 class FileIngest(StreamJob):
-    """Loads each bus file of `stream_bus_files` once. Skipped records show in the progress."""
+    """Loads each bus file of `stream_bus_files` once, a batch being one load.
+
+    Given a warehouse's `records`, it appends to those and passes over the files that other loads
+    have put there, as they pass over its own. Skipped records show in the progress.
+    """
 
-    schema = ddl({"file_name": "string", **BUS_FIELDS})
+    schema = LOADED_SCHEMA
+
+    def __init__(self, spark: SparkSession, folder: str, records: Table | None = None):
+        super().__init__(spark, folder)
+        if records is not None:
+            self.table = records
+            # Each checkpoint numbers its batches from 0, and the table may outlive several.
+            checkpoint = Folder(spark, f"{self.folder}/checkpoint")
+            self.batch_mark = f"batch of {_job_id(checkpoint)}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_bus_rows(skip_overlong(stream, "parsing"), observation="cleaning")
 
     def merge(self, batch: DataFrame, marks: Marks) -> None:
-        counted = Observation()
-        written = self.table.write(batch.observe(counted, F.count("*").alias("rows")))
-        rows_loaded = self.rows_loaded() + counted.get["rows"]
-        self.table.commit(written, marks={**marks, "rows_loaded": rows_loaded})
+        streamed = self.table.marks().get("streamed_files", {})
+        # The pieces of one file can come in several batches, so the job's own files stay open.
+        own = set(streamed.get(self.batch_mark, []))
+        if others := finished_files(self.table) - own:
+            loaded = literal_frame(batch.sparkSession, zip(others), "file_name string")
+            batch = batch.join(loaded, "file_name", "anti")
+        rows, load_mark = as_next_load(batch, self.table)
+        seen = Observation()
+        counts = F.count("*").alias("rows"), F.collect_set("file_name").alias("files")
+        written = self.table.write(self.table.aligned(rows).observe(seen, *counts))
+        progress = {
+            "rows_loaded": self.rows_loaded() + seen.get["rows"],
+            "streamed_files": {**streamed, self.batch_mark: sorted({*own, *seen.get["files"]})},
+        }
+        self.table.commit(written, marks={**marks, **load_mark, **progress})
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("load_no")
 
     def rows_loaded(self) -> int:
         """How many rows all runs of the job have loaded."""
@@ -41,14 +72,19 @@ class FileIngest(StreamJob):
 class ArrivalDelays(StreamJob):
     """The delays table from the feed, with each message once, however late its copies come.
 
-    No watermark can promise that, and state without one would grow for ever. So each stored row
-    keeps its message's fingerprint, and a batch is checked against the stored rows of its own
-    days alone: copies agree on their recording time.
+    No watermark can promise that, and state without one would grow for ever. So the messages'
+    fingerprints are kept in day folders, and a batch is checked against those of its own days
+    alone: copies agree on their recording time.
     """
 
-    schema = ddl({**DELAY_FIELDS, "fingerprint": "binary", "record_date": "date"})
+    schema = ddl(DELAY_FIELDS)
     layout = DELAYS_LAYOUT
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = "fingerprint binary, batch bigint, record_date date"
+        self.seen = Table(spark, f"{self.folder}/seen", Layout("record_date"), schema)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = cleaned_messages(stream).withColumn("fingerprint", row_fingerprint(*BUS_FIELDS))
         delays = arrival_delays(stage_bus_records(messages, ["fingerprint"]), ["fingerprint"])
@@ -57,13 +93,18 @@ class ArrivalDelays(StreamJob):
     def merge(self, batch: DataFrame, marks: Marks) -> None:
         with cached(batch.distinct()) as arrivals:
             days = partition_values(arrivals, "record_date")
-            months = {day.replace(day=1) for day in days}
-            seen = self.table.read(months).where(F.col("record_date").isin(days))
-            unseen = arrivals.join(seen.select("fingerprint"), "fingerprint", "left_anti")
-            self.table.append(unseen.select(*batch.columns), marks)
-
-    def read(self) -> DataFrame:
-        return self.table.read().select(*DELAY_FIELDS)
+            # A batch that stopped halfway may find its own fingerprints there already.
+            earlier = self.seen.read(days).where(F.col("batch") < marks[self.batch_mark])
+            unseen = arrivals.join(earlier.select("fingerprint"), "fingerprint", "left_anti")
+            batch_no = F.lit(marks[self.batch_mark]).cast("bigint").alias("batch")
+            fingerprints, delays = together(
+                self.spark,
+                lambda: self.seen.write(unseen.select("fingerprint", batch_no, "record_date")),
+                lambda: self.table.write(unseen.select(*DELAY_FIELDS)),
+            )
+        if not has_batch(self.seen, marks):
+            self.seen.commit(fingerprints, marks=marks)
+        self.table.commit(delays, marks=marks)
 
 
 class EnrichedDelays(StreamJob):
@@ -80,3 +121,10 @@ class EnrichedDelays(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         delays = arrival_delays(staged_messages(stream), keep=["feed_id"])
         return delay_facts(delays, self._weather, self._stops, keep=["feed_id"])
+
+
+def _job_id(folder: Folder) -> str:
+    """A name for a job that lasts exactly as long as its checkpoint folder."""
+    if not folder.has("job_id"):
+        folder.publish_text("job_id", uuid.uuid4().hex)
+    return folder.read_text("job_id")

@@ -12,10 +12,14 @@ from kerbtime.sources.table import Marks, Table
 
 logger = logging.getLogger(__name__)
 
+# How long a running job keeps the files that it has replaced, for readers that still use them.
+KEEP_REPLACED_SECONDS = 6 * 3600
+
 
 def has_batch(table: Table, marks: Marks) -> bool:
     """Whether a table has taken in the batch that these marks stand for."""
-    return table.marks().get("batch", -1) >= marks["batch"]
+    stored = table.marks()
+    return all(stored.get(name, -1) >= number for name, number in marks.items())
 
 
 class StreamJob(ABC):
@@ -28,6 +32,7 @@ class StreamJob(ABC):
     schema: str
     layout = Layout()
     output_mode = "append"
+    batch_mark = "batch"
 
     def __init__(self, spark: SparkSession, folder: str):
         configure(spark)
@@ -68,9 +73,15 @@ class StreamJob(ABC):
 
     def deliver(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch unless it is already in."""
-        marks = {"batch": batch_id}
+        marks = {self.batch_mark: batch_id}
         if has_batch(self.table, marks):
             # Spark's own state only moves on when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
             self.merge(batch, marks)
+        for table in self.tables():
+            table.expire_own_writes(KEEP_REPLACED_SECONDS)
+
+    def tables(self) -> list[Table]:
+        """All tables that the job writes."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]

@@ -1,7 +1,7 @@
 """Streams that keep delay figures current: the monthly mart, alerts, and closed days.
 
 Messages can come days late and still count, so these figures are sums in stored tables and not
-stream state, which could never be let go. A batch rewrites only the months or days it touches.
+stream state, which could never be let go. A batch rewrites only the partitions that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,14 +31,21 @@ def _figures() -> list[Column]:
 
 
 class MonthlyMart(StreamJob):
-    """Monthly mean delay by route, stop and weekday; a late message updates its own month."""
+    """Monthly mean delay by route, stop and weekday; a late message updates its own month.
+
+    Cells lie by month and weekday, so a day's messages rewrite a seventh of their month.
+    """
 
     CELL = ("date_month", *DASHBOARD_ORDER)
     schema = (
         "date_month date, bus_line_id string, bus_stop_id string, day_of_week int, "
         "row_count bigint, total bigint"
     )
-    layout = Layout("date_month", cluster_by=DASHBOARD_ORDER, spread=Spread.AS_THEY_COME)
+    layout = Layout(
+        "month_and_weekday",
+        "year(date_month) * 1000 + month(date_month) * 10 + day_of_week",
+        DASHBOARD_ORDER,
+    )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         month = month_start("record_date_time").alias("date_month")

@@ -1,8 +1,8 @@
 """Streams that follow each vehicle: its status, its spells of service, its approaches to stops."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbtime.functions.times import plus_seconds, seconds_between, slot_number
@@ -53,7 +53,7 @@ class VehicleSpells(StreamJob):
     """Each vehicle's unbroken spells of service. A late message can extend one or unite two.
 
     Spark's session windows need a watermark, and would drop such messages. Here spells are stored
-    by the day they end, and a batch reopens only those that end near or after its oldest message.
+    by the day they end, and a batch rewrites only the days with a spell that its messages join.
     """
 
     schema = (
@@ -76,16 +76,36 @@ class VehicleSpells(StreamJob):
             F.sum("delay_seconds").alias("delay_sum"),
         )
         with cached(stretches.drop("slot")) as new:
-            reach = F.to_date(plus_seconds(F.min("started_at"), -SPELL_GAP_SECONDS))
-            first_day = new.agg(reach).first()[0]
-            if first_day is None:
-                return
-            days = [day for day in self.table.partitions() if day >= first_day.isoformat()]
-            both = self.table.read(days).select(*new.columns).union(new)
+            days = self._days_joined_by(new)
+            both = new.union(self.table.read(days).select(*new.columns))
             spells = merge_intervals(
                 both, ["vehicle_ref"], "started_at", "ended_at", SPELL_GAP_SECONDS
             )
-            self.table.replace_partitions(spells, days, marks)
+            lengths, length = Observation(), F.date_diff("ended_at", "started_at")
+            written = self.table.write(spells.observe(lengths, F.max(length).alias("longest")))
+        longest = max(lengths.get["longest"] if written.folders else 0, self._longest_days())
+        self.table.commit(written, days, {**marks, "longest_days": longest})
+
+    def _days_joined_by(self, stretches: DataFrame) -> list[date]:
+        """The days on which a stored spell ends that lies within the gap of a new stretch."""
+        in_reach = {
+            day + timedelta(days=offset)
+            for day in partition_values(stretches, F.to_date("started_at"))
+            for offset in range(-1, self._longest_days() + 2)
+        }
+        if not self.table.folders(in_reach):
+            return []
+        near = stretches.select(
+            F.col("vehicle_ref").alias("vehicle"),
+            plus_seconds("started_at", -SPELL_GAP_SECONDS).alias("earliest"),
+            plus_seconds("ended_at", SPELL_GAP_SECONDS).alias("latest"),
+        )
+        joins = F.expr("vehicle_ref = vehicle AND ended_at >= earliest AND started_at <= latest")
+        return partition_values(self.table.read(in_reach).join(near, joins, "semi"), "ended_on")
+
+    def _longest_days(self) -> int:
+        """The most midnights that any stored spell spans."""
+        return self.table.marks().get("longest_days", len(self.table.partitions()))
 
     def read(self) -> DataFrame:
         average = F.try_divide("delay_sum", "arrivals")

@@ -4,7 +4,10 @@ from unittest.mock import patch
 
 import pytest
 
+from kerbtime.plans import ingest
+from kerbtime.plans.warehouse import Warehouse
 from kerbtime.sources.csv_files import stream_bus_files
+from kerbtime.sources.landing import landed_files
 from kerbtime.sources.table import Table
 from kerbtime.streaming.appends import ArrivalDelays, FileIngest
 from kerbtime.streaming.feed import stream_feed
@@ -19,7 +22,9 @@ from tests.samples import (
     message,
     raw,
     rows_of,
+    unreadable,
     values_of,
+    weather_frames,
     write_lines,
 )
 
@@ -142,3 +147,44 @@ def test_an_approach_finds_its_earliest_halt_whichever_comes_first(spark, tmp_pa
     assert rows_of(job.read(), "feed_id", "error_seconds") == [(3, -600), (4, None)]
     job = feed.deliver_with_stops(message(5, after(midnight, 20)))
     assert rows_of(job.read(), "feed_id", "error_seconds") == [(3, -120), (4, None)]
+
+
+@pytest.mark.parametrize("kind", [ArrivalDelays, MonthlyMart, VehicleSpells])
+def test_a_late_message_leaves_other_days_of_its_month_unread(spark, tmp_path, kind):
+    feed = Feed(spark, tmp_path, kind)
+    job = feed.deliver(message(1, "2017-04-20 12:00:00"))
+    others = {folder for table in job.tables() for folder in table.folders()}
+    with unreadable(others):
+        job = feed.deliver(message(2, NOON))
+    assert others < {folder for table in job.tables() for folder in table.folders()}
+    assert job.read().count() == 2
+
+
+def test_a_message_of_another_vehicle_rewrites_no_spell(spark, tmp_path):
+    feed = Feed(spark, tmp_path, VehicleSpells)
+    before = set(feed.deliver(message(1)).table.folders())
+    assert before < set(feed.deliver(message(2, vehicle_ref="V2")).table.folders())
+
+
+def test_streamed_and_loaded_files_meet_once_each_in_a_warehouse(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
+    records = warehouse.table("bus_records")
+
+    def stream(job):
+        files = stream_bus_files(spark, str(landing))
+        FileIngest(spark, str(tmp_path / job), records).catch_up(files)
+
+    write_lines(landing / "a.csv", HEADER, csv_line(raw(delay=10)))
+    ingest.load_new_bus_files(landed_files(spark, str(landing)), records)
+    for name, delay in (("b", 20), ("c", 60)):
+        write_lines(landing / f"{name}.csv", HEADER, csv_line(raw(delay=delay)))
+        stream(name)
+    assert ingest.unfinished_files(landed_files(spark, str(landing)), records) == []
+    loads = rows_of(records.read(), "file_name", "load_no")
+    assert loads == [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)]
+
+    warehouse.adopt(weather_frames(spark, {NOON: "mist"}))
+    assert values_of(warehouse.build().models["mart_line_weather"], "average_delay") == [30]
+    write_lines(landing / "d.csv.zip", "packed", "bytes")
+    with pytest.raises(Exception, match="only CSV"):
+        stream("c")
