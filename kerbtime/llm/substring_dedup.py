@@ -53,11 +53,12 @@ def remove_repeated_passages(
         raise ValueError("window and block_windows must be at least 1")
     texts = id_and_text(docs)
     named, unnamed = texts.where(F.isnotnull("doc_id")), texts.where(F.isnull("doc_id"))
-    return (
-        named.join(reference_blocks(named, window, block_windows), "doc_id", "left")
-        .unionByName(unnamed, allowMissingColumns=True)
-        .mapInArrow(partial(_parse_batches, window=window), _RESULT)
-    )
+    references = reference_blocks(named, window, block_windows)
+    nothing = F.lit(None).cast(references.schema["references"].dataType)
+    parse = partial(_parse_batches, window=window)
+    # Uniting only the results lets one shuffle of the texts serve both the blocks and the parse.
+    parsed = named.join(references, "doc_id", "left").mapInArrow(parse, _RESULT)
+    return parsed.union(unnamed.withColumn("references", nothing).mapInArrow(parse, _RESULT))
 
 
 class Factoriser:

@@ -1,9 +1,11 @@
 """Relative Lempel-Ziv deduplication against a table of every window."""
 
 import random
+import re
 
 import pytest
 
+from kerbtime.llm.corpus import store
 from kerbtime.llm.substring_dedup import remove_repeated_passages
 from tests.llm.samples import bag, documents, odd_rows, prose, words_of
 
@@ -63,5 +65,15 @@ def test_texts_full_of_overlapping_repeats(spark, window, block_windows, letters
     assert bag(parsed.select(*COLUMNS)) == bag(by_every_window(rows, window))
 
 
+def test_blocks_and_parse_share_one_shuffle_of_the_texts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = store(documents(session, [(1, numbered(0, 60)), (2, numbered(0, 70))]))
+    parsed = remove_repeated_passages(docs)
+    assert sorted(row.n_removed for row in parsed.collect()) == [0, 60]
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan), plan
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
