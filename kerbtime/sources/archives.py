@@ -9,7 +9,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import count, islice
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -29,6 +29,8 @@ ARCHIVE_SUFFIX = ".zip"
 
 _BATCH_LINES = 10_000
 _BLOCK_BYTES = 1024 * 1024
+# The two headers of one entry, and the record that ends the archive.
+_SMALLEST_ARCHIVE_BYTES = 30 + 46 + 22
 _UNPACKED = "part string, file_name string, piece bigint, block_no bigint, content binary"
 # What damage raises. A failing file system raises OSError, which fails the task for a retry.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError)
@@ -123,7 +125,9 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield row("verdict", name, 0, 0, verdict.encode())
 
 
-def _blocks_of_lines(file: BinaryIO) -> Iterator[bytes]:
+def _blocks_of_lines(file: pa.NativeFile) -> Iterator[bytes]:
+    if file.size() < _SMALLEST_ARCHIVE_BYTES:
+        raise ValueError("too short for a zip archive with an entry")
     if not zipfile.is_zipfile(file):
         raise ValueError("not a complete zip archive")
     archive = zipfile.ZipFile(file)
