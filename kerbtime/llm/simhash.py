@@ -98,11 +98,15 @@ def spanning_links(fingerprints: DataFrame, count: int, max_distance: int) -> Da
     spread = fingerprints.select(own).repartition(tasks, own)
 
     def variants(radius: int) -> DataFrame:
+        masks = _masks(radius)
+        # A variant travels as the number of its mask, which takes two bytes instead of eight.
+        flipped = own.bitwiseXOR(masks[F.col("mask_no")])
         return (
-            spread.select(own, F.explode(_masks(radius)).alias("flips"))
+            spread.select(own, F.posexplode(masks).alias("mask_no", "flips"))
             .where((F.bit_count(flips) <= near) | (own.bitwiseAND(flips) == flips))
-            .select(own, own.bitwiseXOR(flips).alias("variant"))
-            .repartition(tasks, variant)
+            .select(own, "mask_no")
+            .repartition(tasks, flipped)
+            .select(own, flipped.alias("variant"))
         )
 
     hubs = variants(near).groupBy(variant).agg(F.min(own).alias("hub"))
