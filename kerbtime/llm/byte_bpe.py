@@ -25,6 +25,16 @@ from kerbtime.llm.words import as_lists, bounds_of, group_sums, list_lengths, ma
 # The split into pre-tokens that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The ranges of the letters and digits that came after Unicode 16.0. The `regex` module may know
+# them, but tiktoken splits them as symbols, and so must whatever is to give the same ids.
+_NEWER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FC3F
+"""
+_NEWER_LETTER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_LETTERS}]")
+
 # Byte b is the letter U+0100 + b, which keeps clear of all that sentencepiece treats specially.
 _FIRST_LETTER = 0x100
 _LETTER_OF_BYTE = "".join(chr(_FIRST_LETTER + byte) for byte in range(256))
@@ -69,7 +79,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Each different pre-token of the batch is encoded once."""
-        split = [pa.array(self._pre_tokens(text), pa.binary()) for text in texts.to_pylist()]
+        rows = zip(texts.to_pylist(), pc.match_substring_regex(texts, _NEWER_LETTER).to_pylist())
+        split = [pa.array(self._pre_tokens(*row), pa.binary()) for row in rows]
         pre_tokens = pa.concat_arrays(split).dictionary_encode()
         distinct = pre_tokens.dictionary.to_numpy(zero_copy_only=False)
         ids = self._merge(list(map(_letters, distinct))).take(pre_tokens.indices)
@@ -83,9 +94,10 @@ class Codec:
         pieces = self._piece_bytes.take(pc.if_else(in_range, ids, None))
         return pc.binary_join(as_lists(pieces, list_lengths(lists)), b"")
 
-    def _pre_tokens(self, text: str) -> list[str]:
-        if self._split.groups:
-            return [match[0] for match in self._split.finditer(text)]
+    def _pre_tokens(self, text: str, has_newer_letters: bool) -> list[str]:
+        if has_newer_letters or self._split.groups:
+            matches = self._split.finditer(regex.sub(_NEWER_LETTER, "\ufffd", text))
+            return [text[match.start() : match.end()] for match in matches]
         return self._split.findall(text, concurrent=False)
 
     def _merge(self, pre_tokens: list[str]) -> pa.ListArray:

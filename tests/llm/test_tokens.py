@@ -42,6 +42,17 @@ def test_ids_are_the_librarys_for_any_mix_of_characters(vocabulary):
     assert codec.encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
+def test_every_character_is_split_as_the_library_splits_it():
+    # A letter, a digit and a symbol merge with any next byte, unless the split comes between.
+    pieces = [lead + bytes([byte]) for lead in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    probes = ["a{0}1{0}!{0}".format(chr(n)) for n in (*range(0xD800), *range(0xE000, 0x40000))]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    ids, encode = Codec(serialise_model(ranks)).encode(pa.array(texts)), library_encoder(ranks)
+    wrong = [text[1] for text, own in zip(texts, ids.to_pylist()) if own != encode(text)]
+    assert wrong == []
+
+
 def test_a_piece_that_no_merges_lead_to_still_takes_a_whole_pre_token():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 300}
     codec = Codec(serialise_model(ranks))
