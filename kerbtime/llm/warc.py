@@ -5,6 +5,7 @@ Spark does all file access, so any file system works, large plain files are spli
 gzip files are streamed, and a retried task leaves no second copy.
 """
 
+import gzip
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbtime.llm.corpus import prepare
 from kerbtime.llm.words import SLICE_BYTES
+from kerbtime.sources.filesystem import Folder
 
 Headers = list[tuple[str, str]]
 # Headers, block, and what is wrong with the record, if anything.
@@ -34,6 +36,8 @@ _RECORD_START = b"\n" + _VERSION
 _BLANK_LINE = b"\r\n\r\n"
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
+_FILE_SUFFIXES = {"gzip": ".warc.gz", "none": ".warc"}
+_GZIP_LEVEL = 6
 
 
 def header(name: str) -> Column:
@@ -46,16 +50,27 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> No
     """Write records as WARC 1.1 files in a new folder, one for each task.
 
     Content-Length is set from the block, which is empty if null. Headers with a null value are
-    left out, and line breaks in one become spaces. Compression covers a file as a whole.
+    left out, and line breaks in one become spaces. Unless `compression` is "none", each record is
+    a gzip member of its own, so that an index can point into the file.
     """
+    if compression not in _FILE_SUFFIXES:
+        raise ValueError(f"compression must be one of {', '.join(_FILE_SUFFIXES)}")
+    prepare(records.sparkSession)
     block = F.coalesce("block", F.lit(b""))
     given = F.filter("headers", lambda field: F.lower(field["name"]) != "content-length")
     lines = F.transform(given, lambda field: F.concat(field["name"], F.lit(": "), field["value"]))
     lines = F.transform(lines, lambda line: F.regexp_replace(line, "[\r\n]", " "))
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string"))
     head = F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length).cast("binary")
-    serialised = F.concat(head, F.lit(_BLANK_LINE), block).cast("string")
-    records.select(serialised).write.text(folder, compression, lineSep=_BLANK_LINE.decode())
+    # The text sink puts a separator after each row, so rows come without their last bytes.
+    content, ending = F.concat(head, F.lit(_BLANK_LINE), block), _BLANK_LINE.decode()
+    if compression == "gzip":
+        content, ending = F.arrow_udf(_gzip_members, "binary")(content), "\0"
+    records.select(content.cast("string")).write.text(folder, "none", lineSep=ending)
+
+    written, suffix = Folder(records.sparkSession, folder), _FILE_SUFFIXES[compression]
+    for name in written.names("part-"):
+        written.move(name, f"{written.path}/{name.removesuffix('.txt')}{suffix}")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -104,6 +119,19 @@ def record_batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
         yield packed(rows)
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record with its closing blank line as a gzip member, less the zero byte at the end.
+
+    That byte is the top one of the record's size. Where it is not zero, an empty member follows.
+    """
+
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record + _BLANK_LINE, _GZIP_LEVEL, mtime=0)
+        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+
+    return pa.array(map(member, records.to_pylist()), pa.binary())
+
+
 def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (_, from_start), group in groupby(rows, itemgetter(0, 1)):

@@ -1,10 +1,13 @@
 """Making sense of one HTTP response: its head, its decoded text, and the content of its HTML."""
 
+import codecs
 import html
 import re
 import zlib
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+
 from kerbtime.llm.warc import by_name, parse_head
 
 # A body that inflates beyond this is refused as a decompression bomb.
@@ -44,6 +47,12 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # HTML demands that a page names its encoding within this many bytes.
 _CHARSET_WITHIN = 1024
+# As in browsers, a byte order mark outranks any label, and two labels stand for a wider encoding.
+_MARKED = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_BE: "utf-16", codecs.BOM_UTF16_LE: "utf-16"}
+_WIDER = {"ascii": "cp1252", "iso8859-1": "cp1252"}
+# The content encodings that zlib undoes, and Arrow's names for the others.
+_ZLIB_CODINGS = ("gzip", "x-gzip", "deflate")
+_ARROW_CODINGS = {"br": "brotli", "zstd": "zstd"}
 
 
 class HttpResponse:
@@ -69,13 +78,16 @@ class HttpResponse:
         coding = self._named.get("content-encoding", "").lower()
         if body and coding not in ("", "identity"):
             body = _inflate(body, coding)
-        for place in (self._named.get("content-type", "").encode(), body[:_CHARSET_WITHIN]):
-            if declared := _CHARSET.search(place):
-                try:
-                    return body.decode(declared[1].decode(), "replace").removeprefix("\ufeff")
-                except (LookupError, UnicodeError):
-                    continue
-        return body.decode("utf-8-sig", "replace")
+        marked = [encoding for mark, encoding in _MARKED.items() if body.startswith(mark)]
+        places = self._named.get("content-type", "").encode(), body[:_CHARSET_WITHIN]
+        declared = [found[1].decode() for found in map(_CHARSET.search, places) if found]
+        for label in marked + declared:
+            try:
+                encoding = codecs.lookup(label).name
+                return body.decode(_WIDER.get(encoding, encoding), "replace").removeprefix("\ufeff")
+            except (LookupError, UnicodeError):
+                continue
+        return body.decode(errors="replace")
 
 
 @dataclass
@@ -140,15 +152,23 @@ def _unchunk(body: bytes) -> bytes:
 
 
 def _inflate(body: bytes, coding: str) -> bytes:
-    if coding not in ("gzip", "x-gzip", "deflate"):
+    try:
+        inflated = _decompress(body, coding, MAX_INFLATED_BYTES + 1)
+    except (zlib.error, OSError) as error:
+        raise ValueError(f"damaged {coding} body") from error
+    if len(inflated) > MAX_INFLATED_BYTES:
+        raise ValueError("the body inflates too far")
+    return inflated
+
+
+def _decompress(body: bytes, coding: str, limit: int) -> bytes:
+    if coding in _ARROW_CODINGS:
+        with pa.input_stream(pa.py_buffer(body), _ARROW_CODINGS[coding]) as stream:
+            return stream.read(limit)
+    if coding not in _ZLIB_CODINGS:
         raise ValueError(f"unsupported content encoding {coding}")
-    # First with a gzip or zlib header, then without any, as some servers send deflate.
-    for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-        try:
-            inflated = zlib.decompressobj(window_bits).decompress(body, MAX_INFLATED_BYTES + 1)
-        except zlib.error:
-            continue
-        if len(inflated) > MAX_INFLATED_BYTES:
-            raise ValueError("the body inflates too far")
-        return inflated
-    raise ValueError(f"damaged {coding} body")
+    try:
+        return zlib.decompressobj(32 + zlib.MAX_WBITS).decompress(body, limit)
+    except zlib.error:
+        # Some servers send deflate without a gzip or zlib header.
+        return zlib.decompressobj(-zlib.MAX_WBITS).decompress(body, limit)

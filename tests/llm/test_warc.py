@@ -4,7 +4,9 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,10 @@ def raw_record(block, length=None):
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def packed(codec):
+    return pa.compress(b"<p>packed", codec, asbytes=True)
+
+
 def sha1(content):
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -62,6 +68,27 @@ def test_any_bytes_come_back_from_files(spark, tmp_path, compression):
     assert bag((row.block, row.problem, *row.headers) for row in read) == bag(expected)
 
 
+def test_each_record_can_be_unpacked_from_its_own_offset(spark, tmp_path):
+    sizes = [0, 5, 2**24, 7]
+    blocks = literal_frame(spark, zip(sizes), "size int").coalesce(1).selectExpr(
+        "array(struct('Name' AS name, 'x' AS value)) AS headers",
+        "binary(repeat('b', size)) AS block",
+    )
+    write_warc(blocks, str(tmp_path / "w"))
+    (file,) = (tmp_path / "w").glob("*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    record = b"WARC/1.1\r\nName: x\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+    expected = [record % (size, b"b" * size) for size in sizes]
+    assert [sha1(member) for member in members if member] == list(map(sha1, expected))
+    read = read_warc(spark, str(tmp_path / "w")).select(F.length("block"), "problem")
+    assert read.collect() == [(size, None) for size in sizes]
+
+
 def test_a_plain_file_is_shared_between_tasks(spark, tmp_path):
     blocks = [f"{n} ".encode() * n + b"\r\n" * (n % 3) for n in range(200)]
     (tmp_path / "a.warc").write_bytes(b"".join(map(raw_record, blocks)))
@@ -135,7 +162,17 @@ def test_awkward_responses_each_give_their_records(spark):
         (response(b"caf\xe9", media="text/html; charset=ISO-8859-1"), "café"),
         (response(b"<meta charset=cp1252>caf\xe9", media="text/html; charset=nonsense"), "café"),
         (response(b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n", "Transfer-Encoding: chunked"), "abc"),
+        (response(b"\x93a\x94", media="text/html; charset=latin1"), "“a”"),
+        (response("<p>é".encode("utf-16"), media="text/html; charset=latin1"), "é"),
+        (response("<p>é".encode("utf-8-sig"), media="text/html; charset=latin1"), "é"),
+        (response("<p>é".encode(), media="text/html; charset=base64"), "é"),
         (response(gzip.compress(b"<p>packed", mtime=0), "Content-Encoding: gzip"), "packed"),
+        (response(zlib.compress(b"<p>packed")[2:-4], "Content-Encoding: deflate"), "packed"),
+        (response(packed("brotli"), "Content-Encoding: br"), "packed"),
+        (response(packed("zstd"), "Content-Encoding: zstd"), "packed"),
+        # Deliberately corrupted: a body cut short, and one under an unknown encoding.
+        (response(packed("zstd")[:-3], "Content-Encoding: zstd"), None),
+        (response(packed("zstd"), "Content-Encoding: other"), None),
         (response(b"<b> stays\n", media="text/plain"), "<b> stays\n"),
         (response(b"\xff\xff", "Content-Encoding: gzip"), None),
         (response(b"\x89PNG", media="image/png"), None),
