@@ -1,13 +1,13 @@
 """A quality classifier that is learnt as a Bradley-Terry ranking.
 
 A text's *strength* is a sum of piecewise linear functions of its features, and one text is
-preferred to another with probability sigmoid(difference of strengths). Labels give the preference
-pairs: a good document beats a bad one. A ranking has no zero of its own, so the line between
-rejected and accepted is then drawn at a quantile of the strengths of the whole corpus.
+preferred to another with probability sigmoid(difference of strengths). The preference pairs are
+given, or follow from labels: a good document beats a bad one. A ranking has no zero of its own, so
+the line between rejected and accepted is drawn at a quantile of the strengths of the whole corpus.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,10 @@ class RankingOptions:
     accept_at: float = 0.3
     reject_share: float | None = None
 
+    def __post_init__(self):
+        if not (0 < self.accept_at < 1 and 0 <= (self.reject_share or 0) <= 1):
+            raise ValueError("needs 0 < accept_at < 1 and 0 <= reject_share <= 1")
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -94,8 +98,7 @@ def train_quality_classifier(
         .agg(F.avg("quality").alias("label"))
         .where(F.col("label").isin(0, 1))
     )
-    measured = id_and_text(docs).select("doc_id", text_features("text").alias("features"))
-    corpus = store(measured.join(verdicts, "doc_id", "left"))
+    corpus = store(_measured(docs).join(verdicts, "doc_id", "left"))
 
     labelled = corpus.where(F.isnotnull("label"))
     sample = bounded_sample(labelled, options.max_labelled, "doc_id", "features")
@@ -104,6 +107,38 @@ def train_quality_classifier(
     return QualityClassifier(ranking, *_quantile_cut(corpus, ranking, options), options.accept_at)
 
 
+def train_on_preferences(
+    docs: DataFrame,
+    preferences: DataFrame,
+    reject_share: float,
+    options: RankingOptions = RankingOptions(),
+) -> QualityClassifier:
+    """Learn from judgements (`winner_id`, `loser_id`), and reject the weakest share of `docs`.
+
+    A judgement is ignored if an id is null, or names no text or several different ones. A repeated
+    one counts once, and two opposite ones make a tie. At most `max_labelled` / 2 are fitted on, and
+    without any everything is accepted. Other columns are ignored.
+    """
+    options = replace(options, reject_share=reject_share)
+    corpus = store(_measured(docs))
+    unambiguous = (
+        corpus.groupBy("doc_id")
+        .agg(F.min("features").alias("features"), F.max("features").alias("greatest"))
+        .where("features = greatest")
+        .drop("greatest")
+    )
+    sides, ids = ("winner", "loser"), ("winner_id", "loser_id")
+    pairs = preferences.select(*ids).where("winner_id <> loser_id").distinct()
+    for side, side_id in zip(sides, ids):
+        pairs = pairs.join(unambiguous.toDF(side_id, side), side_id)
+
+    sample = bounded_sample(store(pairs), options.max_labelled // 2, *ids)
+    features = np.vstack([_matrix(sample[side].combine_chunks()) for side in sides])
+    ranking = fit_ranking(features, *np.split(np.arange(len(features)), 2), options.ridge)
+    cut = _quantile_cut(corpus.withColumn("label", F.lit(None)), ranking, options)
+    return QualityClassifier(ranking, *cut, options.accept_at)
+
+
 def fit_ranking(
     features: np.ndarray, winners: np.ndarray, losers: np.ndarray, ridge: float = 1.0
 ) -> Ranking:
@@ -119,6 +154,10 @@ def fit_ranking(
     return Ranking(knots, fit_logistic(differences, wins, counts, np.zeros(ramps.shape[1]), ridge))
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    return id_and_text(docs).select("doc_id", text_features("text").alias("features"))
+
+
 def _preference_pairs(good: np.ndarray, pairs: int) -> tuple[np.ndarray, np.ndarray]:
     """Winners and losers, matched at random, with each document in an equal share of the pairs."""
     if good.all() or not good.any():

@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from kerbtime.llm.logistic import sigmoid
-from kerbtime.llm.quality import RankingOptions, fit_ranking, train_quality_classifier
+from kerbtime.llm.quality import (
+    RankingOptions,
+    fit_ranking,
+    train_on_preferences,
+    train_quality_classifier,
+)
 from kerbtime.sources.literals import literal_frame
 from tests.llm.samples import bag, documents, odd_rows, prose
 
@@ -13,6 +18,11 @@ def labels(spark, rows):
     return literal_frame(spark, rows, "doc_id bigint, quality int").selectExpr("*", "'x' AS label")
 
 
+def preferences(spark, rows):
+    table = literal_frame(spark, rows, "winner_id bigint, loser_id bigint")
+    return table.selectExpr("*", "'x' AS winner")
+
+
 def is_good(number):
     return number % 5 > 0
 
@@ -60,6 +70,24 @@ def test_a_given_quantile_is_that_of_all_documents(spark):
     assert classifier.keep_accepted(corpus).count() == round(400 * (1 - classifier.rejected_share))
 
 
+def test_judgements_between_two_documents_rank_unseen_ones(spark):
+    corpus = documents(spark, [(n, text_of(n)) for n in range(400)])
+    judged = [(n, 5 * (n * 7 % 60)) for n in range(300) if is_good(n)]
+    mistaken = [(loser, winner) for winner, loser in judged[::40]]
+    classifier = train_on_preferences(corpus, preferences(spark, judged * 2 + mistaken), 0.2)
+    assert classifier.rejected_share == pytest.approx(0.2, abs=0.01)
+    unseen = range(1000, 1300)
+    kept = classifier.keep_accepted(documents(spark, [(n, text_of(n)) for n in unseen]))
+    assert len({row.doc_id for row in kept.collect()} ^ set(filter(is_good, unseen))) <= 6
+
+
+@pytest.mark.parametrize("rows", [[], odd_rows()])
+def test_judgements_that_name_no_single_text_teach_nothing(spark, rows):
+    docs = documents(spark, rows)
+    useless = preferences(spark, [(9004, None), (9004, 9004), (9004, 7777), (9008, 9004)])
+    assert bag(train_on_preferences(docs, useless, 0.5).keep_accepted(docs)) == bag(docs)
+
+
 @pytest.mark.parametrize("rows, verdicts", [([], [(1, 0)]), (odd_rows(), [(9004, 0), (9005, 0)])])
 def test_without_a_preference_everything_is_accepted(spark, rows, verdicts):
     docs = documents(spark, rows)
