@@ -16,7 +16,6 @@ from kerbtime.llm.pii import redact_personal_data
 from kerbtime.llm.queries import VOCABULARY, quality_classifier
 from kerbtime.llm.simhash import drop_near_duplicates
 from kerbtime.llm.vocabulary import read_ranks
-from kerbtime.operators.planning import with_columns_once
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +44,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row `doc_id`, `token_ids`, `n_tokens`, and whether decoding gives the text back."""
     bpe = ByteBpe(spark, read_ranks(VOCABULARY))
-    return with_columns_once(docs.select("doc_id", "text"), token_ids=bpe.encode("text")).select(
+    return docs.select("doc_id", "text", bpe.round_trip("text").alias("coded")).select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (bpe.decode("token_ids") == whole_text("text").cast("binary")).alias("round_trip"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        (F.col("coded.decoded") == whole_text("text").cast("binary")).alias("round_trip"),
     )
 
 

@@ -69,6 +69,16 @@ class ByteBpe:
 
         return decoded(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's `ids` and the bytes `decoded` from them, in one Python worker instead of two."""
+        codec = self._codec
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+        return map_texts(both, text, "ids array<int>, decoded binary")
+
 
 class Codec:
     """The work inside a task. It travels as the serialised model, which is loaded on first use."""

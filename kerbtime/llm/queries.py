@@ -66,13 +66,13 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Each document encoded to byte-level BPE ids and decoded again."""
     bpe = ByteBpe(spark, read_ranks(VOCABULARY, tokenizers))
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    ids = F.col("ids")
-    return with_columns_once(docs, ids=bpe.encode("text")).select(
+    docs = read_table(spark, sf_dir, "documents")
+    ids = F.col("coded.ids")
+    return docs.select("doc_id", bpe.round_trip("text").alias("coded")).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

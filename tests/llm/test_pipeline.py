@@ -1,6 +1,7 @@
 """The pipeline and the queries over a folder of planted cases. The address in it is made up."""
 
 import hashlib
+import re
 import zlib
 
 import pyarrow as pa
@@ -64,6 +65,15 @@ def test_stages_take_awkward_rows_and_keep_their_columns(spark, folder, rows, le
         assert name == "tokens" or docs.dtypes == given.dtypes
 
 
+def test_a_text_is_sent_to_python_once_to_be_encoded_and_decoded(spark, folder, capsys):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    stage = corpus_pipeline.tokenise(spark, docs, folder)
+    for rows in (stage, queries.token_round_trip(spark, folder)):
+        rows.explain()
+        (call,) = re.findall("ArrowEvalPython .*", capsys.readouterr().out)
+        assert call.count("pythonUDF") == 1
+
+
 def test_queries_report_digests_and_folds(spark, folder):
     def by_id(query):
         return {row.doc_id: row for row in query(spark, folder).collect()}
