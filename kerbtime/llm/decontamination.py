@@ -192,12 +192,16 @@ class _Shard:
         self._item_bounds = bounds_of(list_lengths(spelt))
 
         entry_counts = items["entries"].to_numpy()
-        self._item_of_entry = owners_of(entry_counts)
         owners = pd.Index(items["item_no"].to_numpy()).get_indexer(postings["item_no"].to_numpy())
         entries = bounds_of(entry_counts)[owners] + postings["part"].to_numpy()
         weights = postings["weight"].to_numpy()
-        impacts = weights / np.bincount(entries, weights)[entries]
-        self._index = BlockMaxIndex(terms.indices.to_numpy(), entries, impacts)
+        own_scores = np.bincount(entries, weights)
+        # Entries with like scores have like impacts, so side by side they keep block maxima low.
+        order = np.argsort(own_scores)
+        self._item_of_entry = owners_of(entry_counts)[order]
+        self._index = BlockMaxIndex(
+            terms.indices.to_numpy(), np.argsort(order)[entries], weights / own_scores[entries]
+        )
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The verified leaks in a batch of documents."""

@@ -12,7 +12,8 @@ import numpy as np
 
 from kerbtime.llm.words import bounds_of, group_sums, owners_of, ranges, run_starts, slices
 
-BLOCK_ENTRIES = 8
+# A passage has so many terms that the maxima of a larger block often add up by chance.
+BLOCK_ENTRIES = 4
 
 _CURSORS_AT_ONCE = 250_000
 # Bounds are sums in another order than scores, so they get the benefit of any rounding.
