@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import bounded_sample, prepare, store
 from kerbtime.llm.quantiser import Quantiser
-from kerbtime.llm.words import as_lists, list_lengths, owners_of, ranges
+from kerbtime.llm.words import as_lists, bounds_of, list_lengths, ranges
 from kerbtime.operators.graphs import connected_components
 from kerbtime.sources.literals import literal_frame
 
@@ -31,13 +31,15 @@ _FINDINGS = "node bigint, links bigint, joined_to bigint"
 class IndexOptions:
     """How the index is built and searched.
 
-    max_sample: the most vectors that the quantiser is fitted on; all vectors are indexed.
+    max_sample, max_sample_values: the most vectors, and the most components in all, that the
+        quantiser is fitted on. They have the commonest length; all vectors are indexed.
     recall: the share of pairs right at the threshold that probing should reach.
     lists: the number of inverted lists; by default the root of the largest label's size.
     tile_size: about the most queries, and the most entries, that meet in one piece of work.
     """
 
     max_sample: int = 100_000
+    max_sample_values: int = 10_000_000
     recall: float = 0.99
     lists: int | None = None
     tile_size: int = 1024
@@ -65,7 +67,7 @@ def near_duplicate_vectors(
         usable.groupBy("label", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("draw", F.xxhash64("label", "embedding"))
+        .withColumns({"draw": F.xxhash64("label", "embedding"), "length": F.size("embedding")})
     )
     findings = store(_search(nodes, threshold, options))
 
@@ -96,11 +98,16 @@ def _usable() -> Column:
 def _search(nodes: DataFrame, threshold: float, options: IndexOptions) -> DataFrame:
     """Per tile and `node` with links in it: their number, and a node that it is `joined_to`."""
     spark = nodes.sparkSession
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
-    if largest is None:
+    sizes = nodes.groupBy("label", "length").count()
+    by_length = sizes.groupBy("length").agg(F.max("count"), F.sum("count").alias("nodes"))
+    commonest = by_length.orderBy(F.desc("nodes"), "length").first()
+    if commonest is None:
         return literal_frame(spark, [], _FINDINGS)
-    drawn = bounded_sample(nodes.select("draw", "embedding"), options.max_sample, "draw")
-    sample = _unit_vectors(drawn["embedding"].combine_chunks())
+    dimensions, largest, _ = commonest
+    usual = nodes.where(F.col("length") == dimensions).select("draw", "embedding")
+    limit = min(options.max_sample, math.ceil(options.max_sample_values / dimensions))
+    drawn = bounded_sample(usual, limit, "draw")
+    sample = _unit_vectors(drawn["embedding"].combine_chunks(), dimensions)
     lists = options.lists or max(1, min(math.isqrt(largest), len(sample) // _SAMPLE_PER_LIST))
     fitted = Quantiser.fit(sample, lists, threshold, options.recall)
     quantiser = spark.sparkContext.broadcast(fitted)
@@ -113,7 +120,7 @@ def _search(nodes: DataFrame, threshold: float, options: IndexOptions) -> DataFr
         return _search_tile(tile, quantiser.value, threshold)
 
     indexed = store(nodes.withColumn("index", index("embedding")).select(*nodes.columns, "index.*"))
-    tiled = _tiled(indexed.withColumn("length", F.size("embedding")), options.tile_size)
+    tiled = _tiled(indexed, options.tile_size)
     by_tile = tiled.groupBy("label", "length", "list_no", "query_part", "entry_part")
     return by_tile.applyInArrow(search, _FINDINGS)
 
@@ -145,18 +152,20 @@ def _tiled(indexed: DataFrame, tile_size: int) -> DataFrame:
     return asking.unionByName(filed, allowMissingColumns=True).drop("home", "queries", "entries")
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """Usable vectors as rows of length 1 in double precision, shorter ones padded with zeros."""
+def _unit_vectors(vectors: pa.Array, dimensions: int) -> np.ndarray:
+    """Usable vectors scaled to norm 1 in double precision, then cut short or padded with zeros."""
     lengths = list_lengths(vectors)
-    rows = np.zeros((len(vectors), lengths.max(initial=1)))
-    rows[owners_of(lengths), ranges(0, lengths)] = vectors.flatten().to_numpy()
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    starts, values = bounds_of(lengths)[:-1], vectors.flatten().to_numpy().astype(float)
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    values /= np.repeat(np.sqrt(np.add.reduceat(np.square(values), starts)), lengths)
+    rows = np.zeros((len(vectors), dimensions))
+    rows[np.arange(dimensions) < lengths[:, None]] = values[ranges(0, lengths) < dimensions]
+    return rows
 
 
 def _index(vectors: pa.Array, quantiser: Quantiser) -> Iterator[pa.StructArray]:
     for start in range(0, len(vectors), _VECTORS_AT_ONCE):
-        units = _unit_vectors(vectors[start : start + _VECTORS_AT_ONCE])
+        units = _unit_vectors(vectors[start : start + _VECTORS_AT_ONCE], quantiser.dimensions)
         homes, codes, errors = quantiser.encode(units)
         rows, lists = quantiser.probes(units, homes)
         probes = as_lists(lists.astype(np.int32), np.bincount(rows))
@@ -183,7 +192,7 @@ def _linked_rows(
     queries, entries = np.flatnonzero(~is_entry), np.flatnonzero(is_entry)
     if not len(queries) or not len(entries):
         return queries[:0], entries[:0]
-    units = _unit_vectors(tile["embedding"].combine_chunks())
+    units = _unit_vectors(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
     codes = np.frombuffer(b"".join(tile["codes"].drop_null().to_pylist()), np.uint8)
     candidates = quantiser.may_be_within(
         math.sqrt(2 - 2 * threshold),

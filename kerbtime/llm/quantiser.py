@@ -45,9 +45,14 @@ class Quantiser:
         crossed = _to_border(queries, centroids[homes], centroids[_nearest(partners, centroids)])
         return cls(centroids, codebooks, float(np.quantile(crossed, recall)))
 
+    @property
+    def dimensions(self) -> int:
+        """The number of components that the index looks at."""
+        return self.centroids.shape[1]
+
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's home list, its codes, and its distance from what they stand for."""
-        points = _resized(vectors, self.centroids.shape[1])
+        points = _resized(vectors, self.dimensions)
         homes = _nearest(points, self.centroids)
         residuals = _by_subspace(points - self.centroids[homes])
         codes = np.stack(list(map(_nearest, residuals, self.codebooks)))
@@ -59,7 +64,7 @@ class Quantiser:
 
         A margin, unlike a fixed number of probes, also serves where lists crowd in a dense spot.
         """
-        away = _squared_distances(_resized(vectors, self.centroids.shape[1]), self.centroids)
+        away = _squared_distances(_resized(vectors, self.dimensions), self.centroids)
         farther = away - np.take_along_axis(away, homes[:, None], axis=1)
         apart = np.sqrt(_squared_distances(self.centroids[homes], self.centroids))
         return np.nonzero(farther <= 2 * self.margin * apart + _ROUNDING)
@@ -77,7 +82,7 @@ class Quantiser:
         A query's distance to an entry's codes is summed from its table of distances to all codes.
         The entry itself is at most its error nearer, so no true pair is turned down.
         """
-        residuals = _resized(queries, self.centroids.shape[1]) - self.centroids[list_no]
+        residuals = _resized(queries, self.dimensions) - self.centroids[list_no]
         estimates = np.zeros((len(codes), len(queries)), np.float32)
         for part, codebook, chosen in zip(_by_subspace(residuals), self.codebooks, codes.T):
             estimates += _squared_distances(codebook, part)[chosen]

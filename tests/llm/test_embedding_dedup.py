@@ -84,3 +84,14 @@ def test_chains_copies_and_vectors_that_cannot_link(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
+
+
+def test_a_few_very_long_vectors_link_without_widening_the_index(spark):
+    components = "sequence(1, if(id < 2, 300000, 48))"
+    twins = spark.range(0, 3000, 1, 3).selectExpr(
+        "id AS vec_id",
+        f"transform({components}, at -> hash(id div 2, at) + hash(id, at) / 100D) AS embedding",
+        "0 AS label",
+    )
+    found = near_duplicate_vectors(twins, 0.93, IndexOptions(max_sample_values=20_000))
+    assert sorted(found.collect()) == [(n, 1, n - n % 2, n % 2 == 0) for n in range(3000)]
