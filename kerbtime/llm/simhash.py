@@ -4,11 +4,15 @@ Two fingerprints within distance r have a variant in common that is about r/2 fr
 distinct fingerprint emits its variants, the variants are shuffled, and those that collide are
 verified and linked. A variant can only be reached from its own small ball, which bounds every
 shuffle key however many copies a text has.
+
+A fingerprint's variants outweigh an ordinary text. They are therefore dealt into classes by two
+parity checks, and one class is shuffled at a time, which takes a quarter of the disk.
 """
 
 import math
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,9 @@ SHINGLE_SEED = 42
 GREATEST_DISTANCE = 6
 VARIANTS_PER_TASK = 4_000_000
 
+# Flipping bit i changes a value's class by the exclusive or with i % 4, so classes are even.
+_PARITY_CHECKS = np.array([0xAAAAAAAAAAAAAAAA, 0xCCCCCCCCCCCCCCCC], np.uint64).view(np.int64)
+_CLASSES = 2 ** len(_PARITY_CHECKS)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -90,35 +97,38 @@ def spanning_links(fingerprints: DataFrame, count: int, max_distance: int) -> Da
     if not 0 <= max_distance <= GREATEST_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {GREATEST_DISTANCE}")
     near, far = max_distance // 2, (max_distance + 1) // 2
-    own, variant, hub, flips = map(F.col, ("fingerprint", "variant", "hub", "flips"))
+    own, variant, hub = map(F.col, ("fingerprint", "variant", "hub"))
 
     each = sum(math.comb(BITS if n <= near else BITS // 2, n) for n in range(far + 1))
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(count * each / VARIANTS_PER_TASK))
+    tasks = max(cores, math.ceil(count * each / _CLASSES / VARIANTS_PER_TASK))
     spread = fingerprints.select(own).repartition(tasks, own)
 
-    def variants(radius: int) -> DataFrame:
-        masks = _masks(radius)
+    def variants(radius: int, of_class: int) -> DataFrame:
+        masks, numbers_by_class = _masks(radius)
+        # Parities add up, so only the masks of one class lead from a fingerprint to this class.
+        numbers = numbers_by_class[_class_of(own).bitwiseXOR(of_class)]
         # A variant travels as the number of its mask, which takes two bytes instead of eight.
-        flipped = own.bitwiseXOR(masks[F.col("mask_no")])
+        flips = masks[F.col("mask_no")]
         return (
-            spread.select(own, F.posexplode(masks).alias("mask_no", "flips"))
+            spread.select(own, F.explode(numbers).alias("mask_no"))
             .where((F.bit_count(flips) <= near) | (own.bitwiseAND(flips) == flips))
-            .select(own, "mask_no")
-            .repartition(tasks, flipped)
-            .select(own, flipped.alias("variant"))
+            .repartition(tasks, own.bitwiseXOR(flips))
+            .select(own, own.bitwiseXOR(flips).alias("variant"))
         )
 
-    hubs = variants(near).groupBy(variant).agg(F.min(own).alias("hub"))
-    on_shortest_way = own.bitwiseXOR(variant).bitwiseAND(hub.bitwiseXOR(variant)) == 0
-    return (
-        variants(far)
-        .join(hubs.hint("shuffle_hash"), "variant")
-        .where((own != hub) & on_shortest_way)
-        .select(F.least(own, hub).alias("a"), F.greatest(own, hub).alias("b"))
-        .distinct()
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    )
+    def meetings(of_class: int) -> DataFrame:
+        hubs = variants(near, of_class).groupBy(variant).agg(F.min(own).alias("hub"))
+        on_shortest_way = own.bitwiseXOR(variant).bitwiseAND(hub.bitwiseXOR(variant)) == 0
+        return store(
+            variants(far, of_class)
+            .join(hubs.hint("shuffle_hash"), "variant")
+            .where((own != hub) & on_shortest_way)
+            .select(F.least(own, hub).alias("a"), F.greatest(own, hub).alias("b"))
+        )
+
+    met = reduce(DataFrame.union, map(meetings, range(_CLASSES))).distinct()
+    return met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +141,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
         )
     )
     distinct, count = store_counting(members.groupBy("fingerprint").agg(F.min("key").alias("key")))
-    components = connected_components(store(spanning_links(distinct, count, max_distance)))
+    components = connected_components(spanning_links(distinct, count, max_distance))
     linked = store(distinct.join(components.toDF("fingerprint", "component"), "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("key").alias("leader"))
     led = linked.join(store(leaders), "component").select("fingerprint", "leader")
@@ -139,11 +149,22 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
     return members, store(firsts.select("fingerprint", F.coalesce("leader", "key").alias("first")))
 
 
-def _masks(radius: int) -> Column:
-    """All 64-bit masks with at most `radius` bits set, as one array constant."""
-    chosen = (bits for count in range(radius + 1) for bits in combinations(range(BITS), count))
+def _class_of(value: Column) -> Column:
+    checks = enumerate(_PARITY_CHECKS.tolist())
+    return sum(F.bit_count(value.bitwiseAND(check)) % 2 * 2**place for place, check in checks)
+
+
+def _masks(radius: int) -> tuple[Column, Column]:
+    """As constants: all 64-bit masks with at most `radius` bits set, and their numbers by class."""
+    chosen = [bits for count in range(radius + 1) for bits in combinations(range(BITS), count)]
     masks = np.array([sum(1 << bit for bit in bits) for bits in chosen], np.uint64)
-    return F.from_json(F.lit(str(masks.view(np.int64).tolist())), "array<bigint>")
+    numbers = [[] for _ in range(_CLASSES)]
+    for number, bits in enumerate(chosen):
+        numbers[reduce(xor, bits, 0) % _CLASSES].append(number)
+    return (
+        F.from_json(F.lit(str(masks.view(np.int64).tolist())), "array<bigint>"),
+        F.from_json(F.lit(str(numbers)), "array<array<int>>"),
+    )
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
