@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by product quantisation.
 
-Exact copies are counted and become one node. Every node is filed, as codes, in one inverted list
-and probes the lists around it. Table look-ups on the codes pick candidates, and their exact cosine
-decides. A long list is cut into tiles of bounded size, and a tile reports only each node's number
-of links and its group within the tile, so pairs never become rows.
+Exact copies are counted and become one node. Every node is a *resident* of one inverted list, and a
+*visitor* to that and the lists around it. A visitor travels as its codes alone. Table look-ups
+between these and the residents' vectors give a shortlist, and only its vectors are fetched for the
+exact cosine that decides. A long list is cut into tiles of bounded size. A tile reports its
+shortlisted nodes, and then each one's number of links and its group, so pairs never become rows.
 """
 
 import math
@@ -12,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,9 @@ from kerbtime.sources.literals import literal_frame
 
 _SAMPLE_PER_LIST = 8
 _VECTORS_AT_ONCE = 1024
+_LIST = ("label", "length", "list_no")
+_TILE = (*_LIST, "visitor_part", "resident_part")
+_SHORTLIST = "list_no int, visitor_part bigint, resident_part bigint, node bigint, visits boolean"
 _FINDINGS = "node bigint, links bigint, joined_to bigint"
 
 
@@ -35,7 +38,7 @@ class IndexOptions:
         quantiser is fitted on. They have the commonest length; all vectors are indexed.
     recall: the share of pairs right at the threshold that probing should reach.
     lists: the number of inverted lists; by default the root of the largest label's size.
-    tile_size: about the most queries, and the most entries, that meet in one piece of work.
+    tile_size: about the most visitors, and the most residents, that meet in one piece of work.
     """
 
     max_sample: int = 100_000
@@ -67,7 +70,7 @@ def near_duplicate_vectors(
         usable.groupBy("label", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
-        .withColumns({"draw": F.xxhash64("label", "embedding"), "length": F.size("embedding")})
+        .withColumns({**_digests(), "length": F.size("embedding")})
     )
     findings = store(_search(nodes, threshold, options))
 
@@ -80,7 +83,8 @@ def near_duplicate_vectors(
     )
     leaders = store(linked.groupBy("component").agg(F.min("first_id").alias("leader")))
     outcomes = nodes.join(linked.join(leaders, "component").drop("first_id"), "node", "left")
-    placed = usable.join(outcomes, ["label", "embedding"]).select(
+    members = usable.withColumns(_digests()).select("vec_id", *_digests())
+    placed = members.join(outcomes, list(_digests())).select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("leader", "first_id").alias("component_id"),
@@ -89,6 +93,11 @@ def near_duplicate_vectors(
     return placed.union(alone).withColumn("kept", F.equal_null("vec_id", "component_id"))
 
 
+def _digests() -> dict[str, Column]:
+    """128 bits by which a row finds its node, so that its vector need not be shuffled again."""
+    return {"draw": F.xxhash64("label", "embedding"), "check": F.xxhash64("embedding", "label")}
+
+
 def _usable() -> Column:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     nonzero = F.exists("embedding", lambda value: value != 0)
@@ -116,40 +125,44 @@ def _search(nodes: DataFrame, threshold: float, options: IndexOptions) -> DataFr
     def index(vectors: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(_index(vectors, quantiser.value)))
 
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, quantiser.value, threshold)
+    def screen(tile: pa.Table) -> pa.Table:
+        return _shortlist(tile, quantiser.value, threshold)
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _rerank(tile, threshold)
 
     indexed = store(nodes.withColumn("index", index("embedding")).select(*nodes.columns, "index.*"))
-    tiled = _tiled(indexed, options.tile_size)
-    by_tile = tiled.groupBy("label", "length", "list_no", "query_part", "entry_part")
-    return by_tile.applyInArrow(search, _FINDINGS)
+    tiles = _tiled(indexed, options.tile_size).groupBy(*_TILE)
+    shortlist = store(tiles.applyInArrow(screen, _SHORTLIST))
+    vectors = nodes.select("node", "label", "length", "draw", "copies", "embedding")
+    return shortlist.join(vectors, "node").groupBy(*_TILE).applyInArrow(rerank, _FINDINGS)
 
 
 def _tiled(indexed: DataFrame, tile_size: int) -> DataFrame:
-    """Queries and entries dealt to tiles, so that each two of a list meet in exactly one."""
-    of_list = ["label", "length", "list_no"]
-    common = ["label", "length", "node", "draw", "copies", "embedding"]
-    queries = indexed.select(*common, "home", F.explode("probes").alias("list_no"))
-    entries = indexed.select(*common, F.col("home").alias("list_no"), "codes", "error")
-    parts = store(
-        queries.groupBy(*of_list)
-        .agg(F.count("*").alias("queries"), F.count_if(F.expr("home = list_no")).alias("entries"))
-        .where("queries > 1 AND entries > 0")
+    """Visitors and residents dealt to tiles, so that each two of a list meet in exactly one."""
+    common = ["label", "length", "node", "draw"]
+    probed = F.explode("probes").alias("list_no")
+    visitors = indexed.select(*common, "home", "codes", "error", probed)
+    residents = indexed.select(*common, "embedding", F.col("home").alias("list_no"))
+    at_home = F.count_if(F.expr("home = list_no"))
+    sizes = store(
+        visitors.groupBy(*_LIST)
+        .agg(F.count("*").alias("visitors"), at_home.alias("residents"))
+        .where("visitors > 1 AND residents > 0")
     )
 
-    def one_part(side: str) -> Column:
-        return F.pmod("draw", F.ceil(F.col(side) / tile_size))
-
-    def all_parts(side: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(side) / tile_size) - 1))
-
-    asking = queries.join(parts, of_list).select(
-        "*", one_part("queries").alias("query_part"), all_parts("entries").alias("entry_part")
-    )
-    filed = entries.join(parts, of_list).select(
-        "*", all_parts("queries").alias("query_part"), one_part("entries").alias("entry_part")
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.ceil(F.col(f"{name}s") / tile_size) for name in (side, other))
+        return rows.join(sizes, list(_LIST)).select(
+            *rows.columns,
+            F.lit(side == "visitor").alias("visits"),
+            F.pmod("draw", own_parts).alias(f"{side}_part"),
+            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
+        )
+
+    return dealt(visitors, "visitor", "resident").unionByName(
+        dealt(residents, "resident", "visitor"), allowMissingColumns=True
     )
-    return asking.unionByName(filed, allowMissingColumns=True).drop("home", "queries", "entries")
 
 
 def _unit_vectors(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -173,8 +186,31 @@ def _index(vectors: pa.Array, quantiser: Quantiser) -> Iterator[pa.StructArray]:
         yield pa.StructArray.from_arrays(fields, ["home", "codes", "error", "probes"])
 
 
-def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
-    first, second = _linked_rows(tile, quantiser, threshold)
+def _shortlist(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+    """The visitors and residents of a tile that, going by the codes, may have a link in it."""
+    listed = tile.select([column.split()[0] for column in _SHORTLIST.split(",")])
+    visitors, residents, candidates = _encounters(tile)
+    if not candidates.any():
+        return listed[:0]
+    coded, vectors = tile.take(visitors), tile["embedding"].take(residents).combine_chunks()
+    candidates &= quantiser.may_be_within(
+        math.sqrt(2 - 2 * threshold),
+        _unit_vectors(vectors, quantiser.dimensions),
+        coded["home"].to_numpy(),
+        np.frombuffer(b"".join(coded["codes"].to_pylist()), np.uint8).reshape(len(visitors), -1),
+        coded["error"].to_numpy(),
+    ).T
+    chosen = visitors[candidates.any(axis=1)], residents[candidates.any(axis=0)]
+    return listed.take(np.concatenate(chosen))
+
+
+def _rerank(tile: pa.Table, threshold: float) -> pa.Table:
+    """The findings among a tile's shortlist, by exact cosine."""
+    visitors, residents, compared = _encounters(tile)
+    units = _unit_vectors(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
+    first, second = np.nonzero(compared & (units[visitors] @ units[residents].T >= threshold))
+    first, second = visitors[first], residents[second]
+
     nodes, places = np.unique(tile["node"].to_numpy(), return_inverse=True)
     copies = tile["copies"].to_numpy()
     links = np.bincount(places[first], copies[second], len(nodes))
@@ -184,33 +220,15 @@ def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.T
     return pa.table(findings).filter(links > 0)
 
 
-def _linked_rows(
-    tile: pa.Table, quantiser: Quantiser, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row of the query and the row of the entry of each link in a tile."""
-    is_entry = pc.is_valid(tile["codes"]).to_numpy()
-    queries, entries = np.flatnonzero(~is_entry), np.flatnonzero(is_entry)
-    if not len(queries) or not len(entries):
-        return queries[:0], entries[:0]
-    units = _unit_vectors(tile["embedding"].combine_chunks(), tile["length"][0].as_py())
-    codes = np.frombuffer(b"".join(tile["codes"].drop_null().to_pylist()), np.uint8)
-    candidates = quantiser.may_be_within(
-        math.sqrt(2 - 2 * threshold),
-        units[queries],
-        tile["list_no"][0].as_py(),
-        codes.reshape(len(entries), -1),
-        tile["error"].drop_null().to_numpy(),
-    )
-    # Of two nodes only the one with the lower draw looks for the other, so a link counts once.
-    draws, nodes = tile["draw"].to_numpy(), tile["node"].to_numpy()
-    tied = (draws[queries, None] == draws[entries]) & (nodes[queries, None] < nodes[entries])
-    candidates &= (draws[queries, None] < draws[entries]) | tied
-
-    asking, asked = candidates.any(axis=1), candidates.any(axis=0)
-    queries, entries = queries[asking], entries[asked]
-    close = units[queries] @ units[entries].T >= threshold
-    first, second = np.nonzero(close & candidates[asking][:, asked])
-    return queries[first], entries[second]
+def _encounters(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's visitors and residents, and for each two whether they are compared.
+
+    Of two nodes only the one with the lower draw looks for the other, so a link counts once.
+    """
+    visits, draws, nodes = (tile[name].to_numpy() for name in ("visits", "draw", "node"))
+    visitors, residents = np.flatnonzero(visits), np.flatnonzero(~visits)
+    tied = (draws[visitors, None] == draws[residents]) & (nodes[visitors, None] < nodes[residents])
+    return visitors, residents, (draws[visitors, None] < draws[residents]) | tied
 
 
 def _roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

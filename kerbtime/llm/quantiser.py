@@ -73,19 +73,24 @@ class Quantiser:
         self,
         radius: float,
         queries: np.ndarray,
-        list_no: int,
+        homes: np.ndarray | int,
         codes: np.ndarray,
         errors: np.ndarray,
     ) -> np.ndarray:
-        """For each query and each coded entry of a list, whether they can be within `radius`.
+        """For each query and each coded entry, whether they can be within `radius`.
 
-        A query's distance to an entry's codes is summed from its table of distances to all codes.
-        The entry itself is at most its error nearer, so no true pair is turned down.
+        A query's distance to an entry's home and codes is summed from its tables for all homes and
+        all codes. The entry itself is at most its error nearer, so no true pair is turned down.
         """
-        residuals = _resized(queries, self.dimensions) - self.centroids[list_no]
-        estimates = np.zeros((len(codes), len(queries)), np.float32)
-        for part, codebook, chosen in zip(_by_subspace(residuals), self.codebooks, codes.T):
-            estimates += _squared_distances(codebook, part)[chosen]
+        points = _resized(queries, self.dimensions)
+        lists, places = np.unique(np.broadcast_to(homes, len(codes)), return_inverse=True)
+        centroids = self.centroids[lists]
+        residuals = self.codebooks[np.arange(codes.shape[1]), codes].reshape(len(codes), -1)
+        # |q - c - r|² = |q - c|² + (2c + r)·r - 2q·r, so one table of q·r serves for every home.
+        estimates = _squared_distances(centroids, points)[places]
+        estimates += ((2 * centroids[places] + residuals) * residuals).sum(axis=1, keepdims=True)
+        for part, codebook, chosen in zip(_by_subspace(points), self.codebooks, codes.T):
+            estimates += ((-2 * codebook) @ part.T)[chosen]
         return estimates.T <= np.square(radius + errors) + _ROUNDING
 
 

@@ -59,6 +59,19 @@ def test_codes_turn_most_pairs_down_but_never_a_true_one():
     assert passed.diagonal().all() and passed.mean() < 0.02
 
 
+def test_codes_from_many_lists_are_screened_by_their_distance_from_the_query():
+    random = np.random.default_rng(3)
+    points = units(random.normal(size=(2000, 32)))
+    quantiser = Quantiser.fit(points, 40, 0.93, 0.99)
+    homes, codes, errors = quantiser.encode(points[:300])
+    parts = [codebook[chosen] for codebook, chosen in zip(quantiser.codebooks, codes.T)]
+    decoded = quantiser.centroids[homes] + np.hstack(parts)
+    spare = 1 + errors - np.linalg.norm(points[300:500, None] - decoded, axis=2)
+    passed = quantiser.may_be_within(1, points[300:500], homes, codes, errors)
+    assert len(set(homes)) > 30 and 0.1 < passed.mean() < 0.9
+    assert passed[spare >= 0].all() and not passed[spare < -0.001].any()
+
+
 def test_chains_copies_and_vectors_that_cannot_link(spark):
     def at(degrees):
         return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees))]
@@ -74,6 +87,8 @@ def test_chains_copies_and_vectors_that_cannot_link(spark):
         ((None, at(200), 1), (0, None, True)),
         ((1, at(0), 2), (0, 1, True)),
         ((2, [*at(0), 0.0], 1), (0, 2, True)),
+        ((8, [0.0, 1.0], 3), (1, 8, True)),
+        ((9, [-0.0, 1.0], 3), (1, 8, False)),
         ((6, at(0), None), (0, 6, True)),
         ((7, at(0), None), (0, 7, True)),
         *(((10 + n, vector, 1), (0, 10 + n, True)) for n, vector in enumerate(unusable)),
