@@ -4,6 +4,9 @@ All posting lists are cut at the same entry numbers, and each block knows its gr
 query skips every block in which those maxima cannot add up to the threshold, without reading a
 posting. In the other blocks, WAND's pivots skip the entries that the lists reaching them cannot
 lift that far. Each query and block is a *lane*, and all lanes take their steps together.
+
+Common terms are in most queries and most blocks, and would be nearly all the work of skipping.
+Their maxima are kept as a dense matrix, so that one product adds them up for many queries.
 """
 
 from collections.abc import Iterator
@@ -14,10 +17,13 @@ from kerbtime.llm.words import bounds_of, group_sums, owners_of, ranges, run_sta
 
 # A passage has so many terms that the maxima of a larger block often add up by chance.
 BLOCK_ENTRIES = 4
+# A term is common if this share of the blocks have it. That allows 16 dense cells for a posting.
+COMMON_SHARE = 1 / 16
 
 _CURSORS_AT_ONCE = 250_000
 # Bounds are sums in another order than scores, so they get the benefit of any rounding.
 _ROUNDING = 1e-7
+_SINGLE_ROUNDING = 1e-3
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -47,6 +53,14 @@ class BlockMaxIndex:
         self._blocks_per_term = np.bincount(terms[self._firsts])
         self._term_starts = bounds_of(self._blocks_per_term)
 
+        self._is_common = self._blocks_per_term >= max(COMMON_SHARE * self._block_count, 2)
+        self._dense_rows = np.cumsum(self._is_common) - 1
+        rows, places = self._places(np.flatnonzero(self._is_common))
+        self._dense_places = np.full((self._is_common.sum(), self._block_count), -1, np.int32)
+        self._dense_places[rows, self._blocks[places]] = places
+        self._ceilings = np.append(self._maxima * (1 + _SINGLE_ROUNDING), 0).astype(np.float32)
+        self._dense_maxima = self._ceilings[self._dense_places]
+
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Hits:
         """The (query, entry, score) of all scores that reach a positive threshold.
 
@@ -54,25 +68,52 @@ class BlockMaxIndex:
         """
         starts = np.append(run_starts(queries), len(queries))
         numbers, sizes = queries[starts[:-1]], np.diff(starts)
-        work = group_sums(self._blocks_per_term[terms], starts) + self._block_count
+        listed = np.where(self._is_common[terms], 1, self._blocks_per_term[terms])
+        work = group_sums(listed, starts) + sum(self._dense_maxima.shape)
         hits = [(numbers[:0], self._entries[:0], self._impacts[:0])]
         for some in slices(work, _CURSORS_AT_ONCE):
             own_terms = terms[starts[some.start] : starts[some.stop]]
-            lanes, blocks = self._live_blocks(owners_of(sizes[some]), own_terms, threshold)
-            for found_in, entries, scores in self._walk(lanes, blocks, threshold):
-                hits.append((numbers[some][found_in // self._block_count], entries, scores))
+            for lanes, blocks in self._live_blocks(sizes[some], own_terms, threshold):
+                for found_in, entries, scores in self._walk(lanes, blocks, threshold):
+                    hits.append((numbers[some][found_in // self._block_count], entries, scores))
         return tuple(map(np.concatenate, zip(*hits)))
 
-    def _live_blocks(
-        self, queries: np.ndarray, terms: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The lane and the place of each block of postings that cannot be skipped."""
+    def _places(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each block of postings of some terms: which of them it is of, and its place."""
         counts = self._blocks_per_term[terms]
-        blocks = ranges(self._term_starts[terms], counts)
-        lanes = np.repeat(queries * self._block_count, counts) + self._blocks[blocks]
-        promising = np.bincount(lanes, self._maxima[blocks]) >= threshold - _ROUNDING
-        live = np.flatnonzero(promising[lanes])
-        return lanes[live], blocks[live]
+        return owners_of(counts), ranges(self._term_starts[terms], counts)
+
+    def _live_blocks(
+        self, sizes: np.ndarray, terms: np.ndarray, threshold: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The lane and the place of each block of postings that cannot be skipped, in portions.
+
+        Query i has the next `sizes[i]` of the terms.
+        """
+        queries, common = owners_of(sizes), self._is_common[terms]
+        rows = self._dense_rows[terms[common]]
+        asked = np.zeros((len(sizes), len(self._dense_maxima)), np.float32)
+        asked[queries[common], rows] = 1
+        bounds = (asked @ self._dense_maxima).ravel()
+
+        of_term, places = self._places(terms[~common])
+        lanes = (queries[~common] * self._block_count)[of_term] + self._blocks[places]
+        np.add.at(bounds, lanes, self._ceilings[places])
+        promising = bounds >= threshold
+        needed = np.flatnonzero(promising[lanes])
+        lanes, places = lanes[needed], places[needed]
+
+        live = np.flatnonzero(promising)
+        row_counts = np.bincount(queries[common], minlength=len(sizes))
+        asking = live // self._block_count
+        row_starts, row_counts = bounds_of(row_counts)[asking], row_counts[asking]
+        for some in slices(row_counts + 1, _CURSORS_AT_ONCE):
+            rare = (lanes >= live[some.start]) & (lanes <= live[some.stop - 1])
+            dense_lanes = np.repeat(live[some], row_counts[some])
+            dense_rows = rows[ranges(row_starts[some], row_counts[some])]
+            dense = self._dense_places[dense_rows, dense_lanes % self._block_count]
+            held = dense >= 0
+            yield np.append(lanes[rare], dense_lanes[held]), np.append(places[rare], dense[held])
 
     def _walk(self, lanes: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[Hits]:
         """WAND within each lane, with a cursor `at` a posting of each of its blocks."""

@@ -44,6 +44,24 @@ def test_wand_finds_exactly_the_scores_that_reach_the_threshold(block_entries, t
     assert scores == pytest.approx(every_score[queries, entries])
 
 
+@pytest.mark.parametrize("common_terms, rare_terms", [(40, 0), (0, 1500), (40, 1500)])
+def test_wand_is_exact_on_a_large_index_of_common_and_rare_terms(common_terms, rare_terms):
+    random = np.random.default_rng(0)
+    commonness = np.repeat([0.5, 0.002], [common_terms, rare_terms])[:, None]
+    shape = len(commonness), 3000
+    impacts = random.random(shape) * (random.random(shape) < commonness)
+    impacts[-1, -1] = 0.7
+    asked = random.random((120, len(commonness))) < 0.5
+    every_score = asked @ impacts
+    threshold = np.quantile(every_score, 0.9) + 1e-9
+    terms, entries = np.nonzero(impacts)
+    index = BlockMaxIndex(terms, entries, impacts[terms, entries])
+
+    queries, entries, scores = index.search(*np.nonzero(asked), threshold)
+    assert bag(zip(queries, entries)) == bag(np.argwhere(every_score >= threshold))
+    assert np.allclose(scores, every_score[queries, entries])
+
+
 def test_planted_items_are_found_wherever_they_stand_and_however_the_index_is_cut(spark):
     edited = whole(2).split()
     edited[10::15] = ["changed"] * 3
