@@ -3,10 +3,14 @@
 A join would shuffle a row for every word of the corpus, and send all uses of a common word to one
 task. Here documents are dealt into batches and counts into shards. A batch asks each shard once
 for its distinct keys, as one packed row, and gets their counts back in the same order.
+
+The questions can be several times as large as the texts, so the batches of a large corpus ask in
+waves, and each wave's shuffle files are freed before the next.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
@@ -15,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from kerbtime.llm.corpus import store
 from kerbtime.llm.words import run_starts
 
 BATCH_BYTES = 8 * 1024 * 1024
 KEYS_PER_SHARD = 500_000
+MAX_WAVES = 8
+PACKED = "shard bigint, packed binary"
 _BYTES_PER_ROW = 16
 
 
@@ -45,7 +52,9 @@ def map_with_counts(
     follows from its content, so a task that is run again asks the same questions.
     """
     size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    batches = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / batch_bytes))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    batches = max(cores, math.ceil(size / batch_bytes))
+    waves = min(batches // cores, MAX_WAVES)
     shards = max(batches, math.ceil(table_size / KEYS_PER_SHARD))
 
     def in_shard_order(keys: np.ndarray) -> np.ndarray:
@@ -65,8 +74,8 @@ def map_with_counts(
         )
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        index = pd.Index(shard["key"].to_numpy())
-        values = np.append(shard["count"].to_numpy(), 0)
+        known, values = unpack_columns(shard, 2)
+        index, values = pd.Index(known), np.append(values, 0)
         asked = (np.frombuffer(keys, np.int64) for keys in questions["packed"].to_pylist())
         found = pa.array((values[index.get_indexer(keys)].tobytes() for keys in asked), pa.binary())
         return questions.select(["batch", "shard"]).append_column("packed", found)
@@ -76,12 +85,45 @@ def map_with_counts(
         found = np.frombuffer(b"".join(answers.sort_by("shard")["packed"].to_pylist()), np.int64)
         return reader.result(found[pd.Index(in_shard_order(reader.keys)).get_indexer(reader.keys)])
 
-    def by_batch() -> GroupedData:
+    def by_batch(wave: int) -> GroupedData:
         batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).alias("batch")
-        return texts.toDF(*texts.columns).select(batch, "doc_id", "text").groupBy("batch")
-
-    packets = "batch bigint, shard bigint, packed binary"
-    by_shard = counts.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
-    questions = by_batch().applyInArrow(ask, packets)
-    answers = questions.groupBy("shard").cogroup(by_shard).applyInArrow(answer, packets)
-    return by_batch().cogroup(answers.groupBy("batch")).applyInArrow(finish, schema)
+        rows = texts.toDF(*texts.columns).select(batch, "doc_id", "text")
+        return rows.where(F.col("batch") % waves == wave).groupBy("batch")
+
+    def results(wave: int) -> DataFrame:
+        packets = "batch bigint, shard bigint, packed binary"
+        by_shard = counts.mapInArrow(partial(_pack_counts, shards=shards), PACKED).groupBy("shard")
+        questions = by_batch(wave).applyInArrow(ask, packets)
+        answers = questions.groupBy("shard").cogroup(by_shard).applyInArrow(answer, packets)
+        return by_batch(wave).cogroup(answers.groupBy("batch")).applyInArrow(finish, schema)
+
+    return reduce(DataFrame.union, [store(results(wave)) for wave in range(1, waves)], results(0))
+
+
+def pack_columns(keys: np.ndarray, columns: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A row for each shard that has any of the keys, with its part of some 64-bit columns."""
+    shard = keys % shards
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    firsts = run_starts(shard[order])
+    parts = np.split(columns.take(order, axis=1), firsts, axis=1)[1:]
+    packed = pa.array((part.tobytes() for part in parts), pa.binary())
+    return pa.record_batch({"shard": shard[order[firsts]], "packed": packed})
+
+
+def unpack_columns(shard: pa.Table, width: int) -> np.ndarray:
+    """The `width` columns of a shard's packed rows, end to end."""
+    parts = (np.frombuffer(row.as_buffer(), np.int64).reshape(width, -1) for row in shard["packed"])
+    return np.hstack([np.empty((width, 0), np.int64), *parts])
+
+
+def _pack_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < KEYS_PER_SHARD and (more := next(batches, None)) is not None:
+            held.append(more)
+        rows = pa.Table.from_batches(held)
+        columns = np.stack([rows["key"].to_numpy(), rows["count"].to_numpy()], dtype=np.int64)
+        # Equal counts side by side compress to almost nothing.
+        columns = columns.take(np.argsort(columns[1]), axis=1)
+        yield pack_columns(columns[0], columns, shards)

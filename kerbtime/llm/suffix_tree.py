@@ -5,74 +5,86 @@ context, the last few tokens; its parent is the context without its oldest token
 the empty one. A context is kept if it is frequent and what follows it diverges from what follows
 its parent. Each token is scored in the longest kept context that precedes it.
 
-The frequency threshold is a share of all tokens, which bounds the tree whatever the corpus, so
-tasks hold its shape. The counts of what follows each context grow with the corpus and stay in a
-table. Words and contexts are known by 64-bit hashes.
+The frequency threshold is a plain count, so the tree grows with the corpus. Its nodes and the
+counts of what follows them are tables, grown depth by depth and looked up in shards. Tasks hold
+only a sieve, which saves work and decides nothing. Words and contexts are known by 64-bit hashes.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import id_and_text, store
-from kerbtime.llm.count_lookup import BATCH_BYTES, map_with_counts
+from kerbtime.llm.count_lookup import (
+    BATCH_BYTES,
+    PACKED,
+    map_with_counts,
+    pack_columns,
+    unpack_columns,
+)
 from kerbtime.llm.hashing import hash_pairs
+from kerbtime.llm.key_sieve import KeySieve
 from kerbtime.llm.words import Words, bounds_of, group_sums, ranges, text_batches
-from kerbtime.sources.literals import literal_frame
 
 ROOT = 0
 END = 1
+# A node's total and kinds are looked up like the counts of two more words.
+TOTAL, KINDS = 2, 3
 # What the root adds to the count of each training token, and of one that stands for all others.
 ROOT_PSEUDO_COUNT = 0.5
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+# Rows to count, in portions that are stacks of columns. Their exclusive or tells the rows apart.
+_Rows = Iterator[np.ndarray]
+
 
 @dataclass(frozen=True)
 class TreeOptions:
     """How a tree is grown and smoothed.
 
     max_depth: the most tokens in a context; the start of a text counts as one.
-    min_share, min_count: a context must precede this share of all tokens, and this many.
+    min_count: a context must precede this many tokens.
     min_divergence: the nats per token by which a context must predict better than its parent.
     discount: what each seen token gives up of its count, to be dealt out as the parent would.
     """
 
     max_depth: int = 4
-    min_share: float = 1e-4
     min_count: int = 8
     min_divergence: float = 0.02
     discount: float = 0.9
 
     def __post_init__(self):
-        if not (0 < self.min_share <= 1 and self.min_count >= 2 and 0 < self.discount < 1):
-            raise ValueError("needs 0 < min_share <= 1, min_count >= 2 and 0 < discount < 1")
+        if not (self.min_count >= 2 and 0 < self.discount < 1):
+            raise ValueError("needs min_count >= 2 and 0 < discount < 1")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A trained model.
 
-    nodes: by context, the `total` and the number of different `kinds` of tokens that followed it.
-    counts: how often (`count`) each `word` followed each `context`.
+    nodes: each `context`, with the `total` and the different `kinds` of tokens that followed it.
+    counts: how often (`count`) each word followed each context; the `key` is their exclusive or.
+    sieve: passes the contexts of all nodes.
+    train_tokens: the number of tokens learnt from, end marks included.
     """
 
-    nodes: pd.DataFrame
+    nodes: DataFrame
     counts: DataFrame
+    sieve: KeySieve
+    train_tokens: int
     options: TreeOptions
 
-    @property
-    def train_tokens(self) -> int:
-        """The number of tokens learnt from, end marks included."""
-        return int(self.nodes.at[ROOT, "total"])
-
     def score(self, docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """For each row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
@@ -80,17 +92,15 @@ class SuffixTree:
         `n_known` counts the tokens seen in training. A null text is empty and has its end mark.
         Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
         """
-        spark = docs.sparkSession
-        nodes, options = spark.sparkContext.broadcast(self.nodes), self.options
-        kept = literal_frame(spark, zip(self.nodes.index), "context bigint")
-        table = self.counts.join(F.broadcast(kept), "context").select(
-            F.col("context").bitwiseXOR(F.col("word")).alias("key"), "count"
-        )
+        sieve, options = docs.sparkSession.sparkContext.broadcast(self.sieve), self.options
+        totals = self.nodes.select(F.col("context").bitwiseXOR(TOTAL), "total")
+        kinds = self.nodes.select(F.col("context").bitwiseXOR(KINDS), "kinds")
+        table = self.counts.union(totals).union(kinds)
         return map_with_counts(
             id_and_text(docs),
             table,
-            int(self.nodes["kinds"].sum()),
-            lambda batch: _Scorer(batch, nodes.value, options),
+            table.count(),
+            lambda batch: _Scorer(batch, sieve.value, options),
             _SCORES,
             batch_bytes,
         )
@@ -102,79 +112,127 @@ def train_suffix_tree(docs: DataFrame, options: TreeOptions = TreeOptions()) ->
     A null text is empty, and a repeated row counts again. Without rows, the root knows only the
     token that stands for all others, and every text has probability 1.
     """
-    texts = id_and_text(docs).select("text")
-    parents = _candidate_contexts(texts, options)
-    counting = partial(_count_followers, candidates=parents.index, max_depth=options.max_depth)
-    counts = store(
-        texts.mapInArrow(counting, "context bigint, word bigint, count bigint")
-        .groupBy("context", "word")
-        .agg(F.sum("count").alias("count"))
-    )
-    sizes = counts.groupBy("context").agg(
-        F.sum("count").alias("total"),
+    corpus = _Corpus(docs)
+    words = corpus.count(partial(_Tokens.followers, depth=0), "context", "word")
+    root = words.agg(
+        F.lit(ROOT).cast("bigint").alias("context"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("total"),
         F.count("*").alias("kinds"),
-        F.count_if(F.col("count") == 1).alias("singles"),
     )
-    nodes = _by_context(sizes).reindex(parents.index, fill_value=0).assign(parent=parents)
-
-    least = max(options.min_count, options.min_share * nodes.at[ROOT, "total"])
-    frequent = nodes[(nodes["total"] >= least) & (nodes.index != ROOT)]
-    frequent = frequent.assign(parent_total=frequent["parent"].map(nodes["total"]))
-    diverging = _divergences(frequent, counts, options.discount) >= options.min_divergence
-    kept = {ROOT, *frequent.index[diverging]}
-    for _ in range(options.max_depth):
-        kept |= set(parents.loc[list(kept)])
-    return SuffixTree(nodes.loc[sorted(kept), ["total", "kinds"]], counts, options)
-
-
-def _candidate_contexts(texts: DataFrame, options: TreeOptions) -> pd.Series:
-    """The parent of each context that may be frequent: at most 2 / min_share for each depth.
-
-    A batch reports only contexts with half the least share of its own tokens. What goes unreported
-    is then under half of what a frequent context needs, so none of those is missed.
+    train_tokens = root.first()["total"]
+
+    kept = []
+    for level in reversed(list(_frequent_contexts(corpus, words, train_tokens, options))):
+        needed = F.col("divergence") >= options.min_divergence
+        if kept:
+            children = kept[-1].groupBy(F.col("parent").alias("context")).count()
+            level, needed = level.join(children, "context", "left"), needed | (F.col("count") > 0)
+        kept.append(level.where(needed))
+    nodes = store(reduce(DataFrame.union, (level.select(root.columns) for level in kept), root))
+
+    sieve = KeySieve(nodes.select("context"))
+    keys = partial(_Tokens.keys, sieve=sieve, max_depth=options.max_depth)
+    # Two passes, so that only half of the shuffle files exist at a time.
+    even, odd = (corpus.count(partial(keys, first_depth=depth), "key") for depth in (0, 1))
+    return SuffixTree(nodes, even.union(odd), sieve, train_tokens, options)
+
+
+def _frequent_contexts(
+    corpus: "_Corpus", words: DataFrame, train_tokens: int, options: TreeOptions
+) -> Iterator[DataFrame]:
+    """For each depth from 1, all contexts that precede `min_count` tokens, with their divergence.
+
+    A context and a word that follows it make a context one deeper, so the counts of each depth say
+    which contexts of the next are frequent. Under the root, end marks stand for starts of texts.
     """
-    share = options.min_share / 2
-    reporting = partial(_common_contexts, share=share, max_depth=options.max_depth)
-    reported = store(
-        texts.mapInArrow(reporting, "context bigint, parent bigint, count bigint")
-        .groupBy("context", "parent")
-        .agg(F.sum("count").alias("count"))
-    )
-    root = reported.where(F.col("context") == ROOT).first()
-    if root is None:
-        return pd.Series({ROOT: ROOT})
-    return _by_context(reported.where(F.col("count") >= share * root["count"]))["parent"]
+    often, total = F.col("count") >= options.min_count, F.col("count").alias("total")
+    in_parents, phrases, level = words, words.where(often), None
+    for depth in range(1, options.max_depth + 1):
+        context = _extended("context")
+        if level is None:
+            parent = F.lit(ROOT).cast("bigint").alias("parent")
+            parent_total = F.lit(train_tokens).alias("parent_total")
+            frequent = phrases.select(context, parent, total, parent_total)
+        else:
+            frequent = (
+                phrases.join(level.select("context", "parent"), "context")
+                .select(context, _extended("parent"), total)
+                .join(level.selectExpr("context AS parent", "total AS parent_total"), "parent")
+            )
+        frequent = store(frequent)
+        select = partial(_Tokens.followers, depth=depth, sieve=KeySieve(frequent.select("context")))
+        repeated = corpus.count(select, "context", "word", least=2)
+        level = store(_divergences(frequent, repeated, in_parents, options.discount))
+        yield level
+        in_parents, phrases = repeated, repeated.where(often & (F.col("word") != END))
 
 
-def _divergences(nodes: pd.DataFrame, counts: DataFrame, discount: float) -> pd.Series:
-    """Each node's Kullback-Leibler divergence from its parent, in nats.
+def _divergences(
+    frequent: DataFrame, repeated: DataFrame, in_parents: DataFrame, discount: float
+) -> DataFrame:
+    """Each context with its `kinds`, and its Kullback-Leibler `divergence` from its parent in nats.
 
     Each token is left out of the counts that predict it. Otherwise every context would seem to
-    diverge, by knowing the rare words that happened to follow it.
+    diverge, by knowing the rare words that happened to follow it. Only the counts of `repeated`
+    followers are needed: the rest of a context's total are tokens seen once.
     """
-    shape = literal_frame(
-        counts.sparkSession,
-        nodes[["parent", "total", "kinds", "parent_total"]].itertuples(),
-        "context bigint, parent bigint, total bigint, kinds bigint, parent_total bigint",
+    count, total, kinds, singles = map(F.col, ("count", "total", "kinds", "singles"))
+    sizes = repeated.groupBy("context").agg(
+        F.sum(count).alias("repeats"), F.count("*").alias("repeated_kinds")
+    )
+    nodes = (
+        frequent.join(sizes, "context", "left")
+        .withColumn("singles", total - F.zeroifnull("repeats"))
+        .withColumn("kinds", singles + F.zeroifnull("repeated_kinds"))
     )
-    count, total = F.col("count"), F.col("total")
-    repeated = counts.where(count > 1)
     in_parent = (F.col("parent_count") - 1) / (F.col("parent_total") - 1)
-    ratio = ((count - 1 - discount) / in_parent + discount * F.col("kinds")) / (total - 1)
+    ratio = ((count - 1 - discount) / in_parent + discount * kinds) / (total - 1)
     gains = (
-        repeated.join(F.broadcast(shape), "context")
-        .join(repeated.toDF("parent", "word", "parent_count"), ["parent", "word"])
+        repeated.join(nodes, "context")
+        .join(in_parents.toDF("parent", "word", "parent_count"), ["parent", "word"])
         .groupBy("context")
         .agg(F.sum(count * F.log(ratio)).alias("gain"))
     )
-    of_repeated = _by_context(gains)["gain"].reindex(nodes.index, fill_value=0.0)
     # A token seen once gets only the share that is left to the parent, whichever token it is.
-    left_over = discount * (nodes["kinds"] - 1).clip(lower=1) / (nodes["total"] - 1)
-    return (of_repeated + nodes["singles"] * np.log(left_over)) / nodes["total"]
+    left_over = discount * F.greatest(kinds - 1, F.lit(1)) / (total - 1)
+    divergence = (F.zeroifnull("gain") + singles * F.log(left_over)) / total
+    return nodes.join(gains, "context", "left").select(
+        "context", "parent", "total", "kinds", divergence.alias("divergence")
+    )
+
+
+def _extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Each context with a word as its newest token."""
+    return hash_pairs(contexts.view(np.uint64), words.view(np.uint64)).view(np.int64)
 
 
-def _by_context(rows: DataFrame) -> pd.DataFrame:
-    return rows.toArrow().to_pandas().set_index("context")
+def _extended(name: str) -> Column:
+    @F.arrow_udf("bigint")
+    def extend(contexts: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array(_extend(contexts.to_numpy(), words.to_numpy()))
+
+    return extend(name, "word").alias(name)
+
+
+class _Corpus:
+    """The training texts. A batch of them sends each shard its counts as one packed row."""
+
+    def __init__(self, docs: DataFrame):
+        self._texts = id_and_text(docs).select("text")
+        self._context = docs.sparkSession.sparkContext
+        size = self._texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self._shards = max(self._context.defaultParallelism, math.ceil(size / BATCH_BYTES))
+
+    def count(self, select: Callable[["_Tokens"], _Rows], *names: str, least: int = 1) -> DataFrame:
+        """A stored table of the selected rows that come `least` times or more, with the `count`."""
+        shared, names = self._context.broadcast(select), [*names, "count"]
+        counting = partial(_count_batches, select=shared, shards=self._shards)
+        by_shard = self._texts.mapInArrow(counting, PACKED).groupBy("shard")
+        schema = ", ".join(f"{name} bigint" for name in names)
+        try:
+            return store(by_shard.applyInArrow(lambda shard: _add_up(shard, names, least), schema))
+        finally:
+            shared.destroy()
 
 
 class _Tokens:
@@ -185,43 +243,56 @@ class _Tokens:
         self.symbols = np.insert(words.hashes, words.bounds[1:], END).view(np.int64)
         self.counts = words.counts + 1
 
-    def descend(
-        self, accepts: Callable[[np.ndarray], np.ndarray], max_depth: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth from 0: the tokens whose context is accepted, that, and its parent."""
+    def followers(self, depth: int, sieve: KeySieve | None = None) -> _Rows:
+        """The contexts of one depth that pass the sieve, if there is one, and the tokens after."""
+        contexts = next(islice(self._contexts(), depth, None))
+        wanted = ranges(0, self.counts) >= depth - 1
+        at = np.flatnonzero(wanted if sieve is None else wanted & sieve.passes(contexts))
+        yield np.stack([contexts[at], self.symbols[at]])
+
+    def keys(self, sieve: KeySieve, first_depth: int, max_depth: int) -> _Rows:
+        """The keys of the counts that scoring these tokens needs, for every second depth."""
+        for at, contexts in islice(self.descend(sieve, max_depth), first_depth, None, 2):
+            yield np.stack([contexts ^ self.symbols[at]])
+
+    def descend(self, sieve: KeySieve, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each depth from 0: the tokens whose contexts have all passed, and the deepest."""
         place_in_text = ranges(0, self.counts)
         at = np.arange(len(self.symbols))
-        contexts = np.full(len(at), ROOT)
-        yield at, contexts, contexts
-        for depth in range(1, max_depth + 1):
-            reaching = place_in_text[at] >= depth - 1
-            at, parents = at[reaching], contexts[reaching]
+        for depth, contexts in zip(range(max_depth + 1), self._contexts()):
+            if depth:
+                at = at[(place_in_text[at] >= depth - 1) & sieve.passes(contexts[at])]
+            yield at, contexts[at]
+
+    def _contexts(self) -> Iterator[np.ndarray]:
+        """Every token's context at each depth from 0, even if it reaches into the text before."""
+        contexts = np.full(len(self.symbols), ROOT)
+        while True:
+            yield contexts
             # An end mark stands before each text; for the first one it is the last in the array.
-            oldest = self.symbols[at - depth]
-            contexts = hash_pairs(parents.view(np.uint64), oldest.view(np.uint64)).view(np.int64)
-            accepted = accepts(contexts)
-            at, contexts = at[accepted], contexts[accepted]
-            yield at, contexts, parents[accepted]
+            contexts = np.roll(_extend(contexts, self.symbols), 1)
 
 
 class _Scorer:
     """Scores a batch of documents, once it is given the counts of its `keys`."""
 
-    def __init__(self, batch: pa.Table, nodes: pd.DataFrame, options: TreeOptions):
+    def __init__(self, batch: pa.Table, sieve: KeySieve, options: TreeOptions):
         tokens = _Tokens(batch["text"].combine_chunks())
-        self._ids, self._lengths = batch["doc_id"], tokens.counts
-        self._nodes, self._discount = nodes, options.discount
-        levels = tokens.descend(partial(_among, nodes.index), options.max_depth)
-        self._levels = [(at, contexts) for at, contexts, _ in levels]
-        self.keys = np.concatenate([contexts ^ tokens.symbols[at] for at, contexts in self._levels])
+        self._ids, self._lengths, self._discount = batch["doc_id"], tokens.counts, options.discount
+        self._levels, keys = [], []
+        for at, contexts in tokens.descend(sieve, options.max_depth):
+            node_of, nodes = pd.factorize(contexts)
+            pair_of, pairs = pd.factorize(contexts ^ tokens.symbols[at])
+            self._levels.append([places.astype(np.int32) for places in (at, node_of, pair_of)])
+            keys += [nodes ^ TOTAL, nodes ^ KINDS, pairs]
+        self.keys, self._cuts = np.concatenate(keys), np.cumsum([len(part) for part in keys[:-1]])
 
     def result(self, counts: np.ndarray) -> pa.Table:
-        at_root, *deeper = np.split(counts, np.cumsum([len(at) for at, _ in self._levels[:-1]]))
-        total, kinds = self._nodes.loc[ROOT]
+        levels = self._in_nodes(counts)
+        _, total, kinds, at_root = next(levels)
         base = (at_root + ROOT_PSEUDO_COUNT) / (total + ROOT_PSEUDO_COUNT * (kinds + 1))
         chance = base.copy()
-        for (at, contexts), seen in zip(self._levels[1:], deeper):
-            total, kinds = self._nodes.to_numpy()[self._nodes.index.get_indexer(contexts)].T
+        for at, total, kinds, seen in levels:
             own = np.maximum(seen - self._discount, 0)
             chance[at] = (own + self._discount * kinds * chance[at]) / total
         bounds = bounds_of(self._lengths)
@@ -235,44 +306,39 @@ class _Scorer:
             }
         )
 
+    def _in_nodes(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each depth: the tokens that follow a node, its total and kinds, and their count."""
+        parts = iter(np.split(counts, self._cuts))
+        for depth, (at, node_of, pair_of) in enumerate(self._levels):
+            totals, kinds, seen = islice(parts, 3)
+            if depth:
+                # A context that passed the sieve by chance has no total.
+                real = totals[node_of] > 0
+                at, node_of, pair_of = at[real], node_of[real], pair_of[real]
+            yield at, totals[node_of], kinds[node_of], seen[pair_of]
 
-def _among(known: pd.Index, contexts: np.ndarray) -> np.ndarray:
-    return known.get_indexer(contexts) >= 0
 
-
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each different key, one place where it stands and how often it does."""
+def _tally(keys: np.ndarray, weights: np.ndarray | int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """For each different key, one place where it stands and the sum of its weights."""
     codes, distinct = pd.factorize(keys)
-    places = np.empty(len(distinct), np.int64)
+    places, sums = np.zeros((2, len(distinct)), np.int64)
     places[codes] = np.arange(len(keys))
-    return places, np.bincount(codes)
+    np.add.at(sums, codes, weights)
+    return places, sums
 
 
-def _common_contexts(
-    batches: Iterator[pa.RecordBatch], share: float, max_depth: int
+def _count_batches(
+    batches: Iterator[pa.RecordBatch], select: Broadcast, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    def common(least: float, contexts: np.ndarray) -> np.ndarray:
-        codes = pd.factorize(contexts)[0]
-        return np.bincount(codes)[codes] >= least
-
-    for batch in text_batches(batches):
-        tokens = _Tokens(batch["text"])
-        accepts = partial(common, share * len(tokens.symbols))
-        for _, contexts, parents in tokens.descend(accepts, max_depth):
-            places, counts = _tally(contexts)
-            yield pa.record_batch(
-                {"context": contexts[places], "parent": parents[places], "count": counts}
-            )
+    for batch in text_batches(batches, BATCH_BYTES):
+        for hashes in select.value(_Tokens(batch["text"])):
+            keys = np.bitwise_xor.reduce(hashes)
+            places, counts = _tally(keys)
+            yield pack_columns(keys[places], np.vstack([hashes[:, places], counts]), shards)
 
 
-def _count_followers(
-    batches: Iterator[pa.RecordBatch], candidates: pd.Index, max_depth: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, BATCH_BYTES):
-        tokens = _Tokens(batch["text"])
-        for at, contexts, _ in tokens.descend(partial(_among, candidates), max_depth):
-            words = tokens.symbols[at]
-            places, counts = _tally(contexts ^ words)
-            yield pa.record_batch(
-                {"context": contexts[places], "word": words[places], "count": counts}
-            )
+def _add_up(shard: pa.Table, names: list[str], least: int) -> pa.Table:
+    *hashes, counts = unpack_columns(shard, len(names))
+    places, counts = _tally(np.bitwise_xor.reduce(hashes), counts)
+    places, counts = places[counts >= least], counts[counts >= least]
+    return pa.table([*(column[places] for column in hashes), counts], names)

@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from kerbtime.llm.suffix_tree import TreeOptions, train_suffix_tree
-from tests.llm.samples import documents, lowered_words, odd_rows, prose
+from tests.llm.samples import bag, documents, lowered_words, odd_rows, prose
 
-OPTIONS = TreeOptions(max_depth=3, min_share=0.001)
+OPTIONS = TreeOptions(max_depth=3)
 
 
 def with_long_memory(seed):
@@ -34,7 +34,7 @@ class PlainTree:
             for context in contexts:
                 self.after[context][token] += 1
         self.totals = {context: seen.total() for context, seen in self.after.items()}
-        least = max(OPTIONS.min_count, OPTIONS.min_share * self.totals[()])
+        least = OPTIONS.min_count
         frequent = (context for context, total in self.totals.items() if context and total >= least)
         diverging = (c for c in frequent if self.divergence(c) >= OPTIONS.min_divergence)
         self.kept = {context[cut:] for context in diverging for cut in range(len(context))}
@@ -73,7 +73,7 @@ def tree(spark, training):
 
 def test_contexts_and_scores_are_those_of_the_plain_tree(spark, training, tree):
     plain = PlainTree(text for _, text in training)
-    assert ("red", "then") in plain.kept and len(tree.nodes) == len(plain.kept) + 1
+    assert ("red", "then") in plain.kept and tree.nodes.count() == len(plain.kept) + 1
     assert tree.train_tokens == plain.totals[()]
 
     rows = [*training, (500, with_long_memory(500)), (501, "never seen then go")]
@@ -84,6 +84,25 @@ def test_contexts_and_scores_are_those_of_the_plain_tree(spark, training, tree):
         assert got[:3] == wanted[:3] and got[3:] == pytest.approx(wanted[3:], rel=1e-10)
 
 
+def test_a_context_needs_only_its_count_however_large_the_corpus(spark):
+    texts = ["tick tock " * 60_000, *["red then stop", "green then go"] * 8, *["blue so wait"] * 7]
+    plain, docs = PlainTree(texts), documents(spark, enumerate(texts))
+    assert ("red", "then") in plain.kept and ("blue",) not in plain.kept
+
+    large = train_suffix_tree(docs, OPTIONS)
+    scores = [row.score for row in sorted(large.score(docs).collect())]
+    assert scores == pytest.approx([plain.score(text)[3] for text in texts], rel=1e-10)
+    assert large.nodes.count() == len(plain.kept) + 1
+
+
+def test_a_sieve_that_passes_everything_changes_no_result(spark, training, tree, monkeypatch):
+    monkeypatch.setattr("kerbtime.llm.key_sieve.MAX_SLOTS", 1)
+    docs = documents(spark, training)
+    unsieved = train_suffix_tree(docs, OPTIONS)
+    assert bag(unsieved.nodes) == bag(tree.nodes)
+    assert bag(unsieved.score(docs)) == bag(tree.score(docs))
+
+
 def test_unseen_text_of_the_same_kind_beats_the_base_and_its_shuffled_words(spark, tree):
     words = with_long_memory(700).split()
     shuffled = random.Random(0).sample(words, len(words))
