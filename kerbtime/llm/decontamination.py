@@ -3,7 +3,8 @@
 Items are indexed for BM25, a long one as several *entries*. Every passage of every document is a
 query, and block-max WAND retrieves each entry that scores above a threshold. Scores are shares of
 what an entry's own text would get, so one threshold serves all. A retrieved item counts only if
-the document really has its question or answer, as shown by shared word sequences.
+the document really has its question or answer, as shown by shared word sequences. A long quotation
+may hold little of an entry's score, so items are also retrieved by the hashes of their word runs.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for that is measured
 and cut into shards, with one scan for each; term statistics are those of the whole benchmark.
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import document_key, id_and_text, store, unused_name, whole_text
+from kerbtime.llm.hashing import hash_pairs
 from kerbtime.llm.wand import BlockMaxIndex
 from kerbtime.llm.words import (
     Words,
@@ -33,6 +35,7 @@ from kerbtime.llm.words import (
     owners_of,
     ranges,
     run_starts,
+    sliding,
     text_batches,
 )
 from kerbtime.sources.literals import literal_frame
@@ -54,6 +57,7 @@ class LeakOptions:
     sequence_words: an item's word is shared if it lies in this many that the document has in order.
     min_overlap: an item has leaked if this share of its words, and `min_words`, are shared.
     min_question_overlap, min_question_words: or if this much of its question alone is.
+    min_run_words: or if the document has this many of its words in a row, whatever the score.
     entry_words: the most words in an entry. Passages are twice as long and overlap by half.
     shard_words: about the most item words in the index that is sent to the executors.
     """
@@ -64,6 +68,7 @@ class LeakOptions:
     min_words: int = 8
     min_question_overlap: float = 0.8
     min_question_words: int = 13
+    min_run_words: int = 13
     entry_words: int = 64
     shard_words: int = 1_000_000
 
@@ -190,6 +195,8 @@ class _Shard:
         spelt = items["terms"].combine_chunks()
         self._item_terms = self._numbers(spelt.flatten())
         self._item_bounds = bounds_of(list_lengths(spelt))
+        holders, runs = _runs(self._item_terms, list_lengths(spelt), options.min_run_words)
+        self._item_of_run, self._runs = holders, runs
 
         entry_counts = items["entries"].to_numpy()
         owners = pd.Index(items["item_no"].to_numpy()).get_indexer(postings["item_no"].to_numpy())
@@ -199,8 +206,9 @@ class _Shard:
         # Entries with like scores have like impacts, so side by side they keep block maxima low.
         order = np.argsort(own_scores)
         self._item_of_entry = owners_of(entry_counts)[order]
+        self._entries, self._entry_bounds = np.argsort(order), bounds_of(entry_counts)
         self._index = BlockMaxIndex(
-            terms.indices.to_numpy(), np.argsort(order)[entries], weights / own_scores[entries]
+            terms.indices.to_numpy(), self._entries[entries], weights / own_scores[entries]
         )
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -225,7 +233,7 @@ class _Shard:
         return pc.index_in(terms, self._vocabulary).fill_null(-1).to_numpy()
 
     def _retrieve(self, terms: np.ndarray, counts: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each document, the items that any of its passages retrieves, with the best score."""
+        """For each document, the items that it quotes or a passage retrieves, with best scores."""
         stride = self._options.entry_words
         passages = np.maximum(-(-counts // stride) - 1, 1)
         known = np.flatnonzero(terms >= 0)
@@ -242,8 +250,28 @@ class _Shard:
         hits = zip(owners_of(passages)[asked].tolist(), self._item_of_entry[entries].tolist())
         for score, (row, item) in sorted(zip(scores.tolist(), hits)):
             best.setdefault(row, {})[item] = score
+
+        starts = np.searchsorted(pairs, bounds_of(passages) << 32)
+        for row, item in self._quoted(terms, counts):
+            if item not in best.setdefault(row, {}):
+                best[row][item] = self._best_score(pairs[starts[row] : starts[row + 1]], item)
         return best
 
+    def _quoted(self, terms: np.ndarray, counts: np.ndarray) -> set[tuple[int, int]]:
+        """The documents and items that have the hash of a run in common."""
+        rows, runs = _runs(terms, counts, self._options.min_run_words)
+        firsts = np.searchsorted(self._runs, runs)
+        holders = np.searchsorted(self._runs, runs, "right") - firsts
+        items = self._item_of_run[ranges(firsts, holders)]
+        return set(zip(np.repeat(rows, holders).tolist(), items.tolist()))
+
+    def _best_score(self, pairs: np.ndarray, item: int) -> float:
+        """An item's best score, however low, given one document's pairs of passage and term."""
+        passages, terms = run_starts(pairs >> 32), pairs & 0xFFFFFFFF
+        entries = self._entries[self._entry_bounds[item] : self._entry_bounds[item + 1]]
+        impacts = (self._index.impacts(terms, entry) for entry in entries)
+        return max(np.add.reduceat(of_entry, passages).max() for of_entry in impacts)
+
     def _verify(self, document: "_Document", item: int) -> tuple[float, float, float] | None:
         """The overlap of the item, its question and its answer, if they amount to a leak."""
         options = self._options
@@ -253,7 +281,9 @@ class _Shard:
         as_a_whole = shared.sum() >= max(options.min_overlap * len(shared), options.min_words)
         needed = max(options.min_question_overlap * len(question), options.min_question_words)
         if not as_a_whole and question.sum() < needed:
-            return None
+            run = options.min_run_words
+            if shared.sum() < run or not document.quotes(terms, run):
+                return None
         return tuple(part.mean() if len(part) else math.nan for part in (shared, question, answer))
 
 
@@ -271,6 +301,21 @@ class _Document:
         found = [sequence in own for sequence in _sequences(item, width)]
         return np.convolve(found, np.ones(width)) > 0
 
+    def quotes(self, item: np.ndarray, width: int) -> bool:
+        """Whether the document has `width` of an item's words in a row."""
+        return not self._sequences(width).isdisjoint(_sequences(item, width))
+
+
+def _runs(terms: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different runs of `width` known terms: its number and the hash, by hash."""
+    owners = owners_of(counts)
+    starts = np.flatnonzero(sliding(terms >= 0, width, np.logical_and))
+    starts = starts[owners[starts] == owners[starts + width - 1]]
+    owners, hashes = owners[starts], sliding(terms.astype(np.uint64), width, hash_pairs)[starts]
+    order = np.argsort(hashes, kind="stable")
+    order = order[run_starts(hashes[order], owners[order])]
+    return owners[order], hashes[order]
+
 
 def _sequences(terms: np.ndarray, width: int) -> Iterator[tuple[int, ...]]:
     listed = terms.tolist()

@@ -78,6 +78,12 @@ class BlockMaxIndex:
                     hits.append((numbers[some][found_in // self._block_count], entries, scores))
         return tuple(map(np.concatenate, zip(*hits)))
 
+    def impacts(self, terms: np.ndarray, entry: int) -> np.ndarray:
+        """What each of the terms adds to the score of one entry."""
+        wanted = terms.astype(np.int64) * self._size + entry
+        at = np.minimum(np.searchsorted(self._postings, wanted), len(self._postings) - 1)
+        return self._impacts[at] * (self._postings[at] == wanted)
+
     def _places(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each block of postings of some terms: which of them it is of, and its place."""
         counts = self._blocks_per_term[terms]

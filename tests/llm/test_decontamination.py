@@ -92,6 +92,19 @@ def test_planted_items_are_found_wherever_they_stand_and_however_the_index_is_cu
     assert bag(find_leaks(docs, items(spark), LeakOptions(shard_words=900))) == bag(leaks)
 
 
+def test_a_long_run_of_an_items_words_is_a_leak_whatever_its_score(spark):
+    short, long = whole(9).split(), LONG_QUESTION.split()
+    quotes = [long[100:299], long[51:64], short[15:28], short[-13:]]
+    too_short = [short[15:27], short[27:39], [*short[14:26], "changed", *short[27:38]]]
+    docs = documents(spark, enumerate(map(" ".join, quotes + too_short))).coalesce(1)
+
+    leaks = sorted(find_leaks(docs, items(spark)).collect())
+    assert [leak[:2] for leak in leaks] == [(0, 50), (1, 50), (2, 9), (3, 9)]
+    assert leaks[0].score == 1 and leaks[1].score < LeakOptions().min_score
+    assert bag(find_leaks(docs, items(spark), LeakOptions(min_score=0.001))) == bag(leaks)
+    assert sorted(row.doc_id for row in drop_leaking(docs, items(spark)).collect()) == [4, 5, 6]
+
+
 def test_only_the_leaking_texts_are_dropped_whatever_their_ids(spark):
     leaking = [(9008, whole(1)), (None, whole(2)), (1, whole(3)), (1, whole(3))]
     kept = drop_leaking(documents(spark, leaking + odd_rows()), items(spark))
