@@ -5,6 +5,7 @@ query, and block-max WAND retrieves each entry that scores above a threshold. Sc
 what an entry's own text would get, so one threshold serves all. A retrieved item counts only if
 the document really has its question or answer, as shown by shared word sequences. A long quotation
 may hold little of an entry's score, so items are also retrieved by the hashes of their word runs.
+A question that can leak alone has entries of its own too, where its answer cannot outweigh it.
 
 The index goes to the documents, which are not shuffled. A benchmark too large for that is measured
 and cut into shards, with one scan for each; term statistics are those of the whole benchmark.
@@ -115,13 +116,16 @@ def drop_leaking(
 
 def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame:
     texts = id_and_text(docs).withColumn("digest", F.xxhash64("text"))
-    words = F.size("terms")
+    words, question_words = F.size("terms"), F.col("question_words")
+    leaks_alone = question_words.between(options.min_question_words, words - 1)
+    question_entries = F.when(leaks_alone, F.ceil(question_words / options.entry_words))
     items = store(
         items.select(F.col("item_id").cast("bigint"), _terms("question"), _terms("answer"))
         .distinct()
         .selectExpr("item_id", "question || answer AS terms", "size(question) AS question_words")
         .where(words >= max(options.min_words, 1))
         .withColumn("entries", F.ceil(words / options.entry_words))
+        .withColumn("question_entries", question_entries.otherwise(0))
         .withColumn("item_no", F.monotonically_increasing_id())
     )
     all_words, all_entries = items.agg(F.sum(words), F.sum("entries")).first()
@@ -138,20 +142,36 @@ def _leaks(docs: DataFrame, items: DataFrame, options: LeakOptions) -> DataFrame
 
 
 def _postings(items: DataFrame, all_words: int, all_entries: int) -> DataFrame:
-    """The BM25 `weight` of each `term` in each entry, which is a `part` of an item."""
-    length = (F.size("terms") / F.col("entries")).alias("length")
-    counts = (
-        items.select("item_no", length, F.posexplode("terms").alias("place", "term"))
-        .groupBy("item_no", "length", F.expr("floor(place / length) AS part"), "term")
-        .count()
+    """The BM25 `weight` of each `term` in each entry, which is a `part` of an item.
+
+    A question's own entries follow those of the whole item. They are left out of the term
+    statistics, which would otherwise count its words twice.
+    """
+    wholes = _term_counts(items.withColumn("first_part", F.lit(0)))
+    questions = items.where(F.col("question_entries") > 0).selectExpr(
+        "item_no",
+        "slice(terms, 1, question_words) AS terms",
+        "entries AS first_part",
+        "question_entries AS entries",
     )
-    holders = counts.groupBy("term").agg(F.count("*").alias("holders"))
+    counts = wholes.union(_term_counts(questions))
+    holders = wholes.groupBy("term").agg(F.count("*").alias("holders"))
     rarity = F.log1p((all_entries - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") * (all_entries / all_words))
     weight = rarity * F.col("count") * (K1 + 1) / (F.col("count") + damping)
     return counts.join(holders, "term").select("item_no", "part", "term", weight.alias("weight"))
 
 
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """The `count` of each `term` in each of the even `entries` that `terms` are cut into."""
+    length = (F.size("terms") / F.col("entries")).alias("length")
+    return (
+        texts.select("item_no", "first_part", length, F.posexplode("terms").alias("place", "term"))
+        .groupBy("item_no", "length", F.expr("first_part + floor(place / length) AS part"), "term")
+        .count()
+    )
+
+
 def _scan(texts: DataFrame, shard: "_Shard") -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(shard)
     found = texts.mapInArrow(lambda batches: map(shared.value.leaks, text_batches(batches)), _LEAKS)
@@ -198,7 +218,7 @@ class _Shard:
         holders, runs = _runs(self._item_terms, list_lengths(spelt), options.min_run_words)
         self._item_of_run, self._runs = holders, runs
 
-        entry_counts = items["entries"].to_numpy()
+        entry_counts = items["entries"].to_numpy() + items["question_entries"].to_numpy()
         owners = pd.Index(items["item_no"].to_numpy()).get_indexer(postings["item_no"].to_numpy())
         entries = bounds_of(entry_counts)[owners] + postings["part"].to_numpy()
         weights = postings["weight"].to_numpy()

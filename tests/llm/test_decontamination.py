@@ -105,6 +105,18 @@ def test_a_long_run_of_an_items_words_is_a_leak_whatever_its_score(spark):
     assert sorted(row.doc_id for row in drop_leaking(docs, items(spark)).collect()) == [4, 5, 6]
 
 
+def test_a_question_is_found_however_much_its_answer_outweighs_it(spark):
+    heavy = (0, QUESTIONS[0], " ".join(f"rare{n}" for n in range(44)))
+    benchmark = items(spark, [heavy, *zip(range(1, 40), QUESTIONS[1:], ANSWERS[1:])])
+    edited = QUESTIONS[0].split()
+    edited[10] = "changed"
+    docs = documents(spark, [(1, QUESTIONS[0]), (2, " ".join(edited)), (3, " ".join(edited[:15]))])
+
+    leaks = sorted(find_leaks(docs, benchmark).collect())
+    assert [(*leak[:2], leak.question_overlap) for leak in leaks] == [(1, 0, 1), (2, 0, 0.95)]
+    assert leaks[0].score == 1
+
+
 def test_only_the_leaking_texts_are_dropped_whatever_their_ids(spark):
     leaking = [(9008, whole(1)), (None, whole(2)), (1, whole(3)), (1, whole(3))]
     kept = drop_leaking(documents(spark, leaking + odd_rows()), items(spark))
