@@ -2,30 +2,41 @@
 
 A join would shuffle a row for every word of the corpus, and send all uses of a common word to one
 task. Here documents are dealt into batches and counts into shards. A batch asks each shard once
-for its distinct keys, as one packed row, and gets their counts back in the same order.
+for its distinct keys, as one packet, and gets their counts back in the same order.
 
 The questions can be several times as large as the texts, so the batches of a large corpus ask in
-waves, and each wave's shuffle files are freed before the next.
+waves, and each wave's shuffle files are freed before the next. The counts are sorted and
+compressed once for all waves. A task holds one shard of them while the questions stream past.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbtime.llm.corpus import store
+from kerbtime.llm.packets import (
+    PACKETS,
+    as_packets,
+    by_shard,
+    compress_counts,
+    expand_counts,
+    find,
+    pack,
+    sort_keys,
+    unpack,
+)
 from kerbtime.llm.words import run_starts
 
 BATCH_BYTES = 8 * 1024 * 1024
 KEYS_PER_SHARD = 500_000
-MAX_WAVES = 8
-PACKED = "shard bigint, packed binary"
+MAX_WAVES = 4
 _BYTES_PER_ROW = 16
 
 
@@ -34,8 +45,35 @@ class Reader(Protocol):
 
     keys: np.ndarray
 
-    def result(self, counts: np.ndarray) -> pa.Table:
-        """The batch's rows, given the count of each of its `keys`."""
+    def result(self, *counts: np.ndarray) -> pa.Table:
+        """The batch's rows, given the count of each of its `keys` in each table."""
+
+
+@dataclass(frozen=True)
+class ShardedCounts:
+    """A table ready for look-ups: `rows` of a `shard` and some of its compressed `counts`."""
+
+    rows: DataFrame
+    shards: int
+
+
+def shard_counts(counts: DataFrame, shards: int) -> ShardedCounts:
+    """Store rows of (`key`, `count`) in shards."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches, KEYS_PER_SHARD):
+            yield pack(shards, 0, *(column.to_numpy() for column in rows.columns))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            keys, values = unpack(batches, 2)
+            keys, places = sort_keys(keys)
+            compressed = compress_counts(keys, values[places])
+            yield pa.record_batch({"shard": batches[0]["shard"][:1], "counts": [compressed]})
+
+    packets = counts.selectExpr("bigint(key)", "bigint(count)").mapInArrow(deal, PACKETS)
+    rows = by_shard(packets, shards).mapInArrow(compress, "shard int, counts binary")
+    return ShardedCounts(store(rows), shards)
 
 
 def map_with_counts(
@@ -45,85 +83,86 @@ def map_with_counts(
     reader_of: Callable[[pa.Table], Reader],
     schema: str,
     batch_bytes: int = BATCH_BYTES,
+    also: ShardedCounts | None = None,
 ) -> DataFrame:
     """The results of a reader for each batch of (`doc_id`, `text`).
 
-    `counts` has `table_size` rows of (`key`, `count`); a key that it lacks counts 0. A row's batch
-    follows from its content, so a task that is run again asks the same questions.
+    `counts` has `table_size` rows of (`key`, `count`); a key that it lacks counts 0. Keys should be
+    hashes, or the shards are uneven. `also` is a second and larger table to look them up in. A
+    row's batch follows from its content, so a task that is run again asks the same questions.
     """
     size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     batches = max(cores, math.ceil(size / batch_bytes))
     waves = min(batches // cores, MAX_WAVES)
-    shards = max(batches, math.ceil(table_size / KEYS_PER_SHARD))
-
-    def in_shard_order(keys: np.ndarray) -> np.ndarray:
-        keys = np.sort(keys)
-        distinct = keys[run_starts(keys)]
-        return distinct[np.argsort(distinct % shards, kind="stable")]
+    shards = also.shards if also else max(cores, math.ceil(table_size / KEYS_PER_SHARD))
+    tables = [shard_counts(counts, shards), *([also] if also else [])]
+    width = len(tables)
+    # A question's part is its batch. Tables have negative parts, so that they come first.
+    known = [
+        table.rows.select("shard", F.lit(part), F.lit(0), F.array("counts"))
+        for part, table in enumerate(tables, -width)
+    ]
 
     def ask(batch: pa.Table) -> pa.Table:
-        keys = in_shard_order(reader_of(batch).keys)
-        firsts = run_starts(keys % shards)
-        return pa.table(
-            {
-                "batch": pa.repeat(batch["batch"][0], len(firsts)),
-                "shard": keys[firsts] % shards,
-                "packed": [part.tobytes() for part in np.split(keys, firsts[1:])],
-            }
-        )
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        known, values = unpack_columns(shard, 2)
-        index, values = pd.Index(known), np.append(values, 0)
-        asked = (np.frombuffer(keys, np.int64) for keys in questions["packed"].to_pylist())
-        found = pa.array((values[index.get_indexer(keys)].tobytes() for keys in asked), pa.binary())
-        return questions.select(["batch", "shard"]).append_column("packed", found)
+        keys = np.sort(reader_of(batch).keys)
+        return pa.table(pack(shards, batch["batch"][0].as_py(), keys[run_starts(keys)]))
 
     def finish(batch: pa.Table, answers: pa.Table) -> pa.Table:
         reader = reader_of(batch)
-        found = np.frombuffer(b"".join(answers.sort_by("shard")["packed"].to_pylist()), np.int64)
-        return reader.result(found[pd.Index(in_shard_order(reader.keys)).get_indexer(reader.keys)])
+        ranks = _dense_ranks(*sort_keys(reader.keys))
+        found = unpack(answers.sort_by("shard").to_batches(), width)
+        return reader.result(*(found.pop(0).take(ranks) for _ in range(width)))
 
     def by_batch(wave: int) -> GroupedData:
-        batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).alias("batch")
+        batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int").alias("batch")
         rows = texts.toDF(*texts.columns).select(batch, "doc_id", "text")
         return rows.where(F.col("batch") % waves == wave).groupBy("batch")
 
     def results(wave: int) -> DataFrame:
-        packets = "batch bigint, shard bigint, packed binary"
-        by_shard = counts.mapInArrow(partial(_pack_counts, shards=shards), PACKED).groupBy("shard")
-        questions = by_batch(wave).applyInArrow(ask, packets)
-        answers = questions.groupBy("shard").cogroup(by_shard).applyInArrow(answer, packets)
-        return by_batch(wave).cogroup(answers.groupBy("batch")).applyInArrow(finish, schema)
+        questions = by_batch(wave).applyInArrow(ask, PACKETS)
+        answers = (
+            by_shard(reduce(DataFrame.union, known, questions), shards)
+            .sortWithinPartitions("part")
+            .mapInArrow(partial(_answer, width=width), PACKETS)
+        )
+        return by_batch(wave).cogroup(answers.groupBy("part")).applyInArrow(finish, schema)
 
     return reduce(DataFrame.union, [store(results(wave)) for wave in range(1, waves)], results(0))
 
 
-def pack_columns(keys: np.ndarray, columns: np.ndarray, shards: int) -> pa.RecordBatch:
-    """A row for each shard that has any of the keys, with its part of some 64-bit columns."""
-    shard = keys % shards
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    firsts = run_starts(shard[order])
-    parts = np.split(columns.take(order, axis=1), firsts, axis=1)[1:]
-    packed = pa.array((part.tobytes() for part in parts), pa.binary())
-    return pa.record_batch({"shard": shard[order[firsts]], "packed": packed})
-
-
-def unpack_columns(shard: pa.Table, width: int) -> np.ndarray:
-    """The `width` columns of a shard's packed rows, end to end."""
-    parts = (np.frombuffer(row.as_buffer(), np.int64).reshape(width, -1) for row in shard["packed"])
-    return np.hstack([np.empty((width, 0), np.int64), *parts])
-
-
-def _pack_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each question to one shard, with the counts in `width` tables in place of its keys."""
+    tables = [[] for _ in range(width)]
+    for packets in batches:
+        parts = packets["part"].to_numpy()
+        first_question = np.searchsorted(parts, 0)
+        for part, columns in zip(parts[:first_question], packets["columns"]):
+            tables[part].append(expand_counts(columns[0]))
+        if not len(questions := packets[first_question:]):
+            continue
+        keys, places = sort_keys(*unpack([questions], 1))
+        keys, ranks = keys[run_starts(keys)], _dense_ranks(keys, places)
+        found = np.zeros((width, len(keys)), np.int64)
+        for column, table in zip(found, tables):
+            for known, counts in table:
+                here, there = find(keys, known)
+                column[there] = counts[here]
+        headers = (questions[name].to_numpy() for name in ("shard", "part", "size"))
+        yield as_packets(*headers, [column.take(ranks) for column in found])
+
+
+def _dense_ranks(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For sorted keys in the order that they came from: how many different keys are smaller."""
+    ranks = np.zeros(len(keys), np.int32)
+    ranks[places[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+    return ranks
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     batches = iter(batches)
     for first in batches:
         held = [first]
-        while sum(map(len, held)) < KEYS_PER_SHARD and (more := next(batches, None)) is not None:
+        while sum(map(len, held)) < rows and (more := next(batches, None)) is not None:
             held.append(more)
-        rows = pa.Table.from_batches(held)
-        columns = np.stack([rows["key"].to_numpy(), rows["count"].to_numpy()], dtype=np.int64)
-        # Equal counts side by side compress to almost nothing.
-        columns = columns.take(np.argsort(columns[1]), axis=1)
-        yield pack_columns(columns[0], columns, shards)
+        yield pa.Table.from_batches(held)

@@ -4,6 +4,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # The five primes of XXH64, and the length from which it works in stripes.
@@ -15,6 +16,7 @@ _P1, _P2, _P3, _P4, _P5 = (
     0x27D4EB2F165667C5,
 )
 _STRIPE_BYTES = 32
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +48,32 @@ def hash_strings(texts: pa.Array, seed: int = 0) -> np.ndarray:
     return hashes
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each run of anything but ASCII white space, and the bounds of each text's hashes.
+
+    Words are read in place, eight bytes at a time, which is far cheaper than splitting the texts.
+    """
+    # Spaces keep the texts apart, and let a read go beyond the last word.
+    data, bounds = string_buffers(pc.binary_join_element_wise(b"", texts.cast(pa.binary()), b" "))
+    data = np.append(data, np.full(8, ord(" "), np.uint8))
+    blank = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, 0, (1,))
+    first = at_every_byte[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+    hashes = _avalanche(first + lengths.view(np.uint64) * _P1)
+    rows = np.flatnonzero(lengths > 8)
+    for offset in range(8, _STRIPE_BYTES, 8):
+        left = lengths[rows] - offset
+        more = at_every_byte[starts[rows] + offset] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[rows] = _avalanche(hashes[rows] + more)
+        rows = rows[left > 8]
+    long = map(slice, starts[rows].tolist(), (starts[rows] + lengths[rows]).tolist())
+    hashes[rows] = np.fromiter((xxhash.xxh64_intdigest(data[word]) for word in long), np.uint64)
+    return hashes, np.searchsorted(starts, bounds)
+
+
 def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash for each ordered pair of hashes."""
     mixed = first * _P1
@@ -67,6 +95,10 @@ def _hash_short(data: np.ndarray, starts: np.ndarray, length: int, seed: int) ->
         state = _rotated(state ^ read(4, length - length % 8) * _P1, 23) * _P2 + _P3
     for offset in range(length - length % 4, length):
         state = _rotated(state ^ read(1, offset) * _P5, 11) * _P1
+    return _avalanche(state)
+
+
+def _avalanche(state: np.ndarray) -> np.ndarray:
     state = (state ^ state >> 33) * _P2
     state = (state ^ state >> 29) * _P3
     return state ^ state >> 32

@@ -10,44 +10,27 @@ counts of what follows them are tables, grown depth by depth and looked up in sh
 only a sieve, which saves work and decides nothing. Words and contexts are known by 64-bit hashes.
 """
 
-import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbtime.llm.corpus import id_and_text, store
-from kerbtime.llm.count_lookup import (
-    BATCH_BYTES,
-    PACKED,
-    map_with_counts,
-    pack_columns,
-    unpack_columns,
-)
-from kerbtime.llm.hashing import hash_pairs
+from kerbtime.llm.corpus import id_and_text, store, working_tables
+from kerbtime.llm.count_lookup import BATCH_BYTES, ShardedCounts, map_with_counts
+from kerbtime.llm.divergence import context_divergences
 from kerbtime.llm.key_sieve import KeySieve
-from kerbtime.llm.words import Words, bounds_of, group_sums, ranges, text_batches
+from kerbtime.llm.phrase_counts import ROOT, Tokens, count_phrases
+from kerbtime.llm.words import bounds_of, group_sums
 
-ROOT = 0
-END = 1
-# A node's total and kinds are looked up like the counts of two more words.
-TOTAL, KINDS = 2, 3
 # What the root adds to the count of each training token, and of one that stands for all others.
 ROOT_PSEUDO_COUNT = 0.5
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
-# Rows to count, in portions that are stacks of columns. Their exclusive or tells the rows apart.
-_Rows = Iterator[np.ndarray]
-
 
 @dataclass(frozen=True)
 class TreeOptions:
@@ -74,15 +57,17 @@ class SuffixTree:
     """A trained model.
 
     nodes: each `context`, with the `total` and the different `kinds` of tokens that followed it.
-    counts: how often (`count`) each word followed each context; the `key` is their exclusive or.
+    counts: how often each word followed each frequent context.
     sieve: passes the contexts of all nodes.
     train_tokens: the number of tokens learnt from, end marks included.
+    train_kinds: how many of them are different.
     """
 
     nodes: DataFrame
-    counts: DataFrame
+    counts: ShardedCounts
     sieve: KeySieve
     train_tokens: int
+    train_kinds: int
     options: TreeOptions
 
     def score(self, docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -93,16 +78,15 @@ class SuffixTree:
         Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
         """
         sieve, options = docs.sparkSession.sparkContext.broadcast(self.sieve), self.options
-        totals = self.nodes.select(F.col("context").bitwiseXOR(TOTAL), "total")
-        kinds = self.nodes.select(F.col("context").bitwiseXOR(KINDS), "kinds")
-        table = self.counts.union(totals).union(kinds)
+        root_total = self.train_tokens + ROOT_PSEUDO_COUNT * (self.train_kinds + 1)
         return map_with_counts(
             id_and_text(docs),
-            table,
-            table.count(),
-            lambda batch: _Scorer(batch, sieve.value, options),
+            self.nodes.selectExpr("context AS key", "kinds AS count"),
+            self.nodes.count(),
+            lambda batch: _Scorer(batch, sieve.value, root_total, options),
             _SCORES,
             batch_bytes,
+            also=self.counts,
         )
 
 
@@ -112,233 +96,83 @@ def train_suffix_tree(docs: DataFrame, options: TreeOptions = TreeOptions()) ->
     A null text is empty, and a repeated row counts again. Without rows, the root knows only the
     token that stands for all others, and every text has probability 1.
     """
-    corpus = _Corpus(docs)
-    words = corpus.count(partial(_Tokens.followers, depth=0), "context", "word")
-    root = words.agg(
-        F.lit(ROOT).cast("bigint").alias("context"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("total"),
-        F.count("*").alias("kinds"),
-    )
-    train_tokens = root.first()["total"]
+    with working_tables(docs.sparkSession) as store_for_now:
+        phrases = count_phrases(docs, options.max_depth, options.min_count, store_for_now)
+        root = phrases.rows.where("depth = 0").agg(
+            F.lit(ROOT).cast("bigint").alias("context"),
+            F.coalesce(F.sum("tokens"), F.lit(0)).alias("total"),
+            F.coalesce(F.sum("phrases"), F.lit(0)).alias("kinds"),
+        )
+        _, train_tokens, train_kinds = root.first()
+        frequent = store_for_now(context_divergences(phrases, train_tokens, options.discount))
+        kept = (level.select(root.columns) for level in _kept_contexts(frequent, options))
+        nodes = store(reduce(DataFrame.union, kept, root))
+        counts = ShardedCounts(store(phrases.rows.select("shard", "counts")), phrases.shards)
+    sieve = KeySieve(nodes.select("context"))
+    return SuffixTree(nodes, counts, sieve, train_tokens, train_kinds, options)
 
+
+def _kept_contexts(frequent: DataFrame, options: TreeOptions) -> list[DataFrame]:
+    """For each depth, the frequent contexts that diverge or have a descendant that does."""
     kept = []
-    for level in reversed(list(_frequent_contexts(corpus, words, train_tokens, options))):
+    for depth in range(options.max_depth, 0, -1):
+        level = frequent.where(F.col("depth") == depth)
         needed = F.col("divergence") >= options.min_divergence
         if kept:
             children = kept[-1].groupBy(F.col("parent").alias("context")).count()
             level, needed = level.join(children, "context", "left"), needed | (F.col("count") > 0)
         kept.append(level.where(needed))
-    nodes = store(reduce(DataFrame.union, (level.select(root.columns) for level in kept), root))
-
-    sieve = KeySieve(nodes.select("context"))
-    keys = partial(_Tokens.keys, sieve=sieve, max_depth=options.max_depth)
-    # Two passes, so that only half of the shuffle files exist at a time.
-    even, odd = (corpus.count(partial(keys, first_depth=depth), "key") for depth in (0, 1))
-    return SuffixTree(nodes, even.union(odd), sieve, train_tokens, options)
-
-
-def _frequent_contexts(
-    corpus: "_Corpus", words: DataFrame, train_tokens: int, options: TreeOptions
-) -> Iterator[DataFrame]:
-    """For each depth from 1, all contexts that precede `min_count` tokens, with their divergence.
-
-    A context and a word that follows it make a context one deeper, so the counts of each depth say
-    which contexts of the next are frequent. Under the root, end marks stand for starts of texts.
-    """
-    often, total = F.col("count") >= options.min_count, F.col("count").alias("total")
-    in_parents, phrases, level = words, words.where(often), None
-    for depth in range(1, options.max_depth + 1):
-        context = _extended("context")
-        if level is None:
-            parent = F.lit(ROOT).cast("bigint").alias("parent")
-            parent_total = F.lit(train_tokens).alias("parent_total")
-            frequent = phrases.select(context, parent, total, parent_total)
-        else:
-            frequent = (
-                phrases.join(level.select("context", "parent"), "context")
-                .select(context, _extended("parent"), total)
-                .join(level.selectExpr("context AS parent", "total AS parent_total"), "parent")
-            )
-        frequent = store(frequent)
-        select = partial(_Tokens.followers, depth=depth, sieve=KeySieve(frequent.select("context")))
-        repeated = corpus.count(select, "context", "word", least=2)
-        level = store(_divergences(frequent, repeated, in_parents, options.discount))
-        yield level
-        in_parents, phrases = repeated, repeated.where(often & (F.col("word") != END))
-
-
-def _divergences(
-    frequent: DataFrame, repeated: DataFrame, in_parents: DataFrame, discount: float
-) -> DataFrame:
-    """Each context with its `kinds`, and its Kullback-Leibler `divergence` from its parent in nats.
-
-    Each token is left out of the counts that predict it. Otherwise every context would seem to
-    diverge, by knowing the rare words that happened to follow it. Only the counts of `repeated`
-    followers are needed: the rest of a context's total are tokens seen once.
-    """
-    count, total, kinds, singles = map(F.col, ("count", "total", "kinds", "singles"))
-    sizes = repeated.groupBy("context").agg(
-        F.sum(count).alias("repeats"), F.count("*").alias("repeated_kinds")
-    )
-    nodes = (
-        frequent.join(sizes, "context", "left")
-        .withColumn("singles", total - F.zeroifnull("repeats"))
-        .withColumn("kinds", singles + F.zeroifnull("repeated_kinds"))
-    )
-    in_parent = (F.col("parent_count") - 1) / (F.col("parent_total") - 1)
-    ratio = ((count - 1 - discount) / in_parent + discount * kinds) / (total - 1)
-    gains = (
-        repeated.join(nodes, "context")
-        .join(in_parents.toDF("parent", "word", "parent_count"), ["parent", "word"])
-        .groupBy("context")
-        .agg(F.sum(count * F.log(ratio)).alias("gain"))
-    )
-    # A token seen once gets only the share that is left to the parent, whichever token it is.
-    left_over = discount * F.greatest(kinds - 1, F.lit(1)) / (total - 1)
-    divergence = (F.zeroifnull("gain") + singles * F.log(left_over)) / total
-    return nodes.join(gains, "context", "left").select(
-        "context", "parent", "total", "kinds", divergence.alias("divergence")
-    )
-
-
-def _extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Each context with a word as its newest token."""
-    return hash_pairs(contexts.view(np.uint64), words.view(np.uint64)).view(np.int64)
-
-
-def _extended(name: str) -> Column:
-    @F.arrow_udf("bigint")
-    def extend(contexts: pa.Array, words: pa.Array) -> pa.Array:
-        return pa.array(_extend(contexts.to_numpy(), words.to_numpy()))
-
-    return extend(name, "word").alias(name)
-
-
-class _Corpus:
-    """The training texts. A batch of them sends each shard its counts as one packed row."""
-
-    def __init__(self, docs: DataFrame):
-        self._texts = id_and_text(docs).select("text")
-        self._context = docs.sparkSession.sparkContext
-        size = self._texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        self._shards = max(self._context.defaultParallelism, math.ceil(size / BATCH_BYTES))
-
-    def count(self, select: Callable[["_Tokens"], _Rows], *names: str, least: int = 1) -> DataFrame:
-        """A stored table of the selected rows that come `least` times or more, with the `count`."""
-        shared, names = self._context.broadcast(select), [*names, "count"]
-        counting = partial(_count_batches, select=shared, shards=self._shards)
-        by_shard = self._texts.mapInArrow(counting, PACKED).groupBy("shard")
-        schema = ", ".join(f"{name} bigint" for name in names)
-        try:
-            return store(by_shard.applyInArrow(lambda shard: _add_up(shard, names, least), schema))
-        finally:
-            shared.destroy()
-
-
-class _Tokens:
-    """The token hashes of some texts, end to end."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(pc.ascii_lower(texts))
-        self.symbols = np.insert(words.hashes, words.bounds[1:], END).view(np.int64)
-        self.counts = words.counts + 1
-
-    def followers(self, depth: int, sieve: KeySieve | None = None) -> _Rows:
-        """The contexts of one depth that pass the sieve, if there is one, and the tokens after."""
-        contexts = next(islice(self._contexts(), depth, None))
-        wanted = ranges(0, self.counts) >= depth - 1
-        at = np.flatnonzero(wanted if sieve is None else wanted & sieve.passes(contexts))
-        yield np.stack([contexts[at], self.symbols[at]])
-
-    def keys(self, sieve: KeySieve, first_depth: int, max_depth: int) -> _Rows:
-        """The keys of the counts that scoring these tokens needs, for every second depth."""
-        for at, contexts in islice(self.descend(sieve, max_depth), first_depth, None, 2):
-            yield np.stack([contexts ^ self.symbols[at]])
-
-    def descend(self, sieve: KeySieve, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from 0: the tokens whose contexts have all passed, and the deepest."""
-        place_in_text = ranges(0, self.counts)
-        at = np.arange(len(self.symbols))
-        for depth, contexts in zip(range(max_depth + 1), self._contexts()):
-            if depth:
-                at = at[(place_in_text[at] >= depth - 1) & sieve.passes(contexts[at])]
-            yield at, contexts[at]
-
-    def _contexts(self) -> Iterator[np.ndarray]:
-        """Every token's context at each depth from 0, even if it reaches into the text before."""
-        contexts = np.full(len(self.symbols), ROOT)
-        while True:
-            yield contexts
-            # An end mark stands before each text; for the first one it is the last in the array.
-            contexts = np.roll(_extend(contexts, self.symbols), 1)
+    return kept
 
 
 class _Scorer:
-    """Scores a batch of documents, once it is given the counts of its `keys`."""
-
-    def __init__(self, batch: pa.Table, sieve: KeySieve, options: TreeOptions):
-        tokens = _Tokens(batch["text"].combine_chunks())
-        self._ids, self._lengths, self._discount = batch["doc_id"], tokens.counts, options.discount
-        self._levels, keys = [], []
-        for at, contexts in tokens.descend(sieve, options.max_depth):
-            node_of, nodes = pd.factorize(contexts)
-            pair_of, pairs = pd.factorize(contexts ^ tokens.symbols[at])
-            self._levels.append([places.astype(np.int32) for places in (at, node_of, pair_of)])
-            keys += [nodes ^ TOTAL, nodes ^ KINDS, pairs]
-        self.keys, self._cuts = np.concatenate(keys), np.cumsum([len(part) for part in keys[:-1]])
-
-    def result(self, counts: np.ndarray) -> pa.Table:
-        levels = self._in_nodes(counts)
-        _, total, kinds, at_root = next(levels)
-        base = (at_root + ROOT_PSEUDO_COUNT) / (total + ROOT_PSEUDO_COUNT * (kinds + 1))
-        chance = base.copy()
-        for at, total, kinds, seen in levels:
-            own = np.maximum(seen - self._discount, 0)
-            chance[at] = (own + self._discount * kinds * chance[at]) / total
-        bounds = bounds_of(self._lengths)
-        return pa.table(
-            {
-                "doc_id": self._ids,
-                "n_tokens": self._lengths,
-                "n_known": group_sums(at_root > 0, bounds),
-                "base_score": np.add.reduceat(np.log10(base), bounds[:-1]),
-                "score": np.add.reduceat(np.log10(chance), bounds[:-1]),
-            }
-        )
-
-    def _in_nodes(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each depth: the tokens that follow a node, its total and kinds, and their count."""
-        parts = iter(np.split(counts, self._cuts))
-        for depth, (at, node_of, pair_of) in enumerate(self._levels):
-            totals, kinds, seen = islice(parts, 3)
-            if depth:
-                # A context that passed the sieve by chance has no total.
-                real = totals[node_of] > 0
-                at, node_of, pair_of = at[real], node_of[real], pair_of[real]
-            yield at, totals[node_of], kinds[node_of], seen[pair_of]
-
-
-def _tally(keys: np.ndarray, weights: np.ndarray | int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """For each different key, one place where it stands and the sum of its weights."""
-    codes, distinct = pd.factorize(keys)
-    places, sums = np.zeros((2, len(distinct)), np.int64)
-    places[codes] = np.arange(len(keys))
-    np.add.at(sums, codes, weights)
-    return places, sums
-
-
-def _count_batches(
-    batches: Iterator[pa.RecordBatch], select: Broadcast, shards: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, BATCH_BYTES):
-        for hashes in select.value(_Tokens(batch["text"])):
-            keys = np.bitwise_xor.reduce(hashes)
-            places, counts = _tally(keys)
-            yield pack_columns(keys[places], np.vstack([hashes[:, places], counts]), shards)
+    """Scores a batch of documents, once it is given the kinds and counts of its `keys`.
 
+    The phrase that ends at a token is the next token's context one deeper, and its count is the
+    total of that node. So one key serves for both.
+    """
 
-def _add_up(shard: pa.Table, names: list[str], least: int) -> pa.Table:
-    *hashes, counts = unpack_columns(shard, len(names))
-    places, counts = _tally(np.bitwise_xor.reduce(hashes), counts)
-    places, counts = places[counts >= least], counts[counts >= least]
-    return pa.table([*(column[places] for column in hashes), counts], names)
+    def __init__(self, batch: pa.Table, sieve: KeySieve, root_total: float, options: TreeOptions):
+        self._ids, self._root_total, self._discount = batch["doc_id"], root_total, options.discount
+        self._slices, keys = [], []
+        for tokens in Tokens.in_slices(batch["text"].combine_chunks()):
+            levels, passed = [], np.ones(len(tokens.symbols), bool)
+            deeper = islice(tokens.contexts(), 1, options.max_depth + 2)
+            for depth, (contexts, inside) in enumerate(deeper):
+                wanted = np.roll(passed, 1)
+                at = np.flatnonzero(passed & inside & (depth < options.max_depth))
+                passed = np.zeros_like(passed)
+                passed[at] = sieve.passes(contexts[at])
+                wanted |= passed
+                keys.append(contexts.compress(wanted))
+                levels.append((wanted, passed))
+            self._slices.append((tokens.counts, levels))
+        self.keys, self._cuts = np.concatenate(keys), np.cumsum([len(part) for part in keys])[:-1]
+
+    def result(self, kinds: np.ndarray, counts: np.ndarray) -> pa.Table:
+        found = zip(np.split(kinds, self._cuts), np.split(counts, self._cuts))
+        parts = [
+            self._score(lengths, levels, list(islice(found, len(levels))))
+            for lengths, levels in self._slices
+        ]
+        names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+        return pa.table([self._ids, *map(np.concatenate, zip(*parts))], names)
+
+    def _score(self, lengths: np.ndarray, levels: list, found: list) -> tuple[np.ndarray, ...]:
+        """The columns of one slice. A level marks the tokens whose contexts were looked up, and
+        those whose contexts have all passed the sieve."""
+        at_root = np.roll(found[0][1], -1)
+        base = (at_root + ROOT_PSEUDO_COUNT) / self._root_total
+        chance, seen = base.copy(), np.zeros_like(at_root)
+        places = np.arange(len(base))
+        for depth in range(1, len(levels)):
+            (_, passed), (kinds, totals) = levels[depth - 1], found[depth - 1]
+            # A context that passed the sieve by chance has no kinds.
+            real = np.flatnonzero(passed[places] & (kinds > 0))
+            at, places = places[real], np.flatnonzero(levels[depth][0])
+            seen[places - 1] = found[depth][1]
+            own = np.maximum(seen[at] - self._discount, 0)
+            chance[at] = (own + self._discount * kinds[real] * chance[at]) / totals[real]
+        bounds = bounds_of(lengths)
+        sums = (np.add.reduceat(np.log10(column), bounds[:-1]) for column in (base, chance))
+        return lengths, group_sums(at_root > 0, bounds), *sums

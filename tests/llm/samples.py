@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,18 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
     return docs.withColumns({name: F.lit(name) for name in CLASHING_COLUMNS})
 
 
+def watched(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up whenever one of them is read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), rows_read
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

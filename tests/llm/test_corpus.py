@@ -2,12 +2,13 @@
 
 import time
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 
-from kerbtime.llm.corpus import bounded_sample, id_and_text, store
+from kerbtime.llm.corpus import bounded_sample, id_and_text, store, working_tables
 from kerbtime.llm.count_lookup import map_with_counts
-from tests.llm.samples import documents
+from tests.llm.samples import documents, watched
 
 
 def test_storing_rows_frees_the_shuffle_files_behind_them(spark):
@@ -44,3 +45,28 @@ def test_a_look_up_gets_each_count_and_shuffles_the_texts_once(spark):
     expected = [(key, key * key * (-10 <= key < 10)) for key in range(-20, 30)]
     assert sorted(found.collect()) == sorted(expected * 2)
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_look_up_reads_its_table_once_however_many_waves_ask(spark):
+    class ById:
+        def __init__(self, batch):
+            self.keys = batch["doc_id"].to_numpy()
+
+        def result(self, counts):
+            return pa.table({"key": self.keys, "count": counts})
+
+    texts = id_and_text(documents(spark, [(n, str(n)) for n in range(100)]))
+    counts, rows_read = watched(spark.range(100).selectExpr("id AS key", "id << 33 AS count"))
+    found = map_with_counts(texts, counts, 100, ById, "key bigint, count bigint", batch_bytes=50)
+    assert sorted(found.collect()) == [(key, key << 33) for key in range(100)]
+    assert rows_read.value == 100
+
+
+def test_working_tables_go_at_the_end_of_their_block_and_stored_ones_stay(spark):
+    with working_tables(spark) as store_for_now:
+        working = store_for_now(spark.range(10))
+        files = [Path(urlsplit(file).path) for file in working.inputFiles()]
+        stored = store(working)
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert stored.count() == 10

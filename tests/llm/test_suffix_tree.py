@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from kerbtime.llm.suffix_tree import TreeOptions, train_suffix_tree
-from tests.llm.samples import bag, documents, lowered_words, odd_rows, prose
+from tests.llm.samples import bag, documents, lowered_words, odd_rows, prose, watched
 
 OPTIONS = TreeOptions(max_depth=3)
 
@@ -118,3 +118,21 @@ def test_without_rows_there_is_only_the_unknown_token(spark):
     blank = train_suffix_tree(documents(spark, []))
     assert blank.score(documents(spark, [])).collect() == []
     assert blank.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_training_reads_the_texts_once_for_their_size_and_once_for_each_depth(spark):
+    docs, rows_read = watched(documents(spark, [(n, with_long_memory(n)) for n in range(10)]))
+    train_suffix_tree(docs, TreeOptions(max_depth=1))
+    assert rows_read.value == 3 * 10
+
+
+def test_shards_that_come_a_few_packets_at_a_time_give_the_same_result(spark, training, tree):
+    docs, setting = documents(spark, training), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    expected, before = bag(tree.score(docs)), spark.conf.get(setting)
+    spark.conf.set(setting, 3)
+    try:
+        piecemeal = train_suffix_tree(docs, OPTIONS)
+        assert bag(piecemeal.nodes) == bag(tree.nodes)
+        assert bag(piecemeal.score(docs)) == expected
+    finally:
+        spark.conf.set(setting, before)
